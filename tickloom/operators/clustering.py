@@ -65,7 +65,8 @@ def _grouping_from_random_start(
 
 def _starting_centres(shapes: DataFrame, count: int, seed: int) -> np.ndarray:
     features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    small = KMeans(k=max(SMALL_CLUSTERS, count), maxIter=3, seed=seed).fit(features)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    small = KMeans(k=max(SMALL_CLUSTERS, count), maxIter=3, solver="row", seed=seed).fit(features)
     points = np.array(small.clusterCenters())
     weights = np.array(small.summary.clusterSizes[: len(points)], dtype=float)
     points, weights = points[weights > 0], weights[weights > 0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.components import component_roots
 from tickloom.operators.joins import lookup
-from tickloom.operators.tiles import Tiles, tile_matrix
+from tickloom.operators.tiles import Tiles
 from tickloom.sources.workspace import checkpointed
 
 MIN_SHARED_BINS = 30
@@ -24,6 +24,7 @@ LINK_CORRELATION = 0.6
 RANK_DECIMALS = 9
 # Returns are constant if their variance is no more than rounding error beside their mean square.
 _CONSTANT_SHARE = 1e-12
+_SLOTS_AT_A_TIME = 2048
 _MAX_TASKS = 50_000
 
 
@@ -42,23 +43,38 @@ class _Comparison(NamedTuple):
         return [self, _Comparison(self.peers, self.symbols, self.correlation.T, self.shared.T)]
 
 
+def _dense(tile: tuple, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tile's columns with a return in any of ``slots``, those returns (0 if missing), and a mask of them."""
+    entries = np.flatnonzero(np.isin(tile.slots, slots))
+    columns, places = np.unique(tile.columns[entries], return_inverse=True)
+    returns, present = np.zeros((2, len(slots), len(columns)))
+    cells = slots.searchsorted(tile.slots[entries]), places
+    returns[cells], present[cells] = tile.returns[entries], 1
+    return columns, returns, present
+
+
+def _shared_sums(left: tuple, right: tuple) -> np.ndarray:
+    """For each pair of symbols, the sums of 1, a, b, a², b² and ab over the quarter-hours that both have."""
+    sums = np.zeros((6, len(left.symbols), len(right.symbols)))
+    slots = np.intersect1d(left.slots, right.slots)
+    for start in range(0, len(slots), _SLOTS_AT_A_TIME):
+        rows, a, has_a = _dense(left, slots[start : start + _SLOTS_AT_A_TIME])
+        columns, b, has_b = _dense(right, slots[start : start + _SLOTS_AT_A_TIME])
+        factors = (has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)
+        for matrix, (first, second) in zip(sums, factors, strict=True):
+            matrix[np.ix_(rows, columns)] += first.T @ second
+    return sums
+
+
 def _compare(left: tuple, right: tuple, min_shared: int) -> _Comparison:
-    _, left_rows, right_rows = np.intersect1d(left.slots, right.slots, return_indices=True)
-    a, b = tile_matrix(left)[left_rows], tile_matrix(right)[right_rows]
-    has_a, has_b = 1.0 - np.isnan(a), 1.0 - np.isnan(b)
-    a, b = np.nan_to_num(a), np.nan_to_num(b)
-
-    shared = has_a.T @ has_b
-    sum_a, sum_b = a.T @ has_b, has_a.T @ b
-    squares_a, squares_b = shared * ((a * a).T @ has_b), shared * (has_a.T @ (b * b))
-    spread_a, spread_b = squares_a - sum_a**2, squares_b - sum_b**2
-    qualifies = (spread_a > _CONSTANT_SHARE * squares_a) & (spread_b > _CONSTANT_SHARE * squares_b)
+    shared, a, b, aa, bb, ab = _shared_sums(left, right)
+    spread_a, spread_b = shared * aa - a * a, shared * bb - b * b
+    qualifies = (spread_a > _CONSTANT_SHARE * shared * aa) & (spread_b > _CONSTANT_SHARE * shared * bb)
     qualifies &= shared >= min_shared
     if left is right:
         np.fill_diagonal(qualifies, False)
-    scale = np.sqrt(np.where(qualifies, spread_a * spread_b, np.nan))
-    correlation = np.clip((shared * (a.T @ b) - sum_a * sum_b) / scale, -1, 1)
-    return _Comparison(left.symbols, right.symbols, correlation, shared.astype(np.int64))
+    correlation = (shared * ab - a * b) / np.sqrt(np.where(qualifies, spread_a * spread_b, np.nan))
+    return _Comparison(left.symbols, right.symbols, correlation.clip(-1, 1), shared.astype(np.int64))
 
 
 def _reduce_tile_pairs(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
-from tickloom.functions.numbers import hash_bucket
+from tickloom.functions.numbers import hash_bucket, total
 
 # The index mapping: field types, and the longest ticker that is also kept as an exact keyword.
 CONTENT_TYPES = {
@@ -86,24 +86,31 @@ def subscribed_tickers(sessions: DataFrame) -> DataFrame:
     return channels.select(F.substr("channel", F.lit(3)).alias("term")).distinct()
 
 
+def _entry(field: str, text: Column) -> Column:
+    return F.struct(F.lit(field).alias("field"), text.alias("text"))
+
+
 def search(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Count each term's hits as a word of the ticker in any case, and as the exact keyword.
 
     Documents are reduced to one row per ticker before any text is split.
     """
-    tickers = documents.groupBy("ticker").agg(
-        F.count("*").alias("documents"), F.max(F.struct("date_time", "doc_id")).alias("newest")
-    )
-    words = F.transform(F.regexp_extract_all("ticker", F.lit(_WORD), 0), lambda word: F.lower(word))
-    by_word = (
-        tickers.withColumn("word", F.explode(F.array_distinct(words)))
-        .groupBy("word")
-        .agg(F.sum("documents").alias("text_hits"), F.max("newest")["doc_id"].alias("newest_doc_id"))
+    words = F.transform(F.regexp_extract_all("ticker", F.lit(_WORD), 0), lambda word: _entry("text", F.lower(word)))
+    entries = (
+        documents.groupBy("ticker")
+        .agg(F.count("*").alias("hits"), F.max(F.struct("date_time", "doc_id")).alias("newest"))
+        .select("*", F.inline(F.array_union(words, F.array(_entry("keyword", _keyword())))))
+        .groupBy("field", "text")
+        .agg(F.sum("hits").alias("hits"), F.max("newest").alias("newest"))
     )
-    by_keyword = documents.groupBy(_keyword().alias("term")).agg(F.count("*").alias("keyword_hits"))
+    asked = terms.select("term", F.inline(F.array(_entry("text", F.lower("term")), _entry("keyword", F.col("term")))))
+    as_text = F.col("field") == "text"
     return (
-        terms.join(by_keyword, "term", "left")
-        .join(by_word, F.lower("term") == F.col("word"), "left")
-        .select("term", "text_hits", "keyword_hits", "newest_doc_id")
-        .fillna(0, subset=["text_hits", "keyword_hits"])
+        asked.join(entries, ["field", "text"], "left")
+        .groupBy("term")
+        .agg(
+            total(F.when(as_text, F.col("hits"))).alias("text_hits"),
+            total(F.when(~as_text, F.col("hits"))).alias("keyword_hits"),
+            F.max(F.when(as_text, F.col("newest.doc_id"))).alias("newest_doc_id"),
+        )
     )

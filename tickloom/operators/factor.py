@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.tiles import TILE_CELLS, Tiles, tile_matrix
+from tickloom.operators.tiles import TILE_RETURNS, Tiles
 from tickloom.sources.workspace import checkpointed
 
 # The eigenvalue's relative error is at most the relative residual, and usually about its square.
@@ -23,44 +23,46 @@ _MAX_PASSES = 500
 _LOADINGS = "symbol string, loading double, explained_share double"
 
 
-def _parts(batches: Iterator[pd.DataFrame], slots: np.ndarray) -> Iterator[tuple]:
-    """For each tile: its symbols, its zero-filled matrix, and the places of its rows among ``slots``."""
-    for batch in batches:
-        for tile in batch.itertuples():
-            yield tile.symbols, np.nan_to_num(tile_matrix(tile)), slots.searchsorted(tile.slots)
+def _tiles_in(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    return (tile for batch in batches for tile in batch.itertuples())
 
 
-def _slot_energies(tiles: DataFrame) -> pd.Series:
-    """The sum of squared returns of each quarter-hour, indexed by ``slot`` in order."""
+def _exposures(tile: tuple, places: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """M' times ``vector`` for a tile's symbols. ``places`` finds each of the tile's entries in ``vector``."""
+    return np.bincount(tile.columns, weights=tile.returns * vector[places])
 
-    def square(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for tile in batch.itertuples():
-                yield pd.DataFrame({"slot": tile.slots, "energy": np.nansum(tile_matrix(tile) ** 2, axis=1)})
 
-    totals = tiles.mapInPandas(square, "slot bigint, energy double").groupBy("slot").sum("energy")
-    return totals.toArrow().to_pandas().set_index("slot").sort_index().iloc[:, 0]
+def _sums_by_slot(rows: DataFrame) -> pd.DataFrame:
+    """The sums of all other columns per ``slot``, indexed by it in order."""
+    sums = rows.groupBy("slot").sum(*rows.drop("slot").columns)
+    return sums.toArrow().to_pandas().set_index("slot").sort_index()
 
 
 def _gram_product(tiles: DataFrame, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """M M' times ``vectors``, summed over the tiles by a shuffle."""
     names = [f"v{number}" for number in range(vectors.shape[1])]
-    shared = tiles.sparkSession.sparkContext.broadcast(vectors)
+    shared = tiles.sparkSession.sparkContext.broadcast(vectors.T.copy())
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, matrix, places in _parts(batches, slots):
-            yield pd.DataFrame(matrix @ (matrix.T @ shared.value[places]), columns=names).assign(place=places)
+        for tile in _tiles_in(batches):
+            places = slots.searchsorted(tile.slots)
+            own_slots, rows = np.unique(tile.slots, return_inverse=True)
+            products = {
+                name: np.bincount(rows, weights=tile.returns * _exposures(tile, places, vector)[tile.columns])
+                for name, vector in zip(names, shared.value, strict=True)
+            }
+            yield pd.DataFrame({"slot": own_slots, **products})
 
-    schema = ", ".join([*(f"{name} double" for name in names), "place bigint"])
-    sums = tiles.mapInPandas(multiply, schema).groupBy("place").sum(*names).toArrow().to_pandas()
-    shared.destroy()
-    return sums.set_index("place").sort_index().to_numpy()
+    schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
+    product = _sums_by_slot(tiles.mapInPandas(multiply, schema)).to_numpy()
+    shared.unpersist()
+    return product
 
 
 def _leading_eigenpair(tiles: DataFrame, slots: np.ndarray) -> tuple[float, np.ndarray]:
     """Block Lanczos iteration with restarts, which needs few passes even when the top eigenvalues are close."""
     # A longer history gets fewer vectors a pass, which keeps the broadcast no larger than one tile.
-    width = max(1, min(_MAX_VECTORS, len(slots), TILE_CELLS // len(slots)))
+    width = max(1, min(_MAX_VECTORS, len(slots), TILE_RETURNS // len(slots)))
     basis = images = np.empty((len(slots), 0))
     directions = np.random.default_rng(0).standard_normal((len(slots), width))
     for _ in range(_MAX_PASSES):
@@ -81,7 +83,8 @@ def leading_factor(tiles: Tiles) -> DataFrame:
     The loadings have length 1 and a sum that is not negative. If no price ever moves there are no rows.
     """
     rows = checkpointed(tiles.rows)
-    energies = _slot_energies(rows)
+    entries = rows.select(F.inline(F.arrays_zip("slots", "returns")).alias("slot", "r"))
+    energies = _sums_by_slot(entries.withColumn("r", F.col("r") * F.col("r"))).iloc[:, 0]
     if not energies.any():
         return rows.sparkSession.createDataFrame([], _LOADINGS)
     slots = energies.index.to_numpy()
@@ -89,9 +92,9 @@ def leading_factor(tiles: Tiles) -> DataFrame:
     share = value / energies.sum()
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for symbols, matrix, places in _parts(batches, slots):
-            loading = matrix.T @ factor[places] / np.sqrt(value)
-            yield pd.DataFrame({"symbol": symbols, "loading": loading, "explained_share": share})
+        for tile in _tiles_in(batches):
+            loading = _exposures(tile, slots.searchsorted(tile.slots), factor) / np.sqrt(value)
+            yield pd.DataFrame({"symbol": tile.symbols, "loading": loading, "explained_share": share})
 
     loadings = rows.mapInPandas(project, _LOADINGS)
     sign = -1 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1

@@ -65,8 +65,9 @@ def exponential_averages(bars: DataFrame, spans: Mapping[str, float] = EMA_SPANS
         name: (1 - keep) * F.pow(keep, step) * F.sum(F.col("close_price") / F.pow(keep, step)).over(in_block)
         for name, keep in keeps.items()
     }
+    # A block that cannot be null attracts no filter, so both uses of `partial` share their shuffles.
     partial = (
-        bars.select(*BAR_KEY, "close_price", slot("bar_time", block_minutes).alias("block"))
+        bars.select(*BAR_KEY, "close_price", F.zeroifnull(slot("bar_time", block_minutes)).alias("block"))
         .withColumn("step", F.row_number().over(in_block))
         .withColumns(own_part)
     )

@@ -8,6 +8,10 @@ A message is UTF-8 JSON with case-sensitive keys::
 No payload makes these operators fail. Those that do not aggregate work on streams too.
 """
 
+from collections.abc import Callable, Collection, Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,49 +36,52 @@ TRADE_TYPES = {
     "date_time": "timestamp",
 }
 
-# `data` is a map because Spark resolves struct fields without regard to case, and both T and t occur.
-_MESSAGE = "struct<stream: string, loop: string, data: map<string, string>>"
+# The feed's keys within `data`. Every trade has the first five.
+KEYS = {
+    "ticker": "T",
+    "price": "p",
+    "exchange_id": "x",
+    "trade_size": "s",
+    "epoch_nanos": "t",
+    "trade_id": "i",
+    "event": "ev",
+    "conditions": "c",
+    "tape": "z",
+}
+REQUIRED = list(KEYS)[:5]
 
 
-def _with_message(records: DataFrame) -> DataFrame:
-    return with_json_object(records, "_message", utf8_text("payload"), _MESSAGE)
+def _with_message(records: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Add ``_message`` with the given fields of ``data`` as text, or null if the payload is no JSON object."""
 
+    def schema(names: Iterable[str]) -> str:
+        data = ", ".join(f"{name}: string" for name in names)
+        return f"struct<stream: string, loop: string, data: struct<{data}>>"
 
-def _field(key: str) -> Column:
-    return F.col("_message.data")[key]
+    parsed = with_json_object(records, "_message", utf8_text("payload"), schema(KEYS[name] for name in fields))
+    # The parser tells T from t, but column resolution does not. The cast renames the fields by position.
+    return parsed.withColumn("_message", F.col("_message").cast(schema(fields)))
 
 
-def _required() -> dict[str, Column]:
-    """The five keys that every trade has (ticker, price, exchange, size, time) with their typed values."""
-    return {
-        "T": _field("T"),
-        "p": to_finite(_field("p")),
-        "x": to_integer(_field("x")),
-        "s": to_integer(_field("s")),
-        "t": to_integer(_field("t"), "bigint"),
-    }
+def _text(field: str) -> Column:
+    return F.col(f"_message.data.{field}")
 
 
 def _trade_columns() -> dict[str, Column]:
-    typed = _required()
     return {
         "channel": F.col("_message.stream"),
-        "ticker": typed["T"],
-        "trade_id": _field("i"),
-        "price": typed["p"],
-        "exchange_id": typed["x"],
-        "trade_size": typed["s"],
-        "epoch_nanos": typed["t"],
+        "ticker": _text("ticker"),
+        "trade_id": _text("trade_id"),
+        "price": to_finite(_text("price")),
+        "exchange_id": to_integer(_text("exchange_id")),
+        "trade_size": to_integer(_text("trade_size")),
+        "epoch_nanos": to_integer(_text("epoch_nanos"), "bigint"),
     }
 
 
-def _null_keys(values: dict[str, Column]) -> Column:
-    """The keys whose value is null, joined by commas."""
-    return F.concat_ws(",", *[F.when(value.isNull(), key) for key, value in values.items()])
-
-
-def _absent_keys() -> Column:
-    return _null_keys({key: _field(key) for key in _required()})
+def _keys_of_nulls(value_of: Callable[[str], Column]) -> Column:
+    """The keys of the required fields whose value is null, joined by commas."""
+    return F.concat_ws(",", *[F.when(value_of(field).isNull(), KEYS[field]) for field in REQUIRED])
 
 
 def parse_trades(records: DataFrame) -> DataFrame:
@@ -85,8 +92,8 @@ def parse_trades(records: DataFrame) -> DataFrame:
     but does not convert becomes null, and its row stays.
     """
     return (
-        _with_message(records)
-        .where(_absent_keys() == "")
+        _with_message(records, [*REQUIRED, "trade_id"])
+        .where(reduce(and_, [_text(field).isNotNull() for field in REQUIRED]))
         .withColumns(_trade_columns())
         .withColumn("date_time", from_epoch_nanos(F.col("epoch_nanos")))
         .drop("payload", "_message")
@@ -109,11 +116,12 @@ def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
 def decode_trade_events(records: DataFrame) -> DataFrame:
     """Every field of every trade event, once per record. An unfit field is null and spares the others."""
     columns = _trade_columns() | {
-        "conditions": integer_list(_field("c")),
-        "tape": to_integer(_field("z")),
+        "conditions": integer_list(_text("conditions")),
+        "tape": to_integer(_text("tape")),
         "replay_no": to_integer(F.col("_message.loop")),
     }
-    return once_per_record(_with_message(records).where(_field("ev") == "T").withColumns(columns), *columns)
+    events = _with_message(records, KEYS).where(_text("event") == "T")
+    return once_per_record(events.withColumns(columns), *columns)
 
 
 def with_fault(records: DataFrame) -> DataFrame:
@@ -131,8 +139,8 @@ def with_fault(records: DataFrame) -> DataFrame:
     )
     bad_fields = F.when(F.col("reason") == "missing_field", absent).when(F.col("reason") == "bad_value", unfit)
     return (
-        _with_message(records)
-        .withColumns({"_absent": _absent_keys(), "_unfit": _null_keys(_required())})
+        _with_message(records, REQUIRED)
+        .withColumns({"_absent": _keys_of_nulls(_text), "_unfit": _keys_of_nulls(_trade_columns().get)})
         .withColumn("reason", reason)
         .select(*records.columns, "reason", bad_fields.alias("bad_fields"))
     )
@@ -179,12 +187,13 @@ def field_census(records: DataFrame) -> DataFrame:
 def condition_counts(records: DataFrame) -> DataFrame:
     """Trades and shares per ticker and sale condition. A trade counts once under each of its codes."""
     columns = {
-        "ticker": if_string(_field("T"), utf8_text("payload"), "data", "T"),
-        "codes": F.array_distinct(integer_list(_field("c"))),
-        "trade_size": _required()["s"],
+        "ticker": if_string(_text("ticker"), utf8_text("payload"), "data", "T"),
+        "codes": F.array_distinct(integer_list(_text("conditions"))),
+        "trade_size": to_integer(_text("trade_size")),
     }
+    parsed = _with_message(records, ["ticker", "conditions", "trade_size"])
     return (
-        once_per_record(_with_message(records).withColumns(columns), *columns)
+        once_per_record(parsed.withColumns(columns), *columns)
         .where(F.col("ticker").isNotNull())
         .withColumn("condition_code", F.explode_outer("codes"))
         .where(F.col("condition_code").isNotNull())

@@ -26,8 +26,9 @@ def with_max_before(
     the result is the previous row.
     """
     blocks = [*keys, "_block"]
-    blocked = rows.withColumns({"_block": block, "_value": value}).repartition(*blocks)
-    # Taking the whole row keeps both uses of `blocked` alike, so they share one scan and one shuffle.
+    # Both uses of `blocked` share one scan and one shuffle only while Catalyst leaves them alike. Hence a
+    # block that cannot be null, which attracts no filter, and the whole row in `max_by`, which prunes nothing.
+    blocked = rows.withColumns({"_block": F.zeroifnull(block), "_value": value}).repartition(*blocks)
     tops = blocked.groupBy(*blocks).agg(F.max_by(F.struct("*"), "_value")["_value"].alias("_value"))
     carried = tops.select(*blocks, F.max("_value").over(rows_before(keys, "_block")).alias("_carried"))
     return (

@@ -1,13 +1,12 @@
-"""The matrix of returns, quarter-hours by symbols, cut into tiles that fit a task.
+"""The sparse matrix of returns, quarter-hours by symbols, cut into tiles that fit a task.
 
-A tile holds all quarter-hours of some symbols and travels as one row. The longer the history, the fewer
-symbols a tile gets, so its size stays put as the data grows either way.
+A tile holds all returns of some symbols and travels as one row. The longer their histories, the fewer symbols
+a tile gets, so its size stays put however the data grows.
 """
 
 import math
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,41 +14,39 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import hash_bucket
 from tickloom.sources.workspace import checkpointed
 
-TILE_CELLS = 2_000_000
+TILE_RETURNS = 1_000_000
 TILE_SYMBOLS = 1000
 
 
 class Tiles(NamedTuple):
-    """``rows`` has one row per non-empty ``tile``, numbered below ``count``."""
+    """``rows`` has one row per non-empty ``tile``, numbered below ``count``.
+
+    Its ``symbols`` are in code point order. The parallel arrays ``slots``, ``columns`` (places in
+    ``symbols``) and ``returns`` list its entries in order of time.
+    """
 
     rows: DataFrame
     count: int
 
 
 def _pack(returns: pd.DataFrame) -> pd.DataFrame:
-    matrix = returns.pivot(index="slot", columns="symbol", values="r")
-    tile = returns["tile"].iloc[0], matrix.columns.to_numpy(), matrix.index.to_numpy(), matrix.to_numpy().tobytes()
-    return pd.DataFrame([tile], columns=["tile", "symbols", "slots", "cells"])
-
-
-def tile_matrix(tile: tuple) -> np.ndarray:
-    """A tile row's returns: a row per entry of ``slots``, a column per entry of ``symbols``, NaN if missing.
-
-    Both lists are sorted, the symbols by code point.
-    """
-    return np.frombuffer(tile.cells).reshape(len(tile.slots), len(tile.symbols))
-
-
-def return_tiles(returns: DataFrame, max_symbols: int = TILE_SYMBOLS) -> Tiles:
-    """Hash the symbols of quarter-hour returns into tiles of about ``max_symbols`` or ``TILE_CELLS``."""
+    returns = returns.sort_values("slot")
+    columns, symbols = pd.factorize(returns["symbol"].to_numpy(), sort=True)
+    tile = {
+        "tile": returns["tile"].iloc[0],
+        "symbols": symbols,
+        "slots": returns["slot"].to_numpy(),
+        "columns": columns,
+        "returns": returns["r"].to_numpy(),
+    }
+    return pd.DataFrame([tile])
+
+
+def return_tiles(returns: DataFrame, symbols_per_tile: int = TILE_SYMBOLS) -> Tiles:
+    """Hash the symbols of quarter-hour returns into enough tiles for both their number and their entries."""
     returns = checkpointed(returns)
-    symbols, slots = returns.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("slot")).first()
-    per_tile = max(1, min(max_symbols, TILE_CELLS // max(slots, 1)))
-    count = max(1, math.ceil(symbols / per_tile))
-    rows = (
-        returns.withColumn("tile", hash_bucket(count, "symbol"))
-        .repartition(count, "tile")
-        .groupBy("tile")
-        .applyInPandas(_pack, "tile int, symbols array<string>, slots array<bigint>, cells binary")
-    )
-    return Tiles(rows, count)
+    symbols, entries = returns.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
+    count = math.ceil(max(1, symbols / symbols_per_tile, entries / TILE_RETURNS))
+    schema = "tile int, symbols array<string>, slots array<bigint>, columns array<int>, returns array<double>"
+    tiled = returns.withColumn("tile", hash_bucket(count, "symbol")).repartition(count, "tile")
+    return Tiles(tiled.groupBy("tile").applyInPandas(_pack, schema), count)

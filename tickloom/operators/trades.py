@@ -7,6 +7,7 @@ from tickloom.functions.clock import bin_start, micros_between, slot, utc_day
 from tickloom.functions.numbers import total
 from tickloom.operators.documents import with_trade_day
 from tickloom.operators.joins import as_of, lookup
+from tickloom.sources.workspace import checkpointed
 
 TICKER_DAY = ["ticker", "trade_day"]
 # Half a cent: the index keeps prices as 32-bit floats.
@@ -110,7 +111,7 @@ def volume_leaders(documents: DataFrame, count: int) -> DataFrame:
     No day's tickers are sorted in full. A leader's earlier rank is the number of tickers that stood at or
     ahead of it, which is counted in parallel.
     """
-    volumes = (
+    volumes = checkpointed(
         with_trade_day(documents.where(F.col("trade_size") > 0))
         .groupBy(*TICKER_DAY)
         .agg(F.sum("trade_size").alias("shares"), F.count("*").alias("trades"))

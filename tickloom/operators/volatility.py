@@ -77,6 +77,8 @@ def _best_candidates(blocks: DataFrame) -> DataFrame:
         .withColumn("start", F.aggregate("earlier", F.array_repeat(F.lit(0.0), F.size("betas")), through_block))
         .select("symbol", "block", "start")
         .join(blocks, ["symbol", "block"])
+        # Blocks are small but costly to score, so their number of tasks must not be chosen by size.
+        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "symbol", "block")
         .withColumn("scores", score(F.struct("returns", "mean_square", "alphas", "betas", "start")))
         .select("symbol", "block", "scores.*")
     )
