@@ -105,7 +105,9 @@ def _documents(random: Random, trades: list[tuple]) -> list[tuple]:
 def _feed(random: Random) -> tuple[list[tuple], list[tuple]]:
     streams = [["T.ACME", "T.ACME", None, "5"], None, [], ["T.acme", "T.", "T.B", "Q.ACME", "T." + "É" * 256]]
     sessions = [(number, at(19, 23, 59, 45), topic, streams[number % 4]) for number, topic in enumerate("aabab")]
-    sessions += [(5, at(19, 23, 59, 45), "", ["T.ALLDAY"]), (6, at(19, 23, 59, 45), "ü/=%", None), (9, at(19), "a", None)]
+    sessions += [(5, at(19, 23, 59, 45), "", ["T.ALLDAY"]), (6, at(19, 23, 59, 45), "ü/=%", None)]
+    starts = [-90, -60, -30, -20, -20, 0, 5, 29.999999, 30, 60.000001, 100]
+    sessions += [(9 + number, at(19) + start * SECOND, "a", ["T.ACME"]) for number, start in enumerate(starts)]
     delays = [-SECOND, SECOND, 10 * SECOND, 20 * SECOND, 30 * SECOND - MICROSECOND, 30 * SECOND]
     texts = _texts(random, [_trade(random) for _ in range(150)]) + ODD_TEXTS * 4 + ['{"status": "unauthorized"}']
     frames = [

@@ -1,6 +1,6 @@
-"""The command line: ``python -m tickloom <job> --<parameter> <value> ...``.
+"""The command line: ``python -m tickloom <command> --<parameter> <value> ...``.
 
-A job's options are its function's parameters, and its help is its docstring.
+Every job and query is a command. Its options are its function's parameters, and its help is its docstring.
 """
 
 import argparse
@@ -10,96 +10,83 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
-from typing import get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from tickloom.plans import bar_history, index, models, probes, regression, topics, trades
+from tickloom.plans import bar_history, bar_series, feed, index, market, models, probes, regression, topics, trades
 from tickloom.session import build_session
 from tickloom.streaming import bars as live_bars
-from tickloom.streaming import board, bursts, ingest, producer, windows
+from tickloom.streaming import board, bursts, ingest, minute_bars, producer, windows
 from tickloom.streaming import probes as live_probes
 from tickloom.streaming import trades as live_trades
 from tickloom.streaming.runner import Pace
 
-JOBS = [
-    producer.forward_feed,
-    producer.relay_to_broker,
-    ingest.ingest_trades,
-    ingest.ingest_by_arrival_day,
-    ingest.feed_to_index,
-    live_trades.dedupe_trades,
-    live_trades.upsert_trades,
-    live_trades.alert_on_prices,
-    windows.maintain_means,
-    windows.maintain_vwap,
-    windows.monitor_topics,
-    board.maintain_board,
-    bursts.track_bursts,
-    live_bars.maintain_returns,
-    live_bars.refresh_models,
-    live_probes.match_probes,
-    topics.archive_messages,
-    topics.quarantine_records,
-    topics.publish_test_trades,
-    probes.publish_probes,
-    probes.check_broker,
-    index.copy_index,
-    index.backfill_index,
-    index.catch_up_index,
-    index.compact_index,
-    index.republish_index,
-    index.sketch_index,
-    trades.build_minute_bars,
-    bar_history.load_history,
-    bar_history.quarantine_bars,
-    bar_history.store_current_bars,
-    bar_history.refresh_bars,
-    regression.analyse_day_pair,
-    regression.backfill_models,
-    models.forecast_returns,
-    models.classify_directions,
-    models.cluster_symbols,
-    models.model_volatility,
-    models.score_trades,
-]
-
+_STREAMING = [producer, ingest, live_trades, minute_bars, windows, board, bursts, live_bars, live_probes]
+_BATCH = [feed, topics, probes, index, trades, bar_history, bar_series, regression, market, models]
 _FROM_TEXT = {date: date.fromisoformat, Mapping[str, str]: json.loads}
 
 
+def commands() -> dict[str, Callable]:
+    """The jobs and queries by command name: the public functions that take a session first."""
+    return {
+        name.replace("_", "-"): function
+        for module in (*_STREAMING, *_BATCH)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+def _conversion(kind: Any) -> dict[str, Any]:
+    """How ``argparse`` reads a parameter of this type."""
+    if isinstance(kind, UnionType):
+        return _conversion(get_args(kind)[0])
+    if kind is bool:
+        return {"action": "store_true"}
+    if get_origin(kind) in (tuple, Sequence):
+        return _conversion(get_args(kind)[0]) | {"nargs": len(get_args(kind)) if get_origin(kind) is tuple else "+"}
+    return {"type": _FROM_TEXT.get(kind, kind)}
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
-        if isinstance(kind, UnionType):
-            kind = get_args(kind)[0]
         if kind is Pace:
             _add_options(parser, Pace)
-        elif kind is bool:
-            parser.add_argument(flag, action="store_true")
         elif parameter.default is not parameter.empty:
-            parser.add_argument(flag, type=_FROM_TEXT.get(kind, kind), default=parameter.default, help="[%(default)s]")
+            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **_conversion(kind))
         elif kind is not SparkSession:
-            parser.add_argument(flag, type=_FROM_TEXT.get(kind, kind), required=True)
+            parser.add_argument(flag, required=True, **_conversion(kind))
 
 
-def parse_command(arguments: Sequence[str] | None) -> tuple[Callable, dict]:
-    """The job that a command line names, and its keyword arguments."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Spark jobs for stock trades and minute bars.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
-        text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
-        _add_options(command, job)
-    options = vars(parser.parse_args(arguments))
-    job = options.pop("job")
-    if "pace" in inspect.signature(job).parameters:
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, function in commands().items():
+        text = inspect.getdoc(function).replace("``", "")
+        command = subparsers.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command.set_defaults(function=function, save_to=None)
+        _add_options(command, function)
+        if "data_dir" in inspect.signature(function).parameters:
+            command.add_argument("--save-to", help="a new folder for the result as Parquet; else some rows are shown")
+    return parser
+
+
+def run_command(arguments: Sequence[str] | None, start_session: Callable[[str], SparkSession]) -> None:
+    """Run the job or query that a command line names. A session is started only if the line is valid."""
+    options = vars(_parser().parse_args(arguments))
+    function, save_to = options.pop("function"), options.pop("save_to")
+    if "pace" in inspect.signature(function).parameters:
         options["pace"] = Pace(**{name: options.pop(name) for name in inspect.signature(Pace).parameters})
-    return job, options
+    result = function(start_session(f"tickloom {function.__name__}"), **options)
+    if save_to:
+        result.write.parquet(save_to)
+    elif "data_dir" in options:
+        result.show()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    job, options = parse_command(arguments)
+def main() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    job(build_session(f"tickloom {job.__name__}"), **options)
+    run_command(None, build_session)

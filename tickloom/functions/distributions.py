@@ -2,8 +2,6 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,30 +9,17 @@ from pyspark.sql import functions as F
 SMALLEST_P = 1e-9
 # The omnibus test's approximations need this many observations.
 OMNIBUS_MIN_COUNT = 8
+_BISECTIONS = 48
 
 
-def _central_mass(angle: np.ndarray, degrees: int) -> np.ndarray:
-    """P(|T| <= t) for ``angle = atan(t / sqrt(degrees))``: the finite series of Abramowitz & Stegun 26.7.3-4."""
+def _central_mass(sine: Column, degrees: Column) -> Column:
+    """P(|T| <= t) for ``sine = t / sqrt(t² + degrees)``: the finite series of Abramowitz & Stegun 26.7.3-4."""
     odd = degrees % 2
-    cosine = np.cos(angle)
-    term, series = cosine**odd, np.zeros_like(angle)
-    for power in range(odd, degrees - 1, 2):
-        series = series + term
-        term = term * cosine**2 * (power + 1) / (power + 2)
-    mass = np.sin(angle) * series
-    return (angle + mass) * 2 / math.pi if odd else mass
-
-
-def _two_sided_tail(t: pd.Series, degrees: pd.Series) -> pd.Series:
-    angles = np.arctan(t.abs() / np.sqrt(degrees))
-    return 1 - angles.groupby(degrees).transform(lambda group: _central_mass(group.to_numpy(), int(group.name)))
-
-
-def _half_width(degrees: int, confidence: float) -> float:
-    low, high = 0.0, math.pi / 2
-    while low < (middle := (low + high) / 2) < high:
-        low, high = (middle, high) if _central_mass(np.array(middle), degrees) < confidence else (low, middle)
-    return math.tan(middle) * math.sqrt(degrees)
+    cosine_squared = (1 - sine) * (1 + sine)
+    powers = F.when(degrees > 1, F.sequence(degrees - 2, odd, F.lit(-2))).otherwise(F.array())
+    series = F.aggregate(powers, F.lit(0.0), lambda inner, n: 1 + inner * cosine_squared * (n + 1) / (n + 2))
+    odd_mass = (F.asin(sine) + sine * F.sqrt(cosine_squared) * series) * 2 / math.pi
+    return F.when(odd == 1, odd_mass).otherwise(sine * series)
 
 
 def reported(probability: Column) -> Column:
@@ -44,17 +29,17 @@ def reported(probability: Column) -> Column:
 
 def t_two_sided_p(t: Column, degrees: Column) -> Column:
     """P(|T| >= |t|) under Student's t with a whole number of degrees of freedom."""
-    return reported(F.pandas_udf(_two_sided_tail, "double")(t, degrees))
+    return reported(1 - _central_mass(F.abs(t) / F.sqrt(t * t + degrees), degrees))
 
 
 def t_critical_value(degrees: Column, confidence: float) -> Column:
-    """The t for which the interval from -t to t has probability ``confidence``."""
+    """The t for which the interval from -t to t has probability ``confidence``, found by bisection."""
 
-    @F.pandas_udf("double")
-    def critical_value(values: pd.Series) -> pd.Series:
-        return values.map({value: _half_width(int(value), confidence) for value in values.dropna().unique()})
+    def narrow(low: Column, step: Column) -> Column:
+        return F.when(_central_mass(low + step, degrees) <= confidence, low + step).otherwise(low)
 
-    return critical_value(degrees)
+    steps = F.transform(F.sequence(F.lit(1), F.lit(_BISECTIONS)), lambda number: F.pow(0.5, number))
+    return F.aggregate(steps, F.lit(0.0), narrow, lambda sine: F.tan(F.asin(sine)) * F.sqrt(degrees))
 
 
 def chi_square_2_p(statistic: Column) -> Column:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import to_integer
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "~"
@@ -27,13 +25,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
-def integer_list(text: Column) -> Column:
-    """JSON text as an array of 32-bit integers, or null unless every element is one."""
-    numbers = F.transform(F.from_json(text, "array<string>", _STRICT), lambda item: to_integer(item))
-    complete = F.filter(F.array(numbers), lambda items: F.forall(items, lambda item: item.isNotNull()))
-    return F.get(complete, 0)
-
-
 def mark_strings(text: Column) -> Column:
     """Start every key and string value of a JSON text with ``STRING_MARK``.
 

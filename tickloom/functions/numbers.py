@@ -13,6 +13,11 @@ def to_integer(text: Column, data_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def to_integers(texts: Column) -> Column:
+    """An array of text as 32-bit integers, or null unless every element is one."""
+    return F.when(F.forall(texts, lambda text: to_integer(text).isNotNull()), texts.try_cast("array<int>"))
+
+
 def to_finite(text: Column) -> Column:
     """Text that is written as a finite decimal number, as a double."""
     number = text.try_cast("double")

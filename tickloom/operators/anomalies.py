@@ -19,6 +19,8 @@ ASPECTS = ["price", "size", "exchange", "hour"]
 IMPOSSIBLE = 20.0
 # A bar that began longer ago than this no longer says what the price should be.
 FRESH_BAR_SECONDS = 30 * 60
+# Stands for a missing exchange code, which is a habit like any other.
+NO_EXCHANGE = -1
 
 # What is assumed of a ticker before its own trades outweigh it, and the number of trades that this counts as.
 _USUAL_MOVE = 0.005
@@ -41,7 +43,7 @@ def _day_levels(documents: DataFrame) -> DataFrame:
 
 
 def trade_features(documents: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each trade's ``hour``, ``log_size`` and ``move``, the logarithm of its price over the expected one.
+    """Each trade's ``exchange``, ``hour``, ``log_size`` and ``move``, the log of its price over the expected one.
 
     That is the close of the ticker's latest bar if it is fresh (``from_bar``), or else the day's level.
     """
@@ -53,8 +55,8 @@ def trade_features(documents: DataFrame, bars: DataFrame) -> DataFrame:
         "doc_id",
         "ticker",
         "date_time",
-        "exchange_id",
-        utc_hour("date_time").alias("hour"),
+        F.coalesce("exchange_id", F.lit(NO_EXCHANGE)).alias("exchange"),
+        utc_hour("date_time").cast("bigint").alias("hour"),
         close.isNotNull().alias("from_bar"),
         expected.alias("expected_price"),
         F.log(F.col("price") / expected).alias("move"),
@@ -77,13 +79,9 @@ def ticker_profiles(features: DataFrame) -> DataFrame:
     return features.groupBy("ticker").agg(F.count("*").alias("trades"), *scales, middle, size_scale)
 
 
-def _habit_value(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
-
-
 def ticker_habits(features: DataFrame) -> DataFrame:
     """Per ticker, ``aspect`` (exchange or hour) and ``value``: its trades and its surprise."""
-    habits = F.stack(F.lit(2), F.lit("exchange"), _habit_value("exchange_id"), F.lit("hour"), _habit_value("hour"))
+    habits = F.stack(F.lit(2), F.lit("exchange"), F.col("exchange"), F.lit("hour"), F.col("hour"))
     counts = (
         features.select("ticker", habits.alias("aspect", "value"))
         .groupBy("ticker", "aspect", "value")
@@ -107,13 +105,13 @@ def score_trades(features: DataFrame, profiles: DataFrame, habits: DataFrame) ->
         .withColumn("price_surprise", _heavy_tailed_surprise(F.col("move") / move_scale))
         .withColumn("size_surprise", _heavy_tailed_surprise(size_deviation))
     )
-    for aspect, column in {"exchange": "exchange_id", "hour": "hour"}.items():
-        known = habits.where(F.col("aspect") == aspect)
-        known = known.select("ticker", "value", F.col("surprise").alias(f"{aspect}_surprise"))
-        scored = lookup(scored.withColumn("value", _habit_value(column)), known, ["ticker", "value"])
+    for aspect in ("exchange", "hour"):
+        known = habits.where(F.col("aspect") == aspect).select("ticker", "value", "surprise")
+        scored = lookup(scored, known.toDF("ticker", aspect, f"{aspect}_surprise"), ["ticker", aspect])
 
     surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
-    ranked = [F.struct(value.alias("surprise"), F.lit(aspect).alias("aspect")) for aspect, value in surprises.items()]
+    greatest = F.greatest(*surprises.values())
+    main_reason = F.coalesce(*[F.when(surprise == greatest, aspect) for aspect, surprise in surprises.items()])
     return scored.select(
         "doc_id",
         "ticker",
@@ -121,5 +119,5 @@ def score_trades(features: DataFrame, profiles: DataFrame, habits: DataFrame) ->
         "expected_price",
         *surprises.values(),
         sum(surprises.values()).alias("score"),
-        F.greatest(*ranked)["aspect"].alias("main_reason"),
+        main_reason.alias("main_reason"),
     )

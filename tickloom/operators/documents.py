@@ -9,8 +9,9 @@ from tickloom.functions.clock import utc_day
 from tickloom.functions.numbers import hash_bucket, total
 
 # The index mapping: field types, and the longest ticker that is also kept as an exact keyword.
-CONTENT_TYPES = {
+DOCUMENT_TYPES = {
     "ticker": "string",
+    "ticker_keyword": "string",
     "price": "float",
     "exchange_id": "bigint",
     "trade_size": "bigint",
@@ -18,8 +19,8 @@ CONTENT_TYPES = {
 }
 KEYWORD_LIMIT = 256
 
-CONTENT = list(CONTENT_TYPES)
-DOCUMENT = ["ticker", "ticker_keyword", "price", "exchange_id", "trade_size", "date_time"]
+DOCUMENT = list(DOCUMENT_TYPES)
+CONTENT = [name for name in DOCUMENT if name != "ticker_keyword"]
 
 _ID_LANES = 1 << 16
 _WORD = r"[\p{L}\p{Nd}]+"
@@ -31,7 +32,7 @@ def _keyword() -> Column:
 
 def as_documents(trades: DataFrame) -> DataFrame:
     """Give trades the index's field types and its ``ticker_keyword``. Other columns stay."""
-    typed = {name: F.col(name).cast(data_type) for name, data_type in CONTENT_TYPES.items()}
+    typed = {name: F.col(name).cast(DOCUMENT_TYPES[name]) for name in CONTENT}
     return trades.withColumns(typed | {"ticker_keyword": _keyword()})
 
 

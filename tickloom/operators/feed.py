@@ -1,11 +1,12 @@
 """Feed frames, as producer sessions received them: which are forwarded, and which were asked for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROS_PER_SECOND, micros_between
+from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, slot, slot_start, utc_day
 from tickloom.functions.json_text import if_string, with_json_object
 from tickloom.functions.numbers import holds, total
+from tickloom.operators.joins import lookup
 
 FRAME_KEY = ["session_id", "seq_no"]
 CUTOFF_SECONDS = 30
@@ -73,7 +74,7 @@ def session_summary(
         "forwarded_bytes": total(F.when(forwarded, F.col("bytes"))),
     }
     tallies = (
-        measured.join(sessions, "session_id")
+        lookup(measured, sessions, ["session_id"], "inner")
         .groupBy("session_id")
         .agg(
             *[count.alias(name) for name, count in counts.items()],
@@ -87,3 +88,38 @@ def session_summary(
         .fillna(0, subset=list(counts))
         .withColumn("refused", holds(F.col("refused")))
     )
+
+
+def channel_coverage(sessions: DataFrame, cutoff_seconds: int = CUTOFF_SECONDS) -> DataFrame:
+    """Per channel and day, for how long some session was listening, and for how long a further one was too.
+
+    Trades outside the covered time never reach a topic, and those in the redundant time reach it twice.
+    A session that runs past midnight counts on both days, each with its part.
+    """
+    ends_at = F.timestamp_micros(F.unix_micros("started_at") + cutoff_seconds * MICROS_PER_SECOND)
+    day = F.col("day")
+    spans = (
+        sessions.select(F.explode(F.array_distinct(F.array_compact("streams"))).alias("channel"), "started_at")
+        .withColumn("day", F.explode(F.sequence(slot("started_at", DAY), slot(ends_at, DAY))))
+        .withColumn("start", F.greatest("started_at", slot_start(day, DAY)))
+        .withColumn("end", F.least(ends_at, slot_start(day + 1, DAY)))
+        .where(F.col("start") < F.col("end"))
+    )
+    # Sessions that start within one cut-off of each other overlap, so they merge before the shuffle.
+    stretches = spans.groupBy("channel", "day", F.floor(F.unix_seconds("started_at") / cutoff_seconds)).agg(
+        F.count("*").alias("sessions"),
+        F.sum(micros_between("start", "end")).alias("listened"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    )
+    covered_until = F.lag("end").over(Window.partitionBy("channel", "day").orderBy("end"))
+    return (
+        stretches.withColumn("covered", micros_between(F.greatest("start", covered_until), "end"))
+        .groupBy("channel", "day")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum("covered").alias("covered_us"),
+            F.sum(F.col("listened") - F.col("covered")).alias("redundant_us"),
+        )
+        .withColumn("day", utc_day(slot_start(day, DAY)))
+    )

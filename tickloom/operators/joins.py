@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, slot
-from tickloom.operators.ordered import with_max_before
+from tickloom.functions.clock import HOUR, slot
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` with ``table``, which has one row per key.
+    """Join ``rows`` with ``table``, which has one row per key and the same key types.
 
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and a table that
     was just grouped by the same keys does not. Joining on the keys' hash as well gives it that shuffle.
@@ -21,29 +20,59 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*key_hash)
 
 
+def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    known = others.select(F.struct(*keys).alias("_known"))
+    return rows.join(known, F.struct(*keys) == F.col("_known"), how)
+
+
+def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys some row of ``others`` has, with null equal to null."""
+    return _filter_by(rows, others, keys, "left_semi")
+
+
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys no row of ``others`` has, with null equal to null."""
-    known = others.select(F.struct(*keys).alias("_known"))
-    return rows.join(known, F.struct(*keys) == F.col("_known"), "left_anti")
+    return _filter_by(rows, others, keys, "left_anti")
+
+
+def _minute_bit(time: str) -> Column:
+    """One bit for a time's place in ``_hour``: the lowest if it lies before, and one of the next 60 within."""
+    place = F.greatest(slot(time, 1) - F.col("_hour") * HOUR + 1, F.lit(0))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
+def _carried_into(hours: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """For each key and ``_hour`` of ``hours``, the latest ``history`` row of any earlier hour."""
+    values = history.drop(key, "_hour").columns
+    hour_ends = history.groupBy(key, "_hour").agg(*[F.max_by(name, "known_at").alias(name) for name in values])
+    earlier = Window.partitionBy(key).orderBy("_hour").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        hour_ends.unionByName(hours, allowMissingColumns=True)
+        .withColumn("_carried", F.max_by(F.struct(*values), "known_at").over(earlier))
+        .where(F.col("known_at").isNull() & F.col("_carried").isNotNull())
+        .select(key, "_hour", "_carried.*")
+    )
 
 
-def as_of(rows: DataFrame, history: DataFrame, key: str, at: Column) -> DataFrame:
-    """Attach to each row the latest ``history`` row of its key with ``known_at`` at or before ``at``.
+def as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Attach to each row the latest ``history`` row of its key with ``known_at`` at or before ``time``.
 
-    ``at`` should be coarse, such as the row's minute. Only the distinct moments are sorted in among the
-    history, a day at a time, so a busy key costs no more than a quiet one until the final lookup.
+    ``history`` has at most one row per key and whole minute. It is packed into one row per key and hour: the
+    entries that hold during that hour, and a bit mask of the minutes at which they begin. Each of ``rows``
+    meets one such row and finds its entry by counting bits, so it is neither multiplied nor put in time order.
     """
-    values = [name for name in history.columns if name not in (key, "known_at")]
-    rows = rows.withColumn("known_at", at)
-    entries = history.select(key, "known_at", F.struct("known_at", *values).alias("_entry"))
-    timeline = entries.unionByName(rows.select(key, "known_at").distinct(), allowMissingColumns=True)
-    timeline = with_max_before(
-        timeline.withColumn("_asked", F.col("_entry").isNull()),
-        name="_latest",
-        value=F.col("_entry"),
-        keys=[key],
-        order=["known_at", "_asked"],
-        block=slot("known_at", DAY),
+    values = history.drop(key, "known_at").columns
+    rows, history = rows.withColumn("_hour", slot(time, HOUR)), history.withColumn("_hour", slot("known_at", HOUR))
+    carried = _carried_into(rows.select(key, "_hour").distinct(), history, key)
+    hours = (
+        history.unionByName(carried)
+        .groupBy(key, "_hour")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("known_at", *values))).alias("_entries"),
+            F.bit_or(_minute_bit("known_at")).alias("_minutes"),
+        )
     )
-    answers = timeline.where("_asked").select(key, "known_at", *[f"_latest.{name}" for name in values])
-    return lookup(rows, answers, [key, "known_at"]).drop("known_at")
+    begun = F.bit_count(F.col("_minutes").bitwiseAND(2 * _minute_bit(time) - 1))
+    latest = F.get("_entries", begun - 1)
+    attached = lookup(rows, hours, [key, "_hour"]).withColumns({name: latest[name] for name in values})
+    return attached.drop("_hour", "_entries", "_minutes")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +78,6 @@ def pooled_lag_model(returns: DataFrame, lags: Mapping[str, int] = LAGS) -> Data
         F.array(*[F.covar_pop(*pair) for pair in pairs]).alias("covariances"),
     ).first()
     coefficients, r_squared = _solve(moments, len(variables))
-    return returns.sparkSession.createDataFrame(
-        [
-            (term, coefficient, moments.observations, r_squared)
-            for term, coefficient in zip(["const", *lags], coefficients, strict=True)
-        ],
-        "term string, coefficient double, observations bigint, r_squared double",
-    )
+    terms = pa.table({"term": ["const", *lags], "coefficient": pa.array(coefficients, pa.float64())})
+    figures = {"observations": F.lit(moments.observations).cast("bigint"), "r_squared": F.lit(r_squared).cast("double")}
+    return returns.sparkSession.createDataFrame(terms).withColumns(figures)

@@ -8,7 +8,7 @@ A message is UTF-8 JSON with case-sensitive keys::
 No payload makes these operators fail. Those that do not aggregate work on streams too.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from functools import reduce
 from operator import and_
 
@@ -16,18 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_epoch_nanos, to_epoch_nanos
-from tickloom.functions.json_text import (
-    STRING_MARK,
-    if_string,
-    integer_list,
-    mark_strings,
-    marked_type,
-    utf8_text,
-    with_json_object,
-)
-from tickloom.functions.numbers import to_finite, to_integer, total
+from tickloom.functions.json_text import STRING_MARK, if_string, mark_strings, marked_type, utf8_text, with_json_object
+from tickloom.functions.numbers import to_finite, to_integer, to_integers, total
 
 RECORD_KEY = ["topic", "partition_no", "record_offset"]
+# The feed reuses trade ids; with the channel and the time they are unique.
+TRADE_IDENTITY = ["channel", "trade_id", "epoch_nanos"]
 TRADE_TYPES = {
     "ticker": "string",
     "price": "double",
@@ -53,14 +47,15 @@ REQUIRED = list(KEYS)[:5]
 
 def _with_message(records: DataFrame, fields: Collection[str]) -> DataFrame:
     """Add ``_message`` with the given fields of ``data`` as text, or null if the payload is no JSON object."""
+    types = {field: "array<string>" if field == "conditions" else "string" for field in fields}
 
-    def schema(names: Iterable[str]) -> str:
-        data = ", ".join(f"{name}: string" for name in names)
+    def schema(name_of: Callable[[str], str]) -> str:
+        data = ", ".join(f"{name_of(field)}: {data_type}" for field, data_type in types.items())
         return f"struct<stream: string, loop: string, data: struct<{data}>>"
 
-    parsed = with_json_object(records, "_message", utf8_text("payload"), schema(KEYS[name] for name in fields))
+    parsed = with_json_object(records, "_message", utf8_text("payload"), schema(KEYS.get))
     # The parser tells T from t, but column resolution does not. The cast renames the fields by position.
-    return parsed.withColumn("_message", F.col("_message").cast(schema(fields)))
+    return parsed.withColumn("_message", F.col("_message").cast(schema(str)))
 
 
 def _text(field: str) -> Column:
@@ -105,6 +100,11 @@ def timed_trades(records: DataFrame) -> DataFrame:
     return parse_trades(records).where(F.col("date_time").isNotNull())
 
 
+def identified_trades(records: DataFrame) -> DataFrame:
+    """The parsed trades that have all of ``TRADE_IDENTITY``, by which resends and corrections are known."""
+    return parse_trades(records).dropna(subset=TRADE_IDENTITY)
+
+
 def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
     """The record key and ``columns``, without the copies of records that landed twice.
 
@@ -116,7 +116,7 @@ def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
 def decode_trade_events(records: DataFrame) -> DataFrame:
     """Every field of every trade event, once per record. An unfit field is null and spares the others."""
     columns = _trade_columns() | {
-        "conditions": integer_list(_text("conditions")),
+        "conditions": to_integers(_text("conditions")),
         "tape": to_integer(_text("tape")),
         "replay_no": to_integer(F.col("_message.loop")),
     }
@@ -188,7 +188,7 @@ def condition_counts(records: DataFrame) -> DataFrame:
     """Trades and shares per ticker and sale condition. A trade counts once under each of its codes."""
     columns = {
         "ticker": if_string(_text("ticker"), utf8_text("payload"), "data", "T"),
-        "codes": F.array_distinct(integer_list(_text("conditions"))),
+        "codes": F.array_distinct(to_integers(_text("conditions"))),
         "trade_size": to_integer(_text("trade_size")),
     }
     parsed = _with_message(records, ["ticker", "conditions", "trade_size"])
@@ -202,6 +202,27 @@ def condition_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def price_corrections(records: DataFrame) -> DataFrame:
+    """The trades that were published at more than one price: the first, the current, and when each first came.
+
+    The current price is that of the latest record, as in the store of current trades.
+    """
+    arrival = F.struct("appended_at", *RECORD_KEY)
+    prices = (
+        identified_trades(records)
+        .groupBy(*TRADE_IDENTITY, "price")
+        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    )
+    trades = prices.groupBy(*TRADE_IDENTITY).agg(
+        F.count("*").alias("prices"),
+        F.min_by("price", "first").alias("first_price"),
+        F.max_by("price", "last").alias("current_price"),
+        F.min("first.appended_at").alias("published_at"),
+        F.max_by("first.appended_at", "last").alias("current_price_at"),
+    )
+    return trades.where(F.col("prices") > 1)
+
+
 def encode_trades(documents: DataFrame, replay_no: Column | None = None) -> DataFrame:
     """Add ``channel``, ``epoch_nanos`` and a ``payload`` that parses back to the same index document.
 

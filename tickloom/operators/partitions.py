@@ -1,15 +1,17 @@
-"""The state of topic partitions: extent, missing offsets, and how late trades reach them."""
+"""The state of topic partitions: extent, missing offsets, idle periods, and how late trades reach them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MICROS_PER_SECOND, bin_start, micros_between, utc_day
+from tickloom.functions.clock import DAY, HOUR, MICROS_PER_SECOND, bin_start, micros_between, slot, utc_day
 from tickloom.operators.messages import RECORD_KEY, once_per_record
 from tickloom.operators.ordered import with_max_before
 from tickloom.operators.sketches import quantiles
 
 PARTITION = ["topic", "partition_no"]
 OFFSETS_PER_BLOCK = 1 << 14
+# A consumer gives up after this long without a record.
+IDLE_SECONDS = 30
 
 
 def _with_max_at_lower_offsets(records: DataFrame, name: str, value: Column) -> DataFrame:
@@ -56,6 +58,21 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def idle_periods(records: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The pauses of more than ``idle_seconds`` between two records of a topic, in whichever partitions."""
+    # No such pause fits inside a stretch of `idle_seconds`, so each shrinks to its first and last record.
+    stretches = (
+        records.groupBy("topic", F.floor(F.unix_seconds("appended_at") / idle_seconds))
+        .agg(F.min("appended_at").alias("idle_until"), F.max("appended_at").alias("last"))
+        .select("topic", "idle_until", "last")
+    )
+    pauses = with_max_before(stretches, "idle_from", F.col("last"), ["topic"], ["last"], slot("last", DAY))
+    idle_us = micros_between("idle_from", "idle_until")
+    return pauses.where(idle_us > idle_seconds * MICROS_PER_SECOND).select(
+        "topic", "idle_from", "idle_until", idle_us.alias("idle_us")
+    )
+
+
 def lateness_report(trades: DataFrame) -> DataFrame:
     """Per partition and arrival day, count trades that are older than one at a lower offset, and by how much.
 

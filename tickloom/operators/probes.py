@@ -8,6 +8,7 @@ from tickloom.functions.numbers import holds
 from tickloom.operators.joins import lookup
 from tickloom.operators.messages import RECORD_KEY
 from tickloom.operators.ordered import in_overlapping_blocks
+from tickloom.sources.workspace import checkpointed
 
 SEND_KEY = ["run_id", "seq_no"]
 MESSAGES_PER_RUN = 100
@@ -78,7 +79,8 @@ def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
 
     Reads are counted per question before they meet the sends, so no send is ever paired with single reads.
     """
-    readers = reads.distinct().groupBy(*RECORD_KEY, "message", "run_id").agg(F.count("*").alias("own_reads"))
+    own_reads = F.count("*").alias("own_reads")
+    readers = checkpointed(reads.distinct().groupBy(*RECORD_KEY, "message", "run_id").agg(own_reads))
     texts = readers.groupBy(*RECORD_KEY, "message").agg(F.sum("own_reads").alias("intact_reads"))
     records = texts.groupBy(*RECORD_KEY).agg(F.sum("intact_reads").alias("read_count"))
     copies = readers.groupBy("run_id", "topic", "message").agg(F.count("*").alias("stored_copies"))

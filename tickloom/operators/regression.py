@@ -3,16 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.distributions import (
-    chi_square_2_p,
-    jarque_bera,
-    omnibus,
-    t_critical_value,
-    t_two_sided_p,
-)
+from tickloom.functions.distributions import chi_square_2_p, jarque_bera, omnibus, t_critical_value, t_two_sided_p
 
 LINE = ["intercept", "slope", "r_squared"]
 MIN_PAIRS = 3
@@ -70,21 +64,19 @@ def fitted_values(models: DataFrame) -> DataFrame:
     )
 
 
-def _residual_moments(models: DataFrame) -> DataFrame:
-    """The inexact fits, with sums over their residuals: ``ssr`` of squares, and more for the diagnostics."""
-    residual = F.col("residual")
-    step = residual - F.lag(residual).over(Window.partitionBy("symbol").orderBy("pair_no"))
-    return (
-        fitted_values(models.where(F.col("r_squared") <= EXACT_FIT))
-        .withColumn("step", step)
-        .groupBy("symbol", "pairs", "intercept", "slope", "mean_x", "sxx", "syy")
-        .agg(
-            F.sum(residual**2).alias("ssr"),
-            F.sum(residual**3).alias("cubes"),
-            F.sum(residual**4).alias("fourths"),
-            F.sum(F.col("step") ** 2).alias("squared_steps"),
-        )
-    )
+def with_residuals(models: DataFrame) -> DataFrame:
+    """The fitted models, each with the array of its ``residuals`` in the order of its points."""
+    residuals = F.transform("points", lambda point: point["y"] - (F.col("intercept") + F.col("slope") * point["x"]))
+    return models.where(F.col("slope").isNotNull()).withColumn("residuals", residuals)
+
+
+def _power_sum(values: Column | str, power: int) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value**power)
+
+
+def _inexact_fits(models: DataFrame) -> DataFrame:
+    """The models whose residuals can be tested, with ``ssr``, the sum of their squares."""
+    return with_residuals(models.where(F.col("r_squared") <= EXACT_FIT)).withColumn("ssr", _power_sum("residuals", 2))
 
 
 def coefficient_tests(models: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -96,34 +88,34 @@ def coefficient_tests(models: DataFrame, confidence: float = 0.95) -> DataFrame:
         *(F.lit("const"), F.col("intercept"), F.sqrt(variance * (1 / n + F.col("mean_x") ** 2 / sxx))),
         *(F.lit("sr"), F.col("slope"), F.sqrt(variance / sxx)),
     )
-    coefficient, std_error = F.col("coefficient"), F.col("std_error")
-    margin = std_error * t_critical_value(n - 2, confidence)
-    tests = {
-        "t_value": coefficient / std_error,
-        "p_value": t_two_sided_p(coefficient / std_error, n - 2),
-        "ci_low": coefficient - margin,
-        "ci_high": coefficient + margin,
-    }
-    estimates = _residual_moments(models).select("symbol", n, terms.alias("term", "coefficient", "std_error"))
-    return estimates.withColumns(tests).drop("pairs")
+    coefficient, margin = F.col("coefficient"), F.col("std_error") * F.col("critical_t")
+    return (
+        _inexact_fits(models)
+        .withColumn("critical_t", t_critical_value(n - 2, confidence))
+        .select("symbol", "pairs", "critical_t", terms.alias("term", "coefficient", "std_error"))
+        .withColumn("t_value", coefficient / F.col("std_error"))
+        .withColumn("p_value", t_two_sided_p(F.col("t_value"), n - 2))
+        .withColumns({"ci_low": coefficient - margin, "ci_high": coefficient + margin})
+        .drop("pairs", "critical_t")
+    )
 
 
 def fit_quality(models: DataFrame) -> DataFrame:
     """Each model's R squared, F test, log-likelihood and information criteria."""
-    n, ssr, sst = F.col("pairs"), F.col("ssr"), F.col("syy")
-    explained = F.col("slope") ** 2 * F.col("sxx")
-    f_value = explained * (n - 2) / ssr
+    n, ssr = F.col("pairs"), F.col("ssr")
+    f_value = F.col("slope") ** 2 * F.col("sxx") * (n - 2) / ssr
     log_likelihood = -n / 2 * (math.log(2 * math.pi) + F.log(ssr / n) + 1)
-    return _residual_moments(models).select(
+    fits = _inexact_fits(models).withColumn("f_value", f_value)
+    return fits.select(
         "symbol",
         n.cast("int").alias("observations"),
         F.lit(1).alias("df_model"),
         (n - 2).cast("int").alias("df_residual"),
-        (explained / sst).alias("r_squared"),
-        (1 - ssr / sst * (n - 1) / (n - 2)).alias("adj_r_squared"),
-        f_value.alias("f_value"),
+        "r_squared",
+        (1 - ssr / F.col("syy") * (n - 1) / (n - 2)).alias("adj_r_squared"),
+        "f_value",
         # With one predictor, F is the square of the slope's t.
-        t_two_sided_p(F.sqrt(f_value), n - 2).alias("f_p_value"),
+        t_two_sided_p(F.sqrt("f_value"), n - 2).alias("f_p_value"),
         log_likelihood.alias("log_likelihood"),
         (4 - 2 * log_likelihood).alias("aic"),
         (2 * F.log(n) - 2 * log_likelihood).alias("bic"),
@@ -142,10 +134,11 @@ def residual_diagnostics(models: DataFrame) -> DataFrame:
     """Normality tests and autocorrelation of each model's residuals, and its condition number."""
     n, skew, kurtosis = F.col("pairs"), F.col("skew"), F.col("kurtosis")
     variance = F.col("ssr") / n
+    steps = F.zip_with(F.slice("residuals", 2, n - 1), F.slice("residuals", 1, n - 1), lambda this, last: this - last)
     return (
-        _residual_moments(models)
-        .withColumn("skew", F.col("cubes") / n / variance**1.5)
-        .withColumn("kurtosis", F.col("fourths") / n / variance**2)
+        _inexact_fits(models)
+        .withColumn("skew", _power_sum("residuals", 3) / n / variance**1.5)
+        .withColumn("kurtosis", _power_sum("residuals", 4) / n / variance**2)
         .withColumns({"jarque_bera": jarque_bera(n, skew, kurtosis), "omnibus": omnibus(n, skew, kurtosis)})
         .select(
             "symbol",
@@ -155,7 +148,7 @@ def residual_diagnostics(models: DataFrame) -> DataFrame:
             chi_square_2_p(F.col("jarque_bera")).alias("jarque_bera_p"),
             "omnibus",
             chi_square_2_p(F.col("omnibus")).alias("omnibus_p"),
-            (F.col("squared_steps") / F.col("ssr")).alias("durbin_watson"),
+            (_power_sum(steps, 2) / F.col("ssr")).alias("durbin_watson"),
             _condition_number().alias("condition_number"),
         )
     )

@@ -18,11 +18,18 @@ from tickloom.operators.ordered import in_overlapping_blocks
 SLOTS_PER_DAY = DAY // QUARTER_HOUR
 
 
-def _last_bars(pulled: DataFrame, *groups: Column | str) -> DataFrame:
-    """Per symbol and group, the latest minute's close as its latest pull gave it."""
-    last = F.max(F.struct("bar_time", "pull_id", "close_price"))
+def _position(newest_first: bool) -> Column:
+    """A number that rises along a symbol's bars, in time order or against it."""
+    micros = F.unix_micros("bar_time")
+    return -micros if newest_first else micros
+
+
+def _last_bars(pulled: DataFrame, *groups: Column | str, newest_first: bool = False) -> DataFrame:
+    """Per symbol and group, the last minute's close as its latest pull gave it."""
+    bar = ["bar_time", "pull_id", "close_price"]
+    last = F.max(F.struct(_position(newest_first), *bar))
     grouped = without_nan(pulled).groupBy("symbol", *groups).agg(last.alias("last"))
-    return with_bar_day(grouped.select("symbol", "last.*"))
+    return with_bar_day(grouped.select("symbol", *[f"last.{name}" for name in bar]))
 
 
 def closing_bars(pulled: DataFrame) -> DataFrame:
@@ -57,22 +64,23 @@ def simple_returns(pulled: DataFrame) -> DataFrame:
     return with_returns(current_bars(pulled), closing_bars(pulled)).where(~F.col("is_first"))
 
 
-def short_series_returns(bars: DataFrame) -> DataFrame:
+def short_series_returns(bars: DataFrame, newest_first: bool = False) -> DataFrame:
     """``simple_returns`` for current bars that are known to cover only a few days per symbol."""
-    bar_before = F.lag(F.struct("close_price")).over(Window.partitionBy("symbol").orderBy("bar_time"))
+    bar_before = F.lag(F.struct("close_price")).over(Window.partitionBy("symbol").orderBy(_position(newest_first)))
     return _with_return(with_bar_day(bars), bar_before).where(~F.col("is_first"))
 
 
-def returns_on_days(pulled: DataFrame, days: Sequence[date]) -> DataFrame:
+def returns_on_days(pulled: DataFrame, days: Sequence[date], newest_first: bool = False) -> DataFrame:
     """The closes and returns of ``simple_returns`` on a few days, without shuffling the rest of the history.
 
     All that matters of the time before, between and after those days is the last bar of each stretch.
+    With ``newest_first`` bars are taken as the provider lists them, so each is compared with the one after it.
     """
     day = F.col("bar_day")
     wanted = day.isin(list(days))
     stretch = sum((day > boundary).cast("int") for boundary in days)
-    bars = _last_bars(with_bar_day(pulled), stretch, F.when(wanted, F.col("bar_time")))
-    return short_series_returns(bars).where(wanted)
+    bars = _last_bars(with_bar_day(pulled), stretch, F.when(wanted, F.col("bar_time")), newest_first=newest_first)
+    return short_series_returns(bars, newest_first).where(wanted)
 
 
 def quarter_hour_returns(pulled: DataFrame) -> DataFrame:

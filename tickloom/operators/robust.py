@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.regression import fitted_values
+from tickloom.operators.regression import with_residuals
 
 # With a smaller threshold most points lie on the line already, and there is no scale to be robust against.
 MIN_DELTA = 1e-9
@@ -53,15 +53,13 @@ def huber_lines(models: DataFrame) -> DataFrame:
     A model has at most a day's bins, so each is solved within one row.
     """
     refit = F.pandas_udf(_refit_all, "intercept double, slope double, loss double, least_squares_loss double")
+    sizes, n = F.sort_array(F.transform("residuals", F.abs)), F.col("pairs")
+    twice_median = F.get(sizes, ((n - 1) / 2).cast("int")) + F.get(sizes, (n / 2).cast("int"))
     return (
-        fitted_values(models)
-        .groupBy("symbol", "pairs", "intercept", "slope")
-        .agg(
-            (2 * F.median(F.abs("residual"))).alias("delta"),
-            F.sort_array(F.collect_list(F.struct("pair_no", "x", "residual"))).alias("points"),
-        )
+        with_residuals(models)
+        .withColumn("delta", twice_median)
         .where(F.col("delta") > MIN_DELTA)
-        .withColumn("refit", refit("points.x", "points.residual", "delta"))
+        .withColumn("refit", refit("points.x", "residuals", "delta"))
         .select(
             "symbol",
             F.col("pairs").cast("int"),

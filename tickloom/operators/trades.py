@@ -1,6 +1,6 @@
 """Market statistics from indexed trades."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import bin_start, micros_between, slot, utc_day
@@ -20,17 +20,23 @@ def valid_trades(documents: DataFrame) -> DataFrame:
     return valid.withColumn("price", F.col("price").cast("double"))
 
 
-def minute_bars(trades: DataFrame) -> DataFrame:
-    """One-minute bars in the provider's form. Trades at the same instant are ordered by ``doc_id``."""
-    order = F.struct("date_time", "doc_id")
-    return trades.groupBy(F.col("ticker").alias("symbol"), bin_start("date_time", 1).alias("bar_time")).agg(
+def bar_values(tie_breaker: str) -> list[Column]:
+    """Aggregates that make a bar of a group of trades. Those at the same instant are ordered by ``tie_breaker``."""
+    order = F.struct("date_time", tie_breaker)
+    return [
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
         F.sum("trade_size").alias("volume"),
         F.count("*").alias("trades"),
-    )
+    ]
+
+
+def minute_bars(trades: DataFrame) -> DataFrame:
+    """One-minute bars in the provider's form."""
+    minutes = trades.groupBy(F.col("ticker").alias("symbol"), bin_start("date_time", 1).alias("bar_time"))
+    return minutes.agg(*bar_values(tie_breaker="doc_id"))
 
 
 def _time_weighted_prices(trades: DataFrame) -> DataFrame:
@@ -170,6 +176,23 @@ def compare_with_bars(documents: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def uncovered_days(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """The days on which a ticker traded in minutes for which the history has no bar, and the span of those."""
+    minutes = trades.groupBy("ticker", bin_start("date_time", 1).alias("bar_time")).agg(
+        F.sum("trade_size").alias("shares")
+    )
+    return (
+        minutes.join(bars.withColumnRenamed("symbol", "ticker"), ["ticker", "bar_time"], "left_anti")
+        .groupBy("ticker", utc_day("bar_time").alias("trade_day"))
+        .agg(
+            F.count("*").alias("minutes"),
+            F.min("bar_time").alias("first_minute"),
+            F.max("bar_time").alias("last_minute"),
+            F.sum("shares").alias("shares"),
+        )
+    )
+
+
 def with_prior_close(documents: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``bar_time`` and ``prior_close`` of the ticker's latest bar that ended at or before the trade."""
     history = bars.select(
@@ -178,4 +201,4 @@ def with_prior_close(documents: DataFrame, bars: DataFrame) -> DataFrame:
         "bar_time",
         F.col("close_price").alias("prior_close"),
     )
-    return as_of(documents, history, "ticker", at=bin_start("date_time", 1))
+    return as_of(documents, history, "ticker", "date_time")

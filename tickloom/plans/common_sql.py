@@ -76,11 +76,14 @@ BARS = f"""{PULLED},
     ),
     priced AS (SELECT * FROM bars WHERE close_price > 0)"""
 
-RETURNS = f"""{BARS},
+
+def returns_in_order(direction: str) -> str:
+    """The steps up to ``returns`` and their ``grid`` of bins, with bars ordered ``ASC`` or ``DESC``."""
+    return f"""{BARS},
     all_returns AS (
         SELECT *, row_number() OVER series AS bar_no, lag(close_price) OVER series AS previous_close,
             (close_price - previous_close) / nullif(previous_close, 0) AS sr
-        FROM bars WINDOW series AS (PARTITION BY symbol ORDER BY bar_time)
+        FROM bars WINDOW series AS (PARTITION BY symbol ORDER BY bar_time {direction})
     ),
     returns AS (SELECT *, {clock_bin("bar_time")} AS bin_start FROM all_returns WHERE bar_no > 1),
     grid AS (
@@ -89,6 +92,9 @@ RETURNS = f"""{BARS},
         FROM returns GROUP BY symbol, bar_day
     )"""
 
+
+RETURNS = returns_in_order("ASC")
+
 QUARTER_HOUR_RETURNS = f"""{BARS},
     bin_closes AS (
         SELECT symbol, {clock_bin("bar_time")} AS bin_start, arg_max(close_price, bar_time) AS close_price

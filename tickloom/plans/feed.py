@@ -15,3 +15,8 @@ def filter_subscribed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every session forwarded and discarded, and whether its login was refused."""
     return feed.session_summary(FEED_MESSAGES.load(spark, data_dir), FEED_SESSIONS.load(spark, data_dir))
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how much of each day the producers listened to each channel, and for how much they did so twice."""
+    return feed.channel_coverage(FEED_SESSIONS.load(spark, data_dir))

@@ -25,3 +25,25 @@ SELECT session_id, topic,
     max(received_at) AS last_received_at
 FROM frames GROUP BY ALL
 """
+
+CHANNEL_COVERAGE = """
+WITH subscriptions AS (SELECT DISTINCT session_id, started_at, unnest(streams) AS channel FROM feed_sessions),
+dated AS (
+    SELECT channel, started_at, started_at + INTERVAL 30 SECOND AS ends_at,
+        unnest(list_distinct([started_at::DATE, (ends_at - INTERVAL 1 MICROSECOND)::DATE])) AS day
+    FROM subscriptions WHERE channel IS NOT NULL
+),
+changes AS (
+    SELECT channel, day, epoch_us(greatest(started_at, day::TIMESTAMPTZ)) AS moment, 1 AS change FROM dated
+    UNION ALL
+    SELECT channel, day, epoch_us(least(ends_at, (day + 1)::TIMESTAMPTZ)), -1 FROM dated
+),
+levels AS (
+    SELECT *, sum(change) OVER sweep AS listening, lead(moment) OVER sweep - moment AS duration
+    FROM changes WINDOW sweep AS (PARTITION BY channel, day ORDER BY moment)
+)
+SELECT channel, day, count(*) FILTER (change = 1) AS sessions,
+    sum(least(listening, 1) * duration)::BIGINT AS covered_us,
+    sum(greatest(listening - 1, 0) * duration)::BIGINT AS redundant_us
+FROM levels GROUP BY channel, day
+"""

@@ -12,7 +12,7 @@ from tickloom.operators.joins import absent_from
 from tickloom.operators.messages import RECORD_KEY, encode_trades, once_per_record, timed_trades
 from tickloom.sources.broker import publish, read_topics
 from tickloom.sources.datasets import FEED_SESSIONS, INDEXED_TRADES, TOPIC_RECORDS, spread
-from tickloom.sources.tables import Table, read_table, write_table
+from tickloom.sources.tables import Table, write_table
 from tickloom.sources.workspace import cached, scratch_folder
 
 STORED = ["doc_id", *DOCUMENT, "trade_day"]
@@ -119,7 +119,7 @@ def republish_indexed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "topic")
     republish_index(spark, INDEXED_TRADES.path(data_dir), target, topic="trades-republished")
     message = F.col("payload").cast("string").alias("message")
-    return read_table(spark, target).select("doc_id", "channel", "epoch_nanos", message)
+    return spark.read.parquet(target).select("doc_id", "channel", "epoch_nanos", message)
 
 
 def reconcile_topic_with_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,20 @@ from tickloom.operators.robust import huber_lines
 from tickloom.sources.broker import read_topics
 from tickloom.sources.datasets import MINUTE_BARS, TOPIC_RECORDS
 from tickloom.sources.tables import write_table
-from tickloom.sources.workspace import cached, checkpointed, scratch_folder
+from tickloom.sources.workspace import checkpointed, scratch_folder
 
 # The predictor day and the target day of the queries.
 DAYS = date(2024, 12, 19), date(2024, 12, 20)
 
 
-def _day_pairs(pulled: DataFrame, days: tuple[date, date], bin_minutes: int = QUARTER_HOUR) -> DataFrame:
-    return day_pairs.chosen_days(day_profiles(returns_on_days(pulled, days), bin_minutes), *days)
+def _day_pairs(
+    pulled: DataFrame, days: tuple[date, date], bin_minutes: int = QUARTER_HOUR, newest_first: bool = False
+) -> DataFrame:
+    return day_pairs.chosen_days(day_profiles(returns_on_days(pulled, days, newest_first), bin_minutes), *days)
+
+
+def _coefficients(models: DataFrame, pulled: DataFrame) -> DataFrame:
+    return day_pairs.with_unfitted_symbols(models.select("symbol", *MODEL), symbols_of(pulled))
 
 
 def _models(spark: SparkSession, data_dir: str, days: tuple[date, date]) -> DataFrame:
@@ -42,22 +48,23 @@ def analyse_day_pair(
     predictor_day: date,
     target_day: date,
     bin_minutes: int = QUARTER_HOUR,
+    newest_first: bool = False,
 ) -> DataFrame:
     """Fit the two-day model for every symbol and store the whole analysis as tables under ``target``.
 
     They are ``column_profile``, ``fitted_values``, the summary's three parts ``coefficient_tests``,
     ``fit_quality`` and ``residual_diagnostics``, and ``coefficients``, which is returned. A symbol that
-    cannot be fitted has a row there whose status says why.
+    cannot be fitted has a row there whose status says why. With ``newest_first``, returns follow the
+    provider's order of bars instead of time.
     """
     pulled = MINUTE_BARS.read(spark, source)
     write_table(column_profile(pulled), f"{target}/column_profile")
-    with cached(fit_by_position(_day_pairs(pulled, (predictor_day, target_day), bin_minutes))) as models:
-        write_table(_fitted_values(models), f"{target}/fitted_values")
-        write_table(regression.coefficient_tests(models), f"{target}/coefficient_tests")
-        write_table(regression.fit_quality(models), f"{target}/fit_quality")
-        write_table(regression.residual_diagnostics(models), f"{target}/residual_diagnostics")
-        coefficients = day_pairs.with_unfitted_symbols(models.select("symbol", *MODEL), symbols_of(pulled))
-        return write_table(coefficients, f"{target}/coefficients")
+    models = checkpointed(fit_by_position(_day_pairs(pulled, (predictor_day, target_day), bin_minutes, newest_first)))
+    write_table(_fitted_values(models), f"{target}/fitted_values")
+    write_table(regression.coefficient_tests(models), f"{target}/coefficient_tests")
+    write_table(regression.fit_quality(models), f"{target}/fit_quality")
+    write_table(regression.residual_diagnostics(models), f"{target}/residual_diagnostics")
+    return write_table(_coefficients(models, pulled), f"{target}/coefficients")
 
 
 def backfill_models(spark: SparkSession, source: str, target: str, bin_minutes: int = QUARTER_HOUR) -> DataFrame:
@@ -73,6 +80,12 @@ def day_pair_regression(spark: SparkSession, data_dir: str, days: tuple[date, da
     return analyse_day_pair(spark, MINUTE_BARS.path(data_dir), scratch_folder(spark, "analysis"), *days)
 
 
+def newest_first_regression(spark: SparkSession, data_dir: str, days: tuple[date, date] = DAYS) -> DataFrame:
+    """The two-day models with bars left in the provider's order, to compare with analyses that never sorted them."""
+    pulled = MINUTE_BARS.load(spark, data_dir)
+    return _coefficients(fit_by_position(_day_pairs(pulled, days, newest_first=True)), pulled)
+
+
 def pair_days_by_position(spark: SparkSession, data_dir: str, days: tuple[date, date] = DAYS) -> DataFrame:
     """The model's input, which also shows where two days differ in length or clock time."""
     return day_pairs.pair_by_position(_day_pairs(MINUTE_BARS.load(spark, data_dir), days))

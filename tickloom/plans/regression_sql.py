@@ -1,8 +1,8 @@
 """The results of the two-day regression queries in DuckDB's SQL."""
 
-from tickloom.plans.common_sql import RETURNS, TRADES, clock_bin, line
+from tickloom.plans.common_sql import RETURNS, TRADES, clock_bin, line, returns_in_order
 
-NUMBERED_BINS = f"""{RETURNS},
+_BINS = """
     bins AS (
         SELECT symbol, bar_day, bin_start, coalesce(avg(sr), 0) AS x, coalesce(avg(close_price), 0) AS y,
             (row_number() OVER (PARTITION BY symbol, bar_day ORDER BY bin_start))::INTEGER AS pair_no
@@ -14,6 +14,8 @@ NUMBERED_BINS = f"""{RETURNS},
         FROM bins GROUP BY symbol, bar_day
     )"""
 
+NUMBERED_BINS = f"{RETURNS}, {_BINS}"
+
 # Follows a step `days` that gives the symbol, predictor_day and target_day of each model.
 MODELS_OF_DAYS = f"""
     sides AS (
@@ -36,7 +38,7 @@ MODELS_OF_DAYS = f"""
         FROM pairs GROUP BY symbol, predictor_day, target_day
     )"""
 
-_TWO_DAY_MODELS = f"""{NUMBERED_BINS},
+_TWO_DAY_MODELS = f"""{_BINS},
     days AS (SELECT DISTINCT symbol, DATE '2024-12-19' AS predictor_day, DATE '2024-12-20' AS target_day FROM bars),
     {MODELS_OF_DAYS}"""
 
@@ -58,17 +60,22 @@ _CLOCK_MODELS = f"""{_CLOCK_MEANS},
     )"""
 
 DAY_PAIR_MODELS = f"""
-WITH {_TWO_DAY_MODELS}
+WITH {RETURNS}, {_TWO_DAY_MODELS}
+SELECT symbol, status, x_bins, y_bins, intercept, slope, r_squared FROM models
+"""
+
+NEWEST_FIRST_MODELS = f"""
+WITH {returns_in_order("DESC")}, {_TWO_DAY_MODELS}
 SELECT symbol, status, x_bins, y_bins, intercept, slope, r_squared FROM models
 """
 
 PAIRED_BINS = f"""
-WITH {_TWO_DAY_MODELS}
+WITH {RETURNS}, {_TWO_DAY_MODELS}
 SELECT symbol, pair_no, x_bin, x, y_bin, y FROM pairs WHERE pair_no IS NOT NULL
 """
 
 FITTED_VALUES = f"""
-WITH {_TWO_DAY_MODELS}
+WITH {RETURNS}, {_TWO_DAY_MODELS}
 SELECT symbol, pair_no, y_bin, x, y, intercept + slope * x AS fitted, y - fitted AS residual
 FROM pairs JOIN models USING (symbol) WHERE status = 'ok'
 """

@@ -102,3 +102,22 @@ FROM topic_records
 WINDOW offsets AS (PARTITION BY topic, partition_no ORDER BY record_offset)
 QUALIFY missing > 0
 """
+
+IDLE_PERIODS = """
+SELECT topic, lag(appended_at) OVER (PARTITION BY topic ORDER BY appended_at) AS idle_from,
+    appended_at AS idle_until, epoch_us(appended_at) - epoch_us(idle_from) AS idle_us
+FROM topic_records QUALIFY idle_us > 30_000_000
+"""
+
+PRICE_CORRECTIONS = f"""
+WITH {TRADES},
+histories AS (
+    SELECT channel, trade_id, epoch_nanos, list(appended_at ORDER BY appended_at) AS times,
+        list(price ORDER BY appended_at, topic, partition_no, record_offset) AS sent,
+        count(DISTINCT [price]) AS prices
+    FROM trades WHERE channel IS NOT NULL AND trade_id IS NOT NULL AND epoch_nanos IS NOT NULL GROUP BY ALL
+)
+SELECT channel, trade_id, epoch_nanos, prices, sent[1] AS first_price, sent[-1] AS current_price,
+    times[1] AS published_at, times[list_position(sent, sent[-1])] AS current_price_at
+FROM histories WHERE prices > 1
+"""

@@ -48,6 +48,12 @@ def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.compare_with_bars(INDEXED_TRADES.load(spark, data_dir), bars)
 
 
+def bar_pulls_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the bar provider for next: the days with traded minutes that lack a bar with a usable close."""
+    bars = priced_bars(MINUTE_BARS.load(spark, data_dir))
+    return trades.uncovered_days(valid_trades(INDEXED_TRADES.load(spark, data_dir)), bars)
+
+
 def trades_with_prior_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its ticker's latest completed bar, and its price relative to that bar's close."""
     bars = priced_bars(MINUTE_BARS.load(spark, data_dir))

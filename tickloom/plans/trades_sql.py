@@ -79,3 +79,11 @@ WITH {BARS}
 SELECT doc_id, bar_time, close_price AS prior_close, price::DOUBLE / close_price AS price_ratio
 FROM indexed_trades ASOF LEFT JOIN priced ON ticker = symbol AND date_time >= bar_time + INTERVAL 1 MINUTE
 """
+
+UNCOVERED_DAYS = f"""
+WITH {VALID_TRADES}, {BARS},
+traded AS (SELECT *, date_trunc('minute', date_time) AS minute FROM valid)
+SELECT ticker, trade_day, count(DISTINCT minute) AS minutes, min(minute) AS first_minute,
+    max(minute) AS last_minute, sum(trade_size)::BIGINT AS shares
+FROM traded ANTI JOIN priced ON ticker = symbol AND minute = bar_time GROUP BY ticker, trade_day
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.datasets import TOPIC_RECORDS, spread
-from tickloom.sources.tables import write_table
+from tickloom.sources.files import Folder
 
 FORMAT = "kafka"
 _SCHEME = "kafka://"
@@ -50,10 +50,27 @@ def stream_topics(spark: SparkSession, location: str, files_per_batch: int, star
     return _as_topic_records(spark.readStream.load(format=FORMAT, **_reader_options(spark, location, start)))
 
 
+def _with_positions(records: DataFrame, location: str) -> DataFrame:
+    """Give records the place and time that a broker would. Each writing task fills a new partition."""
+    spark, first_partition = records.sparkSession, 0
+    if Folder(spark, location).names():
+        first_partition = TOPIC_RECORDS.read(spark, location).agg(F.zeroifnull(F.max("partition_no") + 1)).first()[0]
+    positions = {
+        "partition_no": F.spark_partition_id() + first_partition,
+        # The low 33 bits of this id count a task's rows.
+        "record_offset": F.monotonically_increasing_id() % (1 << 33),
+        "appended_at": F.current_timestamp(),
+    }
+    return records.withColumns(positions)
+
+
 def publish(records: DataFrame, location: str) -> None:
-    """Send each ``payload`` without a key to its ``topic``, or store the records as a table in its stead."""
+    """Send each ``payload`` without a key to its ``topic``, or land the records in a folder for its consumers.
+
+    Landed records keep any further columns.
+    """
     if is_broker(location):
         values = records.select("topic", F.col("payload").alias("value"))
         values.write.save(format=FORMAT, mode="append", **connector_options(location, "topic"))
     else:
-        write_table(records, location)
+        _with_positions(records, location).write.mode("append").parquet(location)

@@ -3,5 +3,6 @@
 Trades arrive up to days late and bars are revised for weeks, so no watermark could be both short and right.
 The jobs therefore keep their state in the partitioned table they maintain, not in Spark's state store: a
 micro-batch reads back only the partitions it touches, nothing is dropped for being late, and the result
-does not depend on arrival order or batch boundaries.
+does not depend on arrival order or batch boundaries. The exception is ``minute_bars``, whose purpose is to
+close a bar for good; it uses a watermark and the state store.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import today, utc_day
 from tickloom.functions.numbers import total
-from tickloom.operators.documents import CONTENT_TYPES, DOCUMENT, as_documents
+from tickloom.operators.documents import DOCUMENT, DOCUMENT_TYPES, as_documents
 from tickloom.operators.feed import CUTOFF_SECONDS
 from tickloom.operators.messages import RECORD_KEY, TRADE_TYPES, parse_trades
 from tickloom.sources.datasets import FEED_MESSAGES, FEED_SESSIONS, TOPIC_RECORDS, Dataset, require_types
@@ -23,7 +23,8 @@ from tickloom.streaming.runner import CATCH_UP, Pace, run, run_to_end, topic_str
 
 log = logging.getLogger(__name__)
 
-INDEX = Dataset("index", CONTENT_TYPES | {"ticker_keyword": "string"})
+# What `ingest_trades` stores.
+INDEX = Dataset("index", DOCUMENT_TYPES)
 # The day that the queries take for today.
 QUERY_DAY = date(2024, 12, 19)
 
@@ -57,11 +58,6 @@ def ingest_trades(
     run(documents.writeStream.format(sink_format).options(path=index, **(sink_options or {})), progress, pace)
 
 
-def read_index(spark: SparkSession, index: str) -> DataFrame:
-    """The documents that ``ingest_trades`` stored as Parquet."""
-    return INDEX.read(spark, index).select(DOCUMENT)
-
-
 def feed_to_index(
     spark: SparkSession,
     frames: str,
@@ -94,7 +90,8 @@ def ingest_by_arrival_day(
         .withColumn("record", F.when(F.col("output") == "set_aside", F.struct(*RECORD_KEY)))
         .select(*DOCUMENT, "record", "output", "arrival_day")
     )
-    run(routed.writeStream.format("parquet").partitionBy("output", "arrival_day").option("path", target), progress, pace)
+    writer = routed.writeStream.format("parquet").partitionBy("output", "arrival_day").option("path", target)
+    run(writer, progress, pace)
     return spark.read.schema(routed.schema).parquet(target)
 
 
@@ -102,7 +99,7 @@ def ingest_trades_to_index(spark: SparkSession, data_dir: str, day: date = QUERY
     """The documents that ingesting the topics appends for one day."""
     work = scratch_folder(spark, "ingest")
     ingest_trades(spark, TOPIC_RECORDS.path(data_dir), f"{work}/index", f"{work}/progress", day)
-    return read_index(spark, f"{work}/index")
+    return INDEX.read(spark, f"{work}/index")
 
 
 def feed_to_index_end_to_end(spark: SparkSession, data_dir: str, day: date = QUERY_DAY) -> DataFrame:
@@ -110,7 +107,7 @@ def feed_to_index_end_to_end(spark: SparkSession, data_dir: str, day: date = QUE
     work = scratch_folder(spark, "feed_to_index")
     frames, sessions = FEED_MESSAGES.path(data_dir), FEED_SESSIONS.path(data_dir)
     feed_to_index(spark, frames, sessions, f"{work}/topics", f"{work}/index", f"{work}/progress", day)
-    return read_index(spark, f"{work}/index")
+    return INDEX.read(spark, f"{work}/index")
 
 
 def stream_index_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:

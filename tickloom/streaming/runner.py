@@ -1,16 +1,19 @@
 """Starting a stream, saving its progress, and deciding when it ends."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.broker import stream_topics
 from tickloom.sources.datasets import Dataset, spread
 from tickloom.sources.tables import Batch
 from tickloom.sources.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,21 +38,29 @@ def topic_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return stream_topics(spark, source, pace.files_per_batch, pace.start)
 
 
-def run(writer: DataStreamWriter, progress: str, pace: Pace) -> None:
-    """Run a stream in append mode with its progress saved at ``progress``. A failure is raised here."""
+def _report(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        log.info("batch %d took %d ms", batch.batchId, batch.batchDuration)
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("batch %d left out %d updates that were behind the watermark", batch.batchId, dropped)
+
+
+def run(writer: DataStreamWriter, progress: str, pace: Pace, mode: str = "append") -> None:
+    """Run a stream with its progress saved at ``progress``. A failure is raised here."""
     if not pace.follow:
         writer = writer.trigger(availableNow=True)
-    query = writer.outputMode("append").option("checkpointLocation", progress).start()
+    query = writer.outputMode(mode).option("checkpointLocation", progress).start()
     try:
         query.awaitTermination(pace.run_seconds)
     finally:
         query.stop()
+    _report(query)
 
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, Batch | None], None], progress: str, pace: Pace
 ) -> None:
-    """Run a stream through ``apply``, which after a crash may be given its last batch once more.
+    """Give ``apply`` each batch's new or changed rows. After a crash it may be given its last batch once more.
 
     A run that finds no input applies an empty one, so that the job's outputs exist in any case.
     """
@@ -58,9 +69,9 @@ def for_each_batch(
     def handle(rows: DataFrame, number: int) -> None:
         nonlocal idle
         idle = False
-        apply(spread(rows), Batch(progress, number))
+        apply(spread(rows), Batch(progress.rstrip("/"), number))
 
-    run(stream.writeStream.foreachBatch(handle), progress, pace)
+    run(stream.writeStream.foreachBatch(handle), progress, pace, mode="update")
     if idle:
         apply(stream.sparkSession.createDataFrame([], stream.schema).limit(0), None)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
-from tickloom.operators.joins import absent_from
+from tickloom.operators.joins import absent_from, present_in
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import Table
 from tickloom.sources.workspace import cached
@@ -32,10 +32,12 @@ class UniqueLog:
     split_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession, location: str, *folders: str) -> DataFrame:
+        """The rows of the whole log, or of some of its day folders."""
         reader = spark.read.schema(self.schema).option("basePath", location)
         return reader.parquet(*(folders or [location])).drop("day")
 
     def append(self, rows: DataFrame, location: str) -> None:
+        """Add those of ``rows`` that the log lacks. Rows with the same key have to be copies."""
         rows = rows.distinct().withColumn("day", utc_day(self.time))
         stored_days = Folder(rows.sparkSession, location).names()
         if not stored_days:
@@ -46,15 +48,14 @@ class UniqueLog:
 
     def _unseen(self, rows: DataFrame, location: str, stored_days: list[str]) -> DataFrame:
         micros = F.unix_micros(self.time)
-        spans = rows.groupBy(F.concat(F.lit("day="), F.col("day").cast("string"))).agg(F.min(micros), F.max(micros))
-        folders, in_span = [], F.lit(False)
-        for day, first, last in spans.collect():
-            if day in stored_days:
-                folders.append(f"{location}/{day}")
-                in_span |= F.col(self.time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        days, *span = rows.agg(F.collect_set(F.col("day").cast("string")), F.min(micros), F.max(micros)).first()
+        folders = [f"{location}/day={day}" for day in days if f"day={day}" in stored_days]
         if not folders:
             return rows
-        return absent_from(rows, self.read(rows.sparkSession, location, *folders).where(in_span), self.key)
+        in_span = F.col(self.time).between(*[F.timestamp_micros(F.lit(end)) for end in span])
+        stored = self.read(rows.sparkSession, location, *folders).where(in_span)
+        # Narrowed by the batch first, the log is only scanned and not shuffled whenever the batch is small.
+        return absent_from(rows, present_in(stored, rows, self.key), self.key)
 
     def _write(self, rows: DataFrame, location: str) -> None:
         columns = ["day", *self.split_by]

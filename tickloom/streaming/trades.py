@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, bin_start, slot, slot_start
+from tickloom.functions.clock import HOUR, slot
+from tickloom.operators.alerts import daily_closes, price_alerts
 from tickloom.operators.bars import priced_bars
-from tickloom.operators.documents import with_trade_day
-from tickloom.operators.joins import as_of
-from tickloom.operators.messages import RECORD_KEY, timed_trades
+from tickloom.operators.joins import present_in
+from tickloom.operators.messages import RECORD_KEY, TRADE_IDENTITY, identified_trades, timed_trades
 from tickloom.sources.datasets import MINUTE_BARS, TOPIC_RECORDS
 from tickloom.sources.tables import Batch, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end, topic_stream
-from tickloom.streaming.sinks import UniqueLog, append_stream, merge_stream
+from tickloom.streaming.sinks import UniqueLog, append_stream
 
-TRADE_IDENTITY = ["channel", "trade_id", "epoch_nanos"]
 _CORRECTABLE = ["ticker", "price", "exchange_id", "trade_size"]
 
 _UNIQUE_TRADES = UniqueLog(
@@ -39,41 +38,32 @@ def dedupe_trades(spark: SparkSession, source: str, target: str, progress: str,
     return append_stream(topic_stream(spark, source, pace), select, _UNIQUE_TRADES, target, progress, pace)
 
 
-def _identified_trades(records: DataFrame) -> DataFrame:
-    trades = with_trade_day(timed_trades(records)).dropna(subset=TRADE_IDENTITY)
-    return trades.select(*TRADE_IDENTITY, "trade_day", "appended_at", *RECORD_KEY, *_CORRECTABLE)
-
-
 def _latest_versions(trades: DataFrame) -> DataFrame:
     latest = F.max(F.struct("appended_at", *RECORD_KEY, *_CORRECTABLE)).alias("latest")
-    keys = [*TRADE_IDENTITY, "trade_day"]
+    keys = [*TRADE_IDENTITY, "epoch_hour"]
     return trades.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def upsert_trades(spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep one current row per trade, so that replays do not duplicate and corrections overwrite.
 
-    The feed reuses trade ids; with the channel and the time they are unique. The latest record wins.
+    The latest record wins, so a repeated batch changes nothing. Trades are stored by the hour in which they
+    happened. A batch rewrites only the hours in which it meets a stored trade, and appends to the others.
     """
-    table = Table(spark, target, "trade_day")
-    return merge_stream(topic_stream(spark, source, pace), _identified_trades, _latest_versions, table, progress, pace)
-
-
-def _daily_closes(pulled: DataFrame) -> DataFrame:
-    """Each ticker's last close of each day, known from the midnight that ends the day."""
-    day_end = slot_start(slot("bar_time", DAY) + 1, DAY)
-    return (
-        priced_bars(pulled)
-        .groupBy(F.col("symbol").alias("ticker"), day_end.alias("known_at"))
-        .agg(F.max_by("close_price", "bar_time").alias("reference_close"))
-    )
+    table = Table(spark, target, "epoch_hour")
 
+    def apply(records: DataFrame, _: Batch | None) -> None:
+        trades = _latest_versions(identified_trades(records).withColumn("epoch_hour", slot("date_time", HOUR)))
+        if not table.exists:
+            table.append(trades)
+            return
+        with cached(trades):
+            known = present_in(table.read(table.partitions_of(trades)), trades, TRADE_IDENTITY)
+            revised = table.partitions_of(known)
+            table.replace(_latest_versions(table.with_stored(trades, revised)), revised)
 
-def _alerts(trades: DataFrame, closes: DataFrame, tolerance: float) -> DataFrame:
-    price, close = F.col("price"), F.col("reference_close")
-    direction = F.when(price > (1 + tolerance) * close, "up").when(price < (1 - tolerance) * close, "down")
-    compared = as_of(trades, closes, "ticker", at=bin_start("date_time", DAY))
-    return compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    for_each_batch(topic_stream(spark, source, pace), apply, progress, pace)
+    return table.read()
 
 
 def alert_on_prices(
@@ -89,14 +79,13 @@ def alert_on_prices(
 
     The bar history is read once per run, so restart the job after loading a new day.
     """
-    with cached(_daily_closes(MINUTE_BARS.read(spark, bars))) as closes:
+    with cached(daily_closes(priced_bars(MINUTE_BARS.read(spark, bars)))) as closes:
 
-        def apply(records: DataFrame, _: Batch | None) -> None:
-            with cached(timed_trades(records).select(*RECORD_KEY, "ticker", "date_time", "price")) as trades:
-                _ALERTS.append(_alerts(trades, closes, tolerance), target)
+        def select(records: DataFrame) -> DataFrame:
+            trades = timed_trades(records).select(*RECORD_KEY, "ticker", "date_time", "price")
+            return price_alerts(trades, closes, tolerance)
 
-        for_each_batch(topic_stream(spark, source, pace), apply, progress, pace)
-    return _ALERTS.read(spark, target)
+        return append_stream(topic_stream(spark, source, pace), select, _ALERTS, target, progress, pace)
 
 
 def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
