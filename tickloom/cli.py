@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cache
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -60,6 +61,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, required=True, **_conversion(kind))
 
 
+@cache
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Spark jobs for stock trades and minute bars.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

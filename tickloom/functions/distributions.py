@@ -12,14 +12,12 @@ OMNIBUS_MIN_COUNT = 8
 _BISECTIONS = 48
 
 
-def _central_mass(sine: Column, degrees: Column) -> Column:
-    """P(|T| <= t) for ``sine = t / sqrt(t² + degrees)``: the finite series of Abramowitz & Stegun 26.7.3-4."""
-    odd = degrees % 2
-    cosine_squared = (1 - sine) * (1 + sine)
+def _central_mass(angle: Column, degrees: Column) -> Column:
+    """P(|T| <= t) for ``angle = atan(t / sqrt(degrees))``: the finite series of Abramowitz & Stegun 26.7.3-4."""
+    odd, sine, cosine = degrees % 2, F.sin(angle), F.cos(angle)
     powers = F.when(degrees > 1, F.sequence(degrees - 2, odd, F.lit(-2))).otherwise(F.array())
-    series = F.aggregate(powers, F.lit(0.0), lambda inner, n: 1 + inner * cosine_squared * (n + 1) / (n + 2))
-    odd_mass = (F.asin(sine) + sine * F.sqrt(cosine_squared) * series) * 2 / math.pi
-    return F.when(odd == 1, odd_mass).otherwise(sine * series)
+    series = F.aggregate(powers, F.lit(0.0), lambda inner, power: 1 + inner * cosine**2 * (power + 1) / (power + 2))
+    return F.when(odd == 1, (angle + sine * cosine * series) * 2 / math.pi).otherwise(sine * series)
 
 
 def reported(probability: Column) -> Column:
@@ -29,7 +27,7 @@ def reported(probability: Column) -> Column:
 
 def t_two_sided_p(t: Column, degrees: Column) -> Column:
     """P(|T| >= |t|) under Student's t with a whole number of degrees of freedom."""
-    return reported(1 - _central_mass(F.abs(t) / F.sqrt(t * t + degrees), degrees))
+    return reported(1 - _central_mass(F.atan(F.abs(t) / F.sqrt(degrees)), degrees))
 
 
 def t_critical_value(degrees: Column, confidence: float) -> Column:
@@ -38,8 +36,8 @@ def t_critical_value(degrees: Column, confidence: float) -> Column:
     def narrow(low: Column, step: Column) -> Column:
         return F.when(_central_mass(low + step, degrees) <= confidence, low + step).otherwise(low)
 
-    steps = F.transform(F.sequence(F.lit(1), F.lit(_BISECTIONS)), lambda number: F.pow(0.5, number))
-    return F.aggregate(steps, F.lit(0.0), narrow, lambda sine: F.tan(F.asin(sine)) * F.sqrt(degrees))
+    steps = F.transform(F.sequence(F.lit(1), F.lit(_BISECTIONS)), lambda number: math.pi / 2 / 2**number)
+    return F.aggregate(steps, F.lit(0.0), narrow, lambda angle: F.tan(angle) * F.sqrt(degrees))
 
 
 def chi_square_2_p(statistic: Column) -> Column:

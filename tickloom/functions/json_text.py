@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "~"
 
@@ -13,16 +13,24 @@ def utf8_text(payload: Column | str) -> Column:
     return F.try_validate_utf8(payload)
 
 
+def _sole_valid_value(reading: Column) -> Column:
+    # Spark skips a field with broken syntax as if only its type were wrong. Either makes it hand back the
+    # text as doubtful, and a second reading of those few, without types, tells the two apart.
+    untyped = F.from_json(F.concat(F.lit("["), reading["doubtful"], F.lit("]")), "array<string>", _STRICT)
+    well_formed = reading["doubtful"].isNull() | (F.size(untyped) == 1)
+    return F.when((F.size(reading["framed"]) == 2) & well_formed, F.get(reading["framed"], 0))
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add column ``name``: ``text`` read as ``schema``, or null unless it is exactly one valid JSON object.
 
-    Spark stops reading after the first value and would accept anything behind it. Placed in an array before
-    a closing element, the text has to be valid to its end. The generator keeps Catalyst from copying the
-    parse into each filter that looks at the result, so every text is parsed once.
+    A field of another type than ``schema`` says is null and spares the others.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    parsed = rows.withColumn(name, F.explode(F.array(framed)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    # Spark stops after the first value and accepts anything behind it. In a frame, the text is read to its end.
+    framed = F.concat(F.lit('{"framed":['), text, F.lit(",null]}"))
+    reading = F.from_json(framed, f"framed array<{schema}>, doubtful string", _STRICT)
+    # The generator keeps Catalyst from copying the parse into each filter that looks at the result.
+    return rows.withColumn(name, F.explode(F.transform(F.array(reading), _sole_valid_value)))
 
 
 def mark_strings(text: Column) -> Column:
