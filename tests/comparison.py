@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,15 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def to_frame(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """A result in pandas, sorted, with times in UTC whatever the session's zone."""
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Exact columns decide the order first, so that rounding cannot shuffle rows."""
     columns = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
