@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tickloom.operators.documents import CONTENT, as_documents
 from tickloom.operators.messages import parse_trades
 from tickloom.operators.partitions import offset_gaps, partition_extents
-from tickloom.plans import bar_history, index, probes, regression, topics
+from tickloom.plans import bar_history, index, probes, regression, topics, upkeep
 from tickloom.sources.broker import read_topics
 from tickloom.sources.datasets import BAR_RESPONSES, INDEXED_TRADES, MINUTE_BARS, TOPIC_RECORDS
 from tickloom.sources.tables import Table, read_table
@@ -57,6 +57,15 @@ def test_compaction_lists_what_it_removes_and_then_finds_nothing_more(spark, exp
         assert sorted(row.doc_id for row in read_table(spark, f"{tmp_path}/removed").collect()) == removed
 
 
+def test_an_export_holds_only_the_current_rows(spark, export, tmp_path):
+    for _ in range(2):
+        stored = index.copy_index(spark, export, f"{tmp_path}/index")
+    upkeep.export_table(spark, f"{tmp_path}/index", f"{tmp_path}/plain")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), stored)
+    (unused,) = upkeep.list_unused_folders(spark, f"{tmp_path}/index")
+    assert not any(unused in path for path in stored.inputFiles())
+
+
 def test_a_republished_topic_can_be_consumed(spark, export, tmp_path):
     index.republish_index(spark, export, f"{tmp_path}/topic", "again")
     consumed = as_documents(parse_trades(read_topics(spark, f"{tmp_path}/topic")))

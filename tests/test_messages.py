@@ -1,6 +1,7 @@
 """Reading and writing trade messages. The deliberately corrupted messages are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
@@ -58,6 +59,12 @@ def _is_json_object(text: str) -> bool:
         return False
 
 
+def _typed_fields(top: dict) -> list[tuple[str, str]]:
+    names = {str: "string", int: "number", float: "number", type(None): "null", list: "array", dict: "object"}
+    members = top | {f"data.{key}": value for key, value in top.get("data", {}).items()}
+    return [(path, names[type(value)]) for path, value in members.items()]
+
+
 def _damaged(text: str) -> list[str]:
     """Every cut of ``text``, and every insertion and replacement of one troublesome token."""
     tokens = ["", *'{}[]":,\\0-.e\t\x00﻿', "NaN", "null", "/**/", ",null]", "}}"]
@@ -76,6 +83,9 @@ def test_damaged_messages_are_judged_as_by_a_strict_parser(spark, separators):
     events = {text for text in valid if json.loads(text).get("data", {}).get("ev") == "T"}
     assert {texts[row.record_offset] for row in messages.decode_trade_events(landed).collect()} == events
 
+    census = {(row.field_path, row.json_type): row.records for row in messages.field_census(landed).collect()}
+    assert census == Counter(field for text in valid for field in _typed_fields(json.loads(text)))
+
 
 def test_republished_messages_parse_back_to_their_documents(spark, data_dir):
     complete = """

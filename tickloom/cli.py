@@ -15,7 +15,19 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from tickloom.plans import bar_history, bar_series, feed, index, market, models, probes, regression, topics, trades
+from tickloom.plans import (
+    bar_history,
+    bar_series,
+    feed,
+    index,
+    market,
+    models,
+    probes,
+    regression,
+    topics,
+    trades,
+    upkeep,
+)
 from tickloom.session import build_session
 from tickloom.streaming import bars as live_bars
 from tickloom.streaming import board, bursts, ingest, minute_bars, producer, windows
@@ -24,7 +36,7 @@ from tickloom.streaming import trades as live_trades
 from tickloom.streaming.runner import Pace
 
 _STREAMING = [producer, ingest, live_trades, minute_bars, windows, board, bursts, live_bars, live_probes]
-_BATCH = [feed, topics, probes, index, trades, bar_history, bar_series, regression, market, models]
+_BATCH = [feed, topics, probes, index, trades, bar_history, bar_series, regression, market, models, upkeep]
 _FROM_TEXT = {date: date.fromisoformat, Mapping[str, str]: json.loads}
 
 

@@ -46,6 +46,11 @@ def midnight(day: date) -> Column:
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
 
 
+def seconds_later(time: Column | str, seconds: int) -> Column:
+    """The instant that many seconds after ``time``, or before it if they are negative."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from one instant to another; negative if they come in the other order."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -33,6 +33,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
     return rows.withColumn(name, F.explode(F.transform(F.array(reading), _sole_valid_value)))
 
 
+def blank_values(text: Column) -> Column:
+    """Empty the simple strings and zero the simple numbers that follow keys, so that like objects become equal.
+
+    Keys, types and validity stay as they are: in valid JSON, a letter, a quote and a colon can only end a key.
+    """
+    emptied = F.regexp_replace(text, r'([A-Za-z]":")[^"\\\x00-\x1f]++"', '$1"')
+    return F.regexp_replace(emptied, r'([A-Za-z]"):-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?=[,}])', "$1:0")
+
+
 def mark_strings(text: Column) -> Column:
     """Start every key and string value of a JSON text with ``STRING_MARK``.
 

@@ -117,7 +117,10 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def revision_history(pulled: DataFrame) -> DataFrame:
-    """The successive versions of every bar that was revised, each with the span of pulls in which it held."""
+    """The successive versions of every bar that was revised, each with the span of pulls in which it held.
+
+    Each minute's distinct pulls are ordered on their own, so a busy symbol spreads over all its minutes.
+    """
     by_pull = Window.partitionBy(*BAR_KEY).orderBy("pull_id")
     values = F.struct(*VALUES)
     version_starts = (

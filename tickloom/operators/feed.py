@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, slot, slot_start, utc_day
+from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, seconds_later, slot, slot_start, utc_day
 from tickloom.functions.json_text import if_string, with_json_object
 from tickloom.functions.numbers import holds, total
 from tickloom.operators.joins import lookup
@@ -96,7 +96,7 @@ def channel_coverage(sessions: DataFrame, cutoff_seconds: int = CUTOFF_SECONDS)
     Trades outside the covered time never reach a topic, and those in the redundant time reach it twice.
     A session that runs past midnight counts on both days, each with its part.
     """
-    ends_at = F.timestamp_micros(F.unix_micros("started_at") + cutoff_seconds * MICROS_PER_SECOND)
+    ends_at = seconds_later("started_at", cutoff_seconds)
     day = F.col("day")
     spans = (
         sessions.select(F.explode(F.array_distinct(F.array_compact("streams"))).alias("channel"), "started_at")

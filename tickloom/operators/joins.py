@@ -62,7 +62,9 @@ def as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame
     meets one such row and finds its entry by counting bits, so it is neither multiplied nor put in time order.
     """
     values = history.drop(key, "known_at").columns
-    rows, history = rows.withColumn("_hour", slot(time, HOUR)), history.withColumn("_hour", slot("known_at", HOUR))
+    rows = rows.withColumn("_hour", slot(time, HOUR))
+    # An hour that cannot be null attracts no filter, so both uses of `history` share its shuffles.
+    history = history.withColumn("_hour", F.zeroifnull(slot("known_at", HOUR)))
     carried = _carried_into(rows.select(key, "_hour").distinct(), history, key)
     hours = (
         history.unionByName(carried)

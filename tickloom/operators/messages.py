@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_epoch_nanos, to_epoch_nanos
-from tickloom.functions.json_text import STRING_MARK, if_string, mark_strings, marked_type, utf8_text, with_json_object
+from tickloom.functions.json_text import (
+    STRING_MARK,
+    blank_values,
+    if_string,
+    mark_strings,
+    marked_type,
+    utf8_text,
+    with_json_object,
+)
 from tickloom.functions.numbers import to_finite, to_integer, to_integers, total
 
 RECORD_KEY = ["topic", "partition_no", "record_offset"]
@@ -146,41 +154,34 @@ def with_fault(records: DataFrame) -> DataFrame:
     )
 
 
+def _typed_fields(members: Column, prefix: str) -> Column:
+    """The path and JSON type of each member of an object that was read as text after ``mark_strings``."""
+    fields = F.transform(
+        F.map_entries(members),
+        lambda entry: F.struct(
+            F.concat(F.lit(prefix), F.substr(entry["key"], F.lit(2))).alias("field_path"),
+            marked_type(entry["value"]).alias("json_type"),
+        ),
+    )
+    return F.coalesce(fields, F.array())
+
+
 def field_census(records: DataFrame) -> DataFrame:
     """Count the records that have each top-level or ``data`` field with each JSON type, and say since when."""
-    text_map = "map<string, string>"
-    objects = with_json_object(records, "top", mark_strings(utf8_text("payload")), text_map)
-    inner = F.from_json(F.col("top")[f"{STRING_MARK}data"], text_map)
-
-    def typed_fields(members: Column, prefix: str) -> Column:
-        fields = F.transform(
-            F.map_entries(members),
-            lambda entry: F.struct(
-                F.concat(F.lit(prefix), F.substr(entry["key"], F.lit(2))).alias("field_path"),
-                marked_type(entry["value"]).alias("json_type"),
-            ),
-        )
-        return F.coalesce(fields, F.array())
-
-    layout = F.concat(typed_fields(F.col("top"), ""), typed_fields(inner, "data."))
-    # Nearly all records share a few layouts, so they are counted before their fields are spread out.
+    # Without their values nearly all messages share a few layouts, and each layout is parsed only once.
     layouts = (
-        once_per_record(objects.withColumn("layout", layout), "appended_at", "layout")
+        once_per_record(records.withColumn("layout", blank_values(utf8_text("payload"))), "appended_at", "layout")
         .groupBy("layout")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-        )
+        .agg(F.count("*").alias("records"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
     )
+    members = "map<string, string>"
+    top = F.col("top")
+    data = F.from_json(top[f"{STRING_MARK}data"], members)
     return (
-        layouts.select("*", F.inline(F.array_distinct("layout")))
+        with_json_object(layouts, "top", mark_strings(F.col("layout")), members)
+        .select("*", F.inline(F.array_union(_typed_fields(top, ""), _typed_fields(data, "data."))))
         .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
 
 

@@ -101,7 +101,7 @@ def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
 def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
     """Match each send with the first read of its record within the timeout, both ends included.
 
-    ``events`` are distinct sends and reads in one frame: the record key, the time ``at``, and the send's
+    ``events`` are sends and reads in one frame: the record key, the time ``at``, and the send's
     key, which is null for a read. Walking each record's events backwards in time finds the next read
     without pairing every send with every read.
     """
@@ -113,12 +113,5 @@ def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> Da
     return (
         blocks.withColumn("next_read", F.min(F.when(~is_send, F.col("at"))).over(later))
         .where(is_send & ~F.col("borrowed"))
-        .withColumn("first_read_at", F.when(in_time, F.col("next_read")))
-        .select(
-            *SEND_KEY,
-            F.col("at").alias("sent_at"),
-            "first_read_at",
-            micros_between("at", "first_read_at").alias("latency_us"),
-            F.col("first_read_at").isNull().alias("timed_out"),
-        )
+        .select(*SEND_KEY, F.col("at").alias("sent_at"), F.when(in_time, F.col("next_read")).alias("first_read_at"))
     )

@@ -46,7 +46,9 @@ def return_tiles(returns: DataFrame, symbols_per_tile: int = TILE_SYMBOLS) -> Ti
     """Hash the symbols of quarter-hour returns into enough tiles for both their number and their entries."""
     returns = checkpointed(returns)
     symbols, entries = returns.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
-    count = math.ceil(max(1, symbols / symbols_per_tile, entries / TILE_RETURNS))
+    # However few the returns, there are enough tiles for their pairs to occupy every core.
+    fewest = math.sqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)
+    count = math.ceil(max(fewest, symbols / symbols_per_tile, entries / TILE_RETURNS))
     schema = "tile int, symbols array<string>, slots array<bigint>, columns array<int>, returns array<double>"
     tiled = returns.withColumn("tile", hash_bucket(count, "symbol")).repartition(count, "tile")
     return Tiles(tiled.groupBy("tile").applyInPandas(_pack, schema), count)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import bin_start, micros_between, slot, utc_day
+from tickloom.functions.clock import bin_start, micros_between, seconds_later, slot, utc_day
 from tickloom.functions.numbers import total
 from tickloom.operators.documents import with_trade_day
 from tickloom.operators.joins import as_of, lookup
@@ -197,7 +197,7 @@ def with_prior_close(documents: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``bar_time`` and ``prior_close`` of the ticker's latest bar that ended at or before the trade."""
     history = bars.select(
         F.col("symbol").alias("ticker"),
-        F.timestamp_seconds(F.unix_seconds("bar_time") + 60).alias("known_at"),
+        seconds_later("bar_time", 60).alias("known_at"),
         "bar_time",
         F.col("close_price").alias("prior_close"),
     )

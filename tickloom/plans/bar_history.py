@@ -11,7 +11,7 @@ from tickloom.operators.bars import BAR_KEY, FAULTS, HISTORY_BARS, VALUES, curre
 from tickloom.operators.profiling import column_profile
 from tickloom.sources.datasets import BAR_RESPONSES, MINUTE_BARS, spread
 from tickloom.sources.tables import Table, read_table, write_table
-from tickloom.sources.workspace import cached, scratch_folder
+from tickloom.sources.workspace import scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def load_history(spark: SparkSession, source: str, target: str, bars_per_symbol:
     The table is sorted, so a filter on the symbol skips all other files. Answers that gave no bars are
     listed in the table ``answers_without_bars``.
     """
-    with cached(_entries(spark, source)) as entries:
+    with staged(_entries(spark, source)) as entries:
         write_table(responses.answers_without_bars(entries), f"{target}/answers_without_bars")
         log.info("answers that gave no bars are listed in %s/answers_without_bars", target)
         kept = bars.newest_bars(current_bars(responses.pulled_bars(entries)), bars_per_symbol)
@@ -52,9 +52,9 @@ def refresh_bars(spark: SparkSession, source: str, target: str, changes: str) ->
     Stores at ``changes``, and returns, which minutes were inserted, updated or confirmed.
     """
     table = Table(spark, target, "bar_day")
-    with cached(with_bar_day(current_bars(responses.pulled_bars(_entries(spark, source))))) as incoming:
+    with staged(with_bar_day(current_bars(responses.pulled_bars(_entries(spark, source))))) as incoming:
         days = table.partitions_of(incoming)
-        with cached(bars.merge_outcomes(table.read(days), incoming)) as merged:
+        with staged(bars.merge_outcomes(table.read(days), incoming)) as merged:
             changed = write_table(merged.where(F.col("outcome") != "kept").select(*BAR_KEY, "outcome"), changes)
             table.replace(with_bar_day(merged.drop("outcome")), days)
     return changed

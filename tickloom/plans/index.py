@@ -13,7 +13,7 @@ from tickloom.operators.messages import RECORD_KEY, encode_trades, once_per_reco
 from tickloom.sources.broker import publish, read_topics
 from tickloom.sources.datasets import FEED_SESSIONS, INDEXED_TRADES, TOPIC_RECORDS, spread
 from tickloom.sources.tables import Table, write_table
-from tickloom.sources.workspace import cached, scratch_folder
+from tickloom.sources.workspace import scratch_folder, staged
 
 STORED = ["doc_id", *DOCUMENT, "trade_day"]
 
@@ -53,7 +53,7 @@ def catch_up_index(spark: SparkSession, topics: str, index: str) -> DataFrame:
     """Insert the topics' trades that the index lacks, judged by content, and return the new documents."""
     table = Table(spark, index, "trade_day")
     first_id = _next_id(table.read())
-    with cached(with_trade_day(_topic_documents(spark, topics).select(CONTENT).distinct())) as candidates:
+    with staged(with_trade_day(_topic_documents(spark, topics).select(CONTENT).distinct())) as candidates:
         days = table.partitions_of(candidates)
         missing = absent_from(candidates, table.read(days).select(CONTENT).distinct(), CONTENT)
         table.append(_as_stored(with_new_ids(missing, CONTENT, first_id)))

@@ -15,7 +15,7 @@ from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.volatility import garch_models
 from tickloom.sources.datasets import INDEXED_TRADES, MINUTE_BARS
 from tickloom.sources.tables import write_table
-from tickloom.sources.workspace import cached, scratch_folder
+from tickloom.sources.workspace import scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def forecast_returns(spark: SparkSession, source: str, target: str, held_out_fro
     Under ``target`` go the model, the table ``predictions``, which is returned, and the table ``report``
     with the model's location and its held-out error beside a baseline's.
     """
-    with cached(forecasting.return_examples(quarter_hour_returns(MINUTE_BARS.read(spark, source)))) as examples:
+    with staged(forecasting.return_examples(quarter_hour_returns(MINUTE_BARS.read(spark, source)))) as examples:
         training, held_out = _split(examples, held_out_from)
         model = _save(forecasting.fit_return_model(training), target)
         scored = forecasting.predict_returns(PipelineModel.load(model), held_out)
@@ -60,7 +60,7 @@ def classify_directions(spark: SparkSession, source: str, target: str, held_out_
 
     Stores the same three things as ``forecast_returns``, with accuracy in place of error.
     """
-    with cached(forecasting.direction_examples(priced_bars(MINUTE_BARS.read(spark, source)))) as examples:
+    with staged(forecasting.direction_examples(priced_bars(MINUTE_BARS.read(spark, source)))) as examples:
         training, held_out = _split(examples, held_out_from)
         model = _save(forecasting.fit_direction_model(training), target)
         scored = forecasting.predict_directions(PipelineModel.load(model), held_out)
@@ -88,7 +88,7 @@ def score_trades(spark: SparkSession, trades: str, bars: str, target: str) -> Da
     Under ``target`` go the tables ``profiles`` and ``habits``, and ``scores``, which is returned.
     """
     documents, closes = INDEXED_TRADES.read(spark, trades), priced_bars(MINUTE_BARS.read(spark, bars))
-    with cached(anomalies.trade_features(documents, closes)) as features:
+    with staged(anomalies.trade_features(documents, closes)) as features:
         profiles = write_table(anomalies.ticker_profiles(features), f"{target}/profiles")
         habits = write_table(anomalies.ticker_habits(features), f"{target}/habits")
         return write_table(anomalies.score_trades(features, profiles, habits), f"{target}/scores")

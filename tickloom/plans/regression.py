@@ -14,8 +14,9 @@ from tickloom.operators.profiling import column_profile
 from tickloom.operators.regression import LINE
 from tickloom.operators.returns import returns_on_days, simple_returns
 from tickloom.operators.robust import huber_lines
+from tickloom.plans.bar_history import load_history
 from tickloom.sources.broker import read_topics
-from tickloom.sources.datasets import MINUTE_BARS, TOPIC_RECORDS
+from tickloom.sources.datasets import BAR_RESPONSES, MINUTE_BARS, TOPIC_RECORDS
 from tickloom.sources.tables import write_table
 from tickloom.sources.workspace import checkpointed, scratch_folder
 
@@ -80,6 +81,12 @@ def day_pair_regression(spark: SparkSession, data_dir: str, days: tuple[date, da
     return analyse_day_pair(spark, MINUTE_BARS.path(data_dir), scratch_folder(spark, "analysis"), *days)
 
 
+def responses_to_regression(spark: SparkSession, data_dir: str, days: tuple[date, date] = DAYS) -> DataFrame:
+    """The two-day models straight from the provider's raw answers, by way of the history that they load."""
+    history = load_history(spark, BAR_RESPONSES.path(data_dir), scratch_folder(spark, "history"))
+    return _coefficients(fit_by_position(_day_pairs(history, days)), history)
+
+
 def newest_first_regression(spark: SparkSession, data_dir: str, days: tuple[date, date] = DAYS) -> DataFrame:
     """The two-day models with bars left in the provider's order, to compare with analyses that never sorted them."""
     pulled = MINUTE_BARS.load(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of the two-day regression queries in DuckDB's SQL."""
 
+from tickloom.plans.bar_history_sql import LOADED_BARS
 from tickloom.plans.common_sql import RETURNS, TRADES, clock_bin, line, returns_in_order
 
 _BINS = """
@@ -64,6 +65,10 @@ WITH {RETURNS}, {_TWO_DAY_MODELS}
 SELECT symbol, status, x_bins, y_bins, intercept, slope, r_squared FROM models
 """
 
+MODELS_OF_RESPONSES = f"""
+WITH minute_bars AS (SELECT *, NULL AS pulled_at FROM ({LOADED_BARS})) FROM ({DAY_PAIR_MODELS})
+"""
+
 NEWEST_FIRST_MODELS = f"""
 WITH {returns_in_order("DESC")}, {_TWO_DAY_MODELS}
 SELECT symbol, status, x_bins, y_bins, intercept, slope, r_squared FROM models

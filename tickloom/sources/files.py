@@ -18,6 +18,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._path(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def names(self, name: str = "") -> list[str]:
         """Sorted names of a folder's entries; none if it does not exist."""
         path = self._path(name)
@@ -42,5 +46,6 @@ class Folder:
         if self.is_file(name) or not self._system.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"another writer has already published {self.location}/{name}")
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
+        """Delete a folder with all it holds. Only for folders that the caller has made itself."""
         self._system.delete(self._path(name), True)

@@ -1,4 +1,4 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Keeping intermediate results in ways that survive the loss of any executor."""
 
 import tempfile
 import uuid
@@ -7,15 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import Folder
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickloom-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()
 
 
@@ -24,15 +26,33 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{_shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from a reliable copy, for loops and for results used many times."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and continue from a copy in the shared folder, for loops and for repeated use.
+
+    The copy is Parquet, so that each use reads only its own columns and Spark knows their size.
+    """
+    return _copy(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpointed`` for the actions of one block, after which the copy is removed again."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    copy = _copy(rows, folder)
+    try:
+        yield copy
+    finally:
+        Folder(rows.sparkSession, folder).remove()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of one block. Their lineage stays, so lost parts are recomputed."""
+    """Keep a micro-batch or a summary on the executors for one block. Lost parts are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -8,7 +8,7 @@ days and lie in a partition of their own.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, slot, slot_start, utc_day
+from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, seconds_later, slot, slot_start, utc_day
 from tickloom.operators.ordered import rows_before
 from tickloom.sources.datasets import INDEXED_TRADES
 from tickloom.sources.tables import Batch, Table
@@ -26,12 +26,12 @@ def _united(bursts: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def _merged_within(bursts: DataFrame, scope: Column, gap: int) -> DataFrame:
-    """Merge the bursts of each ticker and ``scope`` that are at most ``gap`` microseconds apart."""
+    """Merge the bursts of each ticker and ``scope`` that are at most ``gap`` seconds apart."""
     keys, order = ["ticker", "scope"], ["burst_start", "burst_end"]
     pause = micros_between(F.max("burst_end").over(rows_before(keys, *order)), "burst_start")
     numbered = (
         bursts.withColumn("scope", scope)
-        .withColumn("opens", pause > gap)
+        .withColumn("opens", pause > gap * MICROS_PER_SECOND)
         .withColumn("burst_no", F.count_if("opens").over(Window.partitionBy(*keys).orderBy(*order)))
     )
     return _united(numbered, "scope", "burst_no")
@@ -50,22 +50,21 @@ def _cut_at_midnight(bursts: DataFrame) -> DataFrame:
 
 def _period(gap: int) -> Column:
     """A burst's day, or ``NEAR_MIDNIGHT`` if a trade of another day could join it."""
-    earliest = utc_day(F.timestamp_micros(F.unix_micros("burst_start") - gap))
-    latest = utc_day(F.timestamp_micros(F.unix_micros("burst_end") + gap))
+    earliest = utc_day(seconds_later("burst_start", -gap))
+    latest = utc_day(seconds_later("burst_end", gap))
     return F.when(earliest == latest, latest.cast("string")).otherwise(NEAR_MIDNIGHT)
 
 
-def merge_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge bursts until all of a ticker's are more than the gap apart, and add their ``period``.
+def merge_bursts(bursts: DataFrame, gap: int) -> DataFrame:
+    """Merge bursts until all of a ticker's are more than ``gap`` seconds apart, and add their ``period``.
 
     No task sees much of a busy ticker: bursts that start within one gap-long slot collapse before the
     shuffle, the rest merge a day at a time, and only those near midnight meet across days.
     """
-    if gap_seconds <= 0:
+    if gap <= 0:
         raise ValueError("the gap must be positive")
-    gap = gap_seconds * MICROS_PER_SECOND
     day = slot("burst_start", DAY)
-    slots = _united(_cut_at_midnight(bursts), day, F.floor(F.unix_seconds("burst_start") / gap_seconds))
+    slots = _united(_cut_at_midnight(bursts), day, F.floor(F.unix_seconds("burst_start") / gap))
     return _merged_within(_merged_within(slots, day, gap), _period(gap), gap).withColumn("period", _period(gap))
 
 

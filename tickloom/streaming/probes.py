@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROS_PER_SECOND, utc_day
+from tickloom.functions.clock import micros_between, seconds_later, utc_day
+from tickloom.operators.joins import present_in
 from tickloom.operators.messages import RECORD_KEY
 from tickloom.operators.probes import SEND_KEY, TIMEOUT_SECONDS, first_reads, is_acknowledged
 from tickloom.sources.datasets import PROBE_READS, PROBE_SENDS
 from tickloom.sources.tables import Batch, Table
+from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end
 
 
@@ -17,6 +19,25 @@ def _events(sends: DataFrame, reads: DataFrame) -> DataFrame:
     return sent.unionByName(read, allowMissingColumns=True).withColumn("day", utc_day("at"))
 
 
+def _with_earlier_events(arrived: DataFrame, events: Table, timeout_seconds: int) -> DataFrame:
+    """The new events and the stored ones that they could match: those of the same records, near in time."""
+    if not events.exists:
+        return arrived
+    near = F.sequence(*[utc_day(seconds_later("at", shift)) for shift in (-timeout_seconds, timeout_seconds)])
+    stored = events.read(events.partitions_of(arrived.select(F.explode(near).alias("day"))))
+    return arrived.unionByName(present_in(stored, arrived.select(RECORD_KEY).distinct(), RECORD_KEY))
+
+
+def _verdicts(matches: DataFrame) -> DataFrame:
+    """One row per send, with the earliest read that any of its matches found."""
+    figures = {
+        "latency_us": micros_between("sent_at", "first_read_at"),
+        "timed_out": F.col("first_read_at").isNull(),
+        "day": utc_day("sent_at"),
+    }
+    return matches.groupBy(*SEND_KEY, "sent_at").agg(F.min("first_read_at").alias("first_read_at")).withColumns(figures)
+
+
 def match_probes(
     spark: SparkSession,
     sends: str,
@@ -28,22 +49,17 @@ def match_probes(
 ) -> DataFrame:
     """Keep the table ``verdicts`` under ``target`` up to date: each acknowledged send's read, or its timeout.
 
-    Every send has a verdict at once, and a read that lands later corrects it. The table ``events`` keeps both
-    sides by day, and a batch decides anew the days whose sends it can concern.
+    Every send has a verdict at once, and a read that lands later corrects it. Both sides are kept in the table
+    ``events``, from which a batch takes only its own records. A repeated batch finds no earlier read, and so
+    changes no verdict.
     """
-    if not 0 <= timeout_seconds < 24 * 3600:
-        raise ValueError("the timeout must be shorter than a day")
     events, verdicts = Table(spark, f"{target}/events", "day"), Table(spark, f"{target}/verdicts", "day")
-    earliest_send = F.timestamp_micros(F.unix_micros("at") - timeout_seconds * MICROS_PER_SECOND)
-
-    def apply(arrived: DataFrame, _: Batch | None) -> None:
-        events.merge(arrived, lambda rows: rows.distinct())
-        concerned = arrived.select(F.explode(F.array("day", utc_day(earliest_send))).alias("day")).distinct()
-        days = dict(concerned.select(F.col("day").cast("string"), F.date_add("day", 1).cast("string")).collect())
-        # A day's last sends may be read on the next.
-        decided = first_reads(events.read([*days, *days.values()]), timeout_seconds)
-        decided = decided.withColumn("day", utc_day("sent_at"))
-        verdicts.replace(decided.where(F.col("day").cast("string").isin(list(days))), days)
+
+    def apply(rows: DataFrame, _: Batch | None) -> None:
+        with cached(rows.distinct()) as arrived:
+            related = _with_earlier_events(arrived, events, timeout_seconds)
+            verdicts.merge(first_reads(related, timeout_seconds), _verdicts)
+            events.append(arrived)
 
     stream = _events(
         PROBE_SENDS.stream(spark, sends, pace.files_per_batch), PROBE_READS.stream(spark, reads, pace.files_per_batch)

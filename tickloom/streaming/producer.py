@@ -27,7 +27,8 @@ def forward_feed(
 ) -> DataFrame:
     """Publish each session's frames once to its stored topic, without login replies, until its cut-off.
 
-    Sessions are read anew for every batch; one has to be registered before its frames land.
+    A consumer follows ``target`` for all topics, or its folder ``topic_folder=<topic>`` for one. Sessions are
+    read anew for every batch; one has to be registered before its frames land.
     """
     topic_folder = F.substring(F.regexp_replace("topic", r"[^\w.-]", "_"), 1, 200)
 

@@ -18,7 +18,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class UniqueLog:
-    """Plain Parquet, by the UTC day of column ``time``, to which each ``key`` is appended only once.
+    """Plain Parquet, by ``split_by`` and the UTC day of ``time``, to which each ``key`` is appended only once.
 
     The log is its own memory of what has been passed on. Copies share their time, so a batch is compared
     with just the stored rows of the same days and span of time, however long ago those were written. That
@@ -39,17 +39,17 @@ class UniqueLog:
     def append(self, rows: DataFrame, location: str) -> None:
         """Add those of ``rows`` that the log lacks. Rows with the same key have to be copies."""
         rows = rows.distinct().withColumn("day", utc_day(self.time))
-        stored_days = Folder(rows.sparkSession, location).names()
-        if not stored_days:
+        if not Folder(rows.sparkSession, location).names():
             self._write(rows, location)
             return
         with cached(rows):
-            self._write(self._unseen(rows, location, stored_days), location)
+            self._write(self._unseen(rows, location), location)
 
-    def _unseen(self, rows: DataFrame, location: str, stored_days: list[str]) -> DataFrame:
+    def _unseen(self, rows: DataFrame, location: str) -> DataFrame:
         micros = F.unix_micros(self.time)
         days, *span = rows.agg(F.collect_set(F.col("day").cast("string")), F.min(micros), F.max(micros)).first()
-        folders = [f"{location}/day={day}" for day in days if f"day={day}" in stored_days]
+        patterns = ["*/" * len(self.split_by) + f"day={day}" for day in days]
+        folders = [f"{location}/{name}" for name in filter(Folder(rows.sparkSession, location).has_match, patterns)]
         if not folders:
             return rows
         in_span = F.col(self.time).between(*[F.timestamp_micros(F.lit(end)) for end in span])
@@ -58,7 +58,7 @@ class UniqueLog:
         return absent_from(rows, present_in(stored, rows, self.key), self.key)
 
     def _write(self, rows: DataFrame, location: str) -> None:
-        columns = ["day", *self.split_by]
+        columns = [*self.split_by, "day"]
         rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(location)
 
 
