@@ -8,37 +8,49 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import QUARTER_HOUR, slot, slot_start
+from tickloom.functions.clock import QUARTER_HOUR, slot, slot_start, utc_day
 from tickloom.operators.ordered import in_overlapping_blocks
 from tickloom.operators.returns import SLOTS_PER_DAY
 
-RETURN_FEATURES = ["day_before", "before_break", "rest_of_week"]
+RETURN_FEATURES = ["last_session", "earlier_session"]
 DIRECTION_FEATURES = ["ends_above_mean", "end_position", "trend"]
 # A mean close has to rise by more than this to count as having gone up.
 MIN_RISE = 1e-6
+# A larger quarter-hour return is more likely a bad price than a move, and counts as this much to the model.
+MAX_MOVE = 0.1
 _WEEK = 7
 
 
+def _capped(value: Column) -> Column:
+    return F.greatest(F.least(value, F.lit(MAX_MOVE)), F.lit(-MAX_MOVE))
+
+
 def return_examples(returns: DataFrame) -> DataFrame:
     """Each quarter-hour return as ``actual``, with features from the same time of day on earlier days.
 
-    They are the return a day before; failing that, the latest one of the past week, which bridges weekends
-    and holidays; and the mean over the rest of that week. What is missing counts as zero.
+    ``last_session`` is the return a ``day_before``, or on Friday for a Monday. Failing that, ``earlier_session``
+    is the latest one of the past week, which bridges holidays and thin trading. What is missing counts as zero.
     """
-    day = F.floor(F.col("slot") / SLOTS_PER_DAY)
-    same_time = Window.partitionBy("symbol", F.pmod("slot", F.lit(SLOTS_PER_DAY))).orderBy(day)
-    day_before = F.max("r").over(same_time.rangeBetween(-1, -1))
-    features = [
-        day_before,
-        F.when(day_before.isNull(), F.last("r").over(same_time.rangeBetween(-_WEEK, -2))),
-        F.sum("r").over(same_time.rangeBetween(-_WEEK, -2)) / (_WEEK - 1),
-    ]
-    return returns.select(
+    calendar = {"day": F.floor(F.col("slot") / SLOTS_PER_DAY), "clock": F.pmod("slot", F.lit(SLOTS_PER_DAY))}
+    same_time = Window.partitionBy("symbol", "clock").orderBy("day")
+    start = slot_start(F.col("slot"), QUARTER_HOUR)
+
+    def latest(first_day: int, last_day: int) -> Column:
+        return F.last("r").over(same_time.rangeBetween(first_day, last_day))
+
+    last_session = F.coalesce(latest(-1, -1), F.when(F.weekday(utc_day(start)) == 0, latest(-3, -3)))
+    known = {
+        "day_before": latest(-1, -1),
+        "last_session": last_session,
+        "earlier_session": F.when(last_session.isNull(), latest(-_WEEK, -2)),
+    }
+    examples = returns.withColumns(calendar).select(
         "symbol",
-        slot_start(F.col("slot"), QUARTER_HOUR).alias("bin_start"),
+        start.alias("bin_start"),
         F.col("r").alias("actual"),
-        *[F.zeroifnull(feature).alias(name) for name, feature in zip(RETURN_FEATURES, features, strict=True)],
+        *[F.zeroifnull(value).alias(name) for name, value in known.items()],
     )
+    return examples.withColumns({name: _capped(F.col(name)) for name in RETURN_FEATURES})
 
 
 def direction_examples(bars: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def _with_neutral_prior(examples: DataFrame, features: list[str], label: Column,
 
 def fit_return_model(examples: DataFrame) -> PipelineModel:
     """A linear model through the origin, from the normal equations in one pass."""
-    training = _with_neutral_prior(examples, RETURN_FEATURES, F.col("actual"), classes=1)
+    training = _with_neutral_prior(examples, RETURN_FEATURES, _capped(F.col("actual")), classes=1)
     assembler = VectorAssembler(inputCols=RETURN_FEATURES, outputCol="features")
     return Pipeline(stages=[assembler, LinearRegression(fitIntercept=False, solver="normal")]).fit(training)
 

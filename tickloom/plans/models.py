@@ -98,7 +98,7 @@ def forecast_next_day_returns(spark: SparkSession, data_dir: str, held_out_from:
     """Actual and forecast returns of the held-out days."""
     target = scratch_folder(spark, "forecast")
     predictions = forecast_returns(spark, MINUTE_BARS.path(data_dir), target, held_out_from)
-    return predictions.drop(*forecasting.RETURN_FEATURES)
+    return predictions.select("symbol", "bin_start", "actual", "predicted")
 
 
 def classify_next_bin_direction(

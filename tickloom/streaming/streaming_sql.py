@@ -100,7 +100,7 @@ WITH paused AS (
     SELECT *, date_time > lag(date_time) OVER (PARTITION BY ticker ORDER BY date_time) + INTERVAL 60 SECOND AS opens
     FROM indexed_trades
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ticker ORDER BY date_time) AS burst_no FROM paused)
+numbered AS (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY ticker ORDER BY date_time) AS burst_no FROM paused)
 SELECT ticker, min(date_time) AS burst_start, max(date_time) AS burst_end, count(*) AS trades,
     coalesce(sum(trade_size), 0)::BIGINT AS shares
 FROM numbered GROUP BY ticker, burst_no
