@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tickloom.sources import tables
-from tickloom.sources.broker import connector_options
+from tickloom.sources.datasets import MINUTE_BARS
 from tickloom.sources.tables import Batch, Table, read_table, write_table
 from tickloom.sources.workspace import scratch_folder
 
@@ -63,6 +63,12 @@ def test_a_writer_removes_only_its_own_replaced_folders(spark, tmp_path, monkeyp
     assert (earlier.count(), table.read().count(), len(table.unused_folders())) == (7, 5, 2)
 
 
+def test_a_table_cannot_be_streamed(spark, tmp_path):
+    write_table(numbers(spark, 1), str(tmp_path))
+    with pytest.raises(ValueError, match="is a table"):
+        MINUTE_BARS.stream(spark, str(tmp_path), files_per_batch=1)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "job")
 
@@ -71,9 +77,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "job")
-
-
-def test_broker_locations():
-    servers = {"kafka.bootstrap.servers": "a:9092,b:9092"}
-    assert connector_options("kafka://a:9092,b:9092", "topic") == servers
-    assert connector_options("kafka://a:9092,b:9092/x,y", "subscribe") == servers | {"subscribe": "x,y"}

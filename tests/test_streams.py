@@ -74,6 +74,13 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
     assert_result(result, statement, awkward_dir)
 
 
+def test_task_files_of_a_write_that_never_committed_are_not_passed_on(spark, tmp_path):
+    source = land(tmp_path, TOPIC_RECORDS, records([message()]))
+    trades.dedupe_trades(spark, source, f"{tmp_path}/trial", f"{tmp_path}/trial_progress")
+    shutil.copytree(tmp_path / "trial", tmp_path / "target/_temporary/0/task_1_0001_m_000000")
+    assert trades.dedupe_trades(spark, source, f"{tmp_path}/target", f"{tmp_path}/progress").count() == 1
+
+
 def test_both_stages_from_feed_to_index_survive_a_crash(spark, awkward_dir, tmp_path):
     outputs = [f"{tmp_path}/{name}" for name in ("topics", "index", "progress")]
     for parts in ([2, 0], [1]):

@@ -66,9 +66,10 @@ def compact_index(spark: SparkSession, source: str, index: str, removed: str) ->
     ``index`` may be the source itself, if that is a working copy.
     """
     before = INDEXED_TRADES.read(spark, source)
-    compacted = write_table(_as_stored(documents.without_copies(before), "copies"), index, "trade_day")
-    write_table(before.select("doc_id").join(compacted, "doc_id", "left_anti"), removed)
-    return compacted
+    with staged(documents.without_copies(before)) as kept:
+        # The ids go first: once the source is compacted, a rerun could no longer tell them.
+        write_table(before.select("doc_id").join(kept, "doc_id", "left_anti"), removed)
+        return write_table(_as_stored(kept, "copies"), index, "trade_day")
 
 
 def republish_index(spark: SparkSession, source: str, target: str, topic: str) -> None:

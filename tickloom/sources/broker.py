@@ -1,53 +1,61 @@
 """Topics, on a Kafka broker or as landed files.
 
-A location of the form ``kafka://host:port[,host:port]/topic[,topic]`` means the broker and needs Spark's Kafka
-connector on the class path. Any other location is a Parquet file or folder of ``topic_records``.
+A location of the form ``kafka://host:port[,host:port]/topic[,topic][?option=value&...]`` means the broker and
+needs Spark's Kafka connector, which gets the options. Any other location is a Parquet file or folder of
+``topic_records``.
 """
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.sources.datasets import TOPIC_RECORDS, spread
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, append_files
 
 FORMAT = "kafka"
-_SCHEME = "kafka://"
 # The connector's columns, in the order of those of `topic_records`.
 _CONNECTOR_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def is_broker(location: str) -> bool:
-    return location.startswith(_SCHEME)
+def _is_broker(location: str) -> bool:
+    return location.startswith("kafka://")
 
 
 def connector_options(location: str, topics_option: str) -> dict[str, str]:
-    """The servers that a broker location names and, under ``topics_option``, its topics if it names any."""
-    servers, _, topics = location.removeprefix(_SCHEME).partition("/")
-    return {"kafka.bootstrap.servers": servers} | ({topics_option: topics} if topics else {})
+    """A broker location's servers and options and, under ``topics_option``, its topics if it names any."""
+    parts = urlsplit(location)
+    topics = {topics_option: parts.path[1:]} if parts.path[1:] else {}
+    return {"kafka.bootstrap.servers": parts.netloc} | topics | dict(parse_qsl(parts.query))
 
 
-def _reader_options(spark: SparkSession, location: str, start: str) -> dict[str, str]:
+def _reader_options(spark: SparkSession, location: str) -> dict[str, str]:
     # Offset ranges are split further, or a topic with two partitions would keep only two cores busy.
-    splits = str(spark.sparkContext.defaultParallelism)
-    return connector_options(location, "subscribe") | {"startingOffsets": start, "minPartitions": splits}
+    defaults = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism)}
+    return defaults | connector_options(location, "subscribe")
+
+
+def _from_connector(rows: DataFrame) -> DataFrame:
+    return rows.select(_CONNECTOR_COLUMNS).toDF(*TOPIC_RECORDS.types)
 
 
-def _as_topic_records(connector_rows: DataFrame) -> DataFrame:
-    return connector_rows.select(_CONNECTOR_COLUMNS).toDF(*TOPIC_RECORDS.types)
+def _for_connector(records: DataFrame) -> DataFrame:
+    return records.select("topic", F.col("payload").alias("value"))
 
 
 def read_topics(spark: SparkSession, location: str) -> DataFrame:
     """All records from the earliest offset to the present end, spread over the cores for parsing."""
-    if not is_broker(location):
+    if not _is_broker(location):
         return spread(TOPIC_RECORDS.read(spark, location))
-    return _as_topic_records(spark.read.load(format=FORMAT, **_reader_options(spark, location, "earliest")))
+    return _from_connector(spark.read.load(format=FORMAT, **_reader_options(spark, location)))
 
 
-def stream_topics(spark: SparkSession, location: str, files_per_batch: int, start: str) -> DataFrame:
-    """Records as they arrive. Without saved progress, a broker is read from ``start``: earliest or latest."""
-    if not is_broker(location):
+def stream_topics(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
+    """Records as they arrive, beginning with the earliest unless there is saved progress."""
+    if not _is_broker(location):
         return TOPIC_RECORDS.stream(spark, location, files_per_batch)
-    return _as_topic_records(spark.readStream.load(format=FORMAT, **_reader_options(spark, location, start)))
+    return _from_connector(spark.readStream.load(format=FORMAT, **_reader_options(spark, location)))
 
 
 def _with_positions(records: DataFrame, location: str) -> DataFrame:
@@ -69,8 +77,12 @@ def publish(records: DataFrame, location: str) -> None:
 
     Landed records keep any further columns.
     """
-    if is_broker(location):
-        values = records.select("topic", F.col("payload").alias("value"))
-        values.write.save(format=FORMAT, mode="append", **connector_options(location, "topic"))
+    if _is_broker(location):
+        _for_connector(records).write.save(format=FORMAT, mode="append", **connector_options(location, "topic"))
     else:
-        _with_positions(records, location).write.mode("append").parquet(location)
+        append_files(_with_positions(records, location), location)
+
+
+def broker_writer(records: DataFrame, location: str) -> DataStreamWriter:
+    """A writer that sends each ``payload`` of a stream without a key to its ``topic`` on the broker."""
+    return _for_connector(records).writeStream.format(FORMAT).options(**connector_options(location, "topic"))

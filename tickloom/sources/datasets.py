@@ -62,6 +62,8 @@ class Dataset:
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
         """Read a folder's files as they land, or a single file, as a stream."""
+        if Table(spark, location).exists:
+            raise ValueError(f"{location} is a table, whose files get replaced; only landed files can be streamed")
         if Folder(spark, location).is_file():
             # The file source takes only folders and patterns; this pattern matches just the one file.
             parent, slash, name = location.rpartition("/")

@@ -1,6 +1,16 @@
 """Small-file and folder access on any file system that Spark is configured for."""
 
-from pyspark.sql import SparkSession
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def append_files(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to a folder of plain Parquet."""
+    # Under the default attempt number, this write would also commit the task files that a crashed one left.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*partition_by).parquet(location)
 
 
 class Folder:

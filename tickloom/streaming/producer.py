@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import CUTOFF_SECONDS, FRAME_KEY, forwarded_records
-from tickloom.sources.broker import FORMAT, connector_options
+from tickloom.sources.broker import broker_writer
 from tickloom.sources.datasets import FEED_MESSAGES, FEED_SESSIONS, Dataset
 from tickloom.streaming.runner import CATCH_UP, Pace, run, run_to_end
 from tickloom.streaming.sinks import UniqueLog, append_stream
@@ -42,8 +42,7 @@ def forward_feed(
 
 def relay_to_broker(spark: SparkSession, source: str, broker: str, progress: str, pace: Pace = CATCH_UP) -> None:
     """Send the stored topics' records on to a broker, without keys. A broker may get a record twice."""
-    records = PUBLISHED.stream(spark, source, pace.files_per_batch).select("topic", F.col("payload").alias("value"))
-    run(records.writeStream.format(FORMAT).options(**connector_options(broker, "topic")), progress, pace)
+    run(broker_writer(PUBLISHED.stream(spark, source, pace.files_per_batch), broker), progress, pace)
 
 
 def forward_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

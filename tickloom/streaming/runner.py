@@ -21,13 +21,11 @@ class Pace:
 
     By default it works off the input that is there and ends. With ``follow`` it keeps waiting for more.
     Either way it is stopped after ``run_seconds``, if given, and the next start continues from there.
-    ``start`` says where a broker is first read from: ``earliest`` or ``latest``.
     """
 
     follow: bool = False
     run_seconds: float | None = None
     files_per_batch: int = 1000
-    start: str = "earliest"
 
 
 CATCH_UP = Pace()
@@ -35,7 +33,7 @@ CATCH_UP = Pace()
 
 def topic_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """Topic records as a stream, from a broker or from landed files."""
-    return stream_topics(spark, source, pace.files_per_batch, pace.start)
+    return stream_topics(spark, source, pace.files_per_batch)
 
 
 def _report(query: StreamingQuery) -> None:

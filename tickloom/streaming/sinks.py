@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
 from tickloom.operators.joins import absent_from, present_in
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, append_files
 from tickloom.sources.tables import Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import Pace, for_each_batch
@@ -59,7 +59,7 @@ class UniqueLog:
 
     def _write(self, rows: DataFrame, location: str) -> None:
         columns = [*self.split_by, "day"]
-        rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(location)
+        append_files(rows.hint("rebalance", *columns), location, columns)
 
 
 def append_stream(
