@@ -11,6 +11,7 @@ from tests.building import ABSENT, at, frame, message, nanos, records
 from tests.comparison import run_sql, to_frame
 from tickloom.operators import messages
 from tickloom.plans.index import republish_indexed_trades
+from tickloom.plans.index_sql import PUBLISHABLE_DOCUMENTS
 from tickloom.sources.datasets import TOPIC_RECORDS
 
 
@@ -88,11 +89,8 @@ def test_damaged_messages_are_judged_as_by_a_strict_parser(spark, separators):
 
 
 def test_republished_messages_parse_back_to_their_documents(spark, data_dir):
-    complete = """
-        SELECT doc_id, ticker, price, exchange_id, trade_size, epoch_us(date_time) AS micros FROM indexed_trades
-        WHERE COLUMNS(*) IS NOT NULL AND abs(epoch_us(date_time)) <= 9223372036854775 ORDER BY doc_id"""
     published = to_frame(republish_indexed_trades(spark, data_dir), "doc_id")
-    for row, document in zip(published.itertuples(), run_sql(complete, data_dir).to_pylist(), strict=True):
+    for row, document in zip(published.itertuples(), run_sql(PUBLISHABLE_DOCUMENTS, data_dir).to_pylist(), strict=True):
         doc_id, ticker, price, exchange, size, micros = document.values()
         sent = json.loads(row.message)
         assert np.float32(sent["data"].pop("p")) == np.float32(price)

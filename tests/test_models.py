@@ -14,15 +14,14 @@ from tickloom.operators import factor, volatility
 from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.tiles import return_tiles
 from tickloom.plans import market, models
-from tickloom.plans.common_sql import BARS, QUARTER_HOUR_RETURNS, clock_bin
+from tickloom.plans.market_sql import BIN_RETURNS
+from tickloom.plans.models_sql import HELD_OUT_DIRECTIONS, SESSION_VOLUMES
 from tickloom.sources.datasets import INDEXED_TRADES, MINUTE_BARS
 from tickloom.sources.tables import read_table
 
-RETURNS = f"WITH {QUARTER_HOUR_RETURNS} FROM bin_returns ORDER BY symbol, bin_start"
-
 
 def assert_is_leading_factor(loadings, data_dir: str) -> None:
-    matrix = sql_frame(RETURNS, data_dir).pivot(index="bin_start", columns="symbol", values="r").fillna(0)
+    matrix = sql_frame(BIN_RETURNS, data_dir).pivot(index="bin_start", columns="symbol", values="r").fillna(0)
     result = to_frame(loadings, "symbol")
     squares = np.linalg.svd(matrix, compute_uv=False) ** 2
     assert list(result.symbol) == list(matrix.columns)
@@ -52,7 +51,7 @@ def garch(returns: pd.Series, alpha, beta) -> tuple:
 
 def assert_are_garch_fits(fits, data_dir: str) -> None:
     result = to_frame(fits).set_index("symbol")
-    series = {name: r for name, r in sql_frame(RETURNS, data_dir).groupby("symbol").r if len(r) >= 50 and r.any()}
+    series = {name: r for name, r in sql_frame(BIN_RETURNS, data_dir).groupby("symbol").r if len(r) >= 50 and r.any()}
     grid = np.array([(a / 20, b / 20) for a in range(20) for b in range(20 - a)]).T
     assert sorted(result.index) == sorted(series)
     for fit in result.itertuples():
@@ -86,10 +85,8 @@ def least_cost(shapes: np.ndarray, clusters: int) -> float:
 
 
 def test_volume_clusters(spark, data_dir, tmp_path):
-    session = f"""
-        WITH {BARS} SELECT symbol, (hour(bar_time) * 60 + minute(bar_time)) // 15 AS clock, volume
-        FROM bars WHERE volume > 0 AND clock BETWEEN 58 AND 83"""
-    volumes = sql_frame(session, data_dir).pivot_table("volume", "symbol", "clock", aggfunc="sum", fill_value=0)
+    bars = sql_frame(SESSION_VOLUMES, data_dir)
+    volumes = bars.pivot_table("volume", "symbol", "clock", aggfunc="sum", fill_value=0)
     shapes = volumes.div(volumes.sum(axis=1), axis=0)
 
     members = models.cluster_symbols(spark, MINUTE_BARS.path(data_dir), str(tmp_path))
@@ -103,7 +100,7 @@ def test_volume_clusters(spark, data_dir, tmp_path):
 
 
 def test_forecast_keeps_up_with_the_baseline(spark, sample_dir, tmp_path):
-    returns = sql_frame(RETURNS, sample_dir)
+    returns = sql_frame(BIN_RETURNS, sample_dir)
     shifted = returns.assign(bin_start=returns.bin_start + timedelta(days=1)).rename(columns={"r": "before"})
     pairs = returns.merge(shifted, how="left").fillna({"before": 0})
     training, held_out = pairs[pairs.bin_start < at(19)], pairs[pairs.bin_start >= at(19)]
@@ -118,17 +115,16 @@ def test_forecast_keeps_up_with_the_baseline(spark, sample_dir, tmp_path):
     assert read_table(spark, f"{tmp_path}/report").first()[:3] == approx((len(held_out), error, baseline))
 
 
+def test_a_saved_model_scores_later_days_without_training(spark, awkward_dir, tmp_path):
+    source = MINUTE_BARS.path(awkward_dir)
+    first = to_frame(models.forecast_returns(spark, source, f"{tmp_path}/a", at(19).date()), "symbol", "bin_start")
+    saved = read_table(spark, f"{tmp_path}/a/report").first().model
+    later = models.forecast_returns(spark, source, f"{tmp_path}/b", at(20).date(), saved)
+    assert list(to_frame(later, "symbol", "bin_start").predicted) == list(first.predicted[first.bin_start >= at(20)])
+
+
 def test_classifier_keeps_up_with_the_baseline(spark, sample_dir, tmp_path):
-    examples = f"""
-        WITH {BARS}, bins AS (
-            SELECT symbol, {clock_bin("bar_time")} AS start, avg(close_price) AS mean,
-                arg_max(close_price, bar_time) AS last
-            FROM priced GROUP BY ALL
-        )
-        SELECT b.mean - a.mean > 1e-6 AS went_up, a.last - a.mean > 1e-6 AS called_up
-        FROM bins a JOIN bins b ON a.symbol = b.symbol AND b.start = a.start + INTERVAL 15 MINUTE
-        WHERE a.start >= '2024-12-19' ORDER BY a.symbol, a.start"""
-    held_out = sql_frame(examples, sample_dir)
+    held_out = sql_frame(HELD_OUT_DIRECTIONS, sample_dir)
     baseline = (held_out.went_up == held_out.called_up).mean()
 
     predictions = models.classify_directions(spark, MINUTE_BARS.path(sample_dir), str(tmp_path), at(19).date())

@@ -15,7 +15,7 @@ from tickloom.functions.distributions import omnibus, t_critical_value, t_two_si
 from tickloom.operators.market import pooled_lag_model
 from tickloom.operators.regression import coefficient_tests, fit_lines, fit_quality, point_list
 from tickloom.plans import market, regression
-from tickloom.plans.common_sql import QUARTER_HOUR_RETURNS
+from tickloom.plans.market_sql import BIN_RETURNS
 from tickloom.plans.regression_sql import FITTED_VALUES
 
 NODES, WEIGHTS = np.polynomial.legendre.leggauss(400)
@@ -159,7 +159,7 @@ def test_robust_lines_minimise_the_huber_loss(spark, data_dir):
 
 
 def test_pooled_lag_regression(spark, data_dir):
-    returns = sql_frame(f"WITH {QUARTER_HOUR_RETURNS} FROM bin_returns", data_dir)
+    returns = sql_frame(BIN_RETURNS, data_dir)
     known = {(symbol, start): r for symbol, start, r in returns.itertuples(index=False)}
     lags = [pd.Timedelta(minutes=minutes) for minutes in (15, 30, 45, 1440)]
     rows = [[r, 1, *(known.get((symbol, start - lag)) for lag in lags)] for (symbol, start), r in known.items()]

@@ -17,12 +17,12 @@ from tickloom.operators.joins import as_of
 from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.tiles import return_tiles
 from tickloom.plans import bar_series, market_sql
-from tickloom.plans.common_sql import BARS
+from tickloom.plans.bar_series_sql import ORDERED_CLOSES
 from tickloom.sources.datasets import MINUTE_BARS
 
 
 def assert_are_averages(averages, data_dir: str, **spans: float) -> None:
-    closes = sql_frame(f"WITH {BARS} FROM priced ORDER BY symbol, bar_time", data_dir).groupby("symbol").close_price
+    closes = sql_frame(ORDERED_CLOSES, data_dir).groupby("symbol").close_price
     result = to_frame(averages, "symbol", "bar_time")
     for name, span in spans.items():
         assert result[name].to_numpy() == approx(closes.ewm(span=span, adjust=False).mean().to_numpy(), rel=1e-10)

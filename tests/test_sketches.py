@@ -4,8 +4,7 @@ import numpy as np
 from pytest import approx
 
 from tests.comparison import sql_frame, to_frame
-from tickloom.plans import index, topics, trades
-from tickloom.plans.common_sql import TRADES, VALID_TRADES
+from tickloom.plans import index, index_sql, topics, topics_sql, trades, trades_sql
 
 
 def assert_are_quantiles(estimates: list, levels: list[float], values: np.ndarray) -> None:
@@ -16,30 +15,25 @@ def assert_are_quantiles(estimates: list, levels: list[float], values: np.ndarra
 
 
 def test_trade_quantiles(spark, data_dir):
-    sql = f"WITH {VALID_TRADES} SELECT ticker, list(price), list(trade_size) FROM valid GROUP BY 1 ORDER BY 1"
     result = to_frame(trades.approx_trade_quantiles(spark, data_dir), "ticker")
-    for row, (ticker, prices, sizes) in zip(result.itertuples(), sql_frame(sql, data_dir).to_numpy(), strict=True):
+    expected = sql_frame(trades_sql.PRICES_AND_SIZES, data_dir)
+    for row, (ticker, prices, sizes) in zip(result.itertuples(), expected.to_numpy(), strict=True):
         assert (row.ticker, row.trades) == (ticker, len(prices))
         assert_are_quantiles([row.price_p01, row.price_p50, row.price_p99], [0.01, 0.5, 0.99], prices)
         assert_are_quantiles([row.size_p50, row.size_p99], [0.5, 0.99], sizes)
 
 
 def test_ingest_delay(spark, data_dir):
-    sql = f"""
-        WITH {TRADES} SELECT topic, date_trunc('hour', appended_at), list(epoch_us(appended_at) - epoch_us(date_time))
-        FROM trades WHERE date_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
     result = to_frame(topics.approx_ingest_delay(spark, data_dir), "topic", "hour_start")
-    for row, (topic, hour, delays) in zip(result.itertuples(), sql_frame(sql, data_dir).to_numpy(), strict=True):
+    expected = sql_frame(topics_sql.HOURLY_DELAYS, data_dir)
+    for row, (topic, hour, delays) in zip(result.itertuples(), expected.to_numpy(), strict=True):
         assert (row.topic, row.hour_start, row.trades, row.max_delay_us) == (topic, hour, len(delays), delays.max())
         assert_are_quantiles([row.p50_delay_us, row.p95_delay_us, row.p99_delay_us], [0.5, 0.95, 0.99], delays)
 
 
 def test_distinct_trades(spark, data_dir):
-    sql = """
-        SELECT grain, date_trunc(grain, date_time)::DATE, count(*),
-            count(DISTINCT (ticker, price, exchange_id, trade_size, date_time)), count(DISTINCT ticker)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM indexed_trades) GROUP BY 1, 2 ORDER BY 1, 2"""
     result = to_frame(index.approx_distinct_trades(spark, data_dir), "grain", "period_start")
-    for row, exact in zip(result.to_numpy().tolist(), sql_frame(sql, data_dir).to_numpy().tolist(), strict=True):
+    expected = sql_frame(index_sql.EXACT_DISTINCT_COUNTS, data_dir)
+    for row, exact in zip(result.to_numpy().tolist(), expected.to_numpy().tolist(), strict=True):
         assert row[:3] == exact[:3]
         assert row[3:] == approx(exact[3:], rel=0.05, abs=2)

@@ -74,6 +74,12 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
     assert_result(result, statement, awkward_dir)
 
 
+def test_a_run_that_is_stopped_at_once_returns_and_loses_nothing(spark, awkward_dir, tmp_path):
+    locations = INDEXED_TRADES.path(awkward_dir), f"{tmp_path}/target", f"{tmp_path}/progress"
+    board.maintain_board(spark, *locations, pace=Pace(run_seconds=0.7))
+    assert_result(board.maintain_board(spark, *locations), sql.PRICE_BOARD, awkward_dir)
+
+
 def test_task_files_of_a_write_that_never_committed_are_not_passed_on(spark, tmp_path):
     source = land(tmp_path, TOPIC_RECORDS, records([message()]))
     trades.dedupe_trades(spark, source, f"{tmp_path}/trial", f"{tmp_path}/trial_progress")

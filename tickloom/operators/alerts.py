@@ -32,7 +32,7 @@ def price_alerts(trades: DataFrame, closes: DataFrame, tolerance: float) -> Data
     price, close = F.col("price"), F.col("reference_close")
     direction = F.when(price > (1 + tolerance) * close, "up").when(price < (1 - tolerance) * close, "down")
     return (
-        lookup(trades, closes, ["ticker"], "inner")
+        lookup(trades, closes, ["ticker"])
         .select(*trades.columns, F.get("closes", day_before).alias("reference_close"))
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import QUARTER_HOUR, slot, slot_start, utc_day, utc_hour
+from tickloom.functions.clock import HOUR, QUARTER_HOUR, slot, slot_start, utc_day, utc_hour
 from tickloom.functions.numbers import holds, nan_to_null
+from tickloom.operators.joins import lookup
 from tickloom.operators.ordered import rows_before
+from tickloom.sources.workspace import checkpointed
 
 BAR_KEY = ["symbol", "bar_time"]
 SYMBOL_DAY = ["symbol", "bar_day"]
@@ -50,10 +52,21 @@ def symbols_of(bars: DataFrame) -> DataFrame:
     return bars.select("symbol").distinct()
 
 
-def earliest_bars(bars: DataFrame, count: int) -> DataFrame:
-    """Each symbol's first few current bars, numbered by ``bar_no``. Spark trims them before the shuffle."""
+def earliest_bars(pulled: DataFrame, count: int) -> DataFrame:
+    """Each symbol's first ``count`` current bars, numbered by ``bar_no``.
+
+    They lie within its first ``count`` hours with bars, so the rest of the history is never brought up to date.
+    """
+    hour = slot("bar_time", HOUR)
+    horizons = checkpointed(
+        pulled.select("symbol", hour.alias("last_hour"))
+        .distinct()
+        .withColumn("hour_no", F.row_number().over(Window.partitionBy("symbol").orderBy("last_hour")))
+        .where(F.col("hour_no") == count)
+    )
+    early = lookup(pulled, horizons, ["symbol"]).where(~holds(hour > F.col("last_hour"))).select(pulled.columns)
     bar_no = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_time"))
-    return bars.withColumn("bar_no", bar_no).where(F.col("bar_no") <= count)
+    return current_bars(early).withColumn("bar_no", bar_no).where(F.col("bar_no") <= count)
 
 
 def newest_bars(bars: DataFrame, count: int = HISTORY_BARS) -> DataFrame:

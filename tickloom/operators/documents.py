@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
 from tickloom.functions.numbers import hash_bucket, total
+from tickloom.sources.workspace import checkpointed
 
 # The index mapping: field types, and the longest ticker that is also kept as an exact keyword.
 DOCUMENT_TYPES = {
@@ -61,23 +62,23 @@ def without_copies(documents: DataFrame) -> DataFrame:
 def reconcile(expected: DataFrame, indexed: DataFrame) -> DataFrame:
     """Per ticker and day, count documents that are matched, missing from the index, or surplus in it.
 
-    Documents carry no trade id, so both sides are compared as multisets of contents.
+    Documents carry no trade id, so both sides are compared as multisets of contents. An index reaches much
+    further back than topics do; on days when nothing is expected, its documents are only counted.
     """
-    sides = expected.select(*CONTENT, F.lit(True).alias("expected")).unionByName(
-        indexed.select(*CONTENT, F.lit(False).alias("expected"))
-    )
-    contents = sides.groupBy(*CONTENT).agg(
-        F.count_if("expected").alias("wanted"), F.count_if(~F.col("expected")).alias("present")
+    expected = checkpointed(with_trade_day(expected.select(CONTENT)))
+    compared = F.col("trade_day").isin(expected.agg(F.collect_set("trade_day")).first()[0])
+    details = [F.when(compared, F.col(name)) for name in CONTENT if name != "ticker"]
+    contents = (
+        expected.withColumn("expected", F.lit(True))
+        .unionByName(with_trade_day(indexed.select(CONTENT)).withColumn("expected", F.lit(False)))
+        .groupBy("ticker", "trade_day", *details)
+        .agg(F.count_if("expected").alias("wanted"), F.count_if(~F.col("expected")).alias("present"))
     )
     matched = F.least("wanted", "present")
-    return (
-        with_trade_day(contents)
-        .groupBy("ticker", "trade_day")
-        .agg(
-            F.sum(matched).alias("matched"),
-            F.sum(F.col("wanted") - matched).alias("missing"),
-            F.sum(F.col("present") - matched).alias("surplus"),
-        )
+    return contents.groupBy("ticker", "trade_day").agg(
+        F.sum(matched).alias("matched"),
+        F.sum(F.col("wanted") - matched).alias("missing"),
+        F.sum(F.col("present") - matched).alias("surplus"),
     )
 
 

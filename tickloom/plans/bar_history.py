@@ -89,7 +89,7 @@ def bar_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_bars_per_symbol(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """How each symbol's history begins."""
-    earliest = bars.earliest_bars(current_bars(MINUTE_BARS.load(spark, data_dir)), count)
+    earliest = bars.earliest_bars(MINUTE_BARS.load(spark, data_dir), count)
     return earliest.select("symbol", "bar_no", "bar_time", *VALUES)
 
 

@@ -73,3 +73,5 @@ SELECT t.symbol, t.fall AS drawdown,
     min(b.bar_time) FILTER (t.fall > 0 AND b.close_price >= t.peak AND b.bar_time > t.bar_time) AS recovered_time
 FROM troughs t JOIN priced b USING (symbol) GROUP BY ALL
 """
+
+ORDERED_CLOSES = f"WITH {BARS} SELECT symbol, close_price FROM priced ORDER BY symbol, bar_time"

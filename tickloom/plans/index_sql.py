@@ -54,3 +54,16 @@ SELECT term, count(doc_id) AS text_hits,
     last(doc_id ORDER BY date_time, doc_id) AS newest_doc_id
 FROM terms LEFT JOIN words ON word = lower(term) GROUP BY term
 """
+
+EXACT_DISTINCT_COUNTS = """
+SELECT grain, date_trunc(grain, date_time)::DATE AS period_start, count(*) AS documents,
+    count(DISTINCT (ticker, price, exchange_id, trade_size, date_time)) AS distinct_trades,
+    count(DISTINCT ticker) AS distinct_tickers
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM indexed_trades)
+GROUP BY ALL ORDER BY grain, period_start
+"""
+
+PUBLISHABLE_DOCUMENTS = """
+SELECT doc_id, ticker, price, exchange_id, trade_size, epoch_us(date_time) AS micros FROM indexed_trades
+WHERE COLUMNS(*) IS NOT NULL AND abs(epoch_us(date_time)) <= 9223372036854775 ORDER BY doc_id
+"""

@@ -40,3 +40,5 @@ SELECT symbol, min(member) AS group_name, count(*) AS group_size,
     (SELECT count(*) FROM linked WHERE linked.symbol = reachable.symbol) AS links
 FROM reachable GROUP BY symbol
 """
+
+BIN_RETURNS = f"WITH {QUARTER_HOUR_RETURNS} FROM bin_returns ORDER BY symbol, bin_start"

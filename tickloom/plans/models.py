@@ -40,29 +40,34 @@ def _report(scores: DataFrame, model: str, target: str) -> None:
     log.info("held-out results: %s", report.first().asDict())
 
 
-def forecast_returns(spark: SparkSession, source: str, target: str, held_out_from: date) -> DataFrame:
+def forecast_returns(
+    spark: SparkSession, source: str, target: str, held_out_from: date, model: str | None = None
+) -> DataFrame:
     """Learn to forecast quarter-hour returns from earlier days, and score the days from ``held_out_from`` on.
 
     Under ``target`` go the model, the table ``predictions``, which is returned, and the table ``report``
-    with the model's location and its held-out error beside a baseline's.
+    with the model's location and its held-out error beside a baseline's. Given such a location as
+    ``model``, the job scores with that model instead of training a new one.
     """
     with staged(forecasting.return_examples(quarter_hour_returns(MINUTE_BARS.read(spark, source)))) as examples:
         training, held_out = _split(examples, held_out_from)
-        model = _save(forecasting.fit_return_model(training), target)
+        model = model or _save(forecasting.fit_return_model(training), target)
         scored = forecasting.predict_returns(PipelineModel.load(model), held_out)
         predictions = write_table(scored, f"{target}/predictions")
         _report(forecasting.return_errors(predictions, training), model, target)
     return predictions
 
 
-def classify_directions(spark: SparkSession, source: str, target: str, held_out_from: date) -> DataFrame:
+def classify_directions(
+    spark: SparkSession, source: str, target: str, held_out_from: date, model: str | None = None
+) -> DataFrame:
     """Learn whether the next quarter-hour's mean close is higher, and score the days from ``held_out_from`` on.
 
-    Stores the same three things as ``forecast_returns``, with accuracy in place of error.
+    Stores and reuses models as ``forecast_returns`` does, and reports accuracy in place of error.
     """
     with staged(forecasting.direction_examples(priced_bars(MINUTE_BARS.read(spark, source)))) as examples:
         training, held_out = _split(examples, held_out_from)
-        model = _save(forecasting.fit_direction_model(training), target)
+        model = model or _save(forecasting.fit_direction_model(training), target)
         scored = forecasting.predict_directions(PipelineModel.load(model), held_out)
         predictions = write_table(scored, f"{target}/predictions")
     _report(forecasting.direction_accuracy(predictions), model, target)

@@ -121,3 +121,9 @@ SELECT channel, trade_id, epoch_nanos, prices, sent[1] AS first_price, sent[-1]
     times[1] AS published_at, times[list_position(sent, sent[-1])] AS current_price_at
 FROM histories WHERE prices > 1
 """
+
+HOURLY_DELAYS = f"""
+WITH {TRADES}
+SELECT topic, date_trunc('hour', appended_at) AS hour_start, list(epoch_us(appended_at) - epoch_us(date_time)) AS delays
+FROM trades WHERE date_time IS NOT NULL GROUP BY ALL ORDER BY topic, hour_start
+"""

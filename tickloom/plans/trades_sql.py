@@ -87,3 +87,8 @@ SELECT ticker, trade_day, count(DISTINCT minute) AS minutes, min(minute) AS firs
     max(minute) AS last_minute, sum(trade_size)::BIGINT AS shares
 FROM traded ANTI JOIN priced ON ticker = symbol AND minute = bar_time GROUP BY ticker, trade_day
 """
+
+PRICES_AND_SIZES = f"""
+WITH {VALID_TRADES}
+SELECT ticker, list(price) AS prices, list(trade_size) AS sizes FROM valid GROUP BY ticker ORDER BY ticker
+"""

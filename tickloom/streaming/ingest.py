@@ -68,7 +68,10 @@ def feed_to_index(
     day: date | None = None,
     cutoff_seconds: float = CUTOFF_SECONDS,
 ) -> None:
-    """Bring the stored topics up to date with the feed, then the index with them, each from its own progress."""
+    """Bring the stored topics up to date with the feed, then the index with them, each from its own progress.
+
+    To keep both stages running instead, start ``forward_feed`` and ``ingest_trades`` with ``follow``.
+    """
     day = day or today()
     forward_feed(spark, frames, sessions, topics, f"{progress}/producer", cutoff_seconds)
     ingest_trades(spark, topics, index, f"{progress}/ingest", day)

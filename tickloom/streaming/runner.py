@@ -60,14 +60,14 @@ def for_each_batch(
 ) -> None:
     """Give ``apply`` each batch's new or changed rows. After a crash it may be given its last batch once more.
 
-    A run that finds no input applies an empty one, so that the job's outputs exist in any case.
+    A run that completes no batch applies an empty one, so that the job's outputs exist in any case.
     """
     idle = True
 
     def handle(rows: DataFrame, number: int) -> None:
         nonlocal idle
-        idle = False
         apply(spread(rows), Batch(progress.rstrip("/"), number))
+        idle = False
 
     run(stream.writeStream.foreachBatch(handle), progress, pace, mode="update")
     if idle:
