@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.building import MICROSECOND, MINUTE, at, bar, frame
+from tests.building import MICROSECOND, MINUTE, at, bar, frame, land
 from tests.comparison import assert_same_rows, run_sql, sql_frame, to_frame
 from tickloom.functions.clock import bin_start
 from tickloom.operators import correlation
@@ -16,7 +16,7 @@ from tickloom.operators.indicators import exponential_averages
 from tickloom.operators.joins import as_of
 from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.tiles import return_tiles
-from tickloom.plans import bar_series, market_sql
+from tickloom.plans import bar_history, bar_history_sql, bar_series, market_sql
 from tickloom.plans.bar_series_sql import ORDERED_CLOSES
 from tickloom.sources.datasets import MINUTE_BARS
 
@@ -45,6 +45,15 @@ def test_newest_bars_are_counted_across_days(spark, count):
     assert list(to_frame(newest_bars(bars, count), "bar_time").bar_time) == [at(1), *times[-count:]]
 
 
+def test_versions_of_a_much_pulled_bar_run_across_blocks(spark, tmp_path):
+    random = Random(0)
+    closes = [close for _ in range(40) for close in [random.choice([1.0, 2.0, None])] * random.randint(1, 30)]
+    land(tmp_path, MINUTE_BARS, [bar("ACME", at(19), close, 1000 * no) for no, close in enumerate(closes)] * 2)
+    expected = run_sql(bar_history_sql.REVISION_HISTORY, tmp_path)
+    assert expected.num_rows > 20
+    assert_same_rows(bar_history.bar_revision_history(spark, str(tmp_path)), expected)
+
+
 def test_as_of_join_equals_that_of_pandas(spark):
     random = Random(0)
     minutes = {"dense": range(200), "sparse": [59, 60, 119, 5000], "unasked": [3]}

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, QUARTER_HOUR, slot, slot_start, utc_day, utc_hour
+from tickloom.functions.clock import DAY, HOUR, QUARTER_HOUR, slot, slot_start, utc_day, utc_hour
 from tickloom.functions.numbers import holds, nan_to_null
 from tickloom.operators.joins import lookup
-from tickloom.operators.ordered import rows_before
+from tickloom.operators.ordered import with_max_before, with_running_count
 from tickloom.sources.workspace import checkpointed
 
 BAR_KEY = ["symbol", "bar_time"]
@@ -23,6 +23,7 @@ FAULTS = ["has_missing", "bad_price", "bad_range", "bad_volume"]
 
 # Fifteen whole days of minutes, the provider's full history.
 HISTORY_BARS = 21600
+PULLS_PER_BLOCK = 1 << 13
 
 
 def without_nan(bars: DataFrame) -> DataFrame:
@@ -70,17 +71,9 @@ def earliest_bars(pulled: DataFrame, count: int) -> DataFrame:
 
 
 def newest_bars(bars: DataFrame, count: int = HISTORY_BARS) -> DataFrame:
-    """Each symbol's ``count`` newest current bars, ranked within days and offset by the later days' counts."""
-    dated = with_bar_day(bars)
-    newer = F.coalesce(F.sum("count").over(rows_before(["symbol"], F.desc("bar_day"))), F.lit(0))
-    room = dated.groupBy(*SYMBOL_DAY).count().select(*SYMBOL_DAY, (count - newer).alias("room"))
-    place = F.row_number().over(Window.partitionBy(*SYMBOL_DAY).orderBy(F.desc("bar_time")))
-    return (
-        dated.join(room.where(F.col("room") > 0), SYMBOL_DAY)
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("room"))
-        .select(bars.columns)
-    )
+    """Each symbol's ``count`` newest current bars."""
+    ranked = with_running_count(bars, "place", F.lit(True), ["symbol"], F.desc("bar_time"), -slot("bar_time", DAY))
+    return ranked.where(F.col("place") <= count).drop("place")
 
 
 def on_days_of_month(bars: DataFrame, days: Sequence[int]) -> DataFrame:
@@ -129,36 +122,31 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(pulled: DataFrame) -> DataFrame:
-    """The successive versions of every bar that was revised, each with the span of pulls in which it held.
+def _pulls_of_revised_bars(pulled: DataFrame) -> DataFrame:
+    """The distinct pulls, each with its ``values``, of the few bars on which not all pulls agree."""
+    pulls = without_nan(pulled)
+    varies = [(F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in VALUES]
+    revised = checkpointed(pulls.groupBy(*BAR_KEY).agg(F.greatest(*varies).alias("revised")).where("revised"))
+    chosen = lookup(pulls, revised, BAR_KEY, "left_semi")
+    return chosen.select(*BAR_KEY, "pull_id", F.struct(*VALUES).alias("values")).distinct()
 
-    Each minute's distinct pulls are ordered on their own, so a busy symbol spreads over all its minutes.
-    """
-    by_pull = Window.partitionBy(*BAR_KEY).orderBy("pull_id")
-    values = F.struct(*VALUES)
-    version_starts = (
-        without_nan(pulled)
-        .select(*BAR_KEY, "pull_id", *VALUES)
-        .distinct()
-        .withColumns(
-            {
-                "changed": ~values.eqNullSafe(F.lag(values).over(by_pull)),
-                "pull_no": F.row_number().over(by_pull),
-                "all_pulls": F.count("*").over(Window.partitionBy(*BAR_KEY)),
-            }
-        )
-        .where(F.col("changed") & (F.col("all_pulls") > 1))
+
+def revision_history(pulled: DataFrame) -> DataFrame:
+    """The successive versions of every bar that was revised, each with the span of pulls in which it held."""
+    pull_id, version_no = F.col("pull_id"), F.col("version_no")
+    block = F.floor(pull_id / PULLS_PER_BLOCK)
+    pulls = _pulls_of_revised_bars(pulled)
+    compared = checkpointed(with_max_before(pulls, "before", F.struct(pull_id, "values"), BAR_KEY, ["pull_id"], block))
+    changed = ~F.col("values").eqNullSafe(F.col("before.values"))
+    versions = (
+        with_running_count(compared, "version_no", changed, BAR_KEY, pull_id, block)
+        .groupBy(*BAR_KEY, "version_no", "values")
+        .agg(F.min(pull_id).alias("from_pull_id"), F.count("*").alias("pulls"))
     )
-    next_start = F.coalesce(F.lead("pull_no").over(by_pull), F.col("all_pulls") + 1)
-    versions = version_starts.select(
-        *BAR_KEY,
-        F.row_number().over(by_pull).alias("version_no"),
-        *VALUES,
-        F.col("pull_id").alias("from_pull_id"),
-        F.lead("pull_id").over(by_pull).alias("until_pull_id"),
-        (next_start - F.col("pull_no")).alias("pulls"),
+    ends = versions.select(*BAR_KEY, (version_no - 1).alias("version_no"), F.col("from_pull_id").alias("until_pull_id"))
+    return versions.join(ends, [*BAR_KEY, "version_no"], "left").select(
+        *BAR_KEY, version_no.cast("int"), "values.*", "from_pull_id", "until_pull_id", "pulls"
     )
-    return versions.where((F.col("version_no") > 1) | F.col("until_pull_id").isNotNull())
 
 
 def _whole_bins(first_minute: Column, last_minute: Column, bin_minutes: int) -> Column:

@@ -33,8 +33,7 @@ def forwarded_records(
     Frames that landed twice still come twice.
     """
     return (
-        frames.where(~_is_control())
-        .join(sessions, "session_id")
+        lookup(frames.where(~_is_control()), sessions, ["session_id"], "inner")
         .where(~_is_overdue(cutoff_seconds))
         .select(*FRAME_KEY, "received_at", "topic", F.col("message").cast("binary").alias("payload"))
     )

@@ -11,8 +11,8 @@ from tickloom.functions.clock import HOUR, slot
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``table``, which has one row per key and the same key types.
 
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and a table that
-    was just grouped by the same keys does not. Joining on the keys' hash as well gives it that shuffle.
+    Adaptive execution splits a hot key only if the join has its shuffles to itself, and Spark would share them
+    with a grouping on the same keys just before or after it. Joining on the keys' hash as well prevents that.
     A table that turns out to be small is still broadcast.
     """
     key_hash = {"_key_hash": F.xxhash64(*keys)}

@@ -38,6 +38,21 @@ def with_max_before(
     )
 
 
+def with_running_count(
+    rows: DataFrame, name: str, condition: Column, keys: Sequence[str], order: Column, block: Column
+) -> DataFrame:
+    """Add column ``name``: how many rows with the same keys meet ``condition``, up to and including this one.
+
+    ``block`` must never fall as ``order`` rises.
+    """
+    blocks = [*keys, "_block"]
+    blocked = rows.withColumn("_block", F.zeroifnull(block))
+    counts = blocked.groupBy(*blocks).agg(F.count_if(condition).alias("_count"))
+    carried = counts.select(*blocks, F.sum("_count").over(rows_before(keys, "_block")).alias("_carried"))
+    in_block = F.count_if(condition).over(Window.partitionBy(*blocks).orderBy(order))
+    return blocked.join(carried, blocks).select(*rows.columns, (F.zeroifnull("_carried") + in_block).alias(name))
+
+
 def in_overlapping_blocks(rows: DataFrame, position: Column, width: int, reach: int) -> DataFrame:
     """Add ``block``, ``width`` positions wide, and repeat each block's last ``reach`` positions in the next.
 

@@ -1,18 +1,19 @@
 """Broker checks: each run sends numbered test messages to a topic and reads the topic back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS_PER_SECOND, micros_between
 from tickloom.functions.numbers import holds
 from tickloom.operators.joins import lookup
 from tickloom.operators.messages import RECORD_KEY
-from tickloom.operators.ordered import in_overlapping_blocks
+from tickloom.operators.ordered import with_max_before
 from tickloom.sources.workspace import checkpointed
 
 SEND_KEY = ["run_id", "seq_no"]
 MESSAGES_PER_RUN = 100
 TIMEOUT_SECONDS = 30
+MICROS_PER_BLOCK = 10_000
 
 
 def is_acknowledged() -> Column:
@@ -101,17 +102,24 @@ def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
 def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
     """Match each send with the first read of its record within the timeout, both ends included.
 
-    ``events`` are sends and reads in one frame: the record key, the time ``at``, and the send's
-    key, which is null for a read. Walking each record's events backwards in time finds the next read
-    without pairing every send with every read.
+    ``events`` are sends and reads in one frame: the record key, the time ``at``, and the send's key, which is
+    null for a read. Walking each record's distinct moments backwards in time finds the next read without
+    pairing every send with every read.
     """
-    timeout = timeout_seconds * MICROS_PER_SECOND
-    is_send = F.col("seq_no").isNotNull()
-    blocks = in_overlapping_blocks(events, -F.unix_micros("at"), width=max(4 * timeout, 1), reach=timeout)
-    later = Window.partitionBy(*RECORD_KEY, "block").orderBy(F.desc("at"))
-    in_time = micros_between("at", "next_read") <= timeout
-    return (
-        blocks.withColumn("next_read", F.min(F.when(~is_send, F.col("at"))).over(later))
-        .where(is_send & ~F.col("borrowed"))
-        .select(*SEND_KEY, F.col("at").alias("sent_at"), F.when(in_time, F.col("next_read")).alias("first_read_at"))
+    is_send, earliness = F.col("seq_no").isNotNull(), F.col("earliness")
+    moments = events.select(*RECORD_KEY, "at", is_send.alias("is_send")).distinct()
+    walked = with_max_before(
+        moments.withColumn("earliness", -F.unix_micros("at")),
+        name="next_read",
+        value=F.when(~F.col("is_send"), earliness),
+        keys=RECORD_KEY,
+        order=["earliness", "is_send"],
+        block=F.floor(earliness / MICROS_PER_BLOCK),
+    )
+    matches = (
+        walked.where("is_send")
+        .select(*RECORD_KEY, "at", F.timestamp_micros(-F.col("next_read")).alias("first_read_at"))
+        .where(micros_between("at", "first_read_at") <= timeout_seconds * MICROS_PER_SECOND)
     )
+    matched = lookup(events.where(is_send), matches, [*RECORD_KEY, "at"])
+    return matched.select(*SEND_KEY, F.col("at").alias("sent_at"), "first_read_at")
