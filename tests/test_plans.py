@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
+from tickloom.operators.feed import forwarded_records
 from tickloom.operators.joins import lookup
 from tickloom.operators.ordered import with_max_before
 from tickloom.plans import bar_series, regression, topics, trades
@@ -18,12 +19,15 @@ def as_if_large(spark) -> Iterator[None]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        # Spark's default, so that the plans also hold in a session that someone else built.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
+    before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 def largest_task_share(rows, column: str) -> float:
@@ -42,6 +46,14 @@ def test_a_lookup_splits_a_hot_key(spark, as_if_large):
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), "id") < 0.2
 
 
+def test_the_frames_of_a_hot_session_are_deduplicated_in_parallel(spark, as_if_large):
+    frames = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 10 = 0, id, 0) AS session_id", "id AS seq_no", "now() AS received_at", "string(id) AS message"
+    )
+    sessions = spark.range(0, 100_000, 10).selectExpr("id AS session_id", "now() AS started_at", "'a' AS topic")
+    assert largest_task_share(forwarded_records(frames, sessions).distinct(), "seq_no") < 0.2
+
+
 def test_a_running_maximum_spreads_one_series_over_tasks(spark, as_if_large):
     rows = spark.range(100_000).selectExpr("id", "id % 1 AS key")
     running = with_max_before(rows, "before", F.col("id"), ["key"], ["id"], F.floor(F.col("id") / 500))

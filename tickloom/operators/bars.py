@@ -56,7 +56,7 @@ def symbols_of(bars: DataFrame) -> DataFrame:
 def earliest_bars(pulled: DataFrame, count: int) -> DataFrame:
     """Each symbol's first ``count`` current bars, numbered by ``bar_no``.
 
-    They lie within its first ``count`` hours with bars, so the rest of the history is never brought up to date.
+    They lie within its first ``count`` hours with bars, so the rest of the history is dropped before pulls meet.
     """
     hour = slot("bar_time", HOUR)
     horizons = checkpointed(
