@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup
-from tickloom.sources.workspace import checkpointed
+from tickloom.sources.workspace import iterate
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. Long chains shrink geometrically, and no node's neighbours are gathered.
     """
     downhill = edges.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other")
-    edges = checkpointed(downhill.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    proper = downhill.where(F.col("node") != F.col("other")).distinct()
+    return iterate(proper, lambda current: _small_star(_large_star(current)), _are_stars).toDF("node", "root")

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -27,8 +31,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def _copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` and read them back. The write's shuffle files are freed at once, as nothing reads them again."""
+    spark = rows.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -50,6 +61,25 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, folder).remove()
 
 
+@contextmanager
+def staging() -> Iterator[Stage]:
+    """A function that stages any number of results, all of which are removed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))
+
+
+def iterate(rows: DataFrame, step: Stage, is_final: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the rows are final. Each result is staged, and frees the copy that it supersedes."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "iteration")
+    rows = _copy(rows, folder)
+    while not is_final(rows):
+        superseded, folder = folder, scratch_folder(spark, "iteration")
+        rows = _copy(step(rows), folder)
+        Folder(spark, superseded).remove()
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch or a summary on the executors for one block. Lost parts are recomputed."""
