@@ -35,3 +35,18 @@ def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 def unordered(rows: Iterable) -> list[tuple]:
     """Rows in a form that compares equal whatever their order, nulls included."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def least_reachable(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+    """For each row, the least id in its connected component. Links name rows by their place in ``ids``."""
+    groups = [{place} for place in range(len(ids))]
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            groups[one] |= groups[other]
+            for place in groups[other]:
+                groups[place] = groups[one]
+    return [min((ids[place] for place in group if ids[place] is not None), default=None) for group in groups]
+
+
+def embeddings_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(list(rows), "vec_id bigint, embedding array<double>, label int")

@@ -40,9 +40,9 @@ def map_texts(
     return F.arrow_udf(by_chunk, returns).asNondeterministic()(arguments)
 
 
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, drawn by a hash of their content and so the same under any partitioning."""
-    return rows.withColumn("_draw", F.xxhash64(*rows.columns)).orderBy("_draw").limit(limit).drop("_draw")
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` rows, drawn by a hash of ``keys`` or of all columns, so the same under any partitioning."""
+    return rows.withColumn("_draw", F.xxhash64(*keys or rows.columns)).orderBy("_draw").limit(limit).drop("_draw")
 
 
 def with_position(rows: DataFrame, order: list[Column | str], stage: Stage) -> DataFrame:

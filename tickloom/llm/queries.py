@@ -6,11 +6,13 @@ which two runs can be compared.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, packing, repeats
+from tickloom.llm import bpe, embedding_dedup, html_templates, jaccard, neighbours, packing, pii, quality, repeats
 from tickloom.llm.frames import whole_text
+from tickloom.llm.parity import Similarity
+from tickloom.llm.pii_patterns import PATTERN_KINDS
 from tickloom.sources.datasets import spread
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,15 +45,58 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
-def packing_plan(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(bpe.encode(documents, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data of every document as ``kind:start:end``, with counts and a digest of the pattern matches."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    documents = _documents(spark, data_dir)
+    return pii.find_spans(documents, pii.Tagger.for_corpus(documents)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and report the place of every piece."""
-    return packing_plan(_documents(spark, data_dir), load_vocabulary(tokenizer_dir))
+    """Pack all documents into sequences of 2,048 tokens; report the place and a checksum of every piece."""
+    encoded = bpe.encode(_documents(spark, data_dir), load_vocabulary(tokenizer_dir))
+    pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    return embedding_dedup.link_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document against those labelled as good; report its rank in the draw and whether it is kept."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality.resample(_documents(spark, data_dir), labels).drop("digest")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the template of its host."""
+    pages = load_table(spark, data_dir, "pages", "page_id", "url", "html")
+    texts = html_templates.extract_text(pages, html_templates.deduce_templates(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return jaccard.similar_groups(_documents(spark, data_dir), Similarity(shingle_words=3, percent=90)).drop("digest")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -232,15 +232,7 @@ def _remove_covered(window: int, texts: pa.Array, unique_runs: pa.Array) -> pa.A
     )
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
-    """Remove every byte of ``text`` that lies in a string of ``window`` bytes which also starts somewhere else.
-
-    All occurrences go, in the same or another row, overlapping or not. Adds ``removed``, the maximal spans of
-    UTF-8 bytes; ``kept_bytes``, what is left; and ``kept_text``, the same without characters that a span cut
-    through. Every row stays with its other columns, except any of those three names. A null text is empty, a text
-    shorter than the window is untouched, and repeated rows are copies of each other. ``doc_id`` may be null or
-    repeated. ``bucket_segments`` bounds what one task must sort together, and has no effect on the result.
-    """
+def _with_cut(documents: DataFrame, window: int, bucket_segments: int) -> DataFrame:
     if window < _DIGIT_BYTES:
         raise ValueError(f"the window must be at least {_DIGIT_BYTES} bytes")
     text = whole_text().cast("binary")
@@ -255,7 +247,26 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_segments:
         apart = checkpointed(_by_document(buckets.mapInArrow(partial(_sort_buckets, window), _RUNS), "_sorted"))
     unique_runs = F.sort_array(F.flatten(F.array_compact(F.array("_alone", "_sorted"))))
     returns = "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary, kept_text string"
+    cut = map_texts(partial(_remove_covered, window), returns, text, unique_runs)
     judged = documents.join(alone, _PLACE, "left").join(apart, _PLACE, "left")
-    judged = judged.withColumn("_cut", map_texts(partial(_remove_covered, window), returns, text, unique_runs))
+    return judged.withColumn("_cut", cut).drop(*_PLACE, "_alone", "_sorted")
+
+
+def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
+    """Remove every byte of ``text`` that lies in a string of ``window`` bytes which also starts somewhere else.
+
+    All occurrences go, in the same or another row, overlapping or not. Adds ``removed``, the maximal spans of
+    UTF-8 bytes; ``kept_bytes``, what is left; and ``kept_text``, the same without characters that a span cut
+    through. Every row stays with its other columns, except any of those three names. A null text is empty, a text
+    shorter than the window is untouched, and repeated rows are copies of each other. ``doc_id`` may be null or
+    repeated. ``bucket_segments`` bounds what one task must sort together, and has no effect on the result.
+    """
     results = {name: F.col("_cut")[name] for name in ("removed", "kept_bytes", "kept_text")}
-    return judged.withColumns(results).drop(*_PLACE, "_alone", "_sorted", "_cut")
+    return _with_cut(documents, window, bucket_segments).withColumns(results).drop("_cut")
+
+
+def cut_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Set ``text`` to the ``kept_text`` of ``remove_repeats``, and drop the rows that this empties. Null stays null."""
+    untouched, kept = F.size("_cut.removed") == 0, F.col("_cut.kept_text")
+    left = _with_cut(documents, window, BUCKET_SEGMENTS).where(untouched | (kept != ""))
+    return left.withColumn("text", F.when(untouched, F.col("text")).otherwise(kept)).drop("_cut")
