@@ -129,7 +129,7 @@ def similar_groups(
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         "digest",
-        F.coalesce(is_first, F.lit(True)).alias("kept"),
+        (F.col("first").isNull() | is_first).alias("kept"),
     )
 
 

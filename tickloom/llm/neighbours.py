@@ -112,7 +112,7 @@ def _measure_reach(vectors: DataFrame, placed: DataFrame, k: int, recall: float,
 
     truth = _merge(vectors.mapInArrow(score_all, _HITS), k).select("query", F.explode("rows")).collect()
     if not truth:
-        return 0
+        return 1
     wanted = vectors.sparkSession.createDataFrame(pa.table({"row": np.unique(truth)}))
     blocks = placed.join(F.broadcast(wanted), "row").groupBy("asks", "row")
     blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("curve", "block")))["block"])
