@@ -7,12 +7,14 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
-from tests.building import ABSENT, at, frame, message, nanos, records
+from tests.building import ABSENT, answer, at, frame, message, nanos, records
 from tests.comparison import run_sql, to_frame
 from tickloom.operators import messages
+from tickloom.operators.feed import subscribed_frames
+from tickloom.operators.responses import pulled_bars, unpack_entries
 from tickloom.plans.index import republish_indexed_trades
 from tickloom.plans.index_sql import PUBLISHABLE_DOCUMENTS
-from tickloom.sources.datasets import TOPIC_RECORDS
+from tickloom.sources.datasets import BAR_RESPONSES, FEED_MESSAGES, FEED_SESSIONS, TOPIC_RECORDS
 
 
 def test_fields_are_converted_only_after_incomplete_messages_are_dropped(spark):
@@ -67,10 +69,30 @@ def _typed_fields(top: dict) -> list[tuple[str, str]]:
 
 
 def _damaged(text: str) -> list[str]:
-    """Every cut of ``text``, and every insertion and replacement of one troublesome token."""
+    """Every cut of ``text``, every insertion and replacement of one troublesome token, and endings of several."""
     tokens = ["", *'{}[]":,\\0-.e\t\x00﻿', "NaN", "null", "/**/", ",null]", "}}"]
     edits = {text[:i] + token + text[i + skip :] for i in range(len(text) + 1) for token in tokens for skip in (0, 1)}
-    return sorted(edits | {text[:i] for i in range(1, len(text))})
+    return sorted(edits | {text[:i] for i in range(1, len(text))} | set(_with_endings(text)))
+
+
+def _with_endings(text: str) -> list[str]:
+    """``text`` followed by what could close brackets around it, and perhaps open others."""
+    values, closings = ["", ",null", ",{}", f",{text}"], ["]", "]}", "]} junk", '],"x":[1', f'],"framed":[{text}']
+    return [text + value + closing for value in values for closing in closings]
+
+
+def test_frames_and_bodies_must_end_with_their_object(spark):
+    frames = [(1, no, at(19), text) for no, text in enumerate([message(), *_with_endings(message())])]
+    sessions = frame(spark, FEED_SESSIONS, [(1, at(19), "trades", ["T.ACME"])])
+    assert [row.seq_no for row in subscribed_frames(frame(spark, FEED_MESSAGES, frames), sessions).collect()] == [0]
+    body = answer({at(19): "1.5"})
+    answers = [(no, "ACME", at(20), text) for no, text in enumerate([body, *_with_endings(body)])]
+    assert [row.pull_id for row in pulled_bars(unpack_entries(frame(spark, BAR_RESPONSES, answers))).collect()] == [0]
+
+
+def test_condition_codes_may_be_quoted_like_any_number(spark):
+    landed = frame(spark, TOPIC_RECORDS, records([message(c=["52", 58]), message(c=["late", 12])]))
+    assert sorted(row[1] for row in messages.condition_counts(landed).collect()) == [52, 58]
 
 
 @pytest.mark.parametrize("separators", [(",", ":"), (", ", ": ")])

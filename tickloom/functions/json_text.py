@@ -1,11 +1,15 @@
 """Strict reading of JSON text that may be anything."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "~"
+# Keys that no text can know, and so cannot imitate.
+_FRAME, _SEAL = (f"{name}_{secrets.token_hex(6)}" for name in ("framed", "seal"))
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -18,7 +22,8 @@ def _sole_valid_value(reading: Column) -> Column:
     # text as doubtful, and a second reading of those few, without types, tells the two apart.
     untyped = F.from_json(F.concat(F.lit("["), reading["doubtful"], F.lit("]")), "array<string>", _STRICT)
     well_formed = reading["doubtful"].isNull() | (F.size(untyped) == 1)
-    return F.when((F.size(reading["framed"]) == 2) & well_formed, F.get(reading["framed"], 0))
+    is_sealed = (F.size(reading[_FRAME]) == 2) & F.get(reading[_FRAME], 1)[_SEAL].isNotNull()
+    return F.when(is_sealed & well_formed, F.get(reading[_FRAME], 0))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -26,11 +31,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
 
     A field of another type than ``schema`` says is null and spares the others.
     """
-    # Spark stops after the first value and accepts anything behind it. In a frame, the text is read to its end.
-    framed = F.concat(F.lit('{"framed":['), text, F.lit(",null]}"))
-    reading = F.from_json(framed, f"framed array<{schema}>, doubtful string", _STRICT)
+    # Spark stops after the first value and accepts anything behind it. In a frame, the text is read to its end,
+    # and the seal follows it directly only if the text has neither added a value nor closed the frame itself.
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    is_struct = schema.startswith("struct<")
+    element = f"{schema[:-1]}, {_SEAL}: string>" if is_struct else schema
+    reading = F.from_json(framed, f"{_FRAME} array<{element}>, doubtful string", _STRICT)
     # The generator keeps Catalyst from copying the parse into each filter that looks at the result.
-    return rows.withColumn(name, F.explode(F.transform(F.array(reading), _sole_valid_value)))
+    rows = rows.withColumn(name, F.explode(F.transform(F.array(reading), _sole_valid_value)))
+    return rows.withColumn(name, F.col(name).dropFields(_SEAL)) if is_struct else rows
 
 
 def blank_values(text: Column) -> Column:
