@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.building import MINUTE, SECOND, at, bar, land
 from tests.comparison import run_sql, sql_frame, to_frame
-from tickloom.operators import factor, volatility
+from tickloom.operators import clustering, factor, robust, volatility
 from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.tiles import return_tiles
 from tickloom.plans import market, models
@@ -115,6 +115,28 @@ def test_forecast_keeps_up_with_the_baseline(spark, sample_dir, tmp_path):
     assert read_table(spark, f"{tmp_path}/report").first()[:3] == approx((len(held_out), error, baseline))
 
 
+def test_forecast_keeps_up_on_volatile_echoing_returns(spark, tmp_path):
+    random, bars = np.random.default_rng(0), []
+    for symbol in range(15):
+        returns = random.normal(0, 0.08, 25)
+        for day in (16, 17, 18, 19, 20):
+            returns = 0.8 * returns + random.normal(0, 0.048, 25)
+            closes = 100 * np.cumprod([1, *(1 + returns)])
+            bars += [bar(f"S{symbol}", at(day, 14) + 15 * no * MINUTE, close) for no, close in enumerate(closes)]
+    models.forecast_returns(spark, land(tmp_path, MINUTE_BARS, bars), f"{tmp_path}/out", at(19).date())
+    report = read_table(spark, f"{tmp_path}/out/report").first()
+    assert report.examples == 750 and report.model_error <= 1.05 * report.baseline_error
+
+
+def test_fits_that_do_not_settle_fail(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(robust, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        robust._refit(np.arange(5.0), np.array([-1.0, -2.0, 9.0, -3.0, -3.0]), 0.5)
+    monkeypatch.setattr(clustering, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.cluster_volume_shapes(spark, awkward_dir)
+
+
 def test_a_saved_model_scores_later_days_without_training(spark, awkward_dir, tmp_path):
     source = MINUTE_BARS.path(awkward_dir)
     first = to_frame(models.forecast_returns(spark, source, f"{tmp_path}/a", at(19).date()), "symbol", "bin_start")

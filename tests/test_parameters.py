@@ -38,6 +38,14 @@ def test_cutoff_and_a_folder_per_topic(spark, tmp_path, outputs):
     assert spark.read.parquet(f"{outputs[0]}/topic_folder=b").select("session_id", "seq_no").collect() == [(2, 1)]
 
 
+def test_topics_with_similar_names_get_folders_of_their_own(spark, tmp_path, outputs):
+    topics = ["trades/eu", "trades_eu", "t" * 300 + "a", "t" * 300 + "b", ""]
+    sessions = land(tmp_path, datasets.FEED_SESSIONS, [(no, at(19), topic, None) for no, topic in enumerate(topics)])
+    frames = land(tmp_path, datasets.FEED_MESSAGES, [(no, 0, at(19), "text") for no in range(len(topics))])
+    assert forward_feed(spark, frames, sessions, *outputs).count() == len(topics)
+    assert len(list(tmp_path.glob("target/topic_folder=*"))) == len(topics)
+
+
 def test_expected_count(spark, probes, outputs):
     assert [check_broker(spark, *probes, outputs[0], expected).first().passed for expected in (2, 3)] == [True, False]
 

@@ -20,7 +20,7 @@ from tickloom.sources.workspace import checkpointed
 SESSION_SLOTS = range(58, 84)
 SMALL_CLUSTERS = 100
 _STARTS = 100
-_MAX_STEPS = 50
+_MAX_STEPS = 1000
 _SETTLED = 1e-3
 
 
@@ -59,8 +59,8 @@ def _grouping_from_random_start(
         shares = (nearest == np.unique(nearest)[:, None]) * weights
         centres, before = shares @ points / shares.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, before):
-            break
-    return weights @ distances(centres).min(axis=1), centres
+            return weights @ distances(centres).min(axis=1), centres
+    raise RuntimeError(f"the starting centres did not settle in {_MAX_STEPS} steps")
 
 
 def _starting_centres(shapes: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -104,6 +104,8 @@ def cluster_shapes(shapes: DataFrame, count: int, seed: int = 0) -> DataFrame:
         centres, before = np.array([cluster.mean_shape for cluster in means]), centres
         if centres.shape == before.shape and np.abs(centres - before).max() < _SETTLED:
             break
+    else:
+        raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
     # Numbered anew, in case the last step left a cluster empty.
     number = F.array_position(F.lit([cluster.cluster_no for cluster in means]), F.col("cluster_no")) - 1
     return (

@@ -16,15 +16,9 @@ RETURN_FEATURES = ["last_session", "earlier_session"]
 DIRECTION_FEATURES = ["ends_above_mean", "end_position", "trend"]
 # A mean close has to rise by more than this to count as having gone up.
 MIN_RISE = 1e-6
-# A larger quarter-hour return is more likely a bad price than a move, and counts as this much to the model.
-MAX_MOVE = 0.1
 _WEEK = 7
 
 
-def _capped(value: Column) -> Column:
-    return F.greatest(F.least(value, F.lit(MAX_MOVE)), F.lit(-MAX_MOVE))
-
-
 def return_examples(returns: DataFrame) -> DataFrame:
     """Each quarter-hour return as ``actual``, with features from the same time of day on earlier days.
 
@@ -44,13 +38,12 @@ def return_examples(returns: DataFrame) -> DataFrame:
         "last_session": last_session,
         "earlier_session": F.when(last_session.isNull(), latest(-_WEEK, -2)),
     }
-    examples = returns.withColumns(calendar).select(
+    return returns.withColumns(calendar).select(
         "symbol",
         start.alias("bin_start"),
         F.col("r").alias("actual"),
         *[F.zeroifnull(value).alias(name) for name, value in known.items()],
     )
-    return examples.withColumns({name: _capped(F.col(name)) for name in RETURN_FEATURES})
 
 
 def direction_examples(bars: DataFrame) -> DataFrame:
@@ -96,7 +89,7 @@ def _with_neutral_prior(examples: DataFrame, features: list[str], label: Column,
 
 def fit_return_model(examples: DataFrame) -> PipelineModel:
     """A linear model through the origin, from the normal equations in one pass."""
-    training = _with_neutral_prior(examples, RETURN_FEATURES, _capped(F.col("actual")), classes=1)
+    training = _with_neutral_prior(examples, RETURN_FEATURES, F.col("actual"), classes=1)
     assembler = VectorAssembler(inputCols=RETURN_FEATURES, outputCol="features")
     return Pipeline(stages=[assembler, LinearRegression(fitIntercept=False, solver="normal")]).fit(training)
 

@@ -37,9 +37,9 @@ def _refit(x: np.ndarray, residuals: np.ndarray, delta: float) -> tuple[float, f
         moves = [np.linalg.solve((design.T * curvature) @ design, pull) for curvature in curvatures]
         losses = [_loss(left - design @ move, delta) for move in moves]
         if min(losses) >= loss:
-            break
+            return change[0] - change[1] * centre / scale, change[1] / scale, loss, first_loss
         change, loss = change + moves[np.argmin(losses)], min(losses)
-    return change[0] - change[1] * centre / scale, change[1] / scale, loss, first_loss
+    raise RuntimeError(f"a Huber line did not settle in {_MAX_STEPS} steps")
 
 
 def _refit_all(x: pd.Series, residuals: pd.Series, delta: pd.Series) -> pd.DataFrame:

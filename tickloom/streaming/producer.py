@@ -1,6 +1,6 @@
 """The producer: from feed frames to topic records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import CUTOFF_SECONDS, FRAME_KEY, forwarded_records
@@ -16,6 +16,13 @@ PUBLISHED = Dataset(
 _TOPICS = UniqueLog(PUBLISHED.schema, key=FRAME_KEY, time="appended_at", split_by=["topic_folder"])
 
 
+def _topic_folder() -> Column:
+    """A plain topic's own name. Any other gets a readable part, a tilde, and a digest of its whole name."""
+    readable = F.substring(F.regexp_replace("topic", r"[^\w.-]", "_"), 1, 100)
+    is_plain = (readable == F.col("topic")) & (readable != "")
+    return F.when(is_plain, readable).otherwise(F.concat_ws("~", readable, F.sha2("topic", 256)))
+
+
 def forward_feed(
     spark: SparkSession,
     frames: str,
@@ -27,14 +34,14 @@ def forward_feed(
 ) -> DataFrame:
     """Publish each session's frames once to its stored topic, without login replies, until its cut-off.
 
-    A consumer follows ``target`` for all topics, or its folder ``topic_folder=<topic>`` for one. Sessions are
-    read anew for every batch; one has to be registered before its frames land.
+    A consumer follows ``target`` for all topics, or its folder ``topic_folder=<topic>`` for one; a name that is
+    unfit for a folder ends in ``~`` and its SHA-256. Sessions are read anew for every batch; one has to be
+    registered before its frames land.
     """
-    topic_folder = F.substring(F.regexp_replace("topic", r"[^\w.-]", "_"), 1, 200)
 
     def select(batch: DataFrame) -> DataFrame:
         records = forwarded_records(batch, FEED_SESSIONS.read(spark, sessions), cutoff_seconds)
-        return records.withColumnRenamed("received_at", "appended_at").withColumn("topic_folder", topic_folder)
+        return records.withColumnRenamed("received_at", "appended_at").withColumn("topic_folder", _topic_folder())
 
     stream = FEED_MESSAGES.stream(spark, frames, pace.files_per_batch)
     return append_stream(stream, select, _TOPICS, target, progress, pace).select(*PUBLISHED.types)
