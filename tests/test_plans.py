@@ -1,14 +1,19 @@
 """Properties of the physical plans that small data cannot reveal through results."""
 
+import re
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import at, bar, land
 from tickloom.operators.feed import forwarded_records
 from tickloom.operators.joins import lookup
 from tickloom.operators.ordered import with_max_before
+from tickloom.operators.returns import returns_on_days
 from tickloom.plans import bar_series, regression, topics, trades
+from tickloom.sources.datasets import MINUTE_BARS
 
 
 @pytest.fixture
@@ -74,6 +79,20 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "volume" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_two_days_of_returns_read_bounded_scans_and_sort_no_raw_bars(spark, tmp_path, capsys, newest_first):
+    far = timedelta(days=200)
+    bars = [bar("ACME", at(19) - far, 5.0, 2), bar("ACME", at(19) - far, 7.0), bar("ACME", at(19) - 2 * far, 9.0, 3)]
+    source = land(tmp_path, MINUTE_BARS, [*bars, bar("ACME", at(19), 10.0), bar("ACME", at(19) + far, 40.0)])
+    returns = returns_on_days(MINUTE_BARS.read(spark, source), regression.DAYS, newest_first)
+    returns.explain()
+    steps = capsys.readouterr().out.splitlines()
+    for scan in [number for number, step in enumerate(steps) if "FileScan" in step]:
+        assert re.search(r"PushedFilters: \[.*Than(OrEqual)?\(bar_time", steps[scan])
+        assert "HashAggregate" in next(step for step in steps[scan - 1 :: -1] if not re.search("Project|Filter", step))
+    assert [row.sr for row in returns.collect()] == [-0.75 if newest_first else 1.0]
+
+
 @pytest.mark.parametrize(
     "query",
     [

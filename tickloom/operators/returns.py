@@ -5,16 +5,19 @@ within a day, and each day is handed the one close that precedes it.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, QUARTER_HOUR, slot
+from tickloom.functions.clock import DAY, QUARTER_HOUR, midnight, slot
 from tickloom.functions.numbers import simple_return
-from tickloom.operators.bars import SYMBOL_DAY, current_bars, priced_bars, with_bar_day, without_nan
+from tickloom.operators.bars import BAR_KEY, SYMBOL_DAY, current_bars, priced_bars, with_bar_day, without_nan
 from tickloom.operators.ordered import in_overlapping_blocks
 
+CLOSE = [*BAR_KEY, "pull_id", "close_price"]
 SLOTS_PER_DAY = DAY // QUARTER_HOUR
 
 
@@ -24,12 +27,16 @@ def _position(newest_first: bool) -> Column:
     return -micros if newest_first else micros
 
 
-def _last_bars(pulled: DataFrame, *groups: Column | str, newest_first: bool = False) -> DataFrame:
-    """Per symbol and group, the last minute's close as its latest pull gave it."""
-    bar = ["bar_time", "pull_id", "close_price"]
-    last = F.max(F.struct(_position(newest_first), *bar))
-    grouped = without_nan(pulled).groupBy("symbol", *groups).agg(last.alias("last"))
-    return with_bar_day(grouped.select("symbol", *[f"last.{name}" for name in bar]))
+def _last_bars(pulled: DataFrame, group: str, newest_first: bool = False) -> DataFrame:
+    """Per symbol and group, the last minute's close as its latest pull gave it.
+
+    Comparing by time and then pull would make Spark sort its input, so a hash aggregate first leaves one bar per pull.
+    """
+    position, bar = _position(newest_first), ["bar_time", "close_price"]
+    pulls = without_nan(pulled).groupBy("symbol", group, "pull_id")
+    ends = pulls.agg(*[F.max_by(name, position).alias(name) for name in bar])
+    last = ends.groupBy("symbol", group).agg(F.max(F.struct(position, "pull_id", *bar)).alias("last"))
+    return with_bar_day(last.select("symbol", "last.*").select(CLOSE))
 
 
 def closing_bars(pulled: DataFrame) -> DataFrame:
@@ -71,15 +78,18 @@ def short_series_returns(bars: DataFrame, newest_first: bool = False) -> DataFra
 
 
 def returns_on_days(pulled: DataFrame, days: Sequence[date], newest_first: bool = False) -> DataFrame:
-    """The closes and returns of ``simple_returns`` on a few days, without shuffling the rest of the history.
+    """The closes and returns of ``simple_returns`` on a few days, without sorting the rest of the history.
 
-    All that matters of the time before, between and after those days is the last bar of each stretch.
+    All that matters of the time before and between those days is the last bar of each stretch, however old.
     With ``newest_first`` bars are taken as the provider lists them, so each is compared with the one after it.
     """
-    day = F.col("bar_day")
-    wanted = day.isin(list(days))
-    stretch = sum((day > boundary).cast("int") for boundary in days)
-    bars = _last_bars(with_bar_day(pulled), stretch, F.when(wanted, F.col("bar_time")), newest_first=newest_first)
+    time, ordered = F.col("bar_time"), sorted(days)
+    starts, ends = ([midnight(day + timedelta(shift)) for day in ordered] for shift in (0, 1))
+    wanted = reduce(or_, [(time >= start) & (time < end) for start, end in zip(starts, ends, strict=True)])
+    precedes = (time >= ends[0]) if newest_first else (time < starts[-1])
+    stretches = pulled.where(precedes & ~wanted).withColumn("stretch", sum((time >= end).cast("int") for end in ends))
+    bars = current_bars(pulled.where(wanted)).select(CLOSE)
+    bars = bars.union(_last_bars(stretches, "stretch", newest_first).select(CLOSE))
     return short_series_returns(bars, newest_first).where(wanted)
 
 
