@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.sources import tables
 from tickloom.sources.datasets import MINUTE_BARS
 from tickloom.sources.tables import Batch, Table, read_table, write_table
-from tickloom.sources.workspace import scratch_folder
+from tickloom.sources.workspace import iterate, scratch_folder
 
 
 def numbers(spark, *bounds: int):
@@ -63,6 +63,22 @@ def test_a_writer_removes_only_its_own_replaced_folders(spark, tmp_path, monkeyp
     assert (earlier.count(), table.read().count(), len(table.unused_folders())) == (7, 5, 2)
 
 
+@pytest.mark.parametrize("partition_by", [None, "tens"])
+def test_a_plain_read_of_a_table_fails_instead_of_doubling_rows(spark, tmp_path, partition_by):
+    for _ in range(2):
+        write_table(numbers(spark, 3), str(tmp_path), partition_by)
+    for reader in (spark.read, spark.read.schema("id bigint")):
+        with pytest.raises(Exception, match="not a Parquet file"):
+            reader.parquet(str(tmp_path)).collect()
+
+
+def test_a_loop_keeps_only_its_last_copy(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("iteration-*"))
+    final = iterate(spark.range(4), lambda rows: rows.offset(1), lambda rows: rows.count() == 1)
+    assert final.count() == len(set(shared.glob("iteration-*")) - before) == 1
+
+
 def test_a_table_cannot_be_streamed(spark, tmp_path):
     write_table(numbers(spark, 1), str(tmp_path))
     with pytest.raises(ValueError, match="is a table"):

@@ -4,10 +4,11 @@ Overwriting plain Parquet deletes the old rows before the new ones are safe, and
 replaces. Here each write goes to a new folder, and a small numbered snapshot then names the folders that
 make up the table::
 
-    <table>/write=<id>/<column>=<value>/part-*.parquet
-    <table>/_snapshots/<number>.json
+    <table>/_data/write=<id>/<column>=<value>/part-*.parquet
+    <table>/snapshots/<number>.json
 
-A job that dies before publishing its snapshot leaves the table as it was.
+A job that dies before publishing its snapshot leaves the table as it was. A plain Parquet reader skips ``_data``
+and fails on the snapshots, so it cannot mistake old and new folders together for the table.
 """
 
 import json
@@ -47,7 +48,7 @@ class _Snapshot:
 
 
 def _snapshot_file(number: int) -> str:
-    return f"_snapshots/{number:010d}.json"
+    return f"snapshots/{number:010d}.json"
 
 
 def _latest_snapshot(folder: Folder) -> _Snapshot:
@@ -65,12 +66,14 @@ class Table:
     """A stored table as it was when opened, plus the changes made through this object.
 
     ``partition_by`` names a non-null column of dates, integers or plain words; readers need not give it.
-    A commit fails if another writer has committed since the table was opened.
+    A commit fails if another writer has committed since the table was opened. Two commits at the same moment are
+    told apart only where a rename cannot overwrite, as on HDFS; on an object store, run one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, location)
+        self._data = Folder(spark, f"{self._folder.location}/_data")
         self._snapshot = _latest_snapshot(self._folder)
         self._own_writes: dict[str, int] = {}
         self.partition_by = self._snapshot.partition_by if self.exists else partition_by
@@ -81,11 +84,15 @@ class Table:
     def exists(self) -> bool:
         return self._snapshot.number > 0
 
+    @property
+    def partitions(self) -> list[str]:
+        return list(self._snapshot.folders)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        root, folders = self._folder.location, self._snapshot.folders
+        root, folders = self._data.location, self._snapshot.folders
         if not self.exists:
-            raise FileNotFoundError(f"no table at {root}")
+            raise FileNotFoundError(f"no table at {self._folder.location}")
         schema = StructType.fromJson(self._snapshot.schema)
         wanted = folders if partitions is None else set(map(str, partitions))
         paths = [f"{root}/{name}" for value in sorted(wanted) for name in folders.get(value, [])]
@@ -118,7 +125,7 @@ class Table:
         batches = self._snapshot.batches | ({batch.progress: batch.number} if batch else {})
         number = self._snapshot.number + 1
         snapshot = _Snapshot(number, rows.schema.jsonValue(), self.partition_by, folders, batches)
-        self._folder.publish_text(_snapshot_file(number), json.dumps(asdict(snapshot)), f"_snapshots/.{write}")
+        self._folder.publish_text(_snapshot_file(number), json.dumps(asdict(snapshot)), f"snapshots/.{write}")
         self._snapshot = snapshot
         self._own_writes[write] = number
         self._remove_own_replaced_writes()
@@ -146,19 +153,19 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for whoever owns the storage to expire."""
-        writes = {name for name in self._folder.names() if name.startswith("write=")}
-        return [f"{self._folder.location}/{name}" for name in sorted(writes - self._snapshot.writes())]
+        writes = {name for name in self._data.names() if name.startswith("write=")}
+        return [f"{self._data.location}/{name}" for name in sorted(writes - self._snapshot.writes())]
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         """Write ``rows`` under a new folder and return the folder of each partition value."""
-        path = f"{self._folder.location}/{write}"
+        path = f"{self._data.location}/{write}"
         if self.partition_by is None:
             rows.write.parquet(path)
             return {"": write}
         # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
         rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
         prefix = f"{self.partition_by}="
-        names = [name for name in self._folder.names(write) if name.startswith(prefix)]
+        names = [name for name in self._data.names(write) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
     def _remove_own_replaced_writes(self) -> None:
@@ -168,7 +175,7 @@ class Table:
             if write in in_use:
                 self._own_writes[write] = now
             elif now - last_used > GRACE_COMMITS:
-                self._folder.remove(write)
+                self._data.remove(write)
                 del self._own_writes[write]
 
 
