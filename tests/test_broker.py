@@ -11,9 +11,11 @@ from pyspark.sql import datasource
 import tests
 from tests.building import at, land, message
 from tickloom.plans.probes import publish_probes
+from tickloom.plans.topics import report_offsets
 from tickloom.sources import broker
 from tickloom.streaming.ingest import INDEX, ingest_trades
 from tickloom.streaming.producer import PUBLISHED, relay_to_broker
+from tickloom.streaming.runner import Pace
 
 cloudpickle.register_pickle_by_value(tests)
 RECORD = None, message().encode(), "trades", 1, 7, at(19, 16), 0
@@ -57,6 +59,7 @@ class Connector(datasource.DataSource):
         return Reader()
 
     def simpleStreamReader(self, schema):
+        assert self.options["maxOffsetsPerTrigger"] == "500"
         return StreamReader()
 
     def writer(self, schema, overwrite):
@@ -82,10 +85,16 @@ def test_a_location_names_servers_topics_and_further_options():
 def test_records_are_read_as_a_batch_and_as_a_stream(connected, tmp_path):
     (record,) = broker.read_topics(connected, "kafka://host/trades").toArrow().to_pylist()
     assert list(record.values()) == ["trades", 1, 7, at(19, 16), message().encode()]
-    ingest_trades(connected, "kafka://host/trades", f"{tmp_path}/index", f"{tmp_path}/progress", at(19).date())
+    locations = "kafka://host/trades", f"{tmp_path}/index", f"{tmp_path}/progress"
+    ingest_trades(connected, *locations, at(19).date(), pace=Pace(records_per_batch=500))
     assert [row.ticker for row in INDEX.read(connected, f"{tmp_path}/index").collect()] == ["ACME"]
 
 
+def test_offsets_are_reported_straight_from_the_broker(connected, tmp_path):
+    (extent,) = report_offsets(connected, "kafka://host/trades", str(tmp_path)).collect()
+    assert (extent.topic, extent.partition_no, extent.last_offset) == ("trades", 1, 7)
+
+
 def test_records_are_sent_without_keys(connected, tmp_path):
     location = f"kafka://host?folder={tmp_path}"
     publish_probes(connected, location, "check", count=1)

@@ -97,6 +97,26 @@ def test_both_stages_from_feed_to_index_survive_a_crash(spark, awkward_dir, tmp_
     assert_result(ingest.INDEX.read(spark, f"{tmp_path}/index"), sql.DOCUMENTS_FROM_FEED, awkward_dir)
 
 
+def test_the_feed_can_end_in_any_sink(spark, tmp_path):
+    frames = land(tmp_path, FEED_MESSAGES, [(1, 0, at(19, 15), message())])
+    sessions = land(tmp_path, FEED_SESSIONS, [(1, at(19, 15), "trades", None)])
+    outputs = [f"{tmp_path}/{name}" for name in ("topics", "index", "progress")]
+    ingest.feed_to_index(spark, frames, sessions, *outputs, at(19).date(), sink_format="csv", sink_options={"sep": ";"})
+    assert spark.read.csv(outputs[1], sep=";").first()[:3] == ("ACME", "ACME", "71.26")
+
+
+def test_the_console_sink_prints_the_documents(spark, tmp_path):
+    source, java = land(tmp_path, TOPIC_RECORDS, records([message()])), spark._jvm
+    printed, terminal = java.java.io.ByteArrayOutputStream(), java.scala.Console.out()
+    console = getattr(getattr(java.scala, "Console$"), "MODULE$")
+    console.setOutDirect(java.java.io.PrintStream(printed, True))
+    try:
+        ingest.ingest_trades(spark, source, "unused", f"{tmp_path}/progress", at(19).date(), sink_format="console")
+    finally:
+        console.setOutDirect(terminal)
+    assert "ACME|71.26|" in printed.toString()
+
+
 def test_a_crash_repeats_nothing_in_the_daily_indexes_or_beside_them(spark, tmp_path):
     for day in (19, 20):
         source = land(tmp_path, TOPIC_RECORDS, records([message(t=nanos(at(20))), message(t="?")], at(day, 23)))

@@ -19,7 +19,7 @@ FORMAT = "kafka"
 _CONNECTOR_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def _is_broker(location: str) -> bool:
+def is_broker(location: str) -> bool:
     return location.startswith("kafka://")
 
 
@@ -46,16 +46,17 @@ def _for_connector(records: DataFrame) -> DataFrame:
 
 def read_topics(spark: SparkSession, location: str) -> DataFrame:
     """All records from the earliest offset to the present end, spread over the cores for parsing."""
-    if not _is_broker(location):
+    if not is_broker(location):
         return spread(TOPIC_RECORDS.read(spark, location))
     return _from_connector(spark.read.load(format=FORMAT, **_reader_options(spark, location)))
 
 
-def stream_topics(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
+def stream_topics(spark: SparkSession, location: str, files_per_batch: int, records_per_batch: int) -> DataFrame:
     """Records as they arrive, beginning with the earliest unless there is saved progress."""
-    if not _is_broker(location):
+    if not is_broker(location):
         return TOPIC_RECORDS.stream(spark, location, files_per_batch)
-    return _from_connector(spark.readStream.load(format=FORMAT, **_reader_options(spark, location)))
+    options = {"maxOffsetsPerTrigger": str(records_per_batch)} | _reader_options(spark, location)
+    return _from_connector(spark.readStream.load(format=FORMAT, **options))
 
 
 def _with_positions(records: DataFrame, location: str) -> DataFrame:
@@ -77,7 +78,7 @@ def publish(records: DataFrame, location: str) -> None:
 
     Landed records keep any further columns.
     """
-    if _is_broker(location):
+    if is_broker(location):
         _for_connector(records).write.save(format=FORMAT, mode="append", **connector_options(location, "topic"))
     else:
         append_files(_with_positions(records, location), location)

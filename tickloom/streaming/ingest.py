@@ -67,6 +67,8 @@ def feed_to_index(
     progress: str,
     day: date | None = None,
     cutoff_seconds: float = CUTOFF_SECONDS,
+    sink_format: str = "parquet",
+    sink_options: Mapping[str, str] | None = None,
 ) -> None:
     """Bring the stored topics up to date with the feed, then the index with them, each from its own progress.
 
@@ -74,7 +76,7 @@ def feed_to_index(
     """
     day = day or today()
     forward_feed(spark, frames, sessions, topics, f"{progress}/producer", cutoff_seconds)
-    ingest_trades(spark, topics, index, f"{progress}/ingest", day)
+    ingest_trades(spark, topics, index, f"{progress}/ingest", day, sink_format, sink_options)
 
 
 def ingest_by_arrival_day(

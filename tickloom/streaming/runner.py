@@ -21,11 +21,13 @@ class Pace:
 
     By default it works off the input that is there and ends. With ``follow`` it keeps waiting for more.
     Either way it is stopped after ``run_seconds``, if given, and the next start continues from there.
+    A batch takes so many landed files, or so many records from a broker, and leaves the rest to the next.
     """
 
     follow: bool = False
     run_seconds: float | None = None
     files_per_batch: int = 1000
+    records_per_batch: int = 10_000_000
 
 
 CATCH_UP = Pace()
@@ -33,21 +35,19 @@ CATCH_UP = Pace()
 
 def topic_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """Topic records as a stream, from a broker or from landed files."""
-    return stream_topics(spark, source, pace.files_per_batch)
+    return stream_topics(spark, source, pace.files_per_batch, pace.records_per_batch)
 
 
 def _report(query: StreamingQuery) -> None:
     for batch in query.recentProgress:
         log.info("batch %d took %d ms", batch.batchId, batch.batchDuration)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            log.warning("batch %d left out %d updates that were behind the watermark", batch.batchId, dropped)
 
 
-def run(writer: DataStreamWriter, progress: str, pace: Pace, mode: str = "append") -> None:
+def run(writer: DataStreamWriter, progress: str, pace: Pace) -> None:
     """Run a stream with its progress saved at ``progress``. A failure is raised here."""
     if not pace.follow:
         writer = writer.trigger(availableNow=True)
-    query = writer.outputMode(mode).option("checkpointLocation", progress).start()
+    query = writer.outputMode("append").option("checkpointLocation", progress).start()
     try:
         query.awaitTermination(pace.run_seconds)
     finally:
@@ -69,7 +69,7 @@ def for_each_batch(
         apply(spread(rows), Batch(progress.rstrip("/"), number))
         idle = False
 
-    run(stream.writeStream.foreachBatch(handle), progress, pace, mode="update")
+    run(stream.writeStream.foreachBatch(handle), progress, pace)
     if idle:
         apply(stream.sparkSession.createDataFrame([], stream.schema).limit(0), None)
 
