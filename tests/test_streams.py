@@ -5,6 +5,7 @@ import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import MINUTE, SECOND, at, bar, land, message, nanos, records
@@ -19,6 +20,7 @@ from tickloom.sources.datasets import (
     PROBE_SENDS,
     TOPIC_RECORDS,
 )
+from tickloom.sources.tables import read_table
 from tickloom.streaming import bars, board, bursts, ingest, minute_bars, probes, producer, trades, windows
 from tickloom.streaming import streaming_sql as sql
 from tickloom.streaming.runner import Pace
@@ -29,6 +31,7 @@ JOBS = {
     trades.dedupe_trades: ([TOPIC_RECORDS], [], sql.UNIQUE_TRADES),
     trades.upsert_trades: ([TOPIC_RECORDS], [], sql.CURRENT_TRADES),
     trades.alert_on_prices: ([TOPIC_RECORDS], [MINUTE_BARS], sql.PRICE_ALERTS),
+    minute_bars.maintain_minute_bars: ([TOPIC_RECORDS], [], sql.LIVE_MINUTE_BARS),
     windows.maintain_means: ([TOPIC_RECORDS], [], sql.TRADE_MEANS),
     windows.monitor_topics: ([TOPIC_RECORDS], [], sql.TOPIC_HEALTH),
     windows.maintain_vwap: ([INDEXED_TRADES], [], sql.SLIDING_VWAP),
@@ -161,18 +164,69 @@ def test_a_filled_hole_changes_the_return_on_a_later_day(spark, tmp_path):
     assert [row.sr for row in result.orderBy("bar_time").collect()] == [None, 1.0, 0.5]
 
 
-def test_live_bars_take_late_trades_until_the_watermark_closes_them(spark, tmp_path, caplog):
-    def run(arrival, *priced_times):
-        payloads = [message(p=price, t=nanos(time)) for price, time in priced_times]
-        source = land(tmp_path, TOPIC_RECORDS, records(payloads, arrival))
-        return minute_bars.maintain_minute_bars(spark, source, f"{tmp_path}/target", f"{tmp_path}/progress")
-
+@pytest.mark.parametrize("pace", [FILE_BY_FILE, Pace()], ids=["file by file", "at once"])
+def test_live_bars_hold_every_trade_however_late_or_early(spark, tmp_path, pace):
     start = at(19, 15)
-    run(start + MINUTE, (70, start + 20 * SECOND), (71, start + 30 * SECOND), (5, start + timedelta(days=400)))
-    crash_after_writing(tmp_path / "progress")
-    run(start + 50 * MINUTE, (69, start + 10 * SECOND))
-    assert_result(run(at(19, 22), (72, at(19, 22))), sql.LIVE_MINUTE_BARS, tmp_path)
-
-    closed = run(start + MINUTE, (1, start)).orderBy("bar_time").first()
-    assert (closed.open_price, closed.close_price, closed.trades) == (69, 71, 3)
-    assert "behind the watermark" in caplog.text
+    files = [[(70, start + 20 * SECOND), (5, start + timedelta(days=400))], [(72, at(20, 22))], [(69, start)] * 2]
+    for priced_times in files:
+        source = land(tmp_path, TOPIC_RECORDS, records(message(p=price, t=nanos(time)) for price, time in priced_times))
+    result = minute_bars.maintain_minute_bars(spark, source, f"{tmp_path}/target", f"{tmp_path}/progress", pace)
+    found = result.orderBy("bar_time").select("open_price", "close_price", "trades").collect()
+    assert found == [(69, 70, 3), (72, 72, 1), (5, 5, 1)]
+
+
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+def trade_record(symbol, time, version):
+    return records([message(T=symbol, p=version, t=nanos(time))], at(21, version))[0]
+
+
+def indexed_trade(symbol, time, version):
+    return version, symbol, 1.0, 1, 10, time
+
+
+def pulled_bar(symbol, time, version):
+    return bar(symbol, time, float(version), pull_id=version)
+
+
+@pytest.mark.parametrize(
+    "job, build",
+    [
+        (windows.maintain_means, trade_record),
+        (minute_bars.maintain_minute_bars, trade_record),
+        (trades.upsert_trades, trade_record),
+        (windows.maintain_vwap, indexed_trade),
+        (bursts.track_bursts, indexed_trade),
+        (bars.maintain_returns, pulled_bar),
+        (bars.refresh_models, pulled_bar),
+    ],
+    ids=lambda function: function.__name__,
+)
+def test_one_row_rewrites_a_small_part_of_a_large_table(spark, tmp_path, job, build):
+    (dataset,), _, statement = JOBS[job]
+    history = [build(f"S{no}", at(day, hour, 30), 1) for no in range(96) for day in (19, 20) for hour in range(12)]
+    written = []
+    for rows in (history, [build("S7", at(20, 5, 30), 2)]):
+        result = job(spark, land(tmp_path, dataset, rows), f"{tmp_path}/target", f"{tmp_path}/progress")
+        written.append(rows_on_disk(tmp_path / "target") - sum(written))
+    assert 0 < written[1] <= written[0] / 10
+    assert_result(result, statement, tmp_path)
+
+
+def test_a_resend_writes_nothing_and_a_new_trade_only_itself(spark, tmp_path):
+    first = [trade_record(f"S{no}", at(19), 1) for no in range(9)]
+    for rows in (first, [first[0], trade_record("NEW", at(19), 1)]):
+        trades.upsert_trades(spark, land(tmp_path, TOPIC_RECORDS, rows), f"{tmp_path}/target", f"{tmp_path}/progress")
+    assert rows_on_disk(tmp_path / "target") == 10
+
+
+def test_a_replayed_batch_of_probes_is_stored_once_and_a_late_read_rewrites_one_hour(spark, tmp_path):
+    sends = land(tmp_path, PROBE_SENDS, [(1, no, "check", "ping", at(19) + 30 * no * MINUTE, 0, no) for no in range(20)])
+    for offset in (0, 2):
+        reads = land(tmp_path, PROBE_READS, [(1, "check", 0, offset, "ping", at(19) + 30 * offset * MINUTE)])
+        probes.match_probes(spark, sends, reads, f"{tmp_path}/target", f"{tmp_path}/progress")
+        crash_after_writing(tmp_path / "progress")
+    assert read_table(spark, f"{tmp_path}/target/events").count() == 22
+    assert rows_on_disk(tmp_path / "target/verdicts") == 22

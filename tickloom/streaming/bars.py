@@ -1,21 +1,23 @@
 """Returns and models that stay right while overlapping pulls revise bars and fill holes.
 
-The latest pull of a minute wins wherever it meets another, so applying a batch twice changes nothing.
+The latest pull of a minute wins wherever it meets another, so applying a batch twice changes nothing. Symbols are
+hashed into buckets, whose number should grow with the market. A batch computes only on its own symbols, and
+rewrites only the partitions in which a row changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import hash_bucket
 from tickloom.operators import day_pairs
-from tickloom.operators.bars import BAR_KEY, SYMBOL_DAY, current_bars, symbols_of, with_bar_day
-from tickloom.operators.joins import lookup
-from tickloom.operators.returns import closing_bars, short_series_returns, with_returns
+from tickloom.operators.bars import SYMBOL_DAY, current_bars, symbols_of, with_bar_day
+from tickloom.operators.joins import absent_from, lookup, present_in
+from tickloom.operators.returns import CLOSE, closing_bars, short_series_returns, with_returns
 from tickloom.sources.datasets import MINUTE_BARS
 from tickloom.sources.tables import Table
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end
+from tickloom.streaming.sinks import revise, same_keys
 
-CLOSE = [*BAR_KEY, "pull_id", "close_price"]
 SYMBOL_BUCKETS = 16
 
 
@@ -23,40 +25,58 @@ def _close_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return MINUTE_BARS.stream(spark, source, pace.files_per_batch).select(CLOSE)
 
 
+def _partition_column(buckets: int) -> str:
+    """Named after the number of buckets, so that a table refuses a restart with another."""
+    return f"bucket_of_{buckets}"
+
+
+def _with_partition(rows: DataFrame, buckets: int, *period: Column | str) -> DataFrame:
+    return rows.withColumn(_partition_column(buckets), F.concat_ws("_", hash_bucket(buckets, "symbol"), *period))
+
+
 def _affected_days(pulled: DataFrame, closing: DataFrame) -> DataFrame:
-    """The days of the new bars and, for each, the symbol's next day, whose first return depends on it."""
+    """The symbols and days of the new bars and, for each, the symbol's next day, whose first return depends on it."""
     next_day = F.lead("bar_day").over(Window.partitionBy("symbol").orderBy("bar_day"))
     return (
         closing.withColumn("next_day", next_day)
         .join(with_bar_day(pulled).select(SYMBOL_DAY).distinct(), SYMBOL_DAY)
-        .select(F.explode(F.array("bar_day", "next_day")).alias("bar_day"))
+        .select("symbol", F.explode(F.array("bar_day", "next_day")).alias("bar_day"))
         .dropna()
     )
 
 
-def _update_returns(pulled: DataFrame, returns: Table, closing: Table) -> None:
-    closing.merge(pulled, closing_bars)
-    days = returns.partitions_of(_affected_days(pulled, closing.read())) if returns.exists else []
-    bars = current_bars(returns.with_stored(pulled, days))
-    returns.replace(with_returns(bars, closing.read()).select(*CLOSE, "sr", "bar_day"), days)
+def _update_returns(pulled: DataFrame, returns: Table, closing: Table, buckets: int) -> None:
+    def last_of_days(bars: DataFrame) -> DataFrame:
+        return _with_partition(closing_bars(bars), buckets, F.year("bar_day"))
+
+    revise(closing, last_of_days(pulled), same_keys(closing, SYMBOL_DAY), last_of_days)
+    own = set(closing.partitions_of(_with_partition(pulled, buckets)))
+    stored = closing.read(name for name in closing.partitions if name.partition("_")[0] in own)
+    closes = present_in(stored, symbols_of(pulled), ["symbol"])
+
+    def affected_bars(arrived: DataFrame) -> DataFrame:
+        return same_keys(returns, SYMBOL_DAY)(_with_partition(_affected_days(arrived, closes), buckets, "bar_day"))
+
+    def recompute(bars: DataFrame) -> DataFrame:
+        fresh = with_returns(current_bars(bars), closes).select(*CLOSE, "sr", "bar_day")
+        return _with_partition(fresh, buckets, "bar_day")
+
+    revise(returns, pulled, affected_bars, recompute)
 
 
 def maintain_returns(
-    spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str, progress: str, buckets: int = SYMBOL_BUCKETS, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the table ``returns`` under ``target`` up to date, by day, with every minute's close and return.
+    """Keep the table ``returns`` under ``target`` up to date, by bucket and day, with each minute's close and return.
 
     The small table ``closing_bars`` beside it has each symbol's last bar of each day. It gives a day's first
-    return without reading the days before, so a batch rewrites only the days that it affects.
+    return without reading the days before.
     """
-    returns, closing = Table(spark, f"{target}/returns", "bar_day"), Table(spark, f"{target}/closing_bars")
+    column = _partition_column(buckets)
+    returns, closing = Table(spark, f"{target}/returns", column), Table(spark, f"{target}/closing_bars", column)
     stream = _close_stream(spark, source, pace)
-    for_each_batch(stream, lambda pulled, _: _update_returns(pulled, returns, closing), progress, pace)
-    return returns.read()
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", hash_bucket(SYMBOL_BUCKETS, "symbol"))
+    for_each_batch(stream, lambda pulled, _: _update_returns(pulled, returns, closing, buckets), progress, pace)
+    return returns.read().drop(column)
 
 
 def _recent_bars(pulled: DataFrame) -> DataFrame:
@@ -89,22 +109,32 @@ def _latest_models(recent: DataFrame) -> DataFrame:
     return day_pairs.with_unfitted_symbols(models, symbols_of(recent))
 
 
-def _update_models(pulled: DataFrame, recent: Table, models: Table) -> None:
-    buckets = recent.partitions_of(_with_bucket(pulled))
-    recent.replace(_with_bucket(_recent_bars(recent.with_stored(pulled, buckets))), buckets)
-    models.replace(_with_bucket(_latest_models(recent.read(buckets))), buckets)
+def _update_models(pulled: DataFrame, recent: Table, models: Table, buckets: int) -> None:
+    symbols = symbols_of(pulled)
+    own = recent.partitions_of(_with_partition(pulled, buckets))
 
+    def stored_bars(_: DataFrame) -> DataFrame:
+        return present_in(recent.read(own), symbols, ["symbol"])
 
-def refresh_models(spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP) -> DataFrame:
+    revise(recent, pulled, stored_bars, lambda bars: _with_partition(_recent_bars(bars), buckets))
+    refitted = _with_partition(_latest_models(stored_bars(pulled)), buckets)
+    if models.exists:
+        refitted = refitted.unionByName(absent_from(models.read(own), symbols, ["symbol"]))
+    models.replace(refitted, own)
+
+
+def refresh_models(
+    spark: SparkSession, source: str, target: str, progress: str, buckets: int = SYMBOL_BUCKETS, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the table ``models`` under ``target`` fitted to each symbol's latest two days.
 
-    The table ``recent_bars`` beside it holds the bars that those models need, and no more. Both are hashed
-    by symbol into buckets, and a batch rewrites the buckets of its own symbols.
+    The table ``recent_bars`` beside it holds the bars that those models need, and no more.
     """
-    recent, models = Table(spark, f"{target}/recent_bars", "bucket"), Table(spark, f"{target}/models", "bucket")
+    column = _partition_column(buckets)
+    recent, models = Table(spark, f"{target}/recent_bars", column), Table(spark, f"{target}/models", column)
     stream = _close_stream(spark, source, pace)
-    for_each_batch(stream, lambda pulled, _: _update_models(pulled, recent, models), progress, pace)
-    return models.read()
+    for_each_batch(stream, lambda pulled, _: _update_models(pulled, recent, models, buckets), progress, pace)
+    return models.read().drop(column)
 
 
 def stream_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +144,4 @@ def stream_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_regression_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's model after all pulls."""
-    return run_to_end(refresh_models, spark, data_dir, MINUTE_BARS).drop("bucket")
+    return run_to_end(refresh_models, spark, data_dir, MINUTE_BARS)

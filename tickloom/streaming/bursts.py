@@ -1,18 +1,29 @@
 """Bursts of trading: runs of a ticker's trades with no longer pause between them than a given gap.
 
 A trade is a burst of one, and bursts merge when they come within the gap of each other, so a late trade can
-join two stored ones. Bursts are stored by day, except for the few near midnight, which could merge across
-days and lie in a partition of their own.
+join two stored ones. Bursts are stored by the hour in which they end, and a batch rewrites only the hours of
+those that it extends.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MICROS_PER_SECOND, micros_between, seconds_later, slot, slot_start, utc_day
+from tickloom.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    seconds_later,
+    slot,
+    slot_start,
+    utc_day,
+)
+from tickloom.operators.joins import present_in
 from tickloom.operators.ordered import rows_before
 from tickloom.sources.datasets import INDEXED_TRADES
 from tickloom.sources.tables import Batch, Table
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end
+from tickloom.streaming.sinks import HOURLY, revise, with_hour
 
 GAP_SECONDS = 60
 NEAR_MIDNIGHT = "near_midnight"
@@ -56,7 +67,7 @@ def _period(gap: int) -> Column:
 
 
 def merge_bursts(bursts: DataFrame, gap: int) -> DataFrame:
-    """Merge bursts until all of a ticker's are more than ``gap`` seconds apart, and add their ``period``.
+    """Merge bursts until all of a ticker's are more than ``gap`` seconds apart.
 
     No task sees much of a busy ticker: bursts that start within one gap-long slot collapse before the
     shuffle, the rest merge a day at a time, and only those near midnight meet across days.
@@ -65,7 +76,7 @@ def merge_bursts(bursts: DataFrame, gap: int) -> DataFrame:
         raise ValueError("the gap must be positive")
     day = slot("burst_start", DAY)
     slots = _united(_cut_at_midnight(bursts), day, F.floor(F.unix_seconds("burst_start") / gap))
-    return _merged_within(_merged_within(slots, day, gap), _period(gap), gap).withColumn("period", _period(gap))
+    return _merged_within(_merged_within(slots, day, gap), _period(gap), gap)
 
 
 def track_bursts(
@@ -77,21 +88,27 @@ def track_bursts(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the table of bursts up to date from index documents."""
-    table = Table(spark, target, "period")
+    table = Table(spark, target, HOURLY)
+
+    def within_reach(singles: DataFrame) -> DataFrame:
+        seconds = F.unix_seconds("burst_start")
+        first, last = singles.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
+        hours = [hour for hour in table.partitions if int(hour) >= (first - gap_seconds) // (60 * HOUR)]
+        begun = table.read(hours).where(F.col("burst_start") < F.timestamp_seconds(F.lit(last + 1 + gap_seconds)))
+        return present_in(begun, singles.select("ticker").distinct(), ["ticker"])
+
+    def merge(bursts: DataFrame) -> DataFrame:
+        return with_hour(merge_bursts(bursts, gap_seconds), "burst_end")
 
     def apply(documents: DataFrame, batch: Batch | None) -> None:
-        if batch and table.has_applied(batch):
-            return
         singles = documents.select(
             "ticker",
             F.col("date_time").alias("burst_start"),
             F.col("date_time").alias("burst_end"),
             F.lit(1).cast("bigint").alias("trades"),
             F.zeroifnull("trade_size").alias("shares"),
-            utc_day("date_time").cast("string").alias("period"),
         )
-        touched = [*table.partitions_of(singles), NEAR_MIDNIGHT] if table.exists else []
-        table.replace(merge_bursts(table.with_stored(singles, touched), gap_seconds), touched, batch)
+        revise(table, singles, within_reach, merge, batch)
 
     for_each_batch(INDEXED_TRADES.stream(spark, source, pace.files_per_batch), apply, progress, pace)
     return table.read()
@@ -99,4 +116,4 @@ def track_bursts(
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of all indexed trades."""
-    return run_to_end(track_bursts, spark, data_dir, INDEXED_TRADES).drop("period")
+    return run_to_end(track_bursts, spark, data_dir, INDEXED_TRADES).drop(HOURLY)

@@ -1,56 +1,57 @@
-"""Live one-minute bars straight from the topics, for readers who need a bar to become final.
+"""Live one-minute bars straight from the topics.
 
-Spark holds the open bars in its state store and emits those that a batch changes. A watermark closes them, so
-the state stays at a few hours of bars however long the job runs.
+A bar keeps the times of its first and last trade, so any two parts of it can be merged, in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MICROS_PER_SECOND, micros_between
-from tickloom.operators.bars import BAR_KEY, VALUES, with_bar_day
+from tickloom.functions.clock import bin_start
+from tickloom.operators.bars import BAR_KEY, PRICES, VALUES
 from tickloom.operators.messages import timed_trades
-from tickloom.operators.trades import bar_values, valid_trades
+from tickloom.operators.trades import valid_trades
 from tickloom.sources.datasets import TOPIC_RECORDS
 from tickloom.sources.tables import Table
-from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end, topic_stream
-
-
-def _changed_bars(records: DataFrame, lateness_minutes: int) -> DataFrame:
-    # Judging by the broker's clock also keeps one trade from the future from closing every bar at once.
-    timely = F.abs(micros_between("date_time", "appended_at")) <= lateness_minutes * 60 * MICROS_PER_SECOND
-    # One allowance each for a late trade, an early trade, and partitions that are read out of step.
-    delay = f"{3 * lateness_minutes} minutes"
-    return (
-        valid_trades(timed_trades(records))
-        .where(timely)
-        .withWatermark("date_time", delay)
-        .groupBy(F.col("ticker").alias("symbol"), F.window("date_time", "1 minute"))
-        .agg(*bar_values(tie_breaker="price"))
-        .select("symbol", F.col("window.start").alias("bar_time"), *VALUES, "trades")
+from tickloom.streaming.runner import CATCH_UP, Pace, run_to_end, topic_stream
+from tickloom.streaming.sinks import HOURLY, merge_stream, with_hour
+
+
+def _single_trade_bars(records: DataFrame) -> DataFrame:
+    return valid_trades(timed_trades(records)).select(
+        F.col("ticker").alias("symbol"),
+        bin_start("date_time", 1).alias("bar_time"),
+        *[F.col("price").alias(name) for name in PRICES],
+        F.col("trade_size").cast("bigint").alias("volume"),
+        F.lit(1).cast("bigint").alias("trades"),
+        *[F.col("date_time").alias(name) for name in ("first_time", "last_time")],
     )
 
 
-def _fullest(bars: DataFrame) -> DataFrame:
-    """A bar only ever gains trades, so its latest version is the one with the most."""
-    latest = [F.max_by(name, "trades").alias(name) for name in (*VALUES, "trades")]
-    return with_bar_day(bars.groupBy(*BAR_KEY).agg(*latest))
+def _merge_bars(bars: DataFrame) -> DataFrame:
+    merged = bars.groupBy(*BAR_KEY).agg(
+        F.min(F.struct("first_time", "open_price"))["open_price"].alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max(F.struct("last_time", "close_price"))["close_price"].alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+    return with_hour(merged, "bar_time")
 
 
 def maintain_minute_bars(
-    spark: SparkSession, source: str, target: str, progress: str, lateness_minutes: int = HOUR, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one-minute bars of the trades that reach the broker within ``lateness_minutes`` of their own time.
+    """Keep one-minute bars of all trades with a positive price and size up to date, however late they arrive.
 
-    Records have to be read in the broker's order, give or take as many minutes; otherwise a warning says
-    what was left out. ``build_minute_bars`` makes the complete bars from the index afterwards.
+    Like the index, the bars count a record as often as it lands. Trades at one instant are ordered by price.
     """
-    table = Table(spark, target, "bar_day")
-    changed = _changed_bars(topic_stream(spark, source, pace), lateness_minutes)
-    for_each_batch(changed, lambda bars, _: table.merge(bars, _fullest), progress, pace)
-    return table.read()
+    table = Table(spark, target, HOURLY)
+    return merge_stream(topic_stream(spark, source, pace), _single_trade_bars, _merge_bars, table, progress, pace)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live bars of all trades that arrived within an hour."""
-    return run_to_end(maintain_minute_bars, spark, data_dir, TOPIC_RECORDS).drop("bar_day")
+    """The live bars after all records."""
+    return run_to_end(maintain_minute_bars, spark, data_dir, TOPIC_RECORDS).select(*BAR_KEY, *VALUES, "trades")

@@ -10,6 +10,7 @@ from tickloom.operators.probes import SEND_KEY, TIMEOUT_SECONDS, first_reads, is
 from tickloom.sources.datasets import PROBE_READS, PROBE_SENDS
 from tickloom.sources.tables import Batch, Table
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end
+from tickloom.streaming.sinks import HOURLY, revise, same_keys, with_hour
 
 
 def _events(sends: DataFrame, reads: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def _verdicts(matches: DataFrame) -> DataFrame:
     figures = {
         "latency_us": micros_between("sent_at", "first_read_at"),
         "timed_out": F.col("first_read_at").isNull(),
-        "day": utc_day("sent_at"),
     }
-    return matches.groupBy(*SEND_KEY, "sent_at").agg(F.min("first_read_at").alias("first_read_at")).withColumns(figures)
+    sends = matches.groupBy(*SEND_KEY, "sent_at").agg(F.min("first_read_at").alias("first_read_at"))
+    return with_hour(sends.withColumns(figures), "sent_at")
 
 
 def match_probes(
@@ -49,15 +50,17 @@ def match_probes(
     """Keep the table ``verdicts`` under ``target`` up to date: each acknowledged send's read, or its timeout.
 
     Every send has a verdict at once, and a read that lands later corrects it. Both sides are kept in the table
-    ``events``, from which a batch takes only its own records. A repeated batch finds no earlier read, and so
-    changes no verdict.
+    ``events``, from which a batch takes only its own records. Verdicts are stored by the hour, which is
+    rewritten only if one of its verdicts changes. A repeated batch changes neither table.
     """
-    events, verdicts = Table(spark, f"{target}/events", "day"), Table(spark, f"{target}/verdicts", "day")
+    events, verdicts = Table(spark, f"{target}/events", "day"), Table(spark, f"{target}/verdicts", HOURLY)
 
-    def apply(arrived: DataFrame, _: Batch | None) -> None:
-        related = _with_earlier_events(arrived, events, timeout_seconds)
-        verdicts.merge(first_reads(related, timeout_seconds), _verdicts)
-        events.append(arrived)
+    def apply(arrived: DataFrame, batch: Batch | None) -> None:
+        if batch and events.has_applied(batch):
+            return
+        matches = first_reads(_with_earlier_events(arrived, events, timeout_seconds), timeout_seconds)
+        revise(verdicts, with_hour(matches, "sent_at"), same_keys(verdicts, SEND_KEY), _verdicts)
+        events.append(arrived, batch)
 
     stream = _events(
         PROBE_SENDS.stream(spark, sends, pace.files_per_batch), PROBE_READS.stream(spark, reads, pace.files_per_batch)
@@ -68,4 +71,4 @@ def match_probes(
 
 def stream_match_probe_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every acknowledged send."""
-    return run_to_end(match_probes, spark, data_dir, PROBE_SENDS, PROBE_READS).drop("sent_at", "day")
+    return run_to_end(match_probes, spark, data_dir, PROBE_SENDS, PROBE_READS).drop("sent_at", HOURLY)

@@ -1,19 +1,26 @@
-"""The two ways in which streaming jobs keep results: adding unseen rows, and merging rows by key."""
+"""The ways in which streaming jobs keep results: adding unseen rows, merging sums by key, and revising rows."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_day
+from tickloom.functions.clock import HOUR, slot, utc_day
 from tickloom.operators.joins import absent_from, present_in
 from tickloom.sources.files import Folder, append_files
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Batch, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import Pace, for_each_batch
 
 Transform = Callable[[DataFrame], DataFrame]
+# The partition column of tables that are stored by the hour. A live batch touches one or two of them.
+HOURLY = "epoch_hour"
+
+
+def with_hour(rows: DataFrame, time: Column | str) -> DataFrame:
+    """Add the ``HOURLY`` partition in which ``time`` lies."""
+    return rows.withColumn(HOURLY, slot(time, HOUR))
 
 
 @dataclass(frozen=True)
@@ -76,3 +83,39 @@ def merge_stream(
     """Merge what ``select`` makes of each batch into ``table`` exactly once, and return the table's rows."""
     for_each_batch(stream, lambda rows, batch: table.merge(select(rows), combine, batch), progress, pace)
     return table.read()
+
+
+def same_keys(table: Table, keys: Sequence[str]) -> Transform:
+    """Finds the stored rows that have the keys of some given rows, reading only the partitions of those."""
+    return lambda rows: present_in(table.read(table.partitions_of(rows)), rows.select(*keys).distinct(), keys)
+
+
+def revise(
+    table: Table,
+    arrived: DataFrame,
+    related: Transform,
+    combine: Transform,
+    batch: Batch | None = None,
+    announce: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Put what ``combine`` makes of the ``arrived`` rows and the stored ones ``related`` to them in place of those.
+
+    Only differences are written. New rows are appended, and a partition is rewritten only if one of its rows no
+    longer holds. Where the table exists, ``announce`` is given the new and changed rows before they are committed.
+    """
+    if batch and table.has_applied(batch):
+        return
+    if not table.exists:
+        table.append(combine(arrived), batch)
+        return
+    with (
+        cached(arrived),
+        cached(related(arrived)) as old,
+        cached(combine(arrived.unionByName(old.select(arrived.columns)))) as new,
+    ):
+        outdated, fresh = absent_from(old, new, new.columns), absent_from(new, old, new.columns)
+        revised = table.partitions_of(outdated)
+        if revised or not fresh.isEmpty():
+            if announce:
+                announce(fresh)
+            table.replace(fresh.unionByName(absent_from(table.read(revised), outdated, new.columns)), revised, batch)

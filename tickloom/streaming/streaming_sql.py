@@ -132,12 +132,9 @@ SELECT symbol, predictor_day, target_day, status, x_bins, y_bins, intercept, slo
 
 LIVE_MINUTE_BARS = f"""
 WITH {TRADES},
-timely AS (
-    SELECT * FROM trades
-    WHERE price > 0 AND trade_size > 0 AND abs(epoch_us(appended_at) - epoch_us(date_time)) <= 3_600_000_000
-)
+valid AS (SELECT * FROM trades WHERE price > 0 AND trade_size > 0 AND date_time IS NOT NULL)
 SELECT ticker AS symbol, date_trunc('minute', date_time) AS bar_time,
     first(price ORDER BY date_time, price) AS open_price, max(price) AS high_price, min(price) AS low_price,
     last(price ORDER BY date_time, price) AS close_price, sum(trade_size)::BIGINT AS volume, count(*) AS trades
-FROM timely GROUP BY ALL
+FROM valid GROUP BY ALL
 """

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, slot
 from tickloom.operators.alerts import daily_closes, price_alerts
 from tickloom.operators.bars import priced_bars
-from tickloom.operators.joins import present_in
 from tickloom.operators.messages import RECORD_KEY, TRADE_IDENTITY, identified_trades, timed_trades
 from tickloom.sources.datasets import MINUTE_BARS, TOPIC_RECORDS
 from tickloom.sources.tables import Batch, Table
-from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end, topic_stream
-from tickloom.streaming.sinks import UniqueLog, append_stream
+from tickloom.streaming.sinks import HOURLY, UniqueLog, append_stream, revise, same_keys, with_hour
 
 _CORRECTABLE = ["ticker", "price", "exchange_id", "trade_size"]
 
@@ -40,7 +37,7 @@ def dedupe_trades(spark: SparkSession, source: str, target: str, progress: str,
 
 def _latest_versions(trades: DataFrame) -> DataFrame:
     latest = F.max(F.struct("appended_at", *RECORD_KEY, *_CORRECTABLE)).alias("latest")
-    keys = [*TRADE_IDENTITY, "epoch_hour"]
+    keys = [*TRADE_IDENTITY, HOURLY]
     return trades.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
@@ -48,19 +45,13 @@ def upsert_trades(spark: SparkSession, source: str, target: str, progress: str,
     """Keep one current row per trade, so that replays do not duplicate and corrections overwrite.
 
     The latest record wins, so a repeated batch changes nothing. Trades are stored by the hour in which they
-    happened. A batch rewrites only the hours in which it meets a stored trade, and appends to the others.
+    happened. A batch rewrites only the hours in which it changes a stored trade, and appends to the others.
     """
-    table = Table(spark, target, "epoch_hour")
+    table = Table(spark, target, HOURLY)
 
     def apply(records: DataFrame, _: Batch | None) -> None:
-        trades = _latest_versions(identified_trades(records).withColumn("epoch_hour", slot("date_time", HOUR)))
-        if not table.exists:
-            table.append(trades)
-            return
-        with cached(trades):
-            known = present_in(table.read(table.partitions_of(trades)), trades, TRADE_IDENTITY)
-            revised = table.partitions_of(known)
-            table.replace(_latest_versions(table.with_stored(trades, revised)), revised)
+        trades = with_hour(identified_trades(records), "date_time").drop("date_time")
+        revise(table, trades, same_keys(table, TRADE_IDENTITY), _latest_versions)
 
     for_each_batch(topic_stream(spark, source, pace), apply, progress, pace)
     return table.read()

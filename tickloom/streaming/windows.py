@@ -2,19 +2,20 @@
 
 Each table keeps counts and sums beside the figures derived from them. A batch is reduced to the same form and
 added in, so a late row still counts in its own window and the newest windows are always there.
+Tables are stored by the hour, and a batch rewrites only the hours of its own windows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import QUARTER_HOUR, bin_start, utc_day
+from tickloom.functions.clock import QUARTER_HOUR, bin_start
 from tickloom.functions.numbers import holds
 from tickloom.operators.messages import timed_trades, with_fault
 from tickloom.operators.trades import valid_trades
 from tickloom.sources.datasets import INDEXED_TRADES, TOPIC_RECORDS
 from tickloom.sources.tables import Table
 from tickloom.streaming.runner import CATCH_UP, Pace, run_to_end, topic_stream
-from tickloom.streaming.sinks import merge_stream
+from tickloom.streaming.sinks import HOURLY, merge_stream, with_hour
 
 
 def _one_if(condition: Column | bool = True) -> Column:
@@ -41,15 +42,14 @@ def _add_trade_bins(bins: DataFrame) -> DataFrame:
     derived = {
         "mean_price": F.try_divide("price_sum", "prices"),
         "mean_size": F.try_divide("size_sum", "sizes"),
-        "day": utc_day("bin_start"),
     }
     sums = _sums("trades", "prices", "price_sum", "sizes", "size_sum")
-    return bins.groupBy("ticker", "bin_start").agg(*sums).withColumns(derived)
+    return with_hour(bins.groupBy("ticker", "bin_start").agg(*sums).withColumns(derived), "bin_start")
 
 
 def maintain_means(spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each ticker's mean price and size per quarter-hour up to date from the topics."""
-    table = Table(spark, target, "day")
+    table = Table(spark, target, HOURLY)
     return merge_stream(topic_stream(spark, source, pace), _trade_bins, _add_trade_bins, table, progress, pace)
 
 
@@ -68,18 +68,18 @@ def _record_bins(records: DataFrame) -> DataFrame:
 def _add_record_bins(bins: DataFrame) -> DataFrame:
     largest = F.max("largest_bytes").alias("largest_bytes")
     added = bins.groupBy("topic", "bin_start").agg(*_sums("records", "payload_bytes"), largest, *_sums("dropped"))
-    return added.withColumn("day", utc_day("bin_start"))
+    return with_hour(added, "bin_start")
 
 
 def monitor_topics(spark: SparkSession, source: str, target: str, progress: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each topic's records, bytes and unusable messages per quarter-hour up to date."""
-    table = Table(spark, target, "day")
+    table = Table(spark, target, HOURLY)
     return merge_stream(topic_stream(spark, source, pace), _record_bins, _add_record_bins, table, progress, pace)
 
 
 def _add_windows(windows: DataFrame) -> DataFrame:
     added = windows.groupBy("ticker", "window_start").agg(*_sums("trades", "shares", "turnover"))
-    return added.withColumns({"vwap": F.col("turnover") / F.col("shares"), "day": utc_day("window_start")})
+    return with_hour(added.withColumn("vwap", F.col("turnover") / F.col("shares")), "window_start")
 
 
 def maintain_vwap(
@@ -104,7 +104,7 @@ def maintain_vwap(
         )
 
     stream = INDEXED_TRADES.stream(spark, source, pace.files_per_batch)
-    return merge_stream(stream, windows, _add_windows, Table(spark, target, "day"), progress, pace)
+    return merge_stream(stream, windows, _add_windows, Table(spark, target, HOURLY), progress, pace)
 
 
 def stream_quarter_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,9 @@ def stream_quarter_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes and dropped messages per topic and quarter-hour."""
-    return run_to_end(monitor_topics, spark, data_dir, TOPIC_RECORDS).drop("day")
+    return run_to_end(monitor_topics, spark, data_dir, TOPIC_RECORDS).drop(HOURLY)
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's volume-weighted price over 15 minutes, every 5 minutes."""
-    return run_to_end(maintain_vwap, spark, data_dir, INDEXED_TRADES).drop("turnover", "day")
+    return run_to_end(maintain_vwap, spark, data_dir, INDEXED_TRADES).drop("turnover", HOURLY)
