@@ -15,7 +15,7 @@ from tickloom.operators.components import component_roots
 from tickloom.operators.indicators import exponential_averages
 from tickloom.operators.joins import as_of
 from tickloom.operators.returns import quarter_hour_returns
-from tickloom.operators.tiles import return_tiles
+from tickloom.operators.tiles import spanned_tiles
 from tickloom.plans import bar_history, bar_history_sql, bar_series, market_sql
 from tickloom.plans.bar_series_sql import ORDERED_CLOSES
 from tickloom.sources.datasets import MINUTE_BARS
@@ -70,13 +70,21 @@ def test_as_of_join_equals_that_of_pandas(spark):
 
 def test_correlations_over_many_tiles(spark, awkward_dir):
     pulled = MINUTE_BARS.load(spark, awkward_dir)
-    tiles = return_tiles(quarter_hour_returns(pulled), symbols_per_tile=2)
+    tiles = spanned_tiles(quarter_hour_returns(pulled), symbols_per_tile=2, slots_per_span=20)
     assert tiles.count > 4
     assert_same_rows(correlation.closest_peers(tiles, 3), run_sql(market_sql.CLOSEST_PEERS, awkward_dir))
     groups = correlation.symbol_groups(tiles, symbols_of(pulled))
     assert_same_rows(groups, run_sql(market_sql.SYMBOL_GROUPS, awkward_dir))
 
 
+def test_a_longer_history_adds_spans_and_not_tiles_to_compare_with(spark):
+    shapes = []
+    for slots in (1_000, 25_000):
+        tiles = spanned_tiles(spark.range(300 * slots).selectExpr("string(id % 300) symbol", "id div 300 slot", "1d r"))
+        shapes.append((tiles.count, *tiles.rows.selectExpr("max(size(returns))").first()))
+    assert shapes[0] == shapes[1]
+
+
 def test_components_of_long_chains(spark):
     nodes = Random(0).sample(range(1000), 300)
     chains = nodes[:250], nodes[250:]

@@ -2,11 +2,14 @@
 
 Two symbols are compared over just the quarter-hours they share, so no index or bound can rule a pair out,
 and the arithmetic is quadratic in the number of symbols. It is done as matrix products on two tiles at a
-time. Each task reduces its products at once, to the best few peers or to a spanning forest of the links, so
-what it emits is linear in its symbols even if all of them move together.
+time, whose spans stream through one task, so the shuffle is linear in the length of the history. Each task
+reduces its products at once, to the best few peers or to a spanning forest of the links, so what it emits is
+linear in its symbols even if all of them move together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,6 @@ LINK_CORRELATION = 0.6
 RANK_DECIMALS = 9
 # Returns are constant if their variance is no more than rounding error beside their mean square.
 _CONSTANT_SHARE = 1e-12
-_SLOTS_AT_A_TIME = 2048
 _MAX_TASKS = 50_000
 
 
@@ -53,21 +55,27 @@ def _dense(tile: tuple, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return columns, returns, present
 
 
-def _shared_sums(left: tuple, right: tuple) -> np.ndarray:
-    """For each pair of symbols, the sums of 1, a, b, a², b² and ab over the quarter-hours that both have."""
-    sums = np.zeros((6, len(left.symbols), len(right.symbols)))
+def _add_shared_sums(sums: np.ndarray, left: tuple, right: tuple) -> None:
+    """For each pair of symbols, add up 1, a, b, a², b² and ab over the quarter-hours of a span that both have."""
     slots = np.intersect1d(left.slots, right.slots)
-    for start in range(0, len(slots), _SLOTS_AT_A_TIME):
-        rows, a, has_a = _dense(left, slots[start : start + _SLOTS_AT_A_TIME])
-        columns, b, has_b = _dense(right, slots[start : start + _SLOTS_AT_A_TIME])
-        factors = (has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)
-        for matrix, (first, second) in zip(sums, factors, strict=True):
-            matrix[np.ix_(rows, columns)] += first.T @ second
-    return sums
-
-
-def _compare(left: tuple, right: tuple, min_shared: int) -> _Comparison:
-    shared, a, b, aa, bb, ab = _shared_sums(left, right)
+    (rows, a, has_a), (columns, b, has_b) = _dense(left, slots), _dense(right, slots)
+    factors = (has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)
+    for matrix, (first, second) in zip(sums, factors, strict=True):
+        matrix[np.ix_(rows, columns)] += first.T @ second
+
+
+def _compare(meeting: Iterable[tuple], min_shared: int) -> _Comparison | None:
+    """Compare two tiles, or one with itself, from their rows in order of span and tile. None if no span is shared."""
+    sums = None
+    for _, rows in groupby(meeting, attrgetter("span")):
+        present = list(rows)
+        if present[0].partner == present[-1].tile:
+            left, right = present[0], present[-1]
+            sums = np.zeros((6, len(left.symbols), len(right.symbols))) if sums is None else sums
+            _add_shared_sums(sums, left, right)
+    if sums is None:
+        return None
+    shared, a, b, aa, bb, ab = sums
     spread_a, spread_b = shared * aa - a * a, shared * bb - b * b
     qualifies = (spread_a > _CONSTANT_SHARE * shared * aa) & (spread_b > _CONSTANT_SHARE * shared * bb)
     qualifies &= shared >= min_shared
@@ -82,18 +90,18 @@ def _reduce_tile_pairs(
 ) -> DataFrame:
     """Compare each tile once with itself and with each other tile, and keep what ``reduce`` makes of that."""
 
-    def compare(meeting: pd.DataFrame) -> pd.DataFrame:
-        present = list(meeting.itertuples())
-        if len(present) == 1 and present[0].partner != present[0].tile:
-            return pd.DataFrame()
-        return reduce(_compare(present[0], present[-1], min_shared))
+    def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples())
+        for _, meeting in groupby(rows, attrgetter("low", "high")):
+            if comparison := _compare(meeting, min_shared):
+                yield reduce(comparison)
 
     meetings = tiles.rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles.count - 1))))
     return (
         meetings.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .repartition(min(tiles.count * (tiles.count + 1) // 2, _MAX_TASKS), "low", "high")
-        .groupBy("low", "high")
-        .applyInPandas(compare, schema)
+        .sortWithinPartitions("low", "high", "span", "tile")
+        .mapInPandas(compare_all, schema)
     )
 
 

@@ -1,14 +1,16 @@
 """The sparse matrix of returns, quarter-hours by symbols, cut into tiles that fit a task.
 
-A tile holds all returns of some symbols and travels as one row. The longer their histories, the fewer symbols
-a tile gets, so its size stays put however the data grows.
+A tile holds the returns of some symbols. For work on one tile at a time it travels as one row, and the longer the
+histories, the fewer symbols it gets. For work on pairs of tiles their number must not grow with the history, so
+each is cut into spans of time instead. Either way a row's size stays put however the data grows.
 """
 
 import math
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import hash_bucket
@@ -16,39 +18,47 @@ from tickloom.sources.workspace import checkpointed
 
 TILE_RETURNS = 1_000_000
 TILE_SYMBOLS = 1000
+_ROW = "tile int, span bigint, symbols array<string>, slots array<bigint>, columns array<int>, returns array<double>"
 
 
 class Tiles(NamedTuple):
-    """``rows`` has one row per non-empty ``tile``, numbered below ``count``.
+    """``rows`` has one row per non-empty ``tile``, numbered below ``count``, and ``span``.
 
-    Its ``symbols`` are in code point order. The parallel arrays ``slots``, ``columns`` (places in
-    ``symbols``) and ``returns`` list its entries in order of time.
+    ``symbols`` are all those of the tile, in code point order. The parallel arrays ``slots``, ``columns`` (places
+    in ``symbols``) and ``returns`` list the row's entries in order of time.
     """
 
     rows: DataFrame
     count: int
 
 
-def _pack(returns: pd.DataFrame) -> pd.DataFrame:
-    returns = returns.sort_values("slot")
-    columns, symbols = pd.factorize(returns["symbol"].to_numpy(), sort=True)
-    tile = {
-        "tile": returns["tile"].iloc[0],
-        "symbols": symbols,
-        "slots": returns["slot"].to_numpy(),
-        "columns": columns,
-        "returns": returns["r"].to_numpy(),
-    }
-    return pd.DataFrame([tile])
+def _pack(returns: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    returns, symbols = returns.sort_values("slot"), np.sort(members["symbols"].iloc[0])
+    columns = pd.Index(symbols).get_indexer(returns["symbol"])
+    entries = {"slots": returns["slot"].to_numpy(), "columns": columns, "returns": returns["r"].to_numpy()}
+    return pd.DataFrame([{**members.iloc[0], "symbols": symbols, **entries}])
+
+
+def _tiles(returns: DataFrame, least_count: float, span: Column) -> Tiles:
+    # However few the returns, there are enough tiles for their pairs to occupy every core.
+    count = math.ceil(max(least_count, math.sqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)))
+    tiled = returns.withColumns({"tile": hash_bucket(count, "symbol"), "span": span.cast("bigint")})
+    members = tiled.groupBy("tile").agg(F.collect_set("symbol").alias("symbols"), F.collect_set("span").alias("spans"))
+    members = members.select("tile", F.explode("spans"), "symbols").toDF("tile", "span", "symbols")
+    return Tiles(tiled.groupBy("tile", "span").cogroup(members.groupBy("tile", "span")).applyInPandas(_pack, _ROW), count)
 
 
 def return_tiles(returns: DataFrame, symbols_per_tile: int = TILE_SYMBOLS) -> Tiles:
-    """Hash the symbols of quarter-hour returns into enough tiles for both their number and their entries."""
+    """Hash the symbols of quarter-hour returns into enough one-row tiles for both their number and their entries."""
     returns = checkpointed(returns)
     symbols, entries = returns.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
-    # However few the returns, there are enough tiles for their pairs to occupy every core.
-    fewest = math.sqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)
-    count = math.ceil(max(fewest, symbols / symbols_per_tile, entries / TILE_RETURNS))
-    schema = "tile int, symbols array<string>, slots array<bigint>, columns array<int>, returns array<double>"
-    tiled = returns.withColumn("tile", hash_bucket(count, "symbol")).repartition(count, "tile")
-    return Tiles(tiled.groupBy("tile").applyInPandas(_pack, schema), count)
+    return _tiles(returns, max(symbols / symbols_per_tile, entries / TILE_RETURNS), F.lit(0))
+
+
+def spanned_tiles(
+    returns: DataFrame, symbols_per_tile: int = TILE_SYMBOLS, slots_per_span: int = TILE_RETURNS // TILE_SYMBOLS
+) -> Tiles:
+    """Hash the symbols into tiles by their number alone, with one row for each span of quarter-hours."""
+    returns = checkpointed(returns)
+    (symbols,) = returns.agg(F.approx_count_distinct("symbol")).first()
+    return _tiles(returns, symbols / symbols_per_tile, F.floor(F.col("slot") / slots_per_span))

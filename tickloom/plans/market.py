@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import correlation, factor, market
 from tickloom.operators.bars import symbols_of
 from tickloom.operators.returns import quarter_hour_returns
-from tickloom.operators.tiles import return_tiles
+from tickloom.operators.tiles import return_tiles, spanned_tiles
 from tickloom.sources.datasets import MINUTE_BARS
 
 
@@ -25,13 +25,13 @@ def pooled_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_correlated_symbols(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """For each symbol, the others that move most like it."""
-    return correlation.closest_peers(return_tiles(_returns(spark, data_dir)), count)
+    return correlation.closest_peers(spanned_tiles(_returns(spark, data_dir)), count)
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that move together, directly or through a chain of others."""
     symbols = symbols_of(MINUTE_BARS.load(spark, data_dir))
-    return correlation.symbol_groups(return_tiles(_returns(spark, data_dir)), symbols)
+    return correlation.symbol_groups(spanned_tiles(_returns(spark, data_dir)), symbols)
 
 
 def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
