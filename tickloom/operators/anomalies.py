@@ -8,11 +8,12 @@ trades themselves cannot shift, and on smoothed counts, so that a thin ticker's
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROS_PER_SECOND, micros_between, utc_hour
+from tickloom.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, slot, utc_hour
 from tickloom.operators.documents import with_trade_day
 from tickloom.operators.joins import lookup
 from tickloom.operators.sketches import quantiles
 from tickloom.operators.trades import TICKER_DAY, with_prior_close
+from tickloom.sources.workspace import checkpointed
 
 ASPECTS = ["price", "size", "exchange", "hour"]
 # The surprise of a price or size that is missing, zero or negative.
@@ -31,15 +32,13 @@ _MIN_DAY_PRICES = 3
 
 
 def _day_levels(documents: DataFrame) -> DataFrame:
-    """Each ticker's typical price on each day."""
-    days = (
-        documents.where(F.col("price") > 0)
-        .groupBy(*TICKER_DAY)
-        .agg(F.count("*").alias("prices"), *quantiles("price", median=0.5))
-    )
+    """Each ticker's typical price on each day, and the ``hours`` in which it traded."""
+    price = F.when(F.col("price") > 0, F.col("price"))
+    hours = F.collect_set(slot("date_time", HOUR)).alias("hours")
+    days = documents.groupBy(*TICKER_DAY).agg(F.count(price).alias("prices"), *quantiles(price, median=0.5), hours)
     usual = F.percentile("median", 0.5, F.col("prices")).over(Window.partitionBy("ticker"))
     level = F.when(F.col("prices") >= _MIN_DAY_PRICES, F.col("median")).otherwise(usual)
-    return days.select(*TICKER_DAY, level.alias("day_level"))
+    return days.select(*TICKER_DAY, level.alias("day_level"), "hours")
 
 
 def trade_features(documents: DataFrame, bars: DataFrame) -> DataFrame:
@@ -48,10 +47,12 @@ def trade_features(documents: DataFrame, bars: DataFrame) -> DataFrame:
     That is the close of the ticker's latest bar if it is fresh (``from_bar``), or else the day's level.
     """
     dated = with_trade_day(documents)
+    days = checkpointed(_day_levels(dated))
+    priced = with_prior_close(dated, bars, days.select("ticker", F.explode("hours")))
     fresh = micros_between("bar_time", "date_time") <= FRESH_BAR_SECONDS * MICROS_PER_SECOND
     close = F.when(fresh, F.col("prior_close"))
     expected = F.coalesce(close, "day_level")
-    return lookup(with_prior_close(dated, bars), _day_levels(dated), TICKER_DAY).select(
+    return lookup(priced, days.drop("hours"), TICKER_DAY).select(
         "doc_id",
         "ticker",
         "date_time",

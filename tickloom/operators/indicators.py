@@ -17,6 +17,7 @@ from tickloom.operators.ordered import in_overlapping_blocks, rows_before, with_
 EMA_SPANS = {"ema_fast": 15, "ema_slow": 390}
 # Weights within a block may grow to e to this power, well inside the range of a double.
 _MAX_GROWTH = 200
+_FADING_ERAS = (1, 2, 3)
 
 
 def rolling_statistics(bars: DataFrame) -> DataFrame:
@@ -40,10 +41,19 @@ def rolling_statistics(bars: DataFrame) -> DataFrame:
 
 
 def _average_at_block_start(name: str, keep: float) -> Column:
-    """Fold the summaries of a symbol's earlier blocks, starting from its very first close."""
-    return F.aggregate(
-        "earlier", F.col("seed"), lambda average, block: average * F.pow(keep, block["bars"]) + block[name]
-    )
+    """The symbol's first close and its earlier blocks' own parts, each decayed by the bars since.
+
+    Parts are weighted against the start of their era, a run of bars over which weights stay within a double's
+    range. What lies further back than the eras summed here has decayed to exactly zero.
+    """
+    era_bars = int(_MAX_GROWTH / -math.log(keep))
+    before = F.col("bars_before")
+    era, into_era = F.floor(before / era_bars), before % era_bars
+    weighted = F.sum(F.col(name) / F.pow(keep, into_era + F.col("bars")))
+    by_era = Window.partitionBy("symbol").orderBy(era)
+    parts = [weighted.over(rows_before(["symbol", era], "block"))]
+    parts += [weighted.over(by_era.rangeBetween(-age, -age)) * keep ** (age * era_bars) for age in _FADING_ERAS]
+    return F.col("seed") * F.pow(keep, before) + sum(map(F.zeroifnull, parts)) * F.pow(keep, into_era)
 
 
 def exponential_averages(bars: DataFrame, spans: Mapping[str, float] = EMA_SPANS) -> DataFrame:
@@ -72,11 +82,11 @@ def exponential_averages(bars: DataFrame, spans: Mapping[str, float] = EMA_SPANS
         .withColumns(own_part)
     )
 
-    summary = F.struct(F.count("*").alias("bars"), *[F.max_by(name, step).alias(name) for name in keeps])
+    summary = [F.count("*").alias("bars"), *[F.max_by(name, step).alias(name) for name in keeps]]
     starts = (
         partial.groupBy(*block)
-        .agg(summary.alias("summary"), F.min_by("close_price", step).alias("first_close"))
-        .withColumn("earlier", F.collect_list("summary").over(rows_before(["symbol"], "block")))
+        .agg(*summary, F.min_by("close_price", step).alias("first_close"))
+        .withColumn("bars_before", F.zeroifnull(F.sum("bars").over(rows_before(["symbol"], "block"))))
         .withColumn("seed", F.first("first_close").over(Window.partitionBy("symbol").orderBy("block")))
         .select(*block, *[_average_at_block_start(name, keeps[name]).alias(f"{name}_start") for name in keeps])
     )

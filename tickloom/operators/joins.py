@@ -54,18 +54,20 @@ def _carried_into(hours: DataFrame, history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, row_hours: DataFrame | None = None) -> DataFrame:
     """Attach to each row the latest ``history`` row of its key with ``known_at`` at or before ``time``.
 
     ``history`` has at most one row per key and whole minute. It is packed into one row per key and hour: the
     entries that hold during that hour, and a bit mask of the minutes at which they begin. Each of ``rows``
     meets one such row and finds its entry by counting bits, so it is neither multiplied nor put in time order.
+    A caller that knows the distinct keys and hour slots of ``rows`` gives them as ``row_hours``, and saves a scan.
     """
     values = history.drop(key, "known_at").columns
     rows = rows.withColumn("_hour", slot(time, HOUR))
     # An hour that cannot be null attracts no filter, so both uses of `history` share its shuffles.
     history = history.withColumn("_hour", F.zeroifnull(slot("known_at", HOUR)))
-    carried = _carried_into(rows.select(key, "_hour").distinct(), history, key)
+    row_hours = rows.select(key, "_hour").distinct() if row_hours is None else row_hours.toDF(key, "_hour")
+    carried = _carried_into(row_hours, history, key)
     hours = (
         history.unionByName(carried)
         .groupBy(key, "_hour")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def rows_before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+def rows_before(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """The frame of all earlier rows with the same keys."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

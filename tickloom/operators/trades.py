@@ -193,7 +193,7 @@ def uncovered_days(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def with_prior_close(documents: DataFrame, bars: DataFrame) -> DataFrame:
+def with_prior_close(documents: DataFrame, bars: DataFrame, traded_hours: DataFrame | None = None) -> DataFrame:
     """Add ``bar_time`` and ``prior_close`` of the ticker's latest bar that ended at or before the trade."""
     history = bars.select(
         F.col("symbol").alias("ticker"),
@@ -201,4 +201,4 @@ def with_prior_close(documents: DataFrame, bars: DataFrame) -> DataFrame:
         "bar_time",
         F.col("close_price").alias("prior_close"),
     )
-    return as_of(documents, history, "ticker", "date_time")
+    return as_of(documents, history, "ticker", "date_time", traded_hours)

@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import rows_before
 from tickloom.operators.returns import SLOTS_PER_DAY
 from tickloom.sources.workspace import checkpointed
 
@@ -41,6 +40,17 @@ def _added_surplus(blocks: pd.DataFrame) -> pd.Series:
     )
 
 
+def _starting_surpluses(betas: pd.Series, lengths: pd.Series, added: pd.Series) -> pd.Series:
+    """For each symbol, the surplus that each of its blocks starts from, in one pass over their summaries."""
+    starts = []
+    for own_betas, *blocks in zip(betas, lengths, added, strict=True):
+        surpluses = [np.zeros(len(own_betas))]
+        for length, gain in zip(*blocks, strict=True):
+            surpluses.append(surpluses[-1] * (own_betas / _STEPS) ** length + gain)
+        starts.append(surpluses[:-1])
+    return pd.Series(starts)
+
+
 def _score_block(block: tuple) -> dict[str, np.ndarray]:
     surplus = _surpluses(block.returns, block.mean_square, block.betas, block.start)
     alpha_no, beta_no = np.nonzero(np.add.outer(block.alphas, block.betas) < _STEPS)
@@ -61,21 +71,18 @@ def _score_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
 def _best_candidates(blocks: DataFrame) -> DataFrame:
     """Each symbol's most likely allowed combination of its ``alphas`` and ``betas``."""
     added = F.pandas_udf(_added_surplus, "array<double>")(F.struct("returns", "mean_square", "betas"))
-    summary = F.struct(F.size("returns").alias("length"), added.alias("added"))
-
-    def through_block(surplus: Column, block: Column) -> Column:
-        decayed = F.zip_with(surplus, "betas", lambda value, beta: value * F.pow(beta / _STEPS, block["length"]))
-        return F.zip_with(decayed, block["added"], lambda carried, own: carried + own)
-
+    summary = F.struct("block", F.size("returns").alias("length"), added.alias("added"))
+    starts = F.pandas_udf(_starting_surpluses, "array<array<double>>")("betas", "history.length", "history.added")
     score = F.pandas_udf(
         _score_blocks,
         "alpha array<int>, beta array<int>, log_likelihood array<double>, next_variance array<double>",
     )
     scores = (
         blocks.withColumn("summary", summary)
-        .withColumn("earlier", F.collect_list("summary").over(rows_before(["symbol"], "block")))
-        .withColumn("start", F.aggregate("earlier", F.array_repeat(F.lit(0.0), F.size("betas")), through_block))
-        .select("symbol", "block", "start")
+        .groupBy("symbol", "betas")
+        .agg(F.sort_array(F.collect_list("summary")).alias("history"))
+        .withColumns({"block": F.col("history.block"), "start": starts})
+        .select("symbol", F.inline(F.arrays_zip("block", "start")))
         .join(blocks, ["symbol", "block"])
         # Blocks are small but costly to score, so their number of tasks must not be chosen by size.
         .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "symbol", "block")
