@@ -10,9 +10,10 @@ from pyspark.sql import datasource
 
 import tests
 from tests.building import at, land, message
-from tickloom.plans.probes import publish_probes
+from tickloom.plans.probes import publish_probes, track_lag
 from tickloom.plans.topics import report_offsets
 from tickloom.sources import broker
+from tickloom.sources.datasets import PROBE_READS
 from tickloom.streaming.ingest import INDEX, ingest_trades
 from tickloom.streaming.producer import PUBLISHED, relay_to_broker
 from tickloom.streaming.runner import Pace
@@ -95,6 +96,12 @@ def test_offsets_are_reported_straight_from_the_broker(connected, tmp_path):
     assert (extent.topic, extent.partition_no, extent.last_offset) == ("trades", 1, 7)
 
 
+def test_lag_is_measured_against_the_broker(connected, tmp_path):
+    reads = land(tmp_path, PROBE_READS, [(1, "trades", 1, offset, None, at(19, 16, offset)) for offset in (6, 7)])
+    history = track_lag(connected, "kafka://host/trades", reads, f"{tmp_path}/lag").orderBy("minute_start")
+    assert [row.lag_records for row in history.collect()] == [1, 1, 0]
+
+
 def test_records_are_sent_without_keys(connected, tmp_path):
     location = f"kafka://host?folder={tmp_path}"
     publish_probes(connected, location, "check", count=1)

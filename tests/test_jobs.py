@@ -134,3 +134,14 @@ def test_the_analysis_stores_every_part_for_other_days_and_bins(spark, awkward_d
         "residual_diagnostics": len(fitted),
     }
     assert {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
+
+
+def test_archiving_that_is_stopped_and_repeated_loses_and_doubles_nothing(spark, export, tmp_path):
+    live, archive = f"{tmp_path}/index", f"{tmp_path}/archive"
+    for _ in range(2):
+        # The second copy leaves the stores as a stop between the two commits would.
+        index.copy_index(spark, export, live)
+        index.archive_index(spark, live, archive, at(19).date(), keep_days=1)
+    archived = index.archive_index(spark, live, archive, at(19).date(), keep_days=1)
+    assert sorted(row.doc_id for row in archived.collect()) == [0, 1]
+    assert sorted(row.doc_id for row in read_table(spark, live).collect()) == [2, 3, 4, 5]

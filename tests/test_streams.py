@@ -21,7 +21,7 @@ from tickloom.sources.datasets import (
     TOPIC_RECORDS,
 )
 from tickloom.sources.tables import read_table
-from tickloom.streaming import bars, board, bursts, ingest, minute_bars, probes, producer, trades, windows
+from tickloom.streaming import bars, board, bursts, forecast, ingest, minute_bars, probes, producer, trades, windows
 from tickloom.streaming import streaming_sql as sql
 from tickloom.streaming.runner import Pace
 
@@ -77,6 +77,17 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
     assert_result(result, statement, awkward_dir)
 
 
+def test_the_live_forecast_survives_a_crash_and_publishes_each_change_once(spark, awkward_dir, tmp_path):
+    settings = f"{tmp_path}/target", f"{tmp_path}/progress", forecast.DAYS, "parquet", {"path": f"{tmp_path}/sent"}
+    for parts in ([2, 0], [1]):
+        source = deliver(TOPIC_RECORDS, parts, awkward_dir, tmp_path)
+        result = forecast.compare_forecast(spark, source, MINUTE_BARS.path(awkward_dir), *settings)
+        crash_after_writing(tmp_path / "progress")
+    assert_result(result, sql.FORECAST_AGAINST_TRADES, awkward_dir)
+    sent = spark.read.parquet(f"{tmp_path}/sent").collect()
+    assert len(sent) == len(set(sent)) and set(result.collect()) <= set(sent)
+
+
 def test_a_run_that_is_stopped_at_once_returns_and_loses_nothing(spark, awkward_dir, tmp_path):
     locations = INDEXED_TRADES.path(awkward_dir), f"{tmp_path}/target", f"{tmp_path}/progress"
     board.maintain_board(spark, *locations, pace=Pace(run_seconds=0.7))

@@ -30,12 +30,12 @@ from tickloom.plans import (
 )
 from tickloom.session import build_session
 from tickloom.streaming import bars as live_bars
-from tickloom.streaming import board, bursts, ingest, minute_bars, producer, windows
+from tickloom.streaming import board, bursts, forecast, ingest, minute_bars, producer, windows
 from tickloom.streaming import probes as live_probes
 from tickloom.streaming import trades as live_trades
 from tickloom.streaming.runner import Pace
 
-_STREAMING = [producer, ingest, live_trades, minute_bars, windows, board, bursts, live_bars, live_probes]
+_STREAMING = [producer, ingest, live_trades, minute_bars, windows, board, bursts, live_bars, forecast, live_probes]
 _BATCH = [feed, topics, probes, index, trades, bar_history, bar_series, regression, market, models, upkeep]
 _FROM_TEXT = {date: date.fromisoformat, Mapping[str, str]: json.loads}
 

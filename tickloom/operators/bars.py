@@ -96,6 +96,25 @@ def with_faults(pulled: DataFrame) -> DataFrame:
     return pulled.withColumns(flags).withColumn("faulty", F.greatest(*FAULTS))
 
 
+def repaired_bars(pulled: DataFrame, trade_bars: DataFrame) -> DataFrame:
+    """Each minute from its latest sound pull, or else from the trades, with its ``origin``.
+
+    Trades give no volume, since the feed shows only part of the market.
+    """
+    sound_pull = F.when(~F.col("faulty"), F.col("pull_id"))
+    best = [F.max_by(name, sound_pull).alias(name) for name in (*VALUES, "pull_id")]
+    minutes = with_faults(pulled).groupBy(*BAR_KEY).agg(*best, F.max("pull_id").alias("latest_pull"))
+    origin = (
+        F.when(F.col("pull_id") == F.col("latest_pull"), "latest_pull")
+        .when(F.col("pull_id").isNotNull(), "earlier_pull")
+        .when(F.col("traded").isNotNull(), "trades")
+        .otherwise("unrepaired")
+    )
+    both = minutes.join(trade_bars.select(*BAR_KEY, F.struct(*PRICES).alias("traded")), BAR_KEY, "full")
+    prices = [F.coalesce(name, f"traded.{name}").alias(name) for name in PRICES]
+    return both.select(*BAR_KEY, *prices, "volume", "pull_id", origin.alias("origin"))
+
+
 def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two sets of current bars. An incoming bar wins if it was pulled later.
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import bars, responses
+from tickloom.operators import bars, responses, trades
 from tickloom.operators.bars import BAR_KEY, FAULTS, HISTORY_BARS, VALUES, current_bars, with_bar_day
 from tickloom.operators.profiling import column_profile
-from tickloom.sources.datasets import BAR_RESPONSES, MINUTE_BARS, spread
+from tickloom.sources.datasets import BAR_RESPONSES, INDEXED_TRADES, MINUTE_BARS, spread
 from tickloom.sources.tables import Table, read_table, write_table
 from tickloom.sources.workspace import scratch_folder, staged
 
@@ -60,6 +60,26 @@ def refresh_bars(spark: SparkSession, source: str, target: str, changes: str) ->
     return changed
 
 
+def repair_bars(spark: SparkSession, source: str, index: str, target: str) -> DataFrame:
+    """Store as ``bars`` under ``target`` a history with faulty and missing minutes mended from pulls and trades.
+
+    It is sorted, so a filter on the symbol skips all other files. The table ``origins`` counts its bars by origin.
+    """
+    pulled = MINUTE_BARS.read(spark, source)
+    traded = trades.minute_bars(trades.valid_trades(INDEXED_TRADES.read(spark, index)))
+    with staged(bars.repaired_bars(pulled, traded.join(bars.symbols_of(pulled), "symbol", "left_semi"))) as repaired:
+        history = write_table(repaired.orderBy(BAR_KEY), f"{target}/bars")
+    origins = write_table(history.groupBy("origin").agg(F.count("*").alias("bars")), f"{target}/origins")
+    log.info("bars by origin: %s", dict(origins.collect()))
+    return history
+
+
+def repair_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mended history, with the origin of each bar."""
+    target = scratch_folder(spark, "repaired")
+    return repair_bars(spark, MINUTE_BARS.path(data_dir), INDEXED_TRADES.path(data_dir), target)
+
+
 def load_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table that the provider's answers give."""
     history = load_history(spark, BAR_RESPONSES.path(data_dir), scratch_folder(spark, "history"))

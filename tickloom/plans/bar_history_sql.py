@@ -1,6 +1,7 @@
 """The results of the bar-history queries in DuckDB's SQL."""
 
 from tickloom.plans.common_sql import BARS, PULLED, finite, integer, json_object
+from tickloom.plans.trades_sql import MINUTE_BARS_OF_TRADES
 from tickloom.sources.datasets import MINUTE_BARS
 
 _VALUES = "open_price, high_price, low_price, close_price, volume"
@@ -113,3 +114,20 @@ SELECT symbol, gap_start, gap_end, len(absent)::INTEGER AS missing_minutes,
     len([m FOR m IN absent IF minute(m) % 15 = 0 AND m + INTERVAL 14 MINUTE <= gap_end])::INTEGER AS empty_bins
 FROM listed WHERE len(absent) >= 15
 """
+
+REPAIRED_BARS = f"""
+WITH {PULLED},
+judged AS (SELECT *, pull_id = max(pull_id) OVER (PARTITION BY symbol, bar_time) AS is_latest FROM pulled),
+offers AS (
+    SELECT symbol, bar_time, {_VALUES}, pull_id, if(is_latest, 'latest_pull', 'earlier_pull') AS origin, 1 AS choice
+    FROM judged WHERE low_price > 0 AND volume >= 0
+        AND open_price BETWEEN low_price AND high_price AND close_price BETWEEN low_price AND high_price
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (volume, trades), 'trades' AS origin, 2 AS choice
+    FROM ({MINUTE_BARS_OF_TRADES}) WHERE symbol IN (SELECT symbol FROM pulled)
+    UNION ALL BY NAME
+    SELECT symbol, bar_time, 'unrepaired' AS origin, 3 AS choice FROM pulled
+)
+SELECT * EXCLUDE (choice) FROM offers
+QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY choice, pull_id DESC) = 1
+"""

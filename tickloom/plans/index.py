@@ -1,5 +1,6 @@
 """Upkeep of the search index, on a working copy that is stored by trade day."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from tickloom.operators.joins import absent_from
 from tickloom.operators.messages import RECORD_KEY, encode_trades, once_per_record, timed_trades
 from tickloom.sources.broker import publish, read_topics
 from tickloom.sources.datasets import FEED_SESSIONS, INDEXED_TRADES, TOPIC_RECORDS, spread
-from tickloom.sources.tables import Table, write_table
+from tickloom.sources.tables import Table, read_table, write_table
 from tickloom.sources.workspace import scratch_folder, staged
 
 STORED = ["doc_id", *DOCUMENT, "trade_day"]
+# The days on which the query runs the archiving.
+ARCHIVE_RUNS = date(2024, 12, 19), date(2024, 12, 20)
 
 
 def _as_stored(trades: DataFrame, *extra: str) -> DataFrame:
@@ -72,6 +75,24 @@ def compact_index(spark: SparkSession, source: str, index: str, removed: str) ->
         return write_table(_as_stored(kept, "copies"), index, "trade_day")
 
 
+def archive_index(spark: SparkSession, index: str, archive: str, today: date, keep_days: int) -> DataFrame:
+    """Move the documents of more than ``keep_days`` before ``today`` to the archive, and return the archive.
+
+    Only the expired days are read. They leave the index after the archive has committed them, and what the
+    archive already holds is not added again, so a run may be stopped or repeated at any point.
+    """
+    if keep_days < 0:
+        raise ValueError("the days to keep cannot be negative")
+    live, archived = Table(spark, index, "trade_day"), Table(spark, archive, "trade_day")
+    days = [day for day in live.partitions if day < str(today - timedelta(keep_days))]
+    expired = live.read(days)
+    if archived.exists:
+        expired = absent_from(expired, archived.read(days), ["doc_id", *CONTENT])
+    archived.append(expired.withColumn("archived_on", F.lit(today)))
+    live.replace(live.read([]), days)
+    return archived.read()
+
+
 def republish_index(spark: SparkSession, source: str, target: str, topic: str) -> None:
     """Publish the indexed trades as feed messages, to refill a topic or feed a new consumer."""
     encoded = encode_trades(spread(INDEXED_TRADES.read(spark, source)))
@@ -115,6 +136,40 @@ def compact_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.select("doc_id", *CONTENT, "copies")
 
 
+def archive_index(spark: SparkSession, index: str, archive: str, today: date, keep_days: int) -> DataFrame:
+    """Move the documents of more than ``keep_days`` before ``today`` to the archive, and return the archive.
+
+    Only the expired days are read. They leave the index after the archive has committed them, and what the
+    archive already holds is not added again, so a run may be stopped or repeated at any point.
+    """
+    if keep_days < 0:
+        raise ValueError("the days to keep cannot be negative")
+    live, archived = Table(spark, index, "trade_day"), Table(spark, archive, "trade_day")
+    days = [day for day in live.partitions if day < str(today - timedelta(keep_days))]
+    expired = live.read(days)
+    if archived.exists:
+        expired = absent_from(expired, archived.read(days), ["doc_id", *CONTENT])
+    archived.append(expired.withColumn("archived_on", F.lit(today)))
+    live.replace(live.read([]), days)
+    return archived.read()
+
+
+def archive_expired_trades(
+    spark: SparkSession, data_dir: str, run_days: Sequence[date] = ARCHIVE_RUNS, keep_days: int = 15
+) -> DataFrame:
+    """Where each day's and ticker's documents are after the daily archiving has run on the given days."""
+    index, archive = _working_copy(spark, data_dir), scratch_folder(spark, "archive")
+    for today in run_days:
+        archive_index(spark, index, archive, today, keep_days)
+    both = read_table(spark, archive).unionByName(read_table(spark, index), allowMissingColumns=True)
+    return both.groupBy("trade_day", "ticker", "archived_on").agg(
+        F.count("*").alias("documents"),
+        total("trade_size").alias("shares"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("doc_id").alias("last_doc_id"),
+    )
+
+
 def republish_indexed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The republished messages, read back as text."""
     target = scratch_folder(spark, "topic")

@@ -67,3 +67,12 @@ PUBLISHABLE_DOCUMENTS = """
 SELECT doc_id, ticker, price, exchange_id, trade_size, epoch_us(date_time) AS micros FROM indexed_trades
 WHERE COLUMNS(*) IS NOT NULL AND abs(epoch_us(date_time)) <= 9223372036854775 ORDER BY doc_id
 """
+
+ARCHIVED_DAYS = """
+SELECT date_time::DATE AS trade_day, ticker,
+    CASE WHEN DATE '2024-12-19' - date_time::DATE > 15 THEN DATE '2024-12-19'
+        WHEN DATE '2024-12-20' - date_time::DATE > 15 THEN DATE '2024-12-20' END AS archived_on,
+    count(*) AS documents, coalesce(sum(trade_size), 0)::BIGINT AS shares,
+    min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
+FROM indexed_trades GROUP BY ALL
+"""

@@ -2,17 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import correlation, factor, market
+from tickloom.operators import correlation, factor, market, portfolio
 from tickloom.operators.bars import symbols_of
 from tickloom.operators.returns import quarter_hour_returns
 from tickloom.operators.tiles import return_tiles, spanned_tiles
 from tickloom.sources.datasets import MINUTE_BARS
+from tickloom.sources.tables import write_table
+from tickloom.sources.workspace import scratch_folder
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_hour_returns(MINUTE_BARS.load(spark, data_dir))
 
 
+def backtest_portfolio(spark: SparkSession, source: str, target: str, cost: float = 0.0001) -> DataFrame:
+    """Store the daily results of trading all symbols long and short on their returns of the trading day before."""
+    return write_table(portfolio.daily_results(quarter_hour_returns(MINUTE_BARS.read(spark, source)), cost), target)
+
+
+def backtest_return_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether yesterday's returns pay: each day's profit before and after costs, and the equity it compounds to."""
+    return backtest_portfolio(spark, MINUTE_BARS.path(data_dir), scratch_folder(spark, "backtest"))
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's returns regressed on those of the rest of the market."""
     return market.betas(_returns(spark, data_dir))

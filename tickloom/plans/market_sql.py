@@ -42,3 +42,29 @@ FROM reachable GROUP BY symbol
 """
 
 BIN_RETURNS = f"WITH {QUARTER_HOUR_RETURNS} FROM bin_returns ORDER BY symbol, bin_start"
+
+PORTFOLIO_RESULTS = f"""
+WITH {QUARTER_HOUR_RETURNS},
+timed AS (SELECT symbol, bin_start::DATE AS trade_day, epoch(bin_start)::BIGINT // 900 % 96 AS clock, r FROM bin_returns),
+days AS (SELECT trade_day, lag(trade_day) OVER (ORDER BY trade_day) AS day_before FROM timed GROUP BY trade_day),
+grid AS (FROM days, (SELECT DISTINCT symbol FROM timed), range(97) AS clocks(clock) WHERE day_before IS NOT NULL),
+tilted AS (
+    SELECT *, signal - avg(signal) OVER bin AS tilt, max(signal) OVER bin - min(signal) OVER bin AS span
+    FROM grid LEFT JOIN timed USING (symbol, trade_day, clock)
+    LEFT JOIN (SELECT symbol, trade_day AS day_before, clock, r AS signal FROM timed) USING (symbol, day_before, clock)
+    WINDOW bin AS (PARTITION BY trade_day, clock)
+),
+weighted AS (
+    SELECT *, coalesce(if(span > 1e-9, tilt / sum(abs(tilt)) OVER (PARTITION BY trade_day, clock), 0), 0) AS weight
+    FROM tilted
+),
+traded AS (
+    SELECT *, abs(weight - lag(weight, 1, 0) OVER (PARTITION BY symbol, trade_day ORDER BY clock)) AS change FROM weighted
+),
+daily AS (
+    SELECT trade_day, sum(weight * coalesce(r, 0)) AS gross_return, sum(change) AS turnover,
+        gross_return - 0.0001 * turnover AS net_return
+    FROM traded GROUP BY trade_day
+)
+SELECT *, product(1 + net_return) OVER (ORDER BY trade_day) AS equity FROM daily
+"""

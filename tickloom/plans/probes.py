@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import probes
+from tickloom.operators import lag, probes
 from tickloom.operators.probes import MESSAGES_PER_RUN
 from tickloom.sources import synthetic
-from tickloom.sources.broker import publish
+from tickloom.sources.broker import is_broker, publish, read_topics
 from tickloom.sources.datasets import PROBE_READS, PROBE_SENDS
 from tickloom.sources.tables import write_table
 from tickloom.sources.workspace import scratch_folder
@@ -24,6 +24,20 @@ def check_broker(
     return write_table(verdicts, target)
 
 
+def track_lag(spark: SparkSession, sends: str, reads: str, target: str) -> DataFrame:
+    """Store how far the checks' consumer group was behind each partition. ``sends`` may be a broker's topics."""
+    if is_broker(sends):
+        sent = read_topics(spark, sends).withColumnRenamed("appended_at", "sent_at")
+    else:
+        sent = PROBE_SENDS.read(spark, sends)
+    return write_table(lag.lag_history(sent, PROBE_READS.read(spark, reads)), target)
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread records and the oldest one waiting, per partition and minute."""
+    return track_lag(spark, PROBE_SENDS.path(data_dir), PROBE_READS.path(data_dir), scratch_folder(spark, "lag"))
+
+
 def broker_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every run."""
     target = scratch_folder(spark, "verdicts")

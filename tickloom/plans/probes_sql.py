@@ -47,3 +47,22 @@ SELECT run_id, seq_no, outcome, read_count, (
 ) AS stored_copies
 FROM traced t
 """
+
+LAG_HISTORY = """
+WITH sends AS (FROM probe_sends WHERE partition_no IS NOT NULL AND record_offset IS NOT NULL),
+minutes AS (
+    SELECT topic, partition_no, date_trunc('minute', sent_at) AS minute_start FROM sends
+    UNION SELECT topic, partition_no, date_trunc('minute', read_at) FROM probe_reads
+),
+progress AS (
+    SELECT m.*, max(record_offset) AS read_offset FROM minutes m LEFT JOIN probe_reads r
+        ON m.topic = r.topic AND m.partition_no = r.partition_no AND date_trunc('minute', read_at) <= minute_start
+    GROUP BY ALL
+)
+SELECT p.topic, p.partition_no, minute_start, max(record_offset) AS sent_offset, read_offset,
+    count(DISTINCT record_offset) FILTER (record_offset > read_offset OR read_offset IS NULL) AS lag_records,
+    min(sent_at) FILTER (record_offset > read_offset OR read_offset IS NULL) AS oldest_waiting_at
+FROM progress p LEFT JOIN sends s
+    ON p.topic = s.topic AND p.partition_no = s.partition_no AND date_trunc('minute', sent_at) <= minute_start
+GROUP BY p.topic, p.partition_no, minute_start, read_offset
+"""

@@ -43,14 +43,14 @@ _TWO_DAY_MODELS = f"""{_BINS},
     days AS (SELECT DISTINCT symbol, DATE '2024-12-19' AS predictor_day, DATE '2024-12-20' AS target_day FROM bars),
     {MODELS_OF_DAYS}"""
 
-_CLOCK_MEANS = f"""
+CLOCK_MEANS = f"""
     clock_means AS (
         SELECT symbol, bar_time::DATE AS bar_day, {clock_bin("bar_time")}::TIMESTAMP::TIME AS clock,
             avg(sr) AS mean_sr, avg(close_price) AS mean_close
         FROM all_returns GROUP BY ALL
     )"""
 
-_CLOCK_MODELS = f"""{_CLOCK_MEANS},
+_CLOCK_MODELS = f"""{CLOCK_MEANS},
     pairs AS (
         SELECT symbol, a.mean_sr AS x, b.mean_close AS y FROM clock_means a JOIN clock_means b USING (symbol, clock)
         WHERE a.bar_day = '2024-12-19' AND b.bar_day = '2024-12-20' AND x IS NOT NULL AND y IS NOT NULL
@@ -109,7 +109,7 @@ SELECT symbol AS ticker, pairs, intercept, slope, r_squared FROM models
 """
 
 WALK_FORWARD_ERRORS = f"""
-WITH {RETURNS}, {_CLOCK_MEANS},
+WITH {RETURNS}, {CLOCK_MEANS},
 numbered AS (SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY bar_day) AS day_no FROM clock_means),
 pairs AS (
     SELECT symbol, b.day_no, b.bar_day, a.mean_sr AS x, a.mean_close AS naive, b.mean_close AS y

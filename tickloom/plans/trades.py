@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import sketches, trades
 from tickloom.operators.bars import current_bars, priced_bars, with_bar_day
+from tickloom.operators.order_flow import order_flow
 from tickloom.operators.trades import valid_trades
 from tickloom.sources.datasets import INDEXED_TRADES, MINUTE_BARS
 from tickloom.sources.tables import write_table
@@ -37,6 +38,11 @@ def top_tickers_by_volume(spark: SparkSession, data_dir: str, count: int = 10) -
     return trades.volume_leaders(INDEXED_TRADES.load(spark, data_dir), count)
 
 
+def signed_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's net buying per quarter-hour, with the side of each trade inferred from its price."""
+    return order_flow(valid_trades(INDEXED_TRADES.load(spark, data_dir)))
+
+
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each ticker's typical and extreme prices and sizes."""
     return sketches.trade_quantiles(valid_trades(INDEXED_TRADES.load(spark, data_dir)))

@@ -8,9 +8,10 @@ from tickloom.plans.common_sql import (
     TRADES_ONCE,
     VALID_TRADES,
     clock_bin,
+    line,
     trades_of,
 )
-from tickloom.plans.regression_sql import MODELS_OF_DAYS, NUMBERED_BINS
+from tickloom.plans.regression_sql import CLOCK_MEANS, MODELS_OF_DAYS, NUMBERED_BINS
 
 FORWARDED_FRAMES = """
 SELECT DISTINCT session_id, seq_no, topic, message, strlen(message)::INTEGER AS payload_bytes
@@ -138,3 +139,25 @@ SELECT ticker AS symbol, date_trunc('minute', date_time) AS bar_time,
     last(price ORDER BY date_time, price) AS close_price, sum(trade_size)::BIGINT AS volume, count(*) AS trades
 FROM valid GROUP BY ALL
 """
+
+FORECAST_AGAINST_TRADES = f"""
+WITH {RETURNS}, {CLOCK_MEANS}, {TRADES},
+pairs AS (
+    SELECT symbol, a.mean_sr AS x, b.mean_close AS y FROM clock_means a JOIN clock_means b USING (symbol, clock)
+    WHERE a.bar_day = '2024-12-18' AND b.bar_day = '2024-12-19' AND x IS NOT NULL AND y IS NOT NULL
+),
+models AS (SELECT symbol, {line()} FROM pairs GROUP BY symbol),
+forecasts AS (
+    SELECT symbol, (DATE '2024-12-20' + clock)::TIMESTAMPTZ AS bin_start, intercept + slope * mean_sr AS predicted
+    FROM clock_means JOIN models USING (symbol) WHERE bar_day = '2024-12-19' AND predicted IS NOT NULL
+),
+closes AS (
+    SELECT ticker AS symbol, date_trunc('minute', date_time) AS bar_time, last(price ORDER BY date_time, price) AS price
+    FROM trades WHERE trades.price > 0 AND date_time::DATE = '2024-12-20' GROUP BY ALL
+),
+actuals AS (
+    SELECT symbol, {clock_bin("bar_time")} AS bin_start, count(*) AS closed, avg(price) AS actual FROM closes GROUP BY ALL
+)
+SELECT symbol, bin_start, predicted, coalesce(closed, 0)::INTEGER AS minutes, actual, actual - predicted AS forecast_error
+FROM forecasts FULL JOIN actuals USING (symbol, bin_start)
+"""
