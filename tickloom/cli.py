@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -37,14 +37,15 @@ from tickloom.streaming.runner import Pace
 
 _STREAMING = [producer, ingest, live_trades, minute_bars, windows, board, bursts, live_bars, forecast, live_probes]
 _BATCH = [feed, topics, probes, index, trades, bar_history, bar_series, regression, market, models, upkeep]
+_MODULES = (*_STREAMING, *_BATCH)
 _FROM_TEXT = {date: date.fromisoformat, Mapping[str, str]: json.loads}
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: tuple[ModuleType, ...] = _MODULES) -> dict[str, Callable]:
     """The jobs and queries by command name: the public functions that take a session first."""
     return {
         name.replace("_", "-"): function
-        for module in (*_STREAMING, *_BATCH)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if next(iter(inspect.signature(function).parameters)) == "spark"
@@ -74,10 +75,10 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 @cache
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description="Spark jobs for stock trades and minute bars.")
+def _parser(modules: tuple[ModuleType, ...]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Run a Spark job or query.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         text = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(function=function, save_to=None)
@@ -87,9 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_command(arguments: Sequence[str] | None, start_session: Callable[[str], SparkSession]) -> None:
+def run_command(
+    arguments: Sequence[str] | None,
+    start_session: Callable[[str], SparkSession],
+    modules: tuple[ModuleType, ...] = _MODULES,
+) -> None:
     """Run the job or query that a command line names. A session is started only if the line is valid."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     function, save_to = options.pop("function"), options.pop("save_to")
     if "pace" in inspect.signature(function).parameters:
         options["pace"] = Pace(**{name: options.pop(name) for name in inspect.signature(Pace).parameters})
@@ -100,7 +105,7 @@ def run_command(arguments: Sequence[str] | None, start_session: Callable[[str],
         result.show()
 
 
-def main() -> None:
+def main(modules: tuple[ModuleType, ...] = _MODULES) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    run_command(None, build_session)
+    run_command(None, build_session, modules)
