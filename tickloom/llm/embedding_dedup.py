@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.multi_index import MultiIndex
-from tickloom.llm.vectors import as_matrix, has_direction, sample_matrix, unit_rows
+from tickloom.llm.vectors import as_matrix, has_direction, sample_matrix, unit_rows, vector_digest
 from tickloom.operators.components import component_roots
 from tickloom.operators.joins import lookup
 from tickloom.sources.workspace import Stage, checkpointed, staging
@@ -32,9 +32,8 @@ _FOUND = "node bigint, links bigint, other bigint"
 def _identified(embeddings: DataFrame) -> DataFrame:
     """Add the ``space`` within which a vector is compared and, if it can link at all, a 128-bit ``digest``."""
     space = F.struct("label", F.size("embedding").alias("width"))
-    digest = F.struct(*(F.xxhash64(F.lit(half), space, "embedding").alias(half) for half in ("high", "low")))
-    comparable = has_direction() & F.col("label").isNotNull()
-    return embeddings.select("vec_id", "embedding", space.alias("space"), F.when(comparable, digest).alias("digest"))
+    digest = F.when(has_direction() & F.col("label").isNotNull(), vector_digest(space))
+    return embeddings.select("vec_id", "embedding", space.alias("space"), digest.alias("digest"))
 
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:

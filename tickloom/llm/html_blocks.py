@@ -125,7 +125,7 @@ class _Reader:
             self._close()
         self.end_block()
         name, words, hidden = _describe(attribute_text) if attribute_text else ("", set(), False)
-        page_header = tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])
+        page_header = "header" in words | {tag} and (self.current.parent is None or "site" in words)
         furniture = hidden or page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         self.current = Element(self.current, tag, _token(self.current, f"{tag}.{name}"), furniture)
         self.page.elements.append(self.current)

@@ -26,6 +26,7 @@ MIN_PAGES = 3
 MIN_SHARE = 0.05
 # A line that stands among varying ones could be common by chance, so it takes more pages to call it fixed.
 _MIN_PAGES_AMONG_CONTENT = 8
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKENS = pa.list_(pa.struct({name: pa.int64() for name in ("token", "parent", "is_text", "count", "chars")}))
 
 
@@ -42,7 +43,7 @@ class _Token(NamedTuple):
 
 
 def _host() -> Column:
-    return F.nullif(F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
 def _html() -> Column:
@@ -120,9 +121,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     )
     recurring = checkpointed(vectors.where(F.col("pages") >= min_pages))
     hosts = recurring.where(F.col("parent").isNull()).select("host", F.col("pages").alias("all_pages"))
-    frequent = recurring.join(hosts, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
+    frequent = lookup(recurring, hosts, ["host"], "inner").where(F.col("pages") >= min_share * F.col("all_pages"))
     schema = "host string, fixed array<bigint>, slots map<bigint, double>"
-    return checkpointed(frequent.groupBy(F.xxhash64("host"), "host").applyInArrow(_nest_classes, schema))
+    return checkpointed(frequent.groupBy("host").applyInArrow(_nest_classes, schema))
 
 
 def _article_slot(page: Page, varying: list[Block], slots: dict[int, float]) -> Element:

@@ -4,7 +4,7 @@ Vectors and queries are range-partitioned by their key on each curve and cut int
 is scored against a window of blocks around its own, and the best of all its windows are merged. How wide a window
 must be depends on the data, so it is measured: some queries are answered by brute force, and the window is the
 narrowest that holds enough of their true neighbours. Vectors without structure need windows that cover much of the
-table; clustered ones need a few blocks.
+table; clustered ones need a few blocks. Exact copies are searched for once, however many rows hold them.
 """
 
 import logging
@@ -13,13 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_heads, unroll
 from tickloom.llm.frames import bounded_sample, with_position
 from tickloom.llm.hilbert import Curves
-from tickloom.llm.vectors import as_matrix, has_direction, sample_matrix
+from tickloom.llm.vectors import as_matrix, has_direction, sample_matrix, vector_digest
 from tickloom.sources.workspace import checkpointed, staging
 
 NEIGHBOURS = 20
@@ -31,12 +31,12 @@ TRIAL_QUERIES = 256
 # A task scores the queries of up to so many blocks against the vectors of up to so many.
 _QUERY_BLOCKS, _VECTOR_BLOCKS = 32, 8
 _SCORES_AT_ONCE = 1 << 20
-_HITS = "query bigint, query_id bigint, rows array<bigint>, ids array<bigint>, scores array<double>"
+_HITS = "query bigint, rows array<bigint>, ids array<bigint>, scores array<double>"
 
 _log = logging.getLogger(__name__)
 
 
-def _best_hits(k: int, query: np.ndarray, query_id: np.ndarray, *hits: np.ndarray) -> pa.RecordBatch:
+def _best_hits(k: int, query: np.ndarray, *hits: np.ndarray) -> pa.RecordBatch:
     """From single hits (row, id and score), one record per query with its ``k`` best different rows in order."""
     row, vec_id, score = hits
     order = np.lexsort((row, vec_id, -score, query))
@@ -44,8 +44,7 @@ def _best_hits(k: int, query: np.ndarray, query_id: np.ndarray, *hits: np.ndarra
     rank = unroll(np.diff(np.flatnonzero(run_heads(query[order])), append=len(order)))[1]
     order, firsts = order[rank < k], np.flatnonzero(rank[rank < k] == 0)
     lists = [list_array(values[order], np.append(firsts, len(order))) for values in hits]
-    names = ["query", "query_id", "rows", "ids", "scores"]
-    return pa.record_batch([query[order[firsts]], query_id[order[firsts]], *lists], names)
+    return pa.record_batch([query[order[firsts]], *lists], ["query", "rows", "ids", "scores"])
 
 
 def _score(k: int, queries: pa.Table, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -57,16 +56,16 @@ def _score(k: int, queries: pa.Table, vectors: pa.Table) -> Iterator[pa.RecordBa
     for width in np.intersect1d(queries["width"], vectors["width"]):
         sides = [side.filter(side["width"].to_numpy() == width) for side in (queries, vectors)]
         asked, held = (as_matrix(side["embedding"]).T.copy() for side in sides)
-        (query, query_id), (row, vec_id) = ((side["row"].to_numpy(), side["vec_id"].to_numpy()) for side in sides)
+        query, row, vec_id = sides[0]["row"].to_numpy(), sides[1]["row"].to_numpy(), sides[1]["vec_id"].to_numpy()
         rounding = width * 1e-15 * np.abs(asked).sum(axis=0) * np.abs(held).max()
-        step, last = max(1, _SCORES_AT_ONCE // len(row)), max(0, len(row) - k - 1)
+        step, last = max(1, _SCORES_AT_ONCE // len(row)), max(0, len(row) - k)
         for start in range(0, len(query), step):
             rough = asked[:, start : start + step].T @ held
             floor = np.partition(rough, last, axis=1)[:, last] - rounding[start : start + step]
-            asking, found = np.nonzero((rough >= floor[:, None]) & (query[start : start + step, None] != row))
+            asking, found = np.nonzero(rough >= floor[:, None])
             asking += start
             exact = sum(ours[asking] * theirs[found] for ours, theirs in zip(asked, held))
-            yield _best_hits(k, query[asking], query_id[asking], row[found], vec_id[found], exact)
+            yield _best_hits(k, query[asking], row[found], vec_id[found], exact)
 
 
 def _merge(hits: DataFrame, k: int) -> DataFrame:
@@ -75,10 +74,10 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            query, query_id, *lists = pa.concat_batches([*(rows.cast(batch.schema) for rows in held), batch]).columns
+            query, *lists = pa.concat_batches([*(rows.cast(batch.schema) for rows in held), batch]).columns
             owner = unroll(lists[0].value_lengths().to_numpy())[0]
             singles = (values.flatten().to_numpy() for values in lists)
-            best = _best_hits(k, query.to_numpy()[owner], query_id.to_numpy()[owner], *singles)
+            best = _best_hits(k, query.to_numpy()[owner], *singles)
             yield best[:-1]
             held = [best[-1:]]
         yield from held
@@ -86,34 +85,44 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     return hits.repartition("query").sortWithinPartitions("query").mapInArrow(merge_sorted, _HITS)
 
 
-def _along_curves(vectors: DataFrame, curves: Curves, block_vectors: int) -> DataFrame:
-    """Every vector, and every query once more, with its ``block`` on each ``curve``. Equal keys span blocks."""
+def _points(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among the best ``k``, and once more each distinct vector that ``asks``.
+
+    Copies tie and ties go by id, so no copy after the first ``k`` can be in any answer.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id", "row"))
+    answers = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).withColumn("asks", F.lit(False))
+    return answers.union(vectors.where("asks").withColumn("copy_no", copy_no).where("copy_no = 1")).drop("copy_no")
+
+
+def _along_curves(points: DataFrame, curves: Curves, block_vectors: int) -> DataFrame:
+    """Every point with its ``block`` on each ``curve``. Equal keys span blocks."""
 
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array, asks: pa.Array) -> pa.Array:
         matrix = curves.keys(as_matrix(embeddings, curves.width), asks.to_numpy(zero_copy_only=False))
         return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
-    points = vectors.withColumn("asks", F.lit(False)).union(vectors.where("asks"))
     keyed = points.withColumn("keys", keys.asNondeterministic()("embedding", "asks"))
     keyed = keyed.select(*points.columns, F.posexplode("keys").alias("curve", "key"))
-    ordered = with_position(keyed, ["curve", "key", F.desc("asks"), "vec_id", "row"], checkpointed)
+    ordered = with_position(keyed, ["curve", "width", "key", "vec_id", "row", "asks"], checkpointed)
     block = F.floor((F.col("position") - F.col("curve").cast("bigint") * points.count()) / block_vectors)
     return ordered.select(*points.columns, "curve", block.alias("block"))
 
 
-def _measure_reach(vectors: DataFrame, placed: DataFrame, k: int, recall: float, trial_queries: int) -> int:
+def _measure_reach(points: DataFrame, placed: DataFrame, k: int, recall: float, trial_queries: int) -> int:
     """The fewest blocks on either side within which ``recall`` of the trial queries' true neighbours lie."""
-    trials = bounded_sample(vectors.where("asks"), trial_queries, "vec_id").toArrow()
+    trials = bounded_sample(points.where("asks"), trial_queries, "vec_id").toArrow()
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _score(k, trials, pa.table(batch))
 
-    truth = _merge(vectors.mapInArrow(score_all, _HITS), k).select("query", F.explode("rows")).collect()
+    best = _merge(points.where(~F.col("asks")).mapInArrow(score_all, _HITS), k)
+    truth = [(query, row) for query, row in best.select("query", F.explode("rows")).collect() if query != row]
     if not truth:
         return 1
-    wanted = vectors.sparkSession.createDataFrame(pa.table({"row": np.unique(truth)}))
+    wanted = points.sparkSession.createDataFrame(pa.table({"row": np.unique(truth)}))
     blocks = placed.join(F.broadcast(wanted), "row").groupBy("asks", "row")
     blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("curve", "block")))["block"])
     blocks_of = {(asks, row): np.array(on_curves) for asks, row, on_curves in blocks.collect()}
@@ -134,7 +143,7 @@ def _search_windows(placed: DataFrame, k: int, reach: int) -> DataFrame:
         low, high = F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(last))
         return F.explode(F.sequence(F.floor(low / run), F.floor(high / run)))
 
-    def tiles(side: DataFrame, query_run: Column, vector_run: Column):
+    def tiles(side: DataFrame, query_run: Column, vector_run: Column) -> GroupedData:
         runs = side.withColumn("query_run", query_run).withColumn("vector_run", vector_run)
         return runs.groupBy("curve", "query_run", "vector_run")
 
@@ -172,12 +181,19 @@ def nearest_neighbours(
         F.col("vec_id").cast("bigint"),
         "embedding",
         F.size("embedding").alias("width"),
+        vector_digest().alias("digest"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
+    # The search takes one more than k, since it also finds the query's own row.
     with staging() as stage:
         vectors = stage(usable)
-        fitted = Curves.fit(sample_matrix(vectors.select("vec_id", "embedding"), sample_vectors), curves)
-        placed = _along_curves(vectors, fitted, block_vectors)
-        reach = _measure_reach(vectors, placed, k, target_recall, trial_queries)
-    best = _merge(_search_windows(placed, k, reach), k).select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return best.select("query_id", F.col("pos") + 1, "col.ids", "col.scores").toDF("query_id", "rank", "vec_id", "score")
+        points = stage(_points(vectors, k + 1))
+        searches = points.where("asks").select("digest", F.col("row").alias("query"))
+        askers = checkpointed(vectors.where("asks").join(searches, "digest").select("query", "row", "vec_id"))
+        fitted = Curves.fit(sample_matrix(points.select("vec_id", "embedding"), sample_vectors), curves)
+        placed = _along_curves(points.drop("digest"), fitted, block_vectors)
+        reach = _measure_reach(points, placed, k + 1, target_recall, trial_queries)
+    others = F.filter(F.arrays_zip("rows", "ids", "scores"), lambda hit: hit["rows"] != F.col("row"))
+    found = askers.join(_merge(_search_windows(placed, k + 1, reach), k + 1), "query")
+    ranked = found.select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, k)))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")

@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The given columns of a data folder's table, spread over all cores."""
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns))
 
@@ -31,7 +31,7 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "documents", "doc_id", "text")
+    return _table(spark, data_dir, "documents", "doc_id", "text")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the template of its host."""
-    pages = load_table(spark, data_dir, "pages", "page_id", "url", "html")
+    pages = _table(spark, data_dir, "pages", "page_id", "url", "html")
     texts = html_templates.extract_text(pages, html_templates.deduce_templates(pages))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -15,6 +15,11 @@ def has_direction() -> Column:
     return F.coalesce((largest > 0) & (largest < np.inf) & ~F.exists("embedding", F.isnull), F.lit(False))
 
 
+def vector_digest(*others: Column) -> Column:
+    """128 bits that stand for ``embedding`` and the other values."""
+    return F.struct(*(F.xxhash64(F.lit(half), "embedding", *others).alias(half) for half in ("high", "low")))
+
+
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """One row of doubles per embedding, cut or padded with zeros to ``width``, by default the median length."""
     values, offsets = flat_lists(embeddings if isinstance(embeddings, pa.Array) else embeddings.combine_chunks())
