@@ -11,8 +11,9 @@ from tickloom.llm import bpe
 from tickloom.llm.queries import token_round_trip
 
 FRAGMENTS = [
-    *"aZé中😀1٣²!.-_'\0\x1c\x85\xa0 　́﻿\U0010ffff \t\n\r",
-    *["'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "'r", "  ", "the", "aaa", "<|endoftext|>", "<|endof", "text|>"],
+    *"aZé中😀1٣²!.-_'\0\x1c\x85\xa0\u2028\u3000\u0301\ufeff\U0010ffff \t\n\r",
+    *["'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "'r"],
+    *["  ", "the", "aaa", "<|endoftext|>", "<|endof", "text|>"],
 ]
 
 

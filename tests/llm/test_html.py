@@ -22,7 +22,7 @@ def unmarked_page(number):
     paragraphs += ["A line that many articles share."] * (number % 3 == 1)
     body = "".join(f"<p>{text}</p>" for text in [paragraphs[0], "Sign up for our weekly letter.", *paragraphs[1:]])
     offer = '<div class="k">Half price today.</div>' * (number % 2)
-    remarks = "".join(f'<div class="r"><p>{prose(12, number + at)}</p><div>Answer</div></div>' for at in range(number % 3))
+    remarks = f'<div class="r"><p>{prose(12, 8_000 + number)}</p><div>Answer</div></div>' * (number % 3)
     html = (
         f'<div class="a"><a href="/">Home</a> <a href="/n">News</a></div><div class="b"><div class="c{number}">'
         f'<h2>{title}</h2>{offer}{body}</div><div class="d">{prose(30, 7_000 + number)}</div>'
@@ -39,7 +39,7 @@ def unmarked_page(number):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div></div>e", ["a", "b", "c", "d", "e"]),
         ('<nav>n</nav><p>a<span class="ad">x<span>y</span></span>b<button>z</button></p><p hidden>h', ["ab"]),
         ("<header>site</header><article><header><h1>t</h2></header>a<footer>f</footer></article>", ["t", "a"]),
-        ('<form><div class="with sidebar"><h1>t</h1><p>long text</p></div></form><form>find</form>', ["t", "long text"]),
+        ('<form><div class="my sidebar"><h1>t</h1><p>long text</p></div></form><form>find</form>', ["t", "long text"]),
         ('<p>a</p><div id="userComments"><article><p>b</p></article></div><a href="cut', ["a"]),
     ],
 )
@@ -56,7 +56,7 @@ def test_only_the_template_can_find_unmarked_articles(spark):
 
 
 def test_odd_pages(spark):
-    long, shared = prose(90_000, 1), "".join(f"<p>{prose(50, seed)}</p>" for seed in (2, 3))
+    long, shared = prose(90_000, 1), prose(100, 2)
     cases = [
         (1, "http://a.example/1", None, ""),
         (2, None, "", ""),
@@ -64,7 +64,7 @@ def test_odd_pages(spark):
         (4, "http://b.example/", "<div>" * 20_000 + long, long),
         (5, "http://c.example/", "<main><h1>t</h1><div><p>one two three</p></div></main>", "t\none two three"),
         *[(6, "http://d.example/", "<nav>n</nav><article><h1>t</h1><p>same</p></article>", "t\nsame")] * 9,
-        *((10 + at, "http://e.example/", f"{shared}<p>{at}", f"{prose(50, 2)}\n{prose(50, 3)}\n{at}") for at in range(9)),
+        *((10 + at, "http://e.example/", f"<p>{shared}<p>{at}", f"{shared}\n{at}") for at in range(9)),
     ]
     pages = with_clutter(pages_of(spark, [case[:3] for case in cases]), "host", "text", "fixed", "tokens")
     found = extract_text(pages, deduce_templates(pages)).collect()

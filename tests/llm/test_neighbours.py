@@ -59,7 +59,8 @@ def test_odd_rows_and_ties(spark):
 def test_copies_of_one_vector_tie_by_id(spark):
     embeddings = embeddings_of(spark, [(at, [0.1, 0.7, 0.3], 1) for at in range(600)])
     found = nearest_neighbours(embeddings, F.col("vec_id") % 200 == 0, k=2, block_vectors=20).collect()
-    assert sorted(row[:3] for row in found) == [(0, 1, 1), (0, 2, 2), (200, 1, 0), (200, 2, 1), (400, 1, 0), (400, 2, 1)]
+    expected = [(0, 1, 1), (0, 2, 2), (200, 1, 0), (200, 2, 1), (400, 1, 0), (400, 2, 1)]
+    assert sorted(row[:3] for row in found) == expected
 
 
 def test_query_reaches_its_recall(spark, sample_dir):

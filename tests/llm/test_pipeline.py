@@ -32,7 +32,8 @@ def test_every_stage_takes_effect(spark, tmp_path, vocabulary):
     texts = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect():
         texts[piece.doc_id] = texts.get(piece.doc_id, b"") + piece.ids
-    whole = spark.createDataFrame([(at, ids[: -bpe.ID_BYTES]) for at, ids in texts.items()], "doc_id bigint, ids binary")
+    unended = [(doc_id, ids[: -bpe.ID_BYTES]) for doc_id, ids in texts.items()]
+    whole = spark.createDataFrame(unended, "doc_id bigint, ids binary")
     edited = {42: f"{prose(150, 42)}AB", 43: f"{prose(150, 43)}CD", 44: f"{prose(150, 44)} [EMAIL]", 47: planted[47]}
     assert dict(bpe.decode(whole, vocabulary).drop("ids").collect()) == clean | edited
 

@@ -41,8 +41,9 @@ def test_odd_rows_and_labels(spark):
     good = [(number, prose(150, number)) for number in range(60)]
     good += [good[0], (None, prose(200, 70)), (71, prose(60_000, 71))]
     junk = [(100 + number, "!!! ".join(prose(150, number).upper().split())) for number in range(20)]
-    documents = with_clutter(documents_of(spark, [*good, *junk, (80, None), (81, ""), (82, " \n")]), "good", "kept", "key")
-    marks = [*((number, 1) for number in range(40)), (71, 1), (100, 0), (101, 0), (101, 1), (None, 0), (50, None), (80, 1)]
+    blank = [(80, None), (81, ""), (82, " \n")]
+    documents = with_clutter(documents_of(spark, good + junk + blank), "good", "kept", "key")
+    marks = [(number, 1) for number in (*range(40), 71, 80, 101)] + [(100, 0), (101, 0), (None, 0), (50, None)]
     kept = drop_poor_documents(documents, labels_of(spark, marks))
     assert kept.columns == documents.columns
     assert unordered(row[:2] for row in kept.collect()) == unordered(good)

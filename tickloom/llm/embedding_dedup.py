@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.multi_index import MultiIndex
@@ -53,7 +53,7 @@ def _cells_to_visit(index: MultiIndex, batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch.append_column("cells", pa.array(visited, pa.list_(pa.int64())))
 
 
-def _tiles(nodes: DataFrame, index: MultiIndex, tile_vectors: int, stage: Stage) -> DataFrame:
+def _tiles(nodes: DataFrame, index: MultiIndex, tile_vectors: int, stage: Stage) -> GroupedData:
     """Each vector in each of its cells. A cell's vectors are dealt into shards, and every two shards make a tile."""
     schema = nodes.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
     visits = stage(nodes.mapInArrow(partial(_cells_to_visit, index), schema))
@@ -66,7 +66,8 @@ def _tiles(nodes: DataFrame, index: MultiIndex, tile_vectors: int, stage: Stage)
     )
     members = members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)))
     pair = F.least("shard", "partner").alias("low"), F.greatest("shard", "partner").alias("high")
-    return members.select("space", "cell", *pair, "shard", "at_home", "node", "copies", "embedding")
+    members = members.select("space", "cell", *pair, "shard", "at_home", "node", "copies", "embedding")
+    return members.groupBy("space", "cell", "low", "high")
 
 
 def _forest_roots(linked: np.ndarray) -> np.ndarray:
@@ -127,7 +128,7 @@ def link_embeddings(
     codewords = min(math.isqrt(commonest // cell_vectors), len(sample) // _SAMPLES_PER_CODEWORD) + 1
     index = MultiIndex.fit(sample, codewords, cosine, target_recall)
     with staging() as stage:
-        tiles = _tiles(nodes.drop("digest", "least"), index, tile_vectors, stage).groupBy("space", "cell", "low", "high")
+        tiles = _tiles(nodes.drop("digest", "least"), index, tile_vectors, stage)
         found = stage(tiles.applyInArrow(lambda tile: _verify_tile(cosine, tile), _FOUND))
         verdicts = _verdicts(nodes, found)
     component = F.coalesce("least", "vec_id").cast("bigint")

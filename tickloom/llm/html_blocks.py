@@ -17,9 +17,11 @@ _BLOCKS = CONTAINERS | HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text of the page.
-_OPAQUE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_OPAQUE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that each tag ends, for pages that leave their end tags out.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: peers for peers in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in peers} | {"tr": {"td", "th", "tr"}}
 
 # How markup declares that something surrounds the content: by tag, or by a word of its class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())

@@ -179,7 +179,8 @@ def _main_text(html: str, fixed: set[int], slots: dict[int, float]) -> str:
 
 def _main_texts(htmls: pa.Array, fixed: pa.Array, slots: pa.Array) -> pa.Array:
     pages = zip(htmls.to_pylist(), fixed.to_pylist(), slots.to_pylist())
-    return pa.array([_main_text(html, set(texts or ()), dict(sizes or ())) for html, texts, sizes in pages], pa.string())
+    articles = [_main_text(html, set(texts or ()), dict(sizes or ())) for html, texts, sizes in pages]
+    return pa.array(articles, pa.string())
 
 
 def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def _suspects(profiles: DataFrame) -> DataFrame:
 
 def _circles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Rows of ``centre``, ``node`` and ``weight``, such that any two linked nodes have a centre in common."""
-    sketches = stage(texts.select("node", _profile(similarity)).select("node", "profile.size", F.inline("profile.bands")))
+    profiles = texts.select("node", _profile(similarity))
+    sketches = stage(profiles.select("node", "profile.size", F.inline("profile.bands")))
     blocks = sketches.withColumn("key", F.explode("keys")).drop("keys")
     blocks = lookup(blocks, blocks.groupBy("key").agg(F.count("*").alias("holders")), ["key"], "inner")
     sketch = Window.partitionBy("node", "band")

@@ -60,7 +60,7 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, codewords: int, cosine: float, recall: float) -> "MultiIndex":
-        """Fit on unit vectors, with the least slack that finds ``recall`` of trial pairs lying exactly at ``cosine``."""
+        """Fit on unit vectors, with the least slack that finds ``recall`` of trial pairs exactly at ``cosine``."""
         rng = np.random.default_rng(0)
         halves = np.array_split(sample, 2, axis=1)
         index = cls(tuple(_thin_out(_fit_codebook(half, codewords, rng), 1 - cosine) for half in halves))
@@ -84,7 +84,8 @@ class MultiIndex:
                 nearest = np.argsort(excess, axis=1)[:, : (excess <= self.slack).sum(axis=1).max(initial=1)]
                 halves += [nearest.tolist(), np.take_along_axis(excess, nearest, axis=1).tolist()]
             for upper, first, lower, second in zip(*halves):
-                yield [upper[row] * columns + lower[column] for row, column in multi_sequence(first, second, self.slack)]
+                places = multi_sequence(first, second, self.slack)
+                yield [upper[row] * columns + lower[column] for row, column in places]
 
     def _excess(self, units: np.ndarray) -> list[np.ndarray]:
         """For each half, how much farther each codeword is than the nearest."""
@@ -92,5 +93,5 @@ class MultiIndex:
         return [half - half.min(axis=1, keepdims=True) for half in distances]
 
     def _slack_needed(self, points: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(points))
-        return sum(own[rows, theirs.argmin(axis=1)] for own, theirs in zip(self._excess(points), self._excess(partners)))
+        rows, halves = np.arange(len(points)), zip(self._excess(points), self._excess(partners))
+        return sum(own[rows, theirs.argmin(axis=1)] for own, theirs in halves)

@@ -104,7 +104,8 @@ class Similarity:
             tolerance=pa.array(tolerances, pa.int32()),
             keys=pa.array(keys, pa.list_(pa.int64())),
         )
-        return arrays.struct_array(size=np.array(sizes), bands=arrays.list_array(entries, arrays.offsets_of(band_counts)))
+        by_text = arrays.list_array(entries, arrays.offsets_of(band_counts))
+        return arrays.struct_array(size=np.array(sizes), bands=by_text)
 
     def merge_components(self, tile: pa.Table) -> pa.Table:
         """Compare the texts of a tile that are ``seeking`` with those that are ``sought``, and join their components.

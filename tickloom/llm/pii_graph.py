@@ -98,7 +98,8 @@ def _observations(tokens: _Tokens, texts: list[str], found: list[list[Span]]) ->
     for number, spans in enumerate(found):
         for kind, start, end in spans:
             observed[tokens.within(number, start, end)] = _NUMBER if kind in ("card", "phone") else OTHER
-            if kind == "email" and (mailbox := texts[number][start:end].partition("@")[0]).lower() not in _ROLE_MAILBOXES:
+            mailbox = texts[number][start:end].partition("@")[0]
+            if kind == "email" and mailbox.lower() not in _ROLE_MAILBOXES:
                 own = tokens.within(number, start, start + len(mailbox))
                 observed[own] = np.where(tokens.initial[own] == _DIGIT, OTHER, _NAME)
     return observed

@@ -115,6 +115,7 @@ def resample(
 
 def drop_poor_documents(documents: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
     """The rows that ``resample`` keeps, with all their columns. Repeated rows stay or go together."""
-    rejected = resample(documents, labels, k).where(~F.col("kept")).select(F.struct("doc_id", "digest").alias("_identity"))
+    judged = resample(documents, labels, k)
+    rejected = judged.where(~F.col("kept")).select(F.struct("doc_id", "digest").alias("_identity"))
     identified = documents.withColumn("_identity", F.struct("doc_id", text_digest().alias("digest")))
     return identified.join(rejected, "_identity", "left_anti").drop("_identity")

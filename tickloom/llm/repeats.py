@@ -233,6 +233,7 @@ def _remove_covered(window: int, texts: pa.Array, unique_runs: pa.Array) -> pa.A
 
 
 def _with_cut(documents: DataFrame, window: int, bucket_segments: int) -> DataFrame:
+    """Add ``_cut``, with what is removed from each text and what is kept."""
     if window < _DIGIT_BYTES:
         raise ValueError(f"the window must be at least {_DIGIT_BYTES} bytes")
     text = whole_text().cast("binary")
@@ -242,7 +243,8 @@ def _with_cut(documents: DataFrame, window: int, bucket_segments: int) -> DataFr
     alone = checkpointed(_by_document(_alone_in_bucket(texts, window), "_alone"))
     with staging() as stage:
         whole = {"start": F.lit(0).cast("bigint"), "copies": F.lit(1).cast("bigint")}
-        segments = _bounded_buckets(texts.join(alone, _PLACE, "left").withColumns(whole), window, bucket_segments, stage)
+        marked = texts.join(alone, _PLACE, "left").withColumns(whole)
+        segments = _bounded_buckets(marked, window, bucket_segments, stage)
         buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
         apart = checkpointed(_by_document(buckets.mapInArrow(partial(_sort_buckets, window), _RUNS), "_sorted"))
     unique_runs = F.sort_array(F.flatten(F.array_compact(F.array("_alone", "_sorted"))))
