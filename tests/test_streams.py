@@ -234,9 +234,9 @@ def test_a_resend_writes_nothing_and_a_new_trade_only_itself(spark, tmp_path):
 
 
 def test_a_replayed_batch_of_probes_is_stored_once_and_a_late_read_rewrites_one_hour(spark, tmp_path):
-    sends = land(tmp_path, PROBE_SENDS, [(1, no, "check", "ping", at(19) + 30 * no * MINUTE, 0, no) for no in range(20)])
+    sends = land(tmp_path, PROBE_SENDS, [(1, no, "check", "hi", at(19) + 30 * no * MINUTE, 0, no) for no in range(20)])
     for offset in (0, 2):
-        reads = land(tmp_path, PROBE_READS, [(1, "check", 0, offset, "ping", at(19) + 30 * offset * MINUTE)])
+        reads = land(tmp_path, PROBE_READS, [(1, "check", 0, offset, "hi", at(19) + 30 * offset * MINUTE)])
         probes.match_probes(spark, sends, reads, f"{tmp_path}/target", f"{tmp_path}/progress")
         crash_after_writing(tmp_path / "progress")
     assert read_table(spark, f"{tmp_path}/target/events").count() == 22

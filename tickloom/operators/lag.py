@@ -51,7 +51,11 @@ def lag_history(sends: DataFrame, reads: DataFrame) -> DataFrame:
         .unionByName(progress, allowMissingColumns=True)
         .unionByName(highest(sends, "sent_at", "sent_offset"), allowMissingColumns=True)
         .groupBy(*PARTITION, "minute")
-        .agg(*[F.max(name).alias(name) for name in offsets], total("change").alias("change"), F.min("oldest").alias("oldest"))
+        .agg(
+            *[F.max(name).alias(name) for name in offsets],
+            total("change").alias("change"),
+            F.min("oldest").alias("oldest"),
+        )
     )
     so_far = Window.partitionBy(*PARTITION).orderBy("minute")
     state = {name: F.max(name).over(so_far) for name in offsets} | {

@@ -32,7 +32,8 @@ def _signed(stretches: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
         "unsigned_shares": opened_with(None),
     }
     return (
-        stretches.withColumns({"price_before": F.lag("last_price").over(in_order), "place": F.row_number().over(in_order)})
+        stretches.withColumn("place", F.row_number().over(in_order))
+        .withColumn("price_before", F.lag("last_price").over(in_order))
         .withColumn("side", F.coalesce("side", tick))
         .withColumn("opening", opening)
         .withColumns(shares)

@@ -17,7 +17,8 @@ def _weights(signals: DataFrame) -> DataFrame:
     tilted = signals.join(spans.where(F.col("span") > MIN_SIGNAL_SPAN), "slot")
     tilt = F.col("r") - F.col("mean")
     exposures = tilted.groupBy("slot").agg(F.max("mean").alias("mean"), F.sum(F.abs(tilt)).alias("exposure"))
-    return signals.join(checkpointed(exposures), "slot").select("symbol", "slot", (tilt / F.col("exposure")).alias("weight"))
+    weight = (tilt / F.col("exposure")).alias("weight")
+    return signals.join(checkpointed(exposures), "slot").select("symbol", "slot", weight)
 
 
 def daily_results(returns: DataFrame, cost: float) -> DataFrame:

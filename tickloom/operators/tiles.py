@@ -45,7 +45,8 @@ def _tiles(returns: DataFrame, least_count: float, span: Column) -> Tiles:
     tiled = returns.withColumns({"tile": hash_bucket(count, "symbol"), "span": span.cast("bigint")})
     members = tiled.groupBy("tile").agg(F.collect_set("symbol").alias("symbols"), F.collect_set("span").alias("spans"))
     members = members.select("tile", F.explode("spans"), "symbols").toDF("tile", "span", "symbols")
-    return Tiles(tiled.groupBy("tile", "span").cogroup(members.groupBy("tile", "span")).applyInPandas(_pack, _ROW), count)
+    spans = tiled.groupBy("tile", "span").cogroup(members.groupBy("tile", "span"))
+    return Tiles(spans.applyInPandas(_pack, _ROW), count)
 
 
 def return_tiles(returns: DataFrame, symbols_per_tile: int = TILE_SYMBOLS) -> Tiles:

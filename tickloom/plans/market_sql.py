@@ -45,7 +45,9 @@ BIN_RETURNS = f"WITH {QUARTER_HOUR_RETURNS} FROM bin_returns ORDER BY symbol, bi
 
 PORTFOLIO_RESULTS = f"""
 WITH {QUARTER_HOUR_RETURNS},
-timed AS (SELECT symbol, bin_start::DATE AS trade_day, epoch(bin_start)::BIGINT // 900 % 96 AS clock, r FROM bin_returns),
+timed AS (
+    SELECT symbol, bin_start::DATE AS trade_day, epoch(bin_start)::BIGINT // 900 % 96 AS clock, r FROM bin_returns
+),
 days AS (SELECT trade_day, lag(trade_day) OVER (ORDER BY trade_day) AS day_before FROM timed GROUP BY trade_day),
 grid AS (FROM days, (SELECT DISTINCT symbol FROM timed), range(97) AS clocks(clock) WHERE day_before IS NOT NULL),
 tilted AS (
@@ -59,7 +61,8 @@ weighted AS (
     FROM tilted
 ),
 traded AS (
-    SELECT *, abs(weight - lag(weight, 1, 0) OVER (PARTITION BY symbol, trade_day ORDER BY clock)) AS change FROM weighted
+    SELECT *, abs(weight - lag(weight, 1, 0) OVER (PARTITION BY symbol, trade_day ORDER BY clock)) AS change
+    FROM weighted
 ),
 daily AS (
     SELECT trade_day, sum(weight * coalesce(r, 0)) AS gross_return, sum(change) AS turnover,

@@ -96,9 +96,12 @@ SELECT ticker, list(price) AS prices, list(trade_size) AS sizes FROM valid GROUP
 ORDER_FLOW = f"""
 WITH {VALID_TRADES},
 ticks AS (
-    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY ticker ORDER BY date_time, doc_id)), 0) AS tick FROM valid
+    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY ticker ORDER BY date_time, doc_id)), 0) AS tick
+    FROM valid
 ),
-sided AS (SELECT *, last_value(tick IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date_time, doc_id) AS side FROM ticks)
+sided AS (
+    SELECT *, last_value(tick IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date_time, doc_id) AS side FROM ticks
+)
 SELECT ticker, {clock_bin("date_time")} AS bin_start, count(*) AS trades,
     sum(if(side = 1, trade_size, 0))::BIGINT AS buy_shares, sum(if(side = -1, trade_size, 0))::BIGINT AS sell_shares,
     sum(if(side IS NULL, trade_size, 0))::BIGINT AS unsigned_shares,

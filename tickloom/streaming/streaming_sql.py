@@ -156,8 +156,10 @@ closes AS (
     FROM trades WHERE trades.price > 0 AND date_time::DATE = '2024-12-20' GROUP BY ALL
 ),
 actuals AS (
-    SELECT symbol, {clock_bin("bar_time")} AS bin_start, count(*) AS closed, avg(price) AS actual FROM closes GROUP BY ALL
+    SELECT symbol, {clock_bin("bar_time")} AS bin_start, count(*) AS closed, avg(price) AS actual
+    FROM closes GROUP BY ALL
 )
-SELECT symbol, bin_start, predicted, coalesce(closed, 0)::INTEGER AS minutes, actual, actual - predicted AS forecast_error
+SELECT symbol, bin_start, predicted, coalesce(closed, 0)::INTEGER AS minutes, actual,
+    actual - predicted AS forecast_error
 FROM forecasts FULL JOIN actuals USING (symbol, bin_start)
 """
