@@ -9,7 +9,6 @@ table; clustered ones need a few blocks. Exact copies are searched for once, how
 
 import logging
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +147,7 @@ def _search_windows(placed: DataFrame, k: int, reach: int) -> DataFrame:
         return runs.groupBy("curve", "query_run", "vector_run")
 
     def score_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        nothing = _best_hits(k, *[np.zeros(0, np.int64)] * 4, np.zeros(0))
+        nothing = _best_hits(k, *[np.zeros(0, np.int64)] * 3, np.zeros(0))
         return pa.Table.from_batches([nothing, *_score(k, queries, vectors)])
 
     vector_blocks = min(_VECTOR_BLOCKS, -(-reach // 2))
