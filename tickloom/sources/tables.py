@@ -5,7 +5,7 @@ replaces. Here each write goes to a new folder, and a small numbered snapshot th
 make up the table::
 
     <table>/_data/write=<id>/<column>=<value>/part-*.parquet
-    <table>/snapshots/<number>.json
+    <table>/snapshot-<number>.json
 
 A job that dies before publishing its snapshot leaves the table as it was. A plain Parquet reader skips ``_data``
 and fails on the snapshots, so it cannot mistake old and new folders together for the table.
@@ -48,7 +48,7 @@ class _Snapshot:
 
 
 def _snapshot_file(number: int) -> str:
-    return f"snapshots/{number:010d}.json"
+    return f"snapshot-{number:010d}.json"
 
 
 def _latest_snapshot(folder: Folder) -> _Snapshot:
@@ -125,7 +125,7 @@ class Table:
         batches = self._snapshot.batches | ({batch.progress: batch.number} if batch else {})
         number = self._snapshot.number + 1
         snapshot = _Snapshot(number, rows.schema.jsonValue(), self.partition_by, folders, batches)
-        self._folder.publish_text(_snapshot_file(number), json.dumps(asdict(snapshot)), f"snapshots/.{write}")
+        self._folder.publish_text(_snapshot_file(number), json.dumps(asdict(snapshot)), f".{write}")
         self._snapshot = snapshot
         self._own_writes[write] = number
         self._remove_own_replaced_writes()

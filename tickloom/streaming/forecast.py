@@ -4,13 +4,14 @@ Each quarter-hour's row keeps the closes of its minutes, so a repeated or late t
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import QUARTER_HOUR, bin_start, midnight, slot, slot_start, utc_day
 from tickloom.operators import day_pairs
+from tickloom.operators.joins import absent_from
 from tickloom.operators.messages import timed_trades
 from tickloom.operators.returns import returns_on_days
 from tickloom.sources.datasets import MINUTE_BARS, TOPIC_RECORDS
@@ -86,8 +87,11 @@ def compare_forecast(
         if sink_format:
             rows.select(PUBLISHED).write.save(format=sink_format, mode="append", **(sink_options or {}))
 
+    def publish_changes(old: DataFrame, new: DataFrame) -> None:
+        publish(absent_from(new, old, PUBLISHED))
+
     def apply(records: DataFrame, _: Batch | None) -> None:
-        revise(table, _traded_bins(records, days[2]), same_keys(table, _BIN), _merge_bins, announce=publish)
+        revise(table, _traded_bins(records, days[2]), same_keys(table, _BIN), _merge_bins, announce=publish_changes)
 
     if not table.exists:
         profiles = day_pairs.day_profiles(returns_on_days(MINUTE_BARS.read(spark, bars), days[:2]))

@@ -96,12 +96,12 @@ def revise(
     related: Transform,
     combine: Transform,
     batch: Batch | None = None,
-    announce: Callable[[DataFrame], None] | None = None,
+    announce: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Put what ``combine`` makes of the ``arrived`` rows and the stored ones ``related`` to them in place of those.
 
     Only differences are written. New rows are appended, and a partition is rewritten only if one of its rows no
-    longer holds. Where the table exists, ``announce`` is given the new and changed rows before they are committed.
+    longer holds. Where the table exists, ``announce`` is given the old and the new rows ahead of the commit.
     """
     if batch and table.has_applied(batch):
         return
@@ -117,5 +117,5 @@ def revise(
         revised = table.partitions_of(outdated)
         if revised or not fresh.isEmpty():
             if announce:
-                announce(fresh)
+                announce(old, new)
             table.replace(fresh.unionByName(absent_from(table.read(revised), outdated, new.columns)), revised, batch)
