@@ -22,7 +22,7 @@ def unmarked_page(number):
     paragraphs += ["A line that many articles share."] * (number % 3 == 1)
     body = "".join(f"<p>{text}</p>" for text in [paragraphs[0], "Sign up for our weekly letter.", *paragraphs[1:]])
     offer = '<div class="k">Half price today.</div>' * (number % 2)
-    remarks = f'<div class="r"><p>{prose(12, 8_000 + number)}</p><div>Answer</div></div>' * (number % 3)
+    remarks = f'<div class="r"><p>{prose(400, 8_000 + number)}</p><div>Answer</div></div>' * (number % 3)
     html = (
         f'<div class="a"><a href="/">Home</a> <a href="/n">News</a></div><div class="b"><div class="c{number}">'
         f'<h2>{title}</h2>{offer}{body}</div><div class="d">{prose(30, 7_000 + number)}</div>'
@@ -40,6 +40,7 @@ def unmarked_page(number):
         ('<nav>n</nav><p>a<span class="ad">x<span>y</span></span>b<button>z</button></p><p hidden>h', ["ab"]),
         ("<header>site</header><article><header><h1>t</h2></header>a<footer>f</footer></article>", ["t", "a"]),
         ('<form><div class="my sidebar"><h1>t</h1><p>long text</p></div></form><form>find</form>', ["t", "long text"]),
+        ("<div><p>a<div><h3>2 Comments</h3><p>b</div><p>Comments<p>c</div>", ["a", "Comments", "c"]),
         ('<p>a</p><div id="userComments"><article><p>b</p></article></div><a href="cut', ["a"]),
     ],
 )
@@ -63,6 +64,9 @@ def test_odd_pages(spark):
         (None, "not a url", "plain text", "plain text"),
         (4, "http://b.example/", "<div>" * 20_000 + long, long),
         (5, "http://c.example/", "<main><h1>t</h1><div><p>one two three</p></div></main>", "t\none two three"),
+        (7, None, "<div>side note</div><div><h1>t</h1><p>one two three</p></div><div>end</div>", "t\none two three"),
+        (8, None, "<table><tr><td>top<tr><td>side<td><h1>t</h1>one two three<tr><td>end", "t\none two three"),
+        (9, None, "<div><h1>t</h1><section>one two three</section><section>x</section></div>", "t\none two three\nx"),
         *[(6, "http://d.example/", "<nav>n</nav><article><h1>t</h1><p>same</p></article>", "t\nsame")] * 9,
         *((10 + at, "http://e.example/", f"<p>{shared}<p>{at}", f"{shared}\n{at}") for at in range(9)),
     ]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -31,6 +32,10 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
     "sharing sidebar social subscribe toolbar widget".split()
 )
+# How a box says so in its first line, where its markup does not.
+_FURNITURE_LABEL = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses|advertisement|sponsored|related( \w+)?)[\W\d]*", re.I
+)
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.S
@@ -156,10 +161,24 @@ def weights_of(elements: list[Element], blocks: list[Block]) -> Counter[Element]
     return totals(elements, own)
 
 
+def _labelled_boxes(blocks: list[Block]) -> Iterator[Element]:
+    """The innermost containers that begin with the label of a piece of furniture."""
+    begun = set()
+    for block in blocks:
+        element, box = block.element, None
+        while element.parent and element not in begun:
+            begun.add(element)
+            element, box = element.parent, box or (element if element.tag in ("div", "section") else None)
+        if box and _FURNITURE_LABEL.fullmatch(block.text):
+            yield box
+
+
 def _without_furniture(page: Page) -> Page:
     """A wrapper around the title or main part and most of the text is no furniture, whatever it is called."""
     weights = weights_of(*page)
     landmarks = totals(page.elements, Counter(element for element in page.elements if element.tag in ("h1", "main")))
+    for box in _labelled_boxes(page.blocks):
+        box.furniture = True
     for element in page.elements[1:]:
         wraps_content = element in landmarks and 2 * weights[element] > weights[page.elements[0]]
         element.furniture = element.parent.furniture or element.furniture and not wraps_content

@@ -26,6 +26,8 @@ MIN_PAGES = 3
 MIN_SHARE = 0.05
 # A line that stands among varying ones could be common by chance, so it takes more pages to call it fixed.
 _MIN_PAGES_AMONG_CONTENT = 8
+# A class of nested elements that repeats within pages is mostly a list of comments or teasers, so it counts less.
+_RECORD_WEIGHT = 0.2
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKENS = pa.list_(pa.struct({name: pa.int64() for name in ("token", "parent", "is_text", "count", "chars")}))
 
@@ -73,11 +75,13 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
     classes = defaultdict(list)
     for token in tokens.values():
         classes[token[-3:]].append(token)
-    frames, fixed = [], []
+    frames, records, fixed = [], [], []
     for members in classes.values():
         elements = {token for token in members if not token.is_text}
         if elements and len(members) > 1:
             frames += elements
+            enclosing = {token.parent for token in elements}
+            records += [token for token in elements if token.token in enclosing and token.occurrences > token.pages]
             fixed += [token for token in members if token.is_text and not elements.isdisjoint(around(token))]
 
     fixed_chars = Counter()
@@ -93,6 +97,9 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
     fixed, varying = list(filter(is_credible, fixed)), Counter({frame: frame.chars for frame in frames})
     for text in fixed:
         varying.subtract(dict.fromkeys(around(text), text.chars))
+    for record in records:
+        if set(records).isdisjoint(around(record)):
+            varying.subtract(dict.fromkeys(around(record), (1 - _RECORD_WEIGHT) * varying[record]))
     slots = [(frame.token, varying[frame] / frame.pages) for frame in frames if frame.occurrences == frame.pages]
     template = {
         "host": frequent["host"][:1],
@@ -148,8 +155,9 @@ def _article_slot(page: Page, varying: list[Block], slots: dict[int, float]) ->
         best = max(inner, key=claim)
         is_marked, strength = claim(best)
         loose = sum(own[child] for child in children[slot] if child.tag == "p")
-        repeats = best.tag != "article" and sum(child.token == best.token for child in inner) > 1
-        if not is_marked and (2 * strength < weight(slot) or 20 * loose > strength or repeats and best.tag != "td"):
+        is_section = sum(child.token == best.token for child in inner) > 1 and best.tag != "article"
+        is_section &= slot not in titled or any(child.tag in ("h1", "header") for child in children[slot])
+        if not is_marked and (2 * strength < weight(slot) or 20 * loose > strength or is_section):
             break
         slot = best
     return slot
