@@ -43,10 +43,17 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_plain_total():
 
 
 def test_best_fit_takes_the_fullest_sequence_with_room():
-    openers, offsets = packing.best_fit([7, 4, 4, 2, 1], 10)
+    openers, offsets = packing.best_fit(np.array([7, 4, 4, 2, 1]), 10)
     assert (openers.tolist(), offsets.tolist()) == ([0, 1, 1, 1, 0], [0, 0, 4, 8, 7])
 
 
+def test_a_lot_with_a_gap_is_repacked_down_to_its_bound(spark):
+    lengths = np.repeat([51, 27, 26, 23], [6, 6, 6, 12])
+    assert (packing.best_fit(lengths, 100)[1] == 0).sum() == 11
+    placed = packing.pack(spark.createDataFrame(zip(lengths.tolist()), "length bigint"), 100).collect()
+    assert count_valid_sequences(placed, 100) == packing.lower_bound(lengths, 100) == 9
+
+
 def test_exchanges_between_lots_save_sequences(spark):
     rng = random.Random(4)
     rows = [(number, rng.randint(18, 60)) for number in range(3_000)]

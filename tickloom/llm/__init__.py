@@ -1 +1,5 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication, redaction and packing."""
+"""Preparing text for language-model training: extraction, filtering, deduplication, redaction and packing.
+
+Operators that pass columns through keep their working columns under names with a leading underscore. An input column
+with the same name does not disturb them, but is not returned.
+"""

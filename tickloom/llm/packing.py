@@ -7,6 +7,8 @@ only where it is shorter. Only lengths take part in this: token ids move once, w
 """
 
 import logging
+from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ EXCHANGES = 3
 _ROUNDING_STEPS = 20
 _PLACES = "item bigint, length bigint, sequence_id bigint, offset bigint, unfilled boolean, lot bigint, gap bigint"
 
+# For each length, the place of the one that opens its sequence, and its own offset there.
+Packing = tuple[np.ndarray, np.ndarray]
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,11 +70,11 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each length into the fullest sequence with room. Returns each one's first fellow, and its offset."""
+def best_fit(lengths: np.ndarray, capacity: int) -> Packing:
+    """Put each length in turn into the fullest sequence with room."""
     by_room: dict[int, list[int]] = {}
     rooms, openers, offsets = 0, [], []
-    for place, length in enumerate(lengths):
+    for place, length in enumerate(lengths.tolist()):
         # Bit r of `rooms` is set while some sequence has exactly r tokens free.
         if fitting := rooms >> length:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -82,16 +87,45 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]
         offsets.append(capacity - room)
         by_room.setdefault(room - length, []).append(opener)
         rooms |= 1 << (room - length)
-    return np.array(openers), np.array(offsets)
-
-
-def _pack_lot(capacity: int, lot: pa.Table) -> pa.Table:
+    return np.array(openers, int), np.array(offsets, int)
+
+
+def _exact_fill(stock: np.ndarray, longest: int, capacity: int) -> list[int]:
+    """Lengths from a ``stock`` of counts that fill a sequence with ``longest``; none if a greedy search fails."""
+    stock, taken = stock.copy(), [longest]
+    while room := capacity - sum(taken):
+        stock[taken[-1]] -= 1
+        if not len(fitting := np.flatnonzero(stock[: room + 1])):
+            return []
+        completing = fitting[(fitting == room) | (stock[room - fitting] > (2 * fitting == room))]
+        taken.append(int((completing if len(completing) else fitting)[-1]))
+    return taken
+
+
+def refit(lengths: np.ndarray, capacity: int) -> Packing:
+    """``best_fit`` for descending lengths that it packed badly before: sequences that fill exactly go first."""
+    stock = np.bincount(lengths, minlength=capacity + 1)
+    ends, (openers, offsets) = np.cumsum(stock[::-1])[::-1], np.full((2, len(lengths)), -1)
+    for longest in np.flatnonzero(stock)[::-1].tolist():
+        while stock[longest] and (taken := _exact_fill(stock, longest, capacity)):
+            opener = ends[longest] - stock[longest]
+            for length, offset in zip(taken, accumulate(taken, initial=0)):
+                place = ends[length] - stock[length]
+                openers[place], offsets[place] = opener, offset
+                stock[length] -= 1
+    rest = np.flatnonzero(openers < 0)
+    fellows, offsets[rest] = best_fit(lengths[rest], capacity)
+    openers[rest] = rest[fellows]
+    return openers, offsets
+
+
+def _pack_lot(fit: Callable[[np.ndarray, int], Packing], capacity: int, lot: pa.Table) -> pa.Table:
     """Repack a lot if that saves a sequence. A sequence takes the number of its first item, which is unique."""
     lot = lot.sort_by([("length", "descending"), ("item", "ascending")])
     items, lengths, sequences, offsets = (lot[name].to_numpy() for name in ("item", "length", "sequence_id", "offset"))
     if lot["length"].null_count or lengths[0] > capacity or lengths[-1] < 1:
         raise ValueError(f"pieces must hold 1 to {capacity} tokens")
-    openers, new_offsets = best_fit(lengths.tolist(), capacity)
+    openers, new_offsets = fit(lengths, capacity)
     if (new_offsets == 0).sum() < (offsets == 0).sum():
         sequences, offsets = items[openers], new_offsets
     which = np.unique(sequences, return_inverse=True)[1]
@@ -105,7 +139,8 @@ def _deal_and_pack(places: DataFrame, count: int, capacity: int, lot_pieces: int
     """Deal whole sequences into new lots, so that each lot starts from a valid packing, and pack every lot."""
     lot = F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(max(1, -(-count // lot_pieces))))
     lots = places.select("item", "length", "sequence_id", "offset", lot.alias("lot")).groupBy("lot")
-    return checkpointed(lots.applyInArrow(lambda table: _pack_lot(capacity, table), _PLACES))
+    fit = refit if deal else best_fit
+    return checkpointed(lots.applyInArrow(lambda table: _pack_lot(fit, capacity, table), _PLACES))
 
 
 def pack(pieces: DataFrame, capacity: int, lot_pieces: int = LOT_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
@@ -130,7 +165,7 @@ def pack(pieces: DataFrame, capacity: int, lot_pieces: int = LOT_PIECES, exchang
         _log.info("deal %d: %d sequences in %d lots, %d above their lower bounds", deal, used, lot_count, gap)
         settled = settled.union(packed.where(~released).select(settled.columns))
         pool = packed.where(released).select(settled.columns)
-        if not gap or used == sequences or lot_count == 1:
+        if not gap or used == sequences:
             break
         sequences = released_sequences
     places = settled.union(pool).select(F.col("item").alias("_item"), "sequence_id", "offset")
