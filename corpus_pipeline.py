@@ -5,18 +5,20 @@ return the columns that they were given. Null and empty texts, and all but one o
 two stages; given to a later stage directly, they are treated as its operator describes.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, jaccard, packing, pii, quality, repeats
 from tickloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, load_vocabulary
 from tickloom.sources.datasets import spread
-from tickloom.sources.workspace import staging
+from tickloom.sources.workspace import staged
 
 
-def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with ``n_chars`` following the edited text."""
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*(f"`{name}`" for name in columns))
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if there is such a column, up to date with the edited text."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that occurs twice. A document of which nothing is left goes."""
-    return _recounted(repeats.cut_repeats(spread(docs)), docs.columns)
+    return _recounted(repeats.cut_repeats(spread(docs)))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace addresses, numbers, names and secrets by marks of their kind."""
-    return _recounted(pii.redact(spread(docs), pii.Tagger.for_corpus(docs)), docs.columns)
+    return _recounted(pii.redact(spread(docs), pii.Tagger.for_corpus(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's ``documents``, handing them on as Parquet in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *cleaning, (_, finish) = STAGES
-    with staging() as stage:
+    with ExitStack() as copies:
         for _, clean in cleaning:
-            docs = stage(clean(spark, docs, sf_dir))
+            # Each copy of the corpus is removed as soon as the next is written.
+            with copies.pop_all():
+                docs = copies.enter_context(staged(clean(spark, docs, sf_dir)))
         return finish(spark, docs, sf_dir)
