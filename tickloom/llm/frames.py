@@ -42,7 +42,10 @@ def map_texts(
 
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of ``keys`` or of all columns, so the same under any partitioning."""
-    return rows.withColumn("_draw", F.xxhash64(*keys or rows.columns)).orderBy("_draw").limit(limit).drop("_draw")
+    draw = F.shiftrightunsigned(F.xxhash64(*keys or rows.columns), 1) / float(1 << 63)
+    # Every task sends its own best rows to one place, so those without a chance are left out first.
+    likely = rows.withColumn("_draw", draw).where(F.col("_draw") * rows.count() <= 2 * limit + 100)
+    return likely.orderBy("_draw").limit(limit).drop("_draw")
 
 
 def with_position(rows: DataFrame, order: list[Column | str], stage: Stage) -> DataFrame:

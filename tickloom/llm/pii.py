@@ -20,7 +20,8 @@ from tickloom.llm.pii_graph import EDGE_TYPES, LABELS, OTHER, Alphabet, build_ca
 from tickloom.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
-TRAINING_DOCUMENTS = 1_000
+TRAINING_EXAMPLES = 1_000
+TRAINING_DOCUMENTS = 4_000
 TRAINING_CHARS = 1_000
 # Redacting harmless text damages a corpus, so a bare majority is not enough.
 _MIN_PROBABILITY = 0.7
@@ -49,12 +50,16 @@ class Tagger:
 
     @classmethod
     def for_corpus(
-        cls, documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_chars: int = TRAINING_CHARS
+        cls,
+        documents: DataFrame,
+        examples: int = TRAINING_EXAMPLES,
+        max_documents: int = TRAINING_DOCUMENTS,
+        max_chars: int = TRAINING_CHARS,
     ) -> "Tagger":
-        """Learn from made-up data planted in a sample of ``max_documents`` texts of up to ``max_chars`` each."""
-        texts = documents.select(F.make_valid_utf8(whole_text()).alias("text"), "doc_id")
-        sample = bounded_sample(texts.where(F.length("text").between(1, max_chars)), max_documents).collect()
-        return cls.fit(planted_examples(list(dict.fromkeys(row.text for row in sample)), max_documents))
+        """Learn from made-up data, planted in those of ``max_documents`` sampled texts with up to ``max_chars``."""
+        short = F.when(F.length(whole_text()) <= max_chars, F.make_valid_utf8(whole_text()))
+        sample = bounded_sample(documents.select("doc_id", short.alias("text")), max_documents).collect()
+        return cls.fit(planted_examples(list(dict.fromkeys(row.text for row in sample if row.text)), examples))
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """Each text's spans, by kind and then by start. Those of the field never overlap those of the patterns."""
