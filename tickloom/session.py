@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,14 @@ SETTINGS = {
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the resources come from ``spark-submit`` or from ``settings``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of a session's settings for the duration of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.session import overriding
 from tickloom.sources.files import Folder
 from tickloom.sources.workspace import cached
 
@@ -98,7 +99,10 @@ class Table:
         paths = [f"{root}/{name}" for value in sorted(wanted) for name in folders.get(value, [])]
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).option("basePath", root).parquet(*paths).select(schema.names)
+        # By default Spark lists each folder in a task of its own, which costs more than the listing.
+        cores = self._spark.sparkContext.defaultParallelism
+        with overriding(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return self._spark.read.schema(schema).option("basePath", root).parquet(*paths).select(schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -162,8 +166,10 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(path)
             return {"": write}
-        # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        # Rebalancing gathers each partition into few files, yet splits a large one over many tasks. Creating
+        # a file takes time however small it is, so few bytes are no reason to leave it all to one task.
+        with overriding(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
         prefix = f"{self.partition_by}="
         names = [name for name in self._data.names(write) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}

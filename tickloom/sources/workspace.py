@@ -7,10 +7,9 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import overriding
 from tickloom.sources.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -32,14 +31,9 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 def _copy(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` and read them back. The write's shuffle files are freed at once, as nothing reads them again."""
-    spark = rows.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overriding(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
