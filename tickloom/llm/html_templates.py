@@ -75,13 +75,13 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
     classes = defaultdict(list)
     for token in tokens.values():
         classes[token[-3:]].append(token)
-    frames, records, fixed = [], [], []
+    frames, records, fixed = [], set(), []
     for members in classes.values():
         elements = {token for token in members if not token.is_text}
         if elements and len(members) > 1:
             frames += elements
             enclosing = {token.parent for token in elements}
-            records += [token for token in elements if token.token in enclosing and token.occurrences > token.pages]
+            records |= {token for token in elements if token.token in enclosing and token.occurrences > token.pages}
             fixed += [token for token in members if token.is_text and not elements.isdisjoint(around(token))]
 
     fixed_chars = Counter()
@@ -98,7 +98,7 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
     for text in fixed:
         varying.subtract(dict.fromkeys(around(text), text.chars))
     for record in records:
-        if set(records).isdisjoint(around(record)):
+        if records.isdisjoint(around(record)):
             varying.subtract(dict.fromkeys(around(record), (1 - _RECORD_WEIGHT) * varying[record]))
     slots = [(frame.token, varying[frame] / frame.pages) for frame in frames if frame.occurrences == frame.pages]
     template = {
