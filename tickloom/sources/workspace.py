@@ -77,6 +77,9 @@ def iterate(rows: DataFrame, step: Stage, is_final: Callable[[DataFrame], bool])
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch or a summary on the executors for one block. Lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -5,6 +5,8 @@ hashed into buckets, whose number should grow with the market. A batch computes
 rewrites only the partitions in which a row changes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,22 @@ from tickloom.operators.bars import SYMBOL_DAY, current_bars, symbols_of, with_b
 from tickloom.operators.joins import absent_from, lookup, present_in
 from tickloom.operators.returns import CLOSE, closing_bars, short_series_returns, with_returns
 from tickloom.sources.datasets import MINUTE_BARS
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Batch, Table
+from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import CATCH_UP, Pace, for_each_batch, run_to_end
 from tickloom.streaming.sinks import revise, same_keys
 
 SYMBOL_BUCKETS = 16
 
 
-def _close_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return MINUTE_BARS.stream(spark, source, pace.files_per_batch).select(CLOSE)
+def _follow_pulls(
+    spark: SparkSession, source: str, update: Callable[[DataFrame], None], progress: str, pace: Pace
+) -> None:
+    def apply(pulled: DataFrame, _: Batch | None) -> None:
+        with cached(pulled):
+            update(pulled)
+
+    for_each_batch(MINUTE_BARS.stream(spark, source, pace.files_per_batch).select(CLOSE), apply, progress, pace)
 
 
 def _partition_column(buckets: int) -> str:
@@ -74,8 +83,7 @@ def maintain_returns(
     """
     column = _partition_column(buckets)
     returns, closing = Table(spark, f"{target}/returns", column), Table(spark, f"{target}/closing_bars", column)
-    stream = _close_stream(spark, source, pace)
-    for_each_batch(stream, lambda pulled, _: _update_returns(pulled, returns, closing, buckets), progress, pace)
+    _follow_pulls(spark, source, lambda pulled: _update_returns(pulled, returns, closing, buckets), progress, pace)
     return returns.read().drop(column)
 
 
@@ -132,8 +140,7 @@ def refresh_models(
     """
     column = _partition_column(buckets)
     recent, models = Table(spark, f"{target}/recent_bars", column), Table(spark, f"{target}/models", column)
-    stream = _close_stream(spark, source, pace)
-    for_each_batch(stream, lambda pulled, _: _update_models(pulled, recent, models, buckets), progress, pace)
+    _follow_pulls(spark, source, lambda pulled: _update_models(pulled, recent, models, buckets), progress, pace)
     return models.read().drop(column)
 
 
