@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.frames import bounded_sample, map_texts, text_digest, whole_text, with_position
+from tickloom.llm.frames import bounded_sample, map_texts, whole_text, with_position
 from tickloom.sources.workspace import checkpointed, staging
 
 MAX_LABELS = 100_000
@@ -72,24 +72,47 @@ def _log_weights(log_ratios: np.ndarray, texts: pa.Array) -> pa.Array:
 
 def _gumbel_noise(seed: int) -> Column:
     """Drawn from a hash of the document, so that a task which is run again draws the same."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "digest", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     return -F.log(-F.log(uniform))
 
 
+def _weighed(documents: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
+    """Add ``_log_weight`` and the ``_key`` that a document is drawn by."""
+    weighed = documents.withColumn("_log_weight", map_texts(partial(_log_weights, log_ratios), "double", whole_text()))
+    return weighed.withColumn("_key", F.col("_log_weight") + _gumbel_noise(seed))
+
+
 def _fitting_sample_size(ranked: DataFrame) -> int:
     """The k that misjudges the fewest labelled documents. Between two of them it cuts halfway."""
-    labelled = ranked.where(F.col("good").isNotNull()).groupBy("doc_id", "good").agg(F.max("key").alias("key"))
+    labelled = ranked.where(F.col("good").isNotNull()).groupBy("doc_id", "good").agg(F.max("_key").alias("key"))
     table = labelled.toArrow().sort_by("key")
     gains = arrays.offsets_of(np.where(table["good"].to_numpy(), -1, 1))
     keys, rejected = table["key"].to_numpy(), int(np.argmax(gains))
     cut = keys[rejected - 1 : rejected + 1].mean() if 0 < rejected < len(keys) else -np.inf
-    return ranked.where(F.col("key") > float(cut)).count()
+    return ranked.where(F.col("_key") > float(cut)).count()
+
+
+def _draw(
+    documents: DataFrame, labels: DataFrame, k: int | None, max_labels: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Every document's key, ``position`` and whether it is ``kept``, and the log ratios that they rest on."""
+    verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
+    verdicts = verdicts.agg(F.bool_and(F.col("quality") == 1).alias("good"))
+    with staging() as stage:
+        known = F.broadcast(stage(bounded_sample(verdicts, max_labels)))
+        texts = documents.select("doc_id", whole_text().alias("text")).join(known, "doc_id", "left")
+        log_ratios = _log_ratios(texts)
+        weighed = stage(_weighed(texts, log_ratios, seed).drop("text"))
+        ranked = with_position(weighed, [F.desc("_key"), "doc_id"], checkpointed)
+    has_weight = F.col("_log_weight") > -np.inf
+    k = _fitting_sample_size(ranked.where(has_weight)) if k is None else k
+    return ranked.withColumn("kept", has_weight & (F.col("position") < k)), log_ratios
 
 
 def resample(
     documents: DataFrame, labels: DataFrame, k: int | None = None, max_labels: int = MAX_LABELS, seed: int = 0
 ) -> DataFrame:
-    """For every row its ``doc_id``, text ``digest``, ``log_weight``, ``rank`` in the draw and whether it is ``kept``.
+    """For every row its ``doc_id``, ``log_weight``, ``rank`` in the draw and whether it is ``kept``.
 
     The first ``k`` ranks are kept. Without ``k``, the draw stops where labelled documents turn from good to bad;
     it takes everything if they never do. ``labels`` has ``doc_id`` and ``quality``, of which 1 is good. At most
@@ -99,23 +122,17 @@ def resample(
     A null or blank text has no weight and is never kept. Equal keys are ranked by ``doc_id``, repeated rows take
     neighbouring ranks, and other columns are ignored.
     """
-    verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_and(F.col("quality") == 1).alias("good"))
-    with staging() as stage:
-        known = F.broadcast(stage(bounded_sample(verdicts, max_labels)))
-        texts = documents.select("doc_id", whole_text().alias("text")).join(known, "doc_id", "left")
-        log_weight = map_texts(partial(_log_weights, _log_ratios(texts)), "double", F.col("text"))
-        weighed = stage(texts.select("doc_id", "good", text_digest().alias("digest"), log_weight.alias("log_weight")))
-        keyed = weighed.withColumn("key", F.col("log_weight") + _gumbel_noise(seed))
-        ranked = with_position(keyed, [F.desc("key"), "doc_id", "digest"], checkpointed)
-    has_weight = F.col("log_weight") > -np.inf
-    kept = has_weight & (F.col("position") < (_fitting_sample_size(ranked.where(has_weight)) if k is None else k))
-    return ranked.select("doc_id", "digest", "log_weight", (F.col("position") + 1).alias("rank"), kept.alias("kept"))
-
-
-def drop_poor_documents(documents: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
-    """The rows that ``resample`` keeps, with all their columns. Repeated rows stay or go together."""
-    judged = resample(documents, labels, k)
-    rejected = judged.where(~F.col("kept")).select(F.struct("doc_id", "digest").alias("_identity"))
-    identified = documents.withColumn("_identity", F.struct("doc_id", text_digest().alias("digest")))
-    return identified.join(rejected, "_identity", "left_anti").drop("_identity")
+    ranked, _ = _draw(documents, labels, k, max_labels, seed)
+    return ranked.selectExpr("doc_id", "_log_weight AS log_weight", "position + 1 AS rank", "kept")
+
+
+def drop_poor_documents(
+    documents: DataFrame, labels: DataFrame, k: int | None = None, max_labels: int = MAX_LABELS, seed: int = 0
+) -> DataFrame:
+    """The rows that ``resample`` keeps, with all their columns. Repeated rows stay or go together.
+
+    Keys are computed once more and compared with the last one drawn, so no text is shuffled.
+    """
+    ranked, log_ratios = _draw(documents, labels, k, max_labels, seed)
+    (last_key,) = ranked.where("kept").agg(F.min("_key")).first()
+    return _weighed(documents, log_ratios, seed).where(F.col("_key") >= F.lit(last_key)).drop("_log_weight", "_key")
