@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import binary_array, chunk_slices, flat_bytes, list_array, offsets_of, run_heads
+from tickloom.llm.arrays import binary_array, chunk_slices, flat_bytes, list_array, offsets_of, run_heads, struct_array
 from tickloom.llm.frames import map_texts, whole_text
 from tickloom.llm.pretokens import WordSplitter
 
 ID_BYTES = 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # An occurrence is sorted as one number: left id, right id, position.
 _ID_BITS, _POSITION_BITS = 18, 28
 _NO_TOKEN = (1 << _ID_BITS) - 1
@@ -195,6 +195,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("text", map_texts(partial(_decode_block, vocabulary.tokens), "string", _stored_ids()))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` within one Python worker, which takes less memory than two."""
+    splitter = WordSplitter(vocabulary.specials)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode_block(vocabulary, splitter, texts)
+        decoded = [_decode_block(vocabulary.tokens, ids[rows]) for rows in chunk_slices(ids)]
+        return struct_array(ids=ids, text=pa.concat_arrays(decoded))
+
+    both = map_texts(there_and_back, "ids binary, text string", F.make_valid_utf8(whole_text()), limit=BLOCK_BYTES)
+    results = {name: F.col("_both")[name] for name in ("ids", "text")}
+    return documents.withColumn("_both", both).withColumns(results).drop("_both")
+
+
 def token_count() -> Column:
     """The number of ``ids``."""
     return (F.octet_length(_stored_ids()) / ID_BYTES).cast("bigint")

@@ -36,8 +36,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; report its number of tokens and digests of the ids and the decoded text."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), load_vocabulary(tokenizer_dir)).select(
         "doc_id",
         bpe.token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -78,7 +77,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document against those labelled as good; report its rank in the draw and whether it is kept."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality.resample(_documents(spark, data_dir), labels).drop("digest")
+    return quality.resample(_documents(spark, data_dir), labels)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
