@@ -145,3 +145,15 @@ def test_archiving_that_is_stopped_and_repeated_loses_and_doubles_nothing(spark,
     archived = index.archive_index(spark, live, archive, at(19).date(), keep_days=1)
     assert sorted(row.doc_id for row in archived.collect()) == [0, 1]
     assert sorted(row.doc_id for row in read_table(spark, live).collect()) == [2, 3, 4, 5]
+
+
+def test_repairing_counts_each_origin_and_can_be_rerun(spark, tmp_path):
+    bars = [bar("ACME", at(19, 15, minute), close) for minute, close in enumerate([1.0, 2.0, None, 0.0])]
+    source = land(tmp_path, MINUTE_BARS, [*bars, bar("ACME", at(19, 15, 1), None, pull_id=2)])
+    trades = [(1, "ACME", 3.0, 1, 10, at(19, 15, 2)), (2, "NO_BARS", 4.0, 1, 10, at(19, 15))]
+    export = land(tmp_path, INDEXED_TRADES, trades)
+    expected = [(1.0, "latest_pull"), (2.0, "earlier_pull"), (3.0, "trades"), (None, "unrepaired")]
+    for _ in range(2):
+        history = bar_history.repair_bars(spark, source, export, f"{tmp_path}/out")
+        assert history.orderBy("bar_time").select("close_price", "origin").collect() == expected
+    assert dict(read_table(spark, f"{tmp_path}/out/origins").collect()) == {origin: 1 for _, origin in expected}

@@ -70,7 +70,8 @@ def _update_returns(pulled: DataFrame, returns: Table, closing: Table, buckets:
         fresh = with_returns(current_bars(bars), closes).select(*CLOSE, "sr", "bar_day")
         return _with_partition(fresh, buckets, "bar_day")
 
-    revise(returns, pulled, affected_bars, recompute)
+    with cached(closes):
+        revise(returns, pulled, affected_bars, recompute)
 
 
 def maintain_returns(
