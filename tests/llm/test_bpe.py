@@ -48,6 +48,7 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark, vocabulary):
 
 
 def test_invalid_utf8_counts_as_the_replacement_character(spark, vocabulary):
+    # The corrupted text is made up for the test.
     documents = spark.range(1).select(F.lit(b"a\xffb\xe2").cast("string").alias("text"))
     assert bpe.decode(bpe.encode(documents, vocabulary), vocabulary).first().text == "a�b�"
 

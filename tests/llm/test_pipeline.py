@@ -1,3 +1,5 @@
+"""The documents and their labels that are built here are made up for the tests."""
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline

@@ -1,3 +1,5 @@
+"""The junk texts and their labels that are built here are made up for the tests."""
+
 import math
 
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from tickloom.llm.crf import HIDDEN, Graph
 from tickloom.llm.pii_patterns import Span
 
 LABELS = ("other", "name", "secret", "number")
-OTHER, _NAME, _SECRET, _NUMBER = range(len(LABELS))
+OTHER, _NAME, _NUMBER = map(LABELS.index, ("other", "name", "number"))
 EDGE_TYPES = _BLANK, _TIGHT, _LOOSE, _EQUAL, _SIMILAR = range(5)
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
