@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 
 from tests.llm.corpora import embeddings_of, least_reachable, table_rows, unordered, with_clutter
+from tickloom.llm.crowded_cells import core_links, in_doubt, with_zones
 from tickloom.llm.embedding_dedup import link_embeddings
 from tickloom.llm.multi_index import MultiIndex, multi_sequence
 from tickloom.llm.queries import embedding_duplicates
@@ -43,6 +44,27 @@ def test_borderline_families_and_a_crowded_cell(spark):
     assert (found[:, 2:] == expected[:, 2:]).mean() >= 0.995
 
 
+def test_the_zones_of_a_crowded_cell_give_the_links_of_brute_force(spark):
+    rng = np.random.default_rng(3)
+    noise = rng.choice([0.01, 0.1, 0.2, 0.3, 5.0], (900, 1), p=[0.5, 0.2, 0.1, 0.1, 0.1])
+    vectors = (rng.normal(size=8) + noise * rng.normal(size=(900, 8))) * rng.uniform(0.5, 9, (900, 1))
+    vectors[::10] = vectors[1::10]
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors.tolist())]
+    found = link_embeddings(embeddings_of(spark, rows), cell_vectors=1_000, tile_vectors=100)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows)
+
+
+def test_a_tight_family_is_counted_without_comparing_its_pairs(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=32) + 0.02 * rng.normal(size=(2_000, 32)), rng.normal(size=(40, 32))])
+    rows = [(0, 0, 21, at, 2, at % 4 > 0, vector) for at, vector in enumerate(vectors.tolist())]
+    schema = "space int, cell int, shards int, node bigint, copies bigint, at_home boolean, embedding array<double>"
+    zoned = with_zones(spark.createDataFrame(rows, schema), 0.98)
+    assert sorted(row.node for row in in_doubt(zoned, 100).collect()) == list(range(2_000, 2_040))
+    # Every fourth vector is a visitor, and links only with the 1,500 that are at home.
+    assert sorted(core_links(zoned).collect()) == [(at, 2 * (1_999 if at % 4 else 1_500), 1) for at in range(2_000)]
+
+
 def test_odd_rows(spark):
     plain, nan, inf = [1.0, 2.0, 3.0], float("nan"), float("inf")
     useless = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, nan, 3.0], [1.0, -inf, 3.0]]

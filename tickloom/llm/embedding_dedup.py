@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified by their exact cosine.
 
 Exact copies are merged first. Every distinct vector lives in one cell of the index and visits the nearby cells
-that have a greater number, so a pair can meet in one place only and is counted once. A crowded cell is divided
-into tiles of bounded size. Tiles report counts and a spanning forest, never their pairs.
+that have a greater number, so a pair can meet in one place only and is counted once. The tight core of a crowded cell
+is only counted (see ``crowded_cells``), and the rest is divided into tiles of bounded size. Tiles report counts and
+a spanning forest, never their pairs.
 """
 
 import math
@@ -11,9 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.crowded_cells import CELL, core_links, in_doubt, with_zones
 from tickloom.llm.multi_index import MultiIndex
 from tickloom.llm.vectors import as_matrix, has_direction, sample_matrix, unit_rows, vector_digest
 from tickloom.operators.components import component_roots
@@ -53,21 +55,16 @@ def _cells_to_visit(index: MultiIndex, batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch.append_column("cells", pa.array(visited, pa.list_(pa.int64())))
 
 
-def _tiles(nodes: DataFrame, index: MultiIndex, tile_vectors: int, stage: Stage) -> GroupedData:
-    """Each vector in each of its cells. A cell's vectors are dealt into shards, and every two shards make a tile."""
+def _members(nodes: DataFrame, index: MultiIndex, tile_vectors: int, stage: Stage) -> DataFrame:
+    """Each vector in each of its cells that has a pair to compare, with the number of ``shards`` that cell fills."""
     schema = nodes.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
     visits = stage(nodes.mapInArrow(partial(_cells_to_visit, index), schema))
     visits = visits.select(*nodes.columns, F.posexplode("cells").alias("visit", "cell"))
-    cells = visits.groupBy("space", "cell").agg(
+    cells = visits.groupBy(*CELL).agg(
         F.ceil(F.count("*") / tile_vectors).alias("shards"), ((F.min("visit") == 0) & (F.count("*") > 1)).alias("busy")
     )
-    members = lookup(visits, cells.where("busy"), ["space", "cell"], "inner").withColumns(
-        {"shard": F.pmod(F.xxhash64("node"), "shards"), "at_home": F.col("visit") == 0}
-    )
-    members = members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)))
-    pair = F.least("shard", "partner").alias("low"), F.greatest("shard", "partner").alias("high")
-    members = members.select("space", "cell", *pair, "shard", "at_home", "node", "copies", "embedding")
-    return members.groupBy("space", "cell", "low", "high")
+    members = lookup(visits, stage(cells.where("busy")), CELL, "inner")
+    return members.select(*nodes.columns, "cell", "shards", (F.col("visit") == 0).alias("at_home"))
 
 
 def _forest_roots(linked: np.ndarray) -> np.ndarray:
@@ -94,6 +91,16 @@ def _verify_tile(cosine: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "other": nodes[_forest_roots(linked)]}).filter(links > 0)
 
 
+def _find_links(members: DataFrame, cosine: float, tile_vectors: int, stage: Stage) -> DataFrame:
+    """Partial counts of each ``node``'s ``links``, with an ``other`` node of its component. Two shards make a tile."""
+    zoned = stage(with_zones(members.where(F.col("shards") > 1), cosine))
+    undivided = members.where(F.col("shards") == 1).withColumns({"shard": F.lit(0), "partner": F.lit(0)})
+    dealt = undivided.unionByName(in_doubt(zoned, tile_vectors).drop("zone"))
+    pair = F.least("shard", "partner").alias("low"), F.greatest("shard", "partner").alias("high")
+    tiles = dealt.select(*CELL, *pair, "shard", "at_home", "node", "copies", "embedding").groupBy(*CELL, "low", "high")
+    return stage(tiles.applyInArrow(lambda tile: _verify_tile(cosine, tile), _FOUND).union(core_links(zoned)))
+
+
 def _verdicts(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """For the ``digest`` of each vector with a link or a copy, its ``links`` and its component's ``least`` id."""
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -128,9 +135,8 @@ def link_embeddings(
     codewords = min(math.isqrt(commonest // cell_vectors), len(sample) // _SAMPLES_PER_CODEWORD) + 1
     index = MultiIndex.fit(sample, codewords, cosine, target_recall)
     with staging() as stage:
-        tiles = _tiles(nodes.drop("digest", "least"), index, tile_vectors, stage)
-        found = stage(tiles.applyInArrow(lambda tile: _verify_tile(cosine, tile), _FOUND))
-        verdicts = _verdicts(nodes, found)
+        members = _members(nodes.drop("digest", "least"), index, tile_vectors, stage)
+        verdicts = _verdicts(nodes, _find_links(members, cosine, tile_vectors, stage))
     component = F.coalesce("least", "vec_id").cast("bigint")
     return rows.join(verdicts, "digest", "left").select(
         "vec_id",
