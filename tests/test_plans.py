@@ -72,6 +72,15 @@ def test_payloads_are_scanned_and_parsed_once(spark, sample_dir, as_if_large, ca
     assert plan.count("FileScan") == plan.count("from_json(StructField(framed") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [bar_series.bar_simple_returns, bar_series.quarter_hour_means], ids=lambda query: query.__name__
+)
+def test_returns_scan_the_bars_once_and_aggregate_without_sorting(spark, sample_dir, as_if_large, capsys, query):
+    plan = final_plan(query(spark, sample_dir), capsys)
+    assert plan.count("FileScan") == 1
+    assert "SortAggregate" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     trades.approx_trade_quantiles(spark, sample_dir).explain("formatted")
     assert "GreaterThan(price,0.0), GreaterThan(trade_size,0)" in capsys.readouterr().out

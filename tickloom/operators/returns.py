@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, QUARTER_HOUR, midnight, slot
 from tickloom.functions.numbers import simple_return
-from tickloom.operators.bars import BAR_KEY, SYMBOL_DAY, current_bars, priced_bars, with_bar_day, without_nan
+from tickloom.operators.bars import BAR_KEY, SYMBOL_DAY, VALUES, current_bars, priced_bars, with_bar_day, without_nan
 from tickloom.operators.ordered import in_overlapping_blocks
 
 CLOSE = [*BAR_KEY, "pull_id", "close_price"]
@@ -57,18 +57,23 @@ def _with_return(bars: DataFrame, previous_bar: Column) -> DataFrame:
 def with_returns(bars: DataFrame, closing: DataFrame) -> DataFrame:
     """Add ``bar_day``, ``previous_close``, the return ``sr`` and ``is_first`` to whole days of current bars.
 
-    ``closing`` holds the ``closing_bars`` of those days and of all earlier ones.
+    ``closing`` holds the last bar of each of those days and of all earlier ones.
     """
-    close = F.struct("close_price")
-    day_before = F.lag(close).over(Window.partitionBy("symbol").orderBy("bar_day"))
-    bar_before = F.lag(close).over(Window.partitionBy(*SYMBOL_DAY).orderBy("bar_time"))
+    bar = F.struct(*[name for name in VALUES if name in closing.columns])
+    day_before = F.lag(bar).over(Window.partitionBy("symbol").orderBy("bar_day"))
+    bar_before = F.lag(bar).over(Window.partitionBy(*SYMBOL_DAY).orderBy("bar_time"))
     opened = with_bar_day(bars).join(closing.select(*SYMBOL_DAY, day_before.alias("_overnight")), SYMBOL_DAY)
     return _with_return(opened, F.coalesce(bar_before, "_overnight")).drop("_overnight")
 
 
-def simple_returns(pulled: DataFrame) -> DataFrame:
-    """All current bars with their returns, except each symbol's first, which has nothing before it."""
-    return with_returns(current_bars(pulled), closing_bars(pulled)).where(~F.col("is_first"))
+def simple_returns(pulled: DataFrame, values: Sequence[str] = ("close_price",)) -> DataFrame:
+    """These ``values`` and the return of all current bars, except each symbol's first, which has nothing before it."""
+    # The bars and each day's last one share a scan and a shuffle only while they have the same columns and filters.
+    # Hence the closing bars keep all values, and the filter that the join would add to one side is on both.
+    bars = with_bar_day(current_bars(pulled).select(*BAR_KEY, *values))
+    bars = bars.where(F.col("symbol").isNotNull() & F.col("bar_day").isNotNull())
+    closing = bars.groupBy(*SYMBOL_DAY).agg(*[F.max_by(name, "bar_time").alias(name) for name in values])
+    return with_returns(bars, closing).where(~F.col("is_first"))
 
 
 def short_series_returns(bars: DataFrame, newest_first: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import indicators, resampling
-from tickloom.operators.bars import BAR_KEY, priced_bars
+from tickloom.operators.bars import BAR_KEY, VALUES, priced_bars
 from tickloom.operators.returns import simple_returns
 from tickloom.sources.datasets import MINUTE_BARS
 
@@ -16,12 +16,12 @@ def bar_simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars and returns on a gap-free grid of 15-minute means, with empty bins set to zero."""
-    return resampling.zero_filled_means(simple_returns(MINUTE_BARS.load(spark, data_dir)))
+    return resampling.zero_filled_means(simple_returns(MINUTE_BARS.load(spark, data_dir), VALUES))
 
 
 def hourly_bar_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars and returns averaged by hour of the day."""
-    return resampling.hourly_means(simple_returns(MINUTE_BARS.load(spark, data_dir)))
+    return resampling.hourly_means(simple_returns(MINUTE_BARS.load(spark, data_dir), VALUES))
 
 
 def quarter_hour_carried_close(spark: SparkSession, data_dir: str) -> DataFrame:
