@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import embeddings_of, table_rows, unordered, with_clutter
 from tickloom.llm.hilbert import hilbert_keys
-from tickloom.llm.neighbours import nearest_neighbours
+from tickloom.llm.neighbours import nearest_neighbours, window_tiles
 from tickloom.llm.queries import nearest_embeddings
 
 
@@ -45,6 +45,25 @@ def test_windows_are_as_wide_as_recall_needs(spark, caplog, noise, lengths, wide
     assert caplog.records[-1].args[0] <= widest
 
 
+@pytest.mark.parametrize(("every", "copies"), [(20, 1), (2, 7)])
+def test_tiles_cover_each_window_once_and_copy_vectors_only_for_many_queries(spark, every, copies):
+    placed = spark.range(1_200).selectExpr("id AS row", f"id % {every} = 0 AS asks", "0 AS curve", "id div 4 AS block")
+    queries, vectors = (side.toArrow().to_pandas() for side in window_tiles(placed, reach=100, block_vectors=4))
+    assert set(vectors.row.value_counts()) == {copies}
+    met = queries.merge(vectors, on=["run", "shard"])
+    assert not met.duplicated(["row_x", "row_y"]).any()
+    apart = np.subtract.outer(queries.row.unique() // 4, vectors.row.unique() // 4)
+    assert ((met.block_x - met.block_y).abs() <= 100).sum() == (np.abs(apart) <= 100).sum()
+
+
+def test_every_row_can_be_a_query(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 16))
+    embeddings = embeddings_of(spark, [(at, vector, None) for at, vector in enumerate(vectors.tolist())])
+    found = nearest_neighbours(embeddings, F.lit(True), 5, block_vectors=8).collect()
+    assert len(found) == 3_000
+    assert checked_recall([row for row in found if row.query_id % 20 == 0], vectors, 5) >= 0.9
+
+
 def test_odd_rows_and_ties(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(20 * (at + 2), vector, 1) for at, vector in enumerate(useless)] + [(None, [9.0, 9.0], 1), (3, [9.0], 1)]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_heads, unroll
@@ -27,8 +27,9 @@ TARGET_RECALL = 0.97
 BLOCK_VECTORS = 1_024
 SAMPLE_VECTORS = 10_000
 TRIAL_QUERIES = 256
-# A task scores the queries of up to so many blocks against the vectors of up to so many.
-_QUERY_BLOCKS, _VECTOR_BLOCKS = 32, 8
+# A task scores the vectors of up to so many blocks against about as many queries.
+_TILE_BLOCKS = 16
+_TILE = ["curve", "run", "shard"]
 _SCORES_AT_ONCE = 1 << 20
 _HITS = "query bigint, rows array<bigint>, ids array<bigint>, scores array<double>"
 
@@ -131,29 +132,36 @@ def _measure_reach(points: DataFrame, placed: DataFrame, k: int, recall: float,
     return reach
 
 
-def _search_windows(placed: DataFrame, k: int, reach: int) -> DataFrame:
-    """Score queries against vectors in tiles, which round each window up to whole runs of blocks."""
-    last = placed.agg(F.zeroifnull(F.max("block"))).first()[0]
+def window_tiles(placed: DataFrame, reach: int, block_vectors: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors of every tile: a ``run`` of blocks, and a ``shard`` of the queries that reach it.
 
-    def own(run: int) -> Column:
-        return F.floor(F.col("block") / run)
+    Windows are rounded up to whole runs. Vectors are copied only if a run draws more queries than a tile holds.
+    """
+    last = placed.agg(F.zeroifnull(F.max("block"))).first()[0]
+    run_blocks = min(_TILE_BLOCKS, -(-reach // 2))
+
+    def run_at(offset: int) -> Column:
+        return F.floor(F.least(F.greatest(F.col("block") + offset, F.lit(0)), F.lit(last)) / run_blocks)
+
+    queries = placed.where("asks").toDF(*placed.columns)
+    queries = queries.withColumn("run", F.explode(F.sequence(run_at(-reach), run_at(reach))))
+    busiest = queries.groupBy("curve", "run").count().agg(F.max("count")).first()[0] or 1
+    shards = F.lit(-(-busiest // (_TILE_BLOCKS * block_vectors)))
+    vectors = placed.where(~F.col("asks")).withColumn("run", run_at(0))
+    return (
+        queries.withColumn("shard", F.pmod(F.hash("row"), shards)),
+        vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))),
+    )
 
-    def within_reach(run: int) -> Column:
-        low, high = F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(last))
-        return F.explode(F.sequence(F.floor(low / run), F.floor(high / run)))
 
-    def tiles(side: DataFrame, query_run: Column, vector_run: Column) -> GroupedData:
-        runs = side.withColumn("query_run", query_run).withColumn("vector_run", vector_run)
-        return runs.groupBy("curve", "query_run", "vector_run")
+def _search_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` over all its tiles."""
 
-    def score_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+    def score_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         nothing = _best_hits(k, *[np.zeros(0, np.int64)] * 3, np.zeros(0))
-        return pa.Table.from_batches([nothing, *_score(k, queries, vectors)])
+        return pa.Table.from_batches([nothing, *_score(k, asking, held)])
 
-    vector_blocks = min(_VECTOR_BLOCKS, -(-reach // 2))
-    queries = tiles(placed.where("asks").toDF(*placed.columns), own(_QUERY_BLOCKS), within_reach(vector_blocks))
-    vectors = tiles(placed.where(~F.col("asks")), within_reach(_QUERY_BLOCKS), own(vector_blocks))
-    return queries.cogroup(vectors).applyInArrow(score_tile, _HITS)
+    return _merge(queries.groupBy(*_TILE).cogroup(vectors.groupBy(*_TILE)).applyInArrow(score_tile, _HITS), k)
 
 
 def nearest_neighbours(
@@ -193,6 +201,6 @@ def nearest_neighbours(
         placed = _along_curves(points.drop("digest"), fitted, block_vectors)
         reach = _measure_reach(points, placed, k + 1, target_recall, trial_queries)
     others = F.filter(F.arrays_zip("rows", "ids", "scores"), lambda hit: hit["rows"] != F.col("row"))
-    found = askers.join(_merge(_search_windows(placed, k + 1, reach), k + 1), "query")
+    found = askers.join(_search_tiles(*window_tiles(placed, reach, block_vectors), k + 1), "query")
     ranked = found.select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, k)))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
