@@ -37,6 +37,7 @@ def unmarked_page(number):
         ("<p>a <b>b</b>c\n d&amp;lt;&#233;<p>e<br>f", ["a bc d&lt;é", "e", "f"]),
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><P title="a>b">1 < 2</P><style>p{}', ["1 < 2"]),
         pytest.param(f"a&#{'9' * 5_000};", ["a\ufffd"], id="overlong reference"),
+        pytest.param(f"a&#{'0' * 5_000}233;", ["aé"], id="padded reference"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div></div>e", ["a", "b", "c", "d", "e"]),
         ('<nav>n</nav><p>a<span class="ad">x<span>y</span></span>b<button>z</button></p><p hidden>h', ["ab"]),
         ("<header>site</header><article><header><h1>t</h2></header>a<footer>f</footer></article>", ["t", "a"]),

@@ -41,8 +41,8 @@ _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Python refuses to read a number of thousands of digits, and no character has even twenty.
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{20,}")
+# Python refuses to read a number of thousands of digits. Eight after any leading zeros are already no character.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -96,7 +96,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self.muted_by:
-            self.pieces.append(unescape(_OVERLONG_REFERENCE.sub("&#0", raw)) if "&" in raw else raw)
+            self.pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self.linked_chars += self.in_link * len(self.pieces[-1])
 
     def end_block(self) -> None:
