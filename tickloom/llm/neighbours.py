@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, along several space-filling curves.
 
-Vectors and queries are range-partitioned by their key on each curve and cut into blocks of equal size. A query
+The keys of vectors and queries on each curve are range-partitioned and cut into blocks of equal size. A query
 is scored against a window of blocks around its own, and the best of all its windows are merged. How wide a window
 must be depends on the data, so it is measured: some queries are answered by brute force, and the window is the
 narrowest that holds enough of their true neighbours. Vectors without structure need windows that cover much of the
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_heads, unroll
@@ -30,6 +30,7 @@ TRIAL_QUERIES = 256
 # A task scores the vectors of up to so many blocks against about as many queries.
 _TILE_BLOCKS = 16
 _TILE = ["curve", "run", "shard"]
+_POINT = ["row", "asks"]
 _SCORES_AT_ONCE = 1 << 20
 _HITS = "query bigint, rows array<bigint>, ids array<bigint>, scores array<double>"
 
@@ -96,7 +97,7 @@ def _points(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _along_curves(points: DataFrame, curves: Curves, block_vectors: int) -> DataFrame:
-    """Every point with its ``block`` on each ``curve``. Equal keys span blocks."""
+    """The ``block`` of every point on each ``curve``. No vector is moved, and equal keys span blocks."""
 
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array, asks: pa.Array) -> pa.Array:
@@ -104,10 +105,10 @@ def _along_curves(points: DataFrame, curves: Curves, block_vectors: int) -> Data
         return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
     keyed = points.withColumn("keys", keys.asNondeterministic()("embedding", "asks"))
-    keyed = keyed.select(*points.columns, F.posexplode("keys").alias("curve", "key"))
-    ordered = with_position(keyed, ["curve", "width", "key", "vec_id", "row", "asks"], checkpointed)
+    keyed = keyed.select(*_POINT, "vec_id", "width", F.posexplode("keys").alias("curve", "key"))
+    ordered = with_position(keyed, ["curve", "width", "key", "vec_id", *_POINT], checkpointed)
     block = F.floor((F.col("position") - F.col("curve").cast("bigint") * points.count()) / block_vectors)
-    return ordered.select(*points.columns, "curve", block.alias("block"))
+    return ordered.select(*_POINT, "curve", block.alias("block"))
 
 
 def _measure_reach(points: DataFrame, placed: DataFrame, k: int, recall: float, trial_queries: int) -> int:
@@ -143,8 +144,7 @@ def window_tiles(placed: DataFrame, reach: int, block_vectors: int) -> tuple[Dat
     def run_at(offset: int) -> Column:
         return F.floor(F.least(F.greatest(F.col("block") + offset, F.lit(0)), F.lit(last)) / run_blocks)
 
-    queries = placed.where("asks").toDF(*placed.columns)
-    queries = queries.withColumn("run", F.explode(F.sequence(run_at(-reach), run_at(reach))))
+    queries = placed.where("asks").withColumn("run", F.explode(F.sequence(run_at(-reach), run_at(reach))))
     busiest = queries.groupBy("curve", "run").count().agg(F.max("count")).first()[0] or 1
     shards = F.lit(-(-busiest // (_TILE_BLOCKS * block_vectors)))
     vectors = placed.where(~F.col("asks")).withColumn("run", run_at(0))
@@ -154,14 +154,19 @@ def window_tiles(placed: DataFrame, reach: int, block_vectors: int) -> tuple[Dat
     )
 
 
-def _search_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Each query's best ``k`` over all its tiles."""
+def _search_tiles(points: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` over all its tiles. Only here are the embeddings of ``points`` sent along the curves."""
+
+    def by_tile(members: DataFrame) -> GroupedData:
+        filled = members.join(points, _POINT).select(*_TILE, "row", "vec_id", "width", "embedding")
+        # Both sides of the cogroup come from the same tables, so each needs columns of its own.
+        return filled.toDF(*filled.columns).groupBy(*_TILE)
 
     def score_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         nothing = _best_hits(k, *[np.zeros(0, np.int64)] * 3, np.zeros(0))
         return pa.Table.from_batches([nothing, *_score(k, asking, held)])
 
-    return _merge(queries.groupBy(*_TILE).cogroup(vectors.groupBy(*_TILE)).applyInArrow(score_tile, _HITS), k)
+    return _merge(by_tile(queries).cogroup(by_tile(vectors)).applyInArrow(score_tile, _HITS), k)
 
 
 def nearest_neighbours(
@@ -194,13 +199,13 @@ def nearest_neighbours(
     # The search takes one more than k, since it also finds the query's own row.
     with staging() as stage:
         vectors = stage(usable)
-        points = stage(_points(vectors, k + 1))
+        points = checkpointed(_points(vectors, k + 1))
         searches = points.where("asks").select("digest", F.col("row").alias("query"))
         askers = checkpointed(vectors.where("asks").join(searches, "digest").select("query", "row", "vec_id"))
-        fitted = Curves.fit(sample_matrix(points.select("vec_id", "embedding"), sample_vectors), curves)
-        placed = _along_curves(points.drop("digest"), fitted, block_vectors)
-        reach = _measure_reach(points, placed, k + 1, target_recall, trial_queries)
+    fitted = Curves.fit(sample_matrix(points.select("vec_id", "embedding"), sample_vectors), curves)
+    placed = _along_curves(points, fitted, block_vectors)
+    reach = _measure_reach(points, placed, k + 1, target_recall, trial_queries)
     others = F.filter(F.arrays_zip("rows", "ids", "scores"), lambda hit: hit["rows"] != F.col("row"))
-    found = askers.join(_search_tiles(*window_tiles(placed, reach, block_vectors), k + 1), "query")
+    found = askers.join(_search_tiles(points, *window_tiles(placed, reach, block_vectors), k + 1), "query")
     ranked = found.select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, k)))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
