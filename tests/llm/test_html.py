@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from string import ascii_lowercase
 
 import pytest
 
@@ -58,6 +59,42 @@ def test_only_the_template_can_find_unmarked_articles(spark):
     assert all(row.text != articles[row.page_id] for row in extract_text(pages, templates.limit(0)).collect())
 
 
+def texts_on_one_host(spark, htmls, **options):
+    pages = pages_of(spark, [(at, f"https://example.org/{at}", html) for at, html in enumerate(htmls)])
+    return tuple(row.text for row in sorted(extract_text(pages, deduce_templates(pages), **options).collect()))
+
+
+def test_a_rare_layout_keeps_its_template_beside_longer_pages(spark):
+    others = [(f'<div class="z"><p>{text}</p></div>', text) for text in (prose(900, at) for at in range(571))]
+    htmls, articles = zip(*map(unmarked_page, range(30)), *others)
+    assert texts_on_one_host(spark, htmls) == articles
+
+
+def test_each_of_many_equal_layouts_has_a_template(spark):
+    pages = list(map(unmarked_page, range(30)))
+    htmls = [html.replace('class="', f'class="{name}') for name in ascii_lowercase[:25] for html, _ in pages]
+    articles = tuple(article for _, article in pages) * 25
+    assert texts_on_one_host(spark, htmls) == articles
+    assert texts_on_one_host(spark, htmls, whole_tokens=0) == articles
+
+
+def test_large_and_small_templates_serve_every_row(spark):
+    htmls, articles = zip(*map(unmarked_page, range(30)))
+    cases = [(at, "http://a.example/", htmls[at], articles[at]) for at in [*range(30), 5]]
+    cases += [(at, "http://b.example/", f"<p>{at}</p><div>fixed</div>", str(at)) for at in range(3)]
+    cases += [(None, None, "plain text", "plain text"), (None, "http://a.example/", None, "")]
+    pages = pages_of(spark, [case[:3] for case in cases])
+    found = extract_text(pages, deduce_templates(pages), whole_tokens=6).collect()
+    assert unordered(found) == unordered((page_id, url, text) for page_id, url, _, text in cases)
+
+
+def test_copies_of_an_article_are_no_layout(spark):
+    cases = [(f"<div><p>{prose(50, at)}</p></div>", prose(50, at)) for at in range(100)]
+    cases += [(f"<div><p>{prose(50, 100)}</p><blockquote>a quote</blockquote></div>", f"{prose(50, 100)}\na quote")] * 3
+    htmls, articles = zip(*cases)
+    assert texts_on_one_host(spark, htmls) == articles
+
+
 def test_odd_pages(spark):
     long, shared = prose(90_000, 1), prose(100, 2)
     cases = [

@@ -5,7 +5,8 @@ host form an equivalence class, which one part of the host's template must have
 their elements are, make up the template; all other text fills its slots. The article is the innermost slot that
 holds most of that text over the host's pages, so a short article is still told from a long side column.
 
-Occurrence vectors are summed up as fingerprints, so the pages of a host never meet, however many it has.
+Occurrence vectors are summed up as fingerprints, so the pages of a host never meet, however many it has. A page
+that shows one token of a class shows all of it and the elements around it, so classes are nested page by page.
 """
 
 from collections import Counter, defaultdict
@@ -19,31 +20,45 @@ from pyspark.sql import functions as F
 from tickloom.llm.frames import map_texts, whole_text
 from tickloom.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Page, read_page, totals, weights_of
 from tickloom.operators.joins import lookup
-from tickloom.sources.workspace import checkpointed
+from tickloom.sources.workspace import checkpointed, staging
 
 MIN_PAGES = 3
-# Tokens on a smaller share of a host's pages form no class, which bounds a template by twenty average pages.
-MIN_SHARE = 0.05
+# A template of up to so many tokens is handed to its pages whole. Of a larger one, each page looks up its own tokens.
+WHOLE_TEMPLATE_TOKENS = 500
 # A line that stands among varying ones could be common by chance, so it takes more pages to call it fixed.
 _MIN_PAGES_AMONG_CONTENT = 8
 # A class of nested elements that repeats within pages is mostly a list of comments or teasers, so it counts less.
 _RECORD_WEIGHT = 0.2
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_TOKENS = pa.list_(pa.struct({name: pa.int64() for name in ("token", "parent", "is_text", "count", "chars")}))
+_COUNTS = dict.fromkeys(("place", "token", "parent", "is_text", "count"), pa.int64())
+_TOKENS = pa.list_(pa.struct(_COUNTS | dict.fromkeys(("own_chars", "own_page_chars"), pa.float64())))
+_PARTS = pa.list_(pa.struct({"token": pa.int64(), "is_fixed": pa.bool_(), "chars": pa.float64()}))
 
 
 class _Token(NamedTuple):
-    """A token over all pages of a host. Its last three fields stand for its occurrence vector."""
+    """A token on one page and, from ``chars`` on, over all pages that show it. The last three fields are its vector."""
 
+    place: int
     token: int
     parent: int | None
     is_text: int
-    chars: int
+    own_chars: float
+    chars: float
+    page_chars: float
     pages: int
     occurrences: int
     fingerprint: int
 
 
+class _Part(NamedTuple):
+    """A token of a template, on so many ``pages``: fixed text, or a slot with a mean of varying ``chars``."""
+
+    token: int
+    is_fixed: bool
+    chars: float | None
+    pages: int
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
@@ -61,12 +76,20 @@ def _page_tokens(html: str) -> list[tuple]:
     for token, size in found:
         counts[token] += 1
         chars[token] += size
-    return [(*token, count, chars[token]) for token, count in counts.items()]
+    whole = weights[page.elements[0]]
+    return [(place, *token, count, chars[token], whole) for place, (token, count) in enumerate(counts.items())]
+
 
+def _is_copied_article(elements: set[_Token], texts: list[_Token], enclosed: list[_Token]) -> bool:
+    """A class that is most of its pages, fills the slots of others and leaves none itself comes from copies."""
+    if len(enclosed) == len(texts) or 2 * sum(text.chars for text in texts) <= texts[0].page_chars:
+        return False
+    return max(element.chars for element in elements) <= sum(text.chars for text in enclosed)
 
-def _nest_classes(frequent: pa.Table) -> pa.Table:
-    """One host's template. A class is valid if it has an element, and its text is fixed if it lies inside one."""
-    tokens = {row["token"]: _Token(**row) for row in frequent.select(_Token._fields).to_pylist()}
+
+def _nest_classes(recurring: list[dict]) -> list[tuple]:
+    """One page's part of the template. A class is valid if it has an element, and its text is fixed if inside one."""
+    tokens = {token.token: token for token in sorted(_Token(**row) for row in recurring)}
 
     def around(token: _Token) -> Iterator[_Token]:
         while token := tokens.get(token.parent):
@@ -79,10 +102,14 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
     for members in classes.values():
         elements = {token for token in members if not token.is_text}
         if elements and len(members) > 1:
+            texts = [token for token in members if token.is_text]
+            enclosed = [text for text in texts if not elements.isdisjoint(around(text))]
+            if _is_copied_article(elements, texts, enclosed):
+                continue
             frames += elements
             enclosing = {token.parent for token in elements}
             records |= {token for token in elements if token.token in enclosing and token.occurrences > token.pages}
-            fixed += [token for token in members if token.is_text and not elements.isdisjoint(around(token))]
+            fixed += enclosed
 
     fixed_chars = Counter()
     for text in fixed:
@@ -94,46 +121,57 @@ def _nest_classes(frequent: pa.Table) -> pa.Table:
         is_minor = text.pages >= _MIN_PAGES_AMONG_CONTENT and 2 * fixed_chars[text.parent] <= element.chars
         return text.occurrences == element.occurrences or is_minor
 
-    fixed, varying = list(filter(is_credible, fixed)), Counter({frame: frame.chars for frame in frames})
-    for text in fixed:
-        varying.subtract(dict.fromkeys(around(text), text.chars))
-    for record in records:
-        if records.isdisjoint(around(record)):
-            varying.subtract(dict.fromkeys(around(record), (1 - _RECORD_WEIGHT) * varying[record]))
-    slots = [(frame.token, varying[frame] / frame.pages) for frame in frames if frame.occurrences == frame.pages]
-    template = {
-        "host": frequent["host"][:1],
-        "fixed": pa.array([sorted(text.token for text in fixed)], pa.list_(pa.int64())),
-        "slots": pa.array([sorted(slots)], pa.map_(pa.int64(), pa.float64())),
-    }
-    return pa.table(template)
-
-
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """For each ``host`` with enough pages, the tokens of its ``fixed`` text and its ``slots``' mean characters."""
-    tokens = map_texts(
+    fixed, discount = set(filter(is_credible, fixed)), Counter()
+    for token in reversed(tokens.values()):
+        discount[token.parent] += token.own_chars if token in fixed else discount[token.token]
+        if token in records and records.isdisjoint(around(token)):
+            discount[token.parent] += (1 - _RECORD_WEIGHT) * (token.own_chars - discount[token.token])
+    slots = (frame for frame in frames if frame.occurrences == frame.pages)
+    parts = [(slot.token, False, slot.own_chars - discount[slot.token]) for slot in slots]
+    return parts + [(text.token, True, None) for text in fixed]
+
+
+def _tokens() -> Column:
+    return map_texts(
         lambda batch: pa.array(map(_page_tokens, batch.to_pylist()), _TOKENS),
-        "array<struct<token: bigint, parent: bigint, is_text: bigint, count: bigint, chars: bigint>>",
+        "array<struct<place: bigint, token: bigint, parent: bigint, is_text: bigint, count: bigint, "
+        "own_chars: double, own_page_chars: double>>",
         _html(),
     )
-    hosted = pages.where(_host().isNotNull()).select(
-        _host().alias("host"), F.xxhash64("page_id", "url", "html").alias("page"), tokens.alias("tokens")
-    )
-    occurrences = hosted.select("host", "page", F.inline("tokens"))
-    vectors = occurrences.groupBy("host", "token", "parent", "is_text").agg(
-        F.sum("chars").alias("chars"),
-        F.count("*").alias("pages"),
-        F.sum("count").alias("occurrences"),
-        F.sum(F.hash("page", "count")).alias("fingerprint"),
-    )
-    recurring = checkpointed(vectors.where(F.col("pages") >= min_pages))
-    hosts = recurring.where(F.col("parent").isNull()).select("host", F.col("pages").alias("all_pages"))
-    frequent = lookup(recurring, hosts, ["host"], "inner").where(F.col("pages") >= min_share * F.col("all_pages"))
-    schema = "host string, fixed array<bigint>, slots map<bigint, double>"
-    return checkpointed(frequent.groupBy("host").applyInArrow(_nest_classes, schema))
 
 
-def _article_slot(page: Page, varying: list[Block], slots: dict[int, float]) -> Element:
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The templates of all layouts that ``min_pages`` pages of a host show, as a row per ``host`` and ``token``.
+
+    A token stands on so many ``pages``, and either ``is_fixed`` text or is a slot with a mean of varying ``chars``.
+    """
+
+    def nest_all(batch: pa.Array) -> pa.Array:
+        return pa.array((_nest_classes(page.as_py()) for page in batch), _PARTS)
+
+    nest = F.arrow_udf(nest_all, "array<struct<token: bigint, is_fixed: boolean, chars: double>>").asNondeterministic()
+    hosted = pages.where(_host().isNotNull()).select(
+        _host().alias("host"), F.monotonically_increasing_id().alias("page"), _tokens().alias("tokens")
+    )
+    with staging() as stage:
+        occurrences = stage(hosted.select("host", "page", F.inline("tokens")))
+        vectors = occurrences.groupBy("host", "token").agg(
+            F.sum("own_chars").alias("chars"),
+            F.sum("own_page_chars").alias("page_chars"),
+            F.count("*").alias("pages"),
+            F.sum("count").alias("occurrences"),
+            F.bit_xor(F.xxhash64("page", "count")).alias("fingerprint"),
+        )
+        recurring = lookup(occurrences, stage(vectors.where(F.col("pages") >= min_pages)), ["host", "token"], "inner")
+        by_page = recurring.groupBy("host", "page").agg(F.collect_list(F.struct(*_Token._fields)).alias("tokens"))
+        parts = by_page.select("host", nest("tokens").alias("parts")).select("host", F.inline("parts"))
+        # Decimals add up to the same in any order, so slots that tie do so under any partitioning.
+        mean = F.avg(F.col("chars").cast("decimal(18, 4)")).cast("double")
+        by_token = parts.groupBy("host", "token", "is_fixed")
+        return checkpointed(by_token.agg(mean.alias("chars"), F.count("*").alias("pages")))
+
+
+def _article_slot(page: Page, varying: list[Block], slots: dict[int, _Part]) -> Element:
     """Walk inwards while a single container holds the content and no paragraph would be left behind."""
     own = weights_of(page.elements, varying)
     declared = totals(page.elements, Counter(element for element in own if element.tag in ("article", "main")))
@@ -144,7 +182,15 @@ def _article_slot(page: Page, varying: list[Block], slots: dict[int, float]) ->
             children[element.parent].append(element)
 
     def weight(element: Element) -> float:
-        return slots.get(element.token, own[element])
+        return slots[element.token].chars if element.token in slots else own[element]
+
+    def weight_around(element: Element) -> float:
+        """The mean of a parent that other layouts share says nothing of this one, so its parts here are added up."""
+        parent = element.parent
+        inner, outer = slots.get(element.token), slots.get(parent.token)
+        if inner and (not outer or outer.pages > inner.pages):
+            return own[parent] + sum(weight(child) - own[child] for child in children[parent])
+        return weight(parent)
 
     def claim(element: Element) -> tuple[bool, float]:
         marks = (element in declared) + (element in titled)
@@ -157,14 +203,16 @@ def _article_slot(page: Page, varying: list[Block], slots: dict[int, float]) ->
         loose = sum(own[child] for child in children[slot] if child.tag == "p")
         is_section = sum(child.token == best.token for child in inner) > 1 and best.tag != "article"
         is_section &= slot not in titled or any(child.tag in ("h1", "header") for child in children[slot])
-        if not is_marked and (2 * strength < weight(slot) or 20 * loose > strength or is_section):
+        if not is_marked and (2 * strength < weight_around(best) or 20 * loose > strength or is_section):
             break
         slot = best
     return slot
 
 
-def _main_text(html: str, fixed: set[int], slots: dict[int, float]) -> str:
+def _main_text(html: str, template: list[_Part]) -> str:
     page = read_page(html)
+    fixed = {part.token for part in template if part.is_fixed}
+    slots = {part.token: part for part in template if part.chars is not None}
     varying = [block for block in page.blocks if block.token not in fixed]
     if not varying:
         varying, fixed, slots = page.blocks, set(), {}
@@ -185,19 +233,33 @@ def _main_text(html: str, fixed: set[int], slots: dict[int, float]) -> str:
     return "\n".join(reversed(lines))
 
 
-def _main_texts(htmls: pa.Array, fixed: pa.Array, slots: pa.Array) -> pa.Array:
-    pages = zip(htmls.to_pylist(), fixed.to_pylist(), slots.to_pylist())
-    articles = [_main_text(html, set(texts or ()), dict(sizes or ())) for html, texts, sizes in pages]
-    return pa.array(articles, pa.string())
+def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
+    parts = ([_Part(**part) for part in template.as_py() or ()] for template in templates)
+    return pa.array(map(_main_text, htmls.to_pylist(), parts), pa.string())
+
+
+def _with_template(pages: DataFrame, templates: DataFrame, whole_tokens: int) -> DataFrame:
+    """Add ``template``, which has at least those tokens of the host's template that the page shows."""
+    template = F.collect_list(F.struct(*_Part._fields)).alias("template")
+    large = checkpointed(templates.groupBy("host").count().where(F.col("count") > whole_tokens).select("host"))
+    whole = checkpointed(lookup(templates, large, ["host"], "left_anti").groupBy("host").agg(template))
+    if large.isEmpty():
+        return lookup(pages, whole, ["host"])
+    of_small = lookup(lookup(pages, large, ["host"], "left_anti"), whole, ["host"])
+    of_large = lookup(pages, large, ["host"], "left_semi").withColumn("digest", F.unhex(F.sha2(_html(), 256)))
+    shown = of_large.withColumn("tokens", _tokens()).select("host", "digest", F.explode("tokens.token").alias("token"))
+    own = lookup(shown, templates, ["host", "token"], "inner").distinct().groupBy("host", "digest").agg(template)
+    return of_small.unionByName(lookup(of_large, checkpointed(own), ["host", "digest"]).drop("digest"))
 
 
-def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, templates: DataFrame, whole_tokens: int = WHOLE_TEMPLATE_TOKENS) -> DataFrame:
     """The ``page_id``, ``url`` and article ``text`` of every row, one block of the whole ``html`` per line.
 
     A page with a null ``url``, or on a host without a template, is judged by its own markup and text alone, and
     so is one that consists only of its template, as copies of one page do. Null or empty ``html`` gives the empty
     text. Of slots that tie the first wins, repeated rows give a result each, and other columns are ignored.
+    ``whole_tokens`` chooses how a template reaches its pages and changes no result.
     """
-    hosted = lookup(pages.select("page_id", "url", "html", _host().alias("host")), templates, ["host"])
-    text = map_texts(_main_texts, "string", _html(), F.col("fixed"), F.col("slots"))
+    hosted = _with_template(pages.select("page_id", "url", "html", _host().alias("host")), templates, whole_tokens)
+    text = map_texts(_main_texts, "string", _html(), F.col("template"))
     return hosted.select("page_id", "url", text.alias("text"))
