@@ -95,6 +95,31 @@ def test_copies_of_an_article_are_no_layout(spark):
     assert texts_on_one_host(spark, htmls) == articles
 
 
+def test_the_template_decides_before_tags_and_names(spark):
+    chapters = (
+        '<article><h1>{title}</h1><h2 id="social-impact">Social impact</h2><p>{long}</p><section id="related-work">'
+        '<h2>Related work</h2><p>{short}</p></section><div class="share-count">{title} was shared</div></article>',
+        "{title}\nSocial impact\n{long}\nRelated work\n{short}",
+    )
+    layouts = [
+        (1, *chapters),
+        (5, *chapters),
+        (5, '<div>Welcome</div><div class="social"><p>{long}</p></div>', "{long}"),
+        (5, '<article><h1>Teaser</h1><p>{title}</p></article><div class="a"><p>{long}</p></div>', "{long}"),
+        (5, "<article><h1>{title}?</h1></article><div><h1>{title}</h1><p>{long}</p></div>", "{title}\n{long}"),
+        (5, '<div><p>{short}</p></div><div class="sidebar"><p>{long}</p></div>', "{short}"),
+        (5, '<article><h1>t</h1><p>same</p></article><div class="ad">{short}</div>', "t\nsame"),
+    ]
+    cases = []
+    for host, (count, html, article) in enumerate(layouts):
+        for at in range(count):
+            texts = {"title": prose(4, at), "short": prose(40, 10 + at), "long": prose(300, 20 + at)}
+            cases.append((len(cases), f"http://{host}.example/", html.format(**texts), article.format(**texts)))
+    pages = pages_of(spark, [case[:3] for case in cases])
+    found = sorted(extract_text(pages, deduce_templates(pages)).collect())
+    assert [row.url for row, case in zip(found, cases, strict=True) if row.text != case[3]] == []
+
+
 def test_odd_pages(spark):
     long, shared = prose(90_000, 1), prose(100, 2)
     cases = [

@@ -27,15 +27,21 @@ _ENDS = {tag: peers for peers in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in
 # How markup declares that something surrounds the content: by tag, or by a word of its class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement adsbygoogle promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
-    "sharing sidebar social subscribe toolbar widget".split()
+_LAYOUT_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs comments contentinfo footer masthead nav navbar pagination replies sidebar toolbar".split()
+)
+# Among other words these may just as well name a subject, as in "related-work" or "social-impact".
+_AMBIGUOUS_WORDS = frozenset(
+    "banner comment complementary consent cookie cookies dialog menu modal navigation newsletter notice popup "
+    "related reply share sharing social subscribe widget".split()
 )
 # How a box says so in its first line, where its markup does not.
 _FURNITURE_LABEL = re.compile(
-    r"(\d+ |reader |user )?(comments?|replies|responses|advertisement|sponsored|related( \w+)?)[\W\d]*", re.I
+    r"(\d+ |reader |user )?(comments?|replies|responses|advertisement|sponsored|related(?P<subject> \w+)?)[\W\d]*", re.I
 )
+# How plainly an element is marked as furniture, and how much its text then counts in the search for the article.
+UNMARKED, HINTED, DECLARED, _HIDDEN = range(4)
+_MARK_WEIGHTS = (1, 1 / 4, 1 / 32, 0)
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.S
@@ -53,7 +59,13 @@ class Element:
     parent: "Element | None"
     tag: str
     token: int
-    furniture: bool = False
+    mark: int = UNMARKED
+    weight: float = 1
+
+    @property
+    def furniture(self) -> bool:
+        """Whether it, or an element around it, is marked."""
+        return self.weight < 1
 
 
 class Block(NamedTuple):
@@ -66,7 +78,7 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """Elements and blocks in page order, without the blocks of furniture. The first element is the page itself."""
+    """Elements and blocks in page order. The first element is the page itself."""
 
     elements: list[Element]
     blocks: list[Block]
@@ -76,13 +88,20 @@ def _token(parent: Element, content: str) -> int:
     return xxh3_64_intdigest(content.encode(), parent.token) >> 1
 
 
-def _describe(attribute_text: str) -> tuple[str, set[str], bool]:
-    """An element's first class or else its id, without digits; the words of all its names; and if it is hidden."""
+def _describe(attribute_text: str) -> tuple[str, list[set[str]], bool]:
+    """An element's first class or else its id, without digits; the words of each of its names; and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     names = [*values.get("class", "").split(), values.get("id", ""), values.get("role", "")]
-    own_names = " ".join(name for name in names if not name.startswith(("has-", "no-", "with-", "tag-", "category-")))
+    own_names = (name for name in names if name and not name.startswith(("has-", "no-", "with-", "tag-", "category-")))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return "".join(_NAME_WORD.findall(names[0])), set(map(str.lower, _NAME_WORD.findall(own_names))), hidden
+    words = [set(map(str.lower, _NAME_WORD.findall(name))) for name in own_names]
+    return "".join(_NAME_WORD.findall(names[0])), words, hidden
+
+
+def _mark_of_name(words: set[str]) -> int:
+    if words & _LAYOUT_WORDS or words and words <= _AMBIGUOUS_WORDS:
+        return DECLARED
+    return HINTED if words & _AMBIGUOUS_WORDS else UNMARKED
 
 
 class _Reader:
@@ -116,8 +135,8 @@ class _Reader:
         elif tag in self.muted_by:
             self.muted_by.append(tag)
         elif attribute_text and tag not in _VOID and tag not in ("html", "body") and not self.muted_by:
-            _, words, hidden = _describe(attribute_text)
-            self.muted_by = [tag] if hidden or words & _ADVERT_WORDS else []
+            _, names, hidden = _describe(attribute_text)
+            self.muted_by = [tag] if hidden or any(words & _ADVERT_WORDS for words in names) else []
 
     def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -133,10 +152,11 @@ class _Reader:
         while self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ()):
             self._close()
         self.end_block()
-        name, words, hidden = _describe(attribute_text) if attribute_text else ("", set(), False)
-        page_header = "header" in words | {tag} and (self.current.parent is None or "site" in words)
-        furniture = hidden or page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-        self.current = Element(self.current, tag, _token(self.current, f"{tag}.{name}"), furniture)
+        name, names, hidden = _describe(attribute_text) if attribute_text else ("", [], False)
+        words = {tag}.union(*names)
+        page_header = "header" in words and (self.current.parent is None or "site" in words)
+        mark = DECLARED if page_header or tag in _FURNITURE_TAGS else max(map(_mark_of_name, names), default=UNMARKED)
+        self.current = Element(self.current, tag, _token(self.current, f"{tag}.{name}"), _HIDDEN if hidden else mark)
         self.page.elements.append(self.current)
         self.open_tags[tag] += 1
 
@@ -156,39 +176,46 @@ def totals(elements: list[Element], own: Counter[Element]) -> Counter[Element]:
 
 
 def weights_of(elements: list[Element], blocks: list[Block]) -> Counter[Element]:
-    """The characters outside links that each element holds in these blocks, at any depth."""
+    """The characters outside links that each element holds in these blocks, at any depth. Furniture counts less."""
     own: Counter[Element] = Counter()
     for block in blocks:
-        own[block.element] += block.unlinked_chars
+        own[block.element] += block.unlinked_chars * block.element.weight
     return totals(elements, own)
 
 
-def _labelled_boxes(blocks: list[Block]) -> Iterator[Element]:
-    """The innermost containers that begin with the label of a piece of furniture."""
+def _labelled_boxes(blocks: list[Block]) -> Iterator[tuple[Element, int]]:
+    """The innermost containers that begin with the label of a piece of furniture, and how it marks them."""
     begun = set()
     for block in blocks:
         element, box = block.element, None
         while element.parent and element not in begun:
             begun.add(element)
             element, box = element.parent, box or (element if element.tag in ("div", "section") else None)
-        if box and _FURNITURE_LABEL.fullmatch(block.text):
-            yield box
+        if box and (label := _FURNITURE_LABEL.fullmatch(block.text)):
+            yield box, HINTED if label["subject"] else DECLARED
 
 
-def _without_furniture(page: Page) -> Page:
-    """A wrapper around the title or main part and most of the text is no furniture, whatever it is called."""
+def _visible(page: Page) -> Page:
+    """Weigh what is shown. A wrapper around the title or main part and most of the text loses any mark."""
     weights = weights_of(*page)
     landmarks = totals(page.elements, Counter(element for element in page.elements if element.tag in ("h1", "main")))
-    for box in _labelled_boxes(page.blocks):
-        box.furniture = True
+    for box, mark in _labelled_boxes(page.blocks):
+        box.mark = max(box.mark, mark)
     for element in page.elements[1:]:
-        wraps_content = element in landmarks and 2 * weights[element] > weights[page.elements[0]]
-        element.furniture = element.parent.furniture or element.furniture and not wraps_content
-    return Page(page.elements, [block for block in page.blocks if not block.element.furniture])
+        if element.parent.mark == _HIDDEN:
+            element.mark = _HIDDEN
+        elif element in landmarks and 2 * weights[element] > weights[page.elements[0]]:
+            element.mark = UNMARKED
+        element.weight = element.parent.weight * _MARK_WEIGHTS[element.mark]
+    elements = [element for element in page.elements if element.mark != _HIDDEN]
+    return Page(elements, [block for block in page.blocks if block.element.mark != _HIDDEN])
+
 
+def read_page(html: str, with_furniture: bool = False) -> Page:
+    """Blocks have their character references decoded and white space reduced. A line break ends a block.
 
-def read_page(html: str) -> Page:
-    """Blocks have their character references decoded and white space reduced. A line break ends a block."""
+    Hidden blocks are left out, and so are those that the markup calls furniture, unless ``with_furniture``.
+    """
     reader, position, never_closed = _Reader(), 0, set()
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -208,4 +235,5 @@ def read_page(html: str) -> Page:
                 never_closed.add(tag)
     reader.text(html[position:])
     reader.end_block()
-    return _without_furniture(reader.page)
+    page = _visible(reader.page)
+    return Page(page.elements, [block for block in page.blocks if with_furniture or not block.element.furniture])

@@ -4,6 +4,7 @@ The tokens of a page are its elements and its blocks of text. Tokens that occur
 host form an equivalence class, which one part of the host's template must have produced. Valid classes, nested as
 their elements are, make up the template; all other text fills its slots. The article is the innermost slot that
 holds most of that text over the host's pages, so a short article is still told from a long side column.
+The template sees all visible blocks. Tags and names that suggest furniture only weigh on the text that varies.
 
 Occurrence vectors are summed up as fingerprints, so the pages of a host never meet, however many it has. A page
 that shows one token of a class shows all of it and the elements around it, so classes are nested page by page.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import map_texts, whole_text
-from tickloom.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Page, read_page, totals, weights_of
+from tickloom.llm.html_blocks import CONTAINERS, HEADINGS, HINTED, Block, Element, Page, read_page, totals, weights_of
 from tickloom.operators.joins import lookup
 from tickloom.sources.workspace import checkpointed, staging
 
@@ -51,7 +52,7 @@ class _Token(NamedTuple):
 
 
 class _Part(NamedTuple):
-    """A token of a template, on so many ``pages``: fixed text, or a slot with a mean of varying ``chars``."""
+    """A token of a template, on so many ``pages``: fixed text, an element, or a slot with its mean ``chars``."""
 
     token: int
     is_fixed: bool
@@ -68,11 +69,10 @@ def _html() -> Column:
 
 
 def _page_tokens(html: str) -> list[tuple]:
-    page = read_page(html)
+    page = read_page(html, with_furniture=True)
     weights, counts, chars = weights_of(*page), Counter(), Counter()
-    shown = (element for element in page.elements if not element.furniture)
-    found = [((element.token, element.parent and element.parent.token, 0), weights[element]) for element in shown]
-    found += [((block.token, block.element.token, 1), block.unlinked_chars) for block in page.blocks]
+    found = [((each.token, each.parent and each.parent.token, 0), weights[each]) for each in page.elements]
+    found += [((each.token, each.element.token, 1), each.unlinked_chars * each.element.weight) for each in page.blocks]
     for token, size in found:
         counts[token] += 1
         chars[token] += size
@@ -98,13 +98,14 @@ def _nest_classes(recurring: list[dict]) -> list[tuple]:
     classes = defaultdict(list)
     for token in tokens.values():
         classes[token[-3:]].append(token)
-    frames, records, fixed = [], set(), []
+    layout, frames, records, fixed = {token for token in tokens.values() if not token.is_text}, [], set(), []
     for members in classes.values():
         elements = {token for token in members if not token.is_text}
         if elements and len(members) > 1:
             texts = [token for token in members if token.is_text]
             enclosed = [text for text in texts if not elements.isdisjoint(around(text))]
             if _is_copied_article(elements, texts, enclosed):
+                layout -= elements
                 continue
             frames += elements
             enclosing = {token.parent for token in elements}
@@ -126,8 +127,9 @@ def _nest_classes(recurring: list[dict]) -> list[tuple]:
         discount[token.parent] += token.own_chars if token in fixed else discount[token.token]
         if token in records and records.isdisjoint(around(token)):
             discount[token.parent] += (1 - _RECORD_WEIGHT) * (token.own_chars - discount[token.token])
-    slots = (frame for frame in frames if frame.occurrences == frame.pages)
+    slots = {frame for frame in frames if frame.occurrences == frame.pages}
     parts = [(slot.token, False, slot.own_chars - discount[slot.token]) for slot in slots]
+    parts += [(element.token, False, None) for element in layout - slots]
     return parts + [(text.token, True, None) for text in fixed]
 
 
@@ -143,7 +145,8 @@ def _tokens() -> Column:
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The templates of all layouts that ``min_pages`` pages of a host show, as a row per ``host`` and ``token``.
 
-    A token stands on so many ``pages``, and either ``is_fixed`` text or is a slot with a mean of varying ``chars``.
+    A token stands on so many ``pages``, and either ``is_fixed`` text or is an element. Elements that are slots have
+    a mean of varying ``chars``.
     """
 
     def nest_all(batch: pa.Array) -> pa.Array:
@@ -173,9 +176,14 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 def _article_slot(page: Page, varying: list[Block], slots: dict[int, _Part]) -> Element:
     """Walk inwards while a single container holds the content and no paragraph would be left behind."""
-    own = weights_of(page.elements, varying)
-    declared = totals(page.elements, Counter(element for element in own if element.tag in ("article", "main")))
-    titled = totals(page.elements, Counter(element for element in own if element.tag == "h1"))
+    eligible = {page.elements[0]}
+    for element in page.elements:
+        if element.parent in eligible and (not element.mark or element.token in slots):
+            eligible.add(element)
+    own = weights_of(page.elements, [block for block in varying if block.element in eligible])
+    plain = [element for element in own if not element.furniture]
+    declared = totals(page.elements, Counter(element for element in plain if element.tag in ("article", "main")))
+    titled = totals(page.elements, Counter(element for element in plain if element.tag == "h1"))
     children = defaultdict(list)
     for element in page.elements:
         if element in own:
@@ -196,12 +204,16 @@ def _article_slot(page: Page, varying: list[Block], slots: dict[int, _Part]) ->
         marks = (element in declared) + (element in titled)
         return marks == 2, weight(element) * 3**marks
 
+    sections = Counter(each.parent for each in page.elements if each.tag == "section" and each.mark <= HINTED)
     slot = page.elements[0]
     while slot.tag != "article" and (inner := [child for child in children[slot] if child.tag in CONTAINERS]):
-        best = max(inner, key=claim)
+        favourite = max(inner, key=claim)
+        rivals = (child for child in inner if child is favourite or child.token in slots)
+        best = max(rivals, key=lambda child: claim(child)[1])
         is_marked, strength = claim(best)
         loose = sum(own[child] for child in children[slot] if child.tag == "p")
         is_section = sum(child.token == best.token for child in inner) > 1 and best.tag != "article"
+        is_section |= best.tag == "section" and sections[slot] > 1
         is_section &= slot not in titled or any(child.tag in ("h1", "header") for child in children[slot])
         if not is_marked and (2 * strength < weight_around(best) or 20 * loose > strength or is_section):
             break
@@ -209,20 +221,54 @@ def _article_slot(page: Page, varying: list[Block], slots: dict[int, _Part]) ->
     return slot
 
 
-def _main_text(html: str, template: list[_Part]) -> str:
-    page = read_page(html)
-    fixed = {part.token for part in template if part.is_fixed}
-    slots = {part.token: part for part in template if part.chars is not None}
-    varying = [block for block in page.blocks if block.token not in fixed]
-    if not varying:
-        varying, fixed, slots = page.blocks, set(), {}
-    prose = weights_of(page.elements, page.blocks)
-    inside = {_article_slot(page, varying, slots)}
+def _article_elements(page: Page, slot: Element, varying: list[Block], layout: set[int]) -> set[Element]:
+    """The elements in the article's slot, without the furniture and the lists of links that stand among them."""
+    shown, written, paragraphs = Counter(), Counter(), Counter()
+    for block in page.blocks:
+        shown[block.element] += len(block.text)
+    for block in varying:
+        written[block.element] += block.unlinked_chars
+        paragraphs[block.element.parent] += block.unlinked_chars * (block.element.tag == "p")
+    shown, written = totals(page.elements, shown), totals(page.elements, written)
+    headed = {element.parent for element in page.elements if element.tag in HEADINGS}
+
+    def is_prose(element: Element) -> bool:
+        """Whether an element with an ambiguous name reads as part of the article and not as a box of the layout."""
+        is_chapter = element.tag == "section" or element in headed and 2 * paragraphs[element] > shown[element]
+        is_own = slot.token in layout and element.token not in layout
+        return element.tag in HEADINGS or (is_chapter or is_own) and 2 * written[element] > shown[element]
+
+    content = {slot}
+    for element in page.elements:
+        if element.parent in content and (not element.mark or element.mark == HINTED and is_prose(element)):
+            content.add(element)
+    prose, inside = weights_of(page.elements, [block for block in page.blocks if block.element in content]), {slot}
     for element in page.elements:
         only_links = element.tag in ("div", "ul") and not prose[element]
-        if element.parent in inside and not only_links:
+        if element in content and element.parent in inside and not only_links:
             inside.add(element)
-    titles = [block.element for block in varying if block.element.tag == "h1"]
+    return inside
+
+
+def _is_copy(page: Page, varying: list[Block]) -> bool:
+    """Whether nothing varies but the furniture around an article."""
+    if not all(block.element.furniture for block in varying):
+        return False
+    unmarked = sum(block.unlinked_chars for block in page.blocks if not block.element.furniture)
+    has_article = any(element.tag == "article" and not element.furniture for element in page.elements)
+    return has_article or unmarked >= sum(block.unlinked_chars for block in varying)
+
+
+def _main_text(html: str, template: list[_Part]) -> str:
+    page = read_page(html, with_furniture=True)
+    fixed = {part.token for part in template if part.is_fixed}
+    varying = [block for block in page.blocks if block.token not in fixed]
+    if _is_copy(page, varying):
+        varying, fixed, template = page.blocks, set(), []
+    slot = _article_slot(page, varying, {part.token: part for part in template if part.chars is not None})
+    inside = _article_elements(page, slot, varying, {part.token for part in template})
+    headlines = (block.element for block in varying if block.element.tag == "h1")
+    titles = [element for element in headlines if element in inside or not element.furniture]
     if inside.isdisjoint(titles):
         inside.update(titles[:1])
     lines, heads_content = [], False
