@@ -73,6 +73,28 @@ def test_skip_edges_carry_a_label_across_a_document_and_no_further(tagger):
     assert added(tagger, "use +1 (415) 555-0134 or just 555-0134 until 2031") == ["555-0134"]
 
 
+@pytest.mark.parametrize(
+    ("introduction", "introduced", "repeat"),
+    [
+        ("set password=qwertyuiop now", ["qwertyuiop"], "qwertyuiop"),
+        ("we met Dr. Okafor there", ["Okafor"], "okafor"),
+        ("we met Dr. Li there", ["Li"], "Li"),
+        ("write to ada.okafor@example.com now", [], "ada okafor"),
+    ],
+)
+def test_labels_reach_short_and_lower_case_mentions(tagger, introduction, introduced, repeat):
+    later = f"{prose(300, 1)} and then {repeat} again"
+    assert added(tagger, f"{introduction}. {later}") == [*introduced, repeat]
+    assert added(tagger, f"{later}. {introduction}") == [repeat, *introduced]
+    assert tagger.spans([introduction, later])[1] == []
+
+
+def test_a_name_does_not_claim_ordinary_words():
+    tagger = Tagger.fit(planted_examples([f"{prose(40, seed)} it will do" for seed in range(300)], 1_000))
+    assert added(tagger, "we met Dr. Will there and will go") == ["Will"]
+    assert added(tagger, "ask it@example.com or a@example.com if it has a fault") == []
+
+
 def test_held_out_precision_and_recall(tagger):
     texts, truth = zip(*planted_examples([prose(80, seed).capitalize() for seed in range(500, 900)], 400, seed=9))
     expected = {(at, *span) for at, spans in enumerate(truth) for span in spans}

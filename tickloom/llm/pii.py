@@ -2,7 +2,8 @@
 
 Patterns find what has a fixed form. The field adds names, secrets and other personal numbers, and keeps their
 labels consistent across a document: a surname that follows "Dr." once, or stands in an e-mail address, is found
-wherever else it occurs. Documents are independent of each other, so nothing is shuffled.
+wherever else it occurs, also in lower case unless it is an ordinary word of the corpus. Documents are independent
+of each other, so nothing is shuffled.
 """
 
 from collections.abc import Iterable
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.crf import HIDDEN, Field
 from tickloom.llm.frames import bounded_sample, map_texts, whole_text
 from tickloom.llm.pii_examples import Example, planted_examples
-from tickloom.llm.pii_graph import EDGE_TYPES, LABELS, OTHER, Alphabet, build_candidates
+from tickloom.llm.pii_graph import EDGE_TYPES, LABELS, OTHER, Alphabet, build_candidates, mentions, ordinary_words
 from tickloom.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
@@ -29,10 +30,11 @@ _MIN_PROBABILITY = 0.7
 
 @dataclass(frozen=True)
 class Tagger:
-    """The patterns together with a fitted field."""
+    """The patterns together with a fitted field, and the hashes of the ``ordinary`` words that it was fitted on."""
 
     field: Field
     alphabet: Alphabet
+    ordinary: np.ndarray
 
     @classmethod
     def fit(cls, examples: Iterable[Example]) -> "Tagger":
@@ -46,7 +48,7 @@ class Tagger:
             for kind, start, end in spans:
                 truth[own][(nodes.start[own] < end) & (nodes.end[own] > start)] = LABELS.index(kind)
         truth = np.where(nodes.graph.observed == HIDDEN, truth, nodes.graph.observed)
-        return cls(Field.fit(nodes.graph, truth, len(LABELS), len(EDGE_TYPES)), alphabet)
+        return cls(Field.fit(nodes.graph, truth, len(LABELS), len(EDGE_TYPES)), alphabet, ordinary_words(nodes, truth))
 
     @classmethod
     def for_corpus(
@@ -66,13 +68,9 @@ class Tagger:
         found = [pattern_spans(text) for text in texts]
         nodes = build_candidates(texts, found, self.alphabet)
         marginals = self.field.marginals(nodes.graph)
-        sure = (marginals.max(axis=0) >= _MIN_PROBABILITY) & (nodes.graph.observed == HIDDEN)
-        labels = np.where(sure, marginals.argmax(axis=0), OTHER)
-        for node in np.flatnonzero(labels != OTHER).tolist():
-            spans = found[nodes.text[node]]
-            continues = nodes.adjoins[node] and labels[node - 1] == labels[node]
-            start = spans.pop().start if continues else int(nodes.start[node])
-            spans.append(Span(LABELS[labels[node]], start, int(nodes.end[node])))
+        labels = np.where(marginals.max(axis=0) >= _MIN_PROBABILITY, marginals.argmax(axis=0), OTHER)
+        for text, span in mentions(nodes, labels, self.ordinary):
+            found[text].append(span)
         return [sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start)) for spans in found]
 
 

@@ -3,8 +3,12 @@
 Its nodes are the tokens that could be personal data: those with a capital or a digit, those after ``=`` or ``:``,
 and those that a pattern has found. All other tokens only lend context. Chain edges join neighbours, and skip edges
 join equal or similar tokens anywhere in the same text.
+
+A word in lower case, or of two letters, gives the field nothing to go by. It takes the label of an equal word of its
+text once that is known to be a name or a secret.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +18,13 @@ from tickloom.llm.crf import HIDDEN, Graph
 from tickloom.llm.pii_patterns import Span
 
 LABELS = ("other", "name", "secret", "number")
-OTHER, _NAME, _NUMBER = map(LABELS.index, ("other", "name", "number"))
+OTHER, _NAME, _SECRET, _NUMBER = range(len(LABELS))
 EDGE_TYPES = _BLANK, _TIGHT, _LOOSE, _EQUAL, _SIMILAR = range(5)
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 _MIN_SKIP_LENGTH, _STEM_LENGTH = 3, 5
+# A word that this share of the training texts uses in lower case belongs to the language.
+_ORDINARY_SHARE = 0.01
 # Token lengths are told apart up to six, and from there in these steps.
 _LENGTH_STEPS = [1, 2, 3, 4, 5, 6, 10, 15, 24]
 # Mailboxes that name a function and not a person.
@@ -40,13 +46,15 @@ class Alphabet(NamedTuple):
 
 
 class Candidates(NamedTuple):
-    """The graph, and for each node its text, its code points there, and whether it adjoins the node before."""
+    """The graph, and for each node its text, its code points there, and where it stands among all ``tokens``."""
 
     graph: Graph
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    adjoins: np.ndarray
+    at: np.ndarray
+    tokens: "_Tokens"
+    observed: np.ndarray
 
 
 class _Tokens:
@@ -148,6 +156,15 @@ def _skip_edges(tokens: _Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[earlier[linked]], nodes[linked], np.where(equal < places, _EQUAL, _SIMILAR)[linked]
 
 
+def _adjoining(tokens: _Tokens, at: np.ndarray) -> np.ndarray:
+    """Whether each of these tokens closely follows the one before it, on the same line."""
+    starts, stops = tokens.starts[at[1:]], tokens.stops[at[:-1]]
+    one_line = (tokens.folded[stops] != ord("\n")) & (tokens.folded[starts - 1] != ord("\n"))
+    adjoins = np.zeros(len(at), bool)
+    adjoins[1:] = (np.diff(at) == 1) & (np.diff(tokens.text[at]) == 0) & (starts - stops <= 2) & one_line
+    return adjoins
+
+
 def build_candidates(texts: list[str], found: list[list[Span]], alphabet: Alphabet) -> Candidates:
     """The graph of whole texts, given the spans that the patterns ``found`` in each."""
     tokens = _Tokens(texts, alphabet)
@@ -161,11 +178,48 @@ def build_candidates(texts: list[str], found: list[list[Span]], alphabet: Alphab
 
     text, starts, stops = tokens.text[at], tokens.starts[at], tokens.stops[at]
     gaps, first_of_gap = starts[1:] - stops[:-1], tokens.folded[stops[:-1]]
-    one_line = (first_of_gap != ord("\n")) & (tokens.folded[starts[1:] - 1] != ord("\n"))
-    chained = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (gaps <= 2) & one_line)
+    chained = np.flatnonzero(_adjoining(tokens, at)[1:])
     chain_types = np.where(gaps > 1, _LOOSE, np.where(first_of_gap == ord(" "), _BLANK, _TIGHT))[chained]
     edges = map(np.concatenate, zip((chained, chained + 1, chain_types), _skip_edges(tokens, at)))
-    adjoins = np.zeros(len(at), bool)
-    adjoins[chained + 1] = True
     graph = Graph(_features(tokens, at), observed[at], *edges)
-    return Candidates(graph, text, starts - tokens.offsets[text], stops - tokens.offsets[text], adjoins)
+    return Candidates(graph, text, starts - tokens.offsets[text], stops - tokens.offsets[text], at, tokens, observed)
+
+
+def _labels_of_equals(nodes: Candidates, labels: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each of these tokens, the label of the first equal name or secret in its text, or else ``OTHER``."""
+    sources = np.flatnonzero((labels == _NAME) | (labels == _SECRET))
+    both = np.concatenate([nodes.at[sources], at])
+    first = _first_with_same(nodes.tokens.text[both], nodes.tokens.word(both))[len(sources) :]
+    return np.append(labels[sources], OTHER)[np.minimum(first, len(sources))]
+
+
+def ordinary_words(nodes: Candidates, labels: np.ndarray) -> np.ndarray:
+    """The words that many texts use in lower case without any person or secret being called so."""
+    tokens = nodes.tokens
+    at = np.flatnonzero((nodes.observed == HIDDEN) & ((tokens.initial | tokens.rest) == _LOWER))
+    at = at[_labels_of_equals(nodes, labels, at) == OTHER]
+    words = tokens.word(at)
+    words, texts = np.unique(words[np.unique(_first_with_same(tokens.text[at], words))], return_counts=True)
+    return words[texts >= _ORDINARY_SHARE * (len(tokens.offsets) - 1)]
+
+
+def mentions(nodes: Candidates, labels: np.ndarray, ordinary: np.ndarray) -> Iterator[tuple[int, Span]]:
+    """The texts and spans of the labelled nodes that no pattern found, and of the words that repeat a node.
+
+    ``ordinary`` words, single letters and numbers are equal by chance too often: "Dr. Will" says nothing of "will".
+    """
+    tokens, hidden = nodes.tokens, nodes.observed == HIDDEN
+    all_labels, lengths = np.full(len(hidden), OTHER), tokens.stops - tokens.starts
+    all_labels[nodes.at] = labels
+    cases, sources = tokens.initial | tokens.rest, nodes.at[labels != OTHER]
+    unjudged = (cases == _LOWER) | (lengths < _MIN_SKIP_LENGTH) & (cases != _DIGIT)
+    at = np.flatnonzero(hidden & unjudged & (lengths > 1) & np.isin(tokens.text, tokens.text[sources]))
+    at = at[(all_labels[at] == OTHER) & np.isin(tokens.word(at), np.setdiff1d(tokens.word(sources), ordinary))]
+    all_labels[at] = _labels_of_equals(nodes, labels, at)
+
+    at = np.flatnonzero(hidden & (all_labels != OTHER))
+    begins = ~_adjoining(tokens, at) | (all_labels[at] != all_labels[at - 1])
+    for first, last in zip(at[begins], at[np.roll(begins, -1)]):
+        text = int(tokens.text[first])
+        start, end = int(tokens.starts[first] - tokens.offsets[text]), int(tokens.stops[last] - tokens.offsets[text])
+        yield text, Span(LABELS[all_labels[first]], start, end)
