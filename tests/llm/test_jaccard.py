@@ -1,6 +1,9 @@
+import json
 import random
 import re
+from concurrent.futures import ProcessPoolExecutor
 from itertools import combinations
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ from tests.llm.corpora import documents_of, least_reachable, prose, table_rows,
 from tickloom.llm.jaccard import drop_near_duplicates, similar_groups
 from tickloom.llm.parity import Similarity, folded_sketch
 from tickloom.llm.queries import similar_documents
+from tickloom.session import build_session
 
 
 def shingles(text, size):
@@ -84,6 +88,37 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents.limit(0)).collect() == []
 
 
+def groups_and_shuffled_bytes(rows, similarity, folder):
+    """Group texts in a new session that logs its tasks and, as on a large corpus, finds no table small."""
+    settings = {
+        "spark.master": "local[2]",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with build_session("shuffles", settings) as spark:
+        log = folder / spark.sparkContext.applicationId
+        found = similar_groups(documents_of(spark, rows), similarity).collect()
+    events = map(json.loads, log.read_text().splitlines())
+    written = (event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event)
+    return unordered(row[:3] for row in found), sum(task["Shuffle Bytes Written"] for task in written)
+
+
+def test_texts_without_a_possible_link_are_not_shuffled(tmp_path):
+    rng, similarity = random.Random(3), Similarity(3, 90)
+    # Made-up words, long and random so that the texts far outweigh their sketches and do not compress.
+    texts = [" ".join(rng.randbytes(100).hex() for _ in range(40)) for _ in range(400)]
+    rows = list(enumerate(texts + [text + " more" for text in texts[:5]] + texts[5:6] * 200))
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        found, shuffled = process.submit(groups_and_shuffled_bytes, rows, similarity, tmp_path).result()
+    assert found == brute_force(rows, similarity)
+    assert 0 < shuffled < sum(map(len, texts)) / 4
+
+
 def test_query_matches_brute_force(spark, sample_dir):
     expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), Similarity(3, 90))
     assert unordered(row[:3] for row in similar_documents(spark, sample_dir).collect()) == expected

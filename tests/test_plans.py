@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, bar, land
 from tickloom.operators.feed import forwarded_records
-from tickloom.operators.joins import lookup
+from tickloom.operators.joins import lookup, possibly_in
 from tickloom.operators.ordered import with_max_before
 from tickloom.operators.returns import returns_on_days
 from tickloom.plans import bar_series, regression, topics, trades
@@ -51,6 +51,22 @@ def test_a_lookup_splits_a_hot_key(spark, as_if_large):
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), "id") < 0.2
 
 
+def test_a_bloom_filter_drops_most_absent_rows_where_they_are(spark, as_if_large):
+    rows = spark.range(0, 50_000, numPartitions=5).withColumn("read_by", F.spark_partition_id())
+    passed = possibly_in(rows, spark.range(0, 50_000, 10), ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {row.id for row in passed} >= set(range(0, 50_000, 10))
+    assert len(passed) < 5_000 + 450
+    assert all(row.task == row.read_by for row in passed)
+    assert possibly_in(rows, rows.limit(0), ["id"]).collect() == []
+
+
+@pytest.mark.parametrize("max_words", [1, 20, 10_000])
+def test_a_bloom_filter_of_any_size_loses_and_repeats_no_row(spark, max_words):
+    rows = spark.range(4_000).selectExpr("id", "nullif(id % 2000, 0) AS key")
+    passed = possibly_in(rows, rows.where("id % 4 = 0"), ["key"], max_words).collect()
+    assert sorted(row.id for row in passed if row.id % 4 == 0) == list(range(0, 4_000, 4))
+
+
 def test_the_frames_of_a_hot_session_are_deduplicated_in_parallel(spark, as_if_large):
     frames = spark.range(0, 100_000, numPartitions=8).selectExpr(
         "if(id % 10 = 0, id, 0) AS session_id", "id AS seq_no", "now() AS received_at", "string(id) AS message"

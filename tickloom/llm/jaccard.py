@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.frames import map_texts, text_digest, whole_text
 from tickloom.llm.parity import PROFILE, Similarity
 from tickloom.operators.components import component_roots
-from tickloom.operators.joins import lookup
+from tickloom.operators.joins import lookup, possibly_in
 from tickloom.sources.workspace import Stage, checkpointed, staged, staging
 
 TILE_SHINGLES = 500_000
@@ -38,6 +38,12 @@ def _suspects(profiles: DataFrame) -> DataFrame:
     return possible.groupBy("digest").agg(F.min("row").alias("node"))
 
 
+def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's ``text``. Other texts are screened out and copies merged before the one shuffle of the join."""
+    likely = possibly_in(documents.select("digest", "text"), nodes, ["digest"])
+    return likely.dropDuplicates(["digest"]).join(nodes, "digest").select("node", "text")
+
+
 def _circles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Rows of ``centre``, ``node`` and ``weight``, such that any two linked nodes have a centre in common."""
     profiles = texts.select("node", _profile(similarity))
@@ -119,7 +125,7 @@ def similar_groups(
         nodes = checkpointed(_suspects(wide))
         rows = checkpointed(wide.select("doc_id", "digest", F.col("size").alias("n_shingles")))
     with staging() as stage:
-        texts = stage(documents.join(nodes, "digest").select("node", "text").dropDuplicates(["node"]))
+        texts = stage(_texts(documents, nodes))
         roots = _roots(texts, similarity, tile_shingles, stage)
     classes = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")

@@ -1,12 +1,18 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, slot
 
+# A Bloom filter has at most so many 64-bit words, which bounds its broadcast whatever the number of keys.
+FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``table``, which has one row per key and the same key types.
@@ -35,6 +41,22 @@ def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by(rows, others, keys, "left_anti")
 
 
+def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], max_words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` that are ``present_in`` ``others`` and a few more, by a Bloom filter, without shuffling ``rows``.
+
+    This thins out heavy rows ahead of an exact join. Under 1% of the absent keys pass, and more once ``others``
+    has over four rows for each of ``max_words``. ``others`` is read twice.
+    """
+    words = min(others.count() // _KEYS_PER_WORD + 1, max_words)
+    word = F.pmod(F.xxhash64(*keys), F.lit(words))
+    places = (F.pmod(F.xxhash64(*keys, F.lit(salt)), F.lit(64)).cast("int") for salt in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_known = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_known, "left_semi")
+
+
 def _minute_bit(time: str) -> Column:
     """One bit for a time's place in ``_hour``: the lowest if it lies before, and one of the next 60 within."""
     place = F.greatest(slot(time, 1) - F.col("_hour") * HOUR + 1, F.lit(0))
