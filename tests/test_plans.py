@@ -1,10 +1,11 @@
 """Properties of the physical plans that small data cannot reveal through results."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import at, bar, land
@@ -12,7 +13,8 @@ from tickloom.operators.feed import forwarded_records
 from tickloom.operators.joins import lookup, possibly_in
 from tickloom.operators.ordered import with_max_before
 from tickloom.operators.returns import returns_on_days
-from tickloom.plans import bar_series, regression, topics, trades
+from tickloom.plans import bar_series, probes, regression, topics, trades
+from tickloom.sources import workspace
 from tickloom.sources.datasets import MINUTE_BARS
 
 
@@ -46,6 +48,23 @@ def final_plan(rows, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def shuffles(as_if_large, monkeypatch, capsys) -> Callable[[DataFrame], int]:
+    """Counts the shuffles that carry the rows of a result, those ahead of its checkpoints included."""
+    plans, copy = [], workspace._copy
+
+    def explained_copy(rows: DataFrame, folder: str) -> DataFrame:
+        plans.append(final_plan(rows, capsys))
+        return copy(rows, folder)
+
+    monkeypatch.setattr(workspace, "_copy", explained_copy)
+    return lambda rows: sum(plan.count("ShuffleQueryStage") for plan in [*plans, final_plan(rows, capsys)])
+
+
+def test_delivery_outcomes_take_two_shuffles(spark, sample_dir, shuffles):
+    assert shuffles(probes.probe_delivery_outcomes(spark, sample_dir)) == 2
+
+
 def test_a_lookup_splits_a_hot_key(spark, as_if_large):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), "id") < 0.2

probe_delivery_outcomes: count reads in two shuffles

Symptom: Tracing 4 MB of sends and reads wrote and read 156 MB of shuffle data.
Evidence: The plan had 15 exchanges and 4 sort-merge joins: each of four read counts was shuffled to be grouped, again to be joined, and every join moved all sends once more.
Fix: Sends and reads now meet once by record and once by run and text, and are counted by windows. A count by hash bucket first sets hot keys apart, and those keep the grouped lookups that spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 266 -> 246 s, shuffle 1.66 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 924 -> 625 s, shuffle 10.38 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.56 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 372 -> 264 s, shuffle 1.58 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,6 +1,9 @@
 """Broker checks: each run sends numbered test messages to a topic and reads the topic back."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS_PER_SECOND, micros_between
@@ -8,6 +11,7 @@ from tickloom.functions.numbers import holds
 from tickloom.operators.joins import lookup
 from tickloom.operators.messages import RECORD_KEY
 from tickloom.operators.ordered import with_max_before
+from tickloom.operators.skew import split_hot
 from tickloom.sources.workspace import checkpointed
 
 SEND_KEY = ["run_id", "seq_no"]
@@ -75,20 +79,48 @@ def partition_audit(sends: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def _with_read_sums(ordinary: DataFrame, hot: DataFrame, value: Column, sums: dict[str, list[str]]) -> DataFrame:
+    """Give each send, under every name in ``sums``, the sum of ``value`` over the reads equal to it in those columns.
+
+    Ordinary rows are summed by windows, which share one sort if each list of columns is a prefix of the one before.
+    Hot reads are summed apart and looked up, smallest table first. Null equals nothing, and no reads sum to null.
+    """
+    is_read = ~F.col("is_send")
+    for name, keys in sums.items():
+        can_match = reduce(and_, [F.col(key).isNotNull() for key in keys], is_read)
+        ordinary = ordinary.withColumn(name, F.sum(F.when(can_match, value)).over(Window.partitionBy(*keys)))
+    hot_sends, hot_reads = hot.where("is_send"), hot.where(is_read)
+    for name, keys in reversed(sums.items()):
+        hot_sends = lookup(hot_sends, hot_reads.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
+    return ordinary.unionByName(hot_sends).unionByName(hot_reads, allowMissingColumns=True)
+
+
+def _traced_by_record(events: DataFrame) -> DataFrame:
+    """One row per send, with the counts of its record's reads, and one per text that a run read at a record."""
+    text_key = [*RECORD_KEY, "message"]
+    reader_key = [*text_key, "run_id"]
+    row_key = [*reader_key, "is_send", "seq_no"]
+    ordinary, hot = split_hot(events, RECORD_KEY)
+    # The last rank is the number of distinct reads. Unlike a grouping, this shares its sort with the sums.
+    repeats = Window.partitionBy(*row_key).orderBy("read_at")
+    ordinary = (
+        ordinary.repartition(*RECORD_KEY)
+        .withColumns({"reads": F.dense_rank().over(repeats), "is_last": F.lead("is_send").over(repeats).isNull()})
+        .where("is_last")
+        .select(*row_key, "reads")
+    )
+    hot = checkpointed(hot.distinct().groupBy(*row_key).agg(F.count("*").alias("reads")))
+    counts = {"own_reads": reader_key, "intact_reads": text_key, "read_count": RECORD_KEY}
+    return _with_read_sums(ordinary, hot, F.col("reads"), counts)
+
+
 def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
     """What became of each test message, how often it was read, and how many copies its run found.
 
-    Reads are counted per question before they meet the sends, so no send is ever paired with single reads.
+    Sends and reads meet twice: by record, and then by run and text. No send is ever paired with single reads.
     """
-    own_reads = F.count("*").alias("own_reads")
-    readers = checkpointed(reads.distinct().groupBy(*RECORD_KEY, "message", "run_id").agg(own_reads))
-    texts = readers.groupBy(*RECORD_KEY, "message").agg(F.sum("own_reads").alias("intact_reads"))
-    records = texts.groupBy(*RECORD_KEY).agg(F.sum("intact_reads").alias("read_count"))
-    copies = readers.groupBy("run_id", "topic", "message").agg(F.count("*").alias("stored_copies"))
-
-    traced = sends.drop("sent_at").distinct()
-    for counts in (readers, texts, records, copies):
-        traced = lookup(traced, counts, keys=counts.columns[:-1])
+    sent = sends.drop("sent_at").withColumn("is_send", F.lit(True))
+    traced = _traced_by_record(sent.unionByName(reads.withColumn("is_send", F.lit(False)), allowMissingColumns=True))
     outcome = (
         F.when(~is_acknowledged(), "unacknowledged")
         .when(F.col("read_count").isNull(), "lost")
@@ -96,7 +128,11 @@ def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
         .when(F.col("own_reads").isNull(), "other_run")
         .otherwise("delivered")
     )
-    return traced.select(*SEND_KEY, outcome.alias("outcome"), "read_count", "stored_copies").fillna(0)
+    copy_key = ["run_id", "topic", "message"]
+    judged = checkpointed(traced.select(*copy_key, "is_send", "seq_no", outcome.alias("outcome"), "read_count"))
+    ordinary, hot = split_hot(judged, copy_key)
+    counted = _with_read_sums(ordinary, hot, F.lit(1), {"stored_copies": copy_key})
+    return counted.where("is_send").select(*SEND_KEY, "outcome", "read_count", "stored_copies").fillna(0)
 
 
 def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
