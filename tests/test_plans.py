@@ -12,6 +12,7 @@ from tests.building import at, bar, land
 from tickloom.operators.feed import forwarded_records
 from tickloom.operators.joins import lookup, possibly_in
 from tickloom.operators.ordered import with_max_before
+from tickloom.operators.probes import first_reads
 from tickloom.operators.returns import returns_on_days
 from tickloom.plans import bar_series, probes, regression, topics, trades
 from tickloom.sources import workspace
@@ -65,6 +66,23 @@ def test_delivery_outcomes_take_two_shuffles(spark, sample_dir, shuffles):
     assert shuffles(probes.probe_delivery_outcomes(spark, sample_dir)) == 2
 
 
+def probe_events(spark, record_offset: str) -> DataFrame:
+    """Sends, each followed a millisecond later by a read."""
+    key = "'check' AS topic", "0 AS partition_no", f"{record_offset} AS record_offset"
+    send = "if(id % 2 = 0, 1, NULL) AS run_id", "if(id % 2 = 0, id, NULL) AS seq_no"
+    return spark.range(0, 100_000, numPartitions=8).selectExpr(*key, "timestamp_millis(id) AS at", *send)
+
+
+def test_first_reads_take_one_shuffle(spark, shuffles):
+    assert shuffles(first_reads(probe_events(spark, "id div 2"))) == 1
+
+
+def test_the_sends_of_a_hot_record_are_matched_in_parallel(spark, as_if_large):
+    matches = first_reads(probe_events(spark, "if(id % 4 < 2, id div 2, 0)"))
+    assert largest_task_share(matches, "first_read_at") < 0.2
+    assert matches.where("unix_millis(first_read_at) = seq_no + 1").count() == 50_000
+
+
 def test_a_lookup_splits_a_hot_key(spark, as_if_large):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), "id") < 0.2

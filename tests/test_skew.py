@@ -1,16 +1,20 @@
 """Operators that treat hot keys apart give the same results whichever keys are hot."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import SECOND, at, frame
 from tests.comparison import assert_same_rows, run_sql
 from tickloom.operators import skew
-from tickloom.operators.probes import delivery_outcomes
+from tickloom.operators.probes import delivery_outcomes, first_reads
 from tickloom.plans import probes, probes_sql
 from tickloom.sources.datasets import PROBE_READS, PROBE_SENDS
+from tickloom.streaming import streaming_sql
+from tickloom.streaming.probes import stream_match_probe_reads
 
 STATEMENTS = {
     probes.probe_delivery_outcomes: probes_sql.DELIVERY_OUTCOMES,
+    stream_match_probe_reads: streaming_sql.MATCHED_PROBES,
 }
 
 
@@ -81,3 +85,26 @@ def test_delivery_outcomes_of_null_and_repeated_rows(spark, either_path):
     ]
     assert delivery_outcomes(sent.limit(0), read).collect() == []
     assert {row.outcome for row in delivery_outcomes(sent, read.limit(0)).collect()} == {"lost", "unacknowledged"}
+
+
+def test_first_reads_of_null_and_repeated_rows(spark, either_path):
+    # For each send: its record, the second at which it was sent, and that of its expected read.
+    sends = [
+        (("check", 0, 0), 100, 100),
+        (("check", 0, 0), 100, 100),
+        (("check", 0, 0), 101, 131),
+        (("check", 0, 0), 132, None),
+        (("check", 0, 0), None, None),
+        (("check", 0, 1), 100, None),
+        ((None, 0, 0), 100, None),
+        (("check", None, 0), 100, None),
+    ]
+    reads = {("check", 0, 0): [None, 99, 100, 131, 163], (None, 0, 0): [100], ("check", None, 0): [100]}
+    rows = [(*record, second, seq_no or None, seq_no) for seq_no, (record, second, _) in enumerate(sends)]
+    rows += [(*record, second, None, None) for record, seconds in reads.items() for second in seconds]
+    schema = "topic string, partition_no int, record_offset bigint, at bigint, run_id bigint, seq_no int"
+    events = spark.createDataFrame(rows * 2, schema).withColumn("at", F.timestamp_seconds("at"))
+    matches = first_reads(events).select("seq_no", "run_id", F.unix_seconds("sent_at"), F.unix_seconds("first_read_at"))
+    expected = [(seq_no, seq_no or None, sent, read) for seq_no, (_, sent, read) in enumerate(sends)]
+    assert sorted(map(tuple, matches.collect())) == sorted(expected * 2)
+    assert first_reads(events.limit(0)).collect() == []

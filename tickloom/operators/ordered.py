stream_match_probe_reads: match sends and reads in one shuffle

Symptom: Matching 4 MB of sends and reads wrote 119 MB of shuffle data and read 145 MB.
Evidence: The plan had 11 exchanges and 2 sort-merge joins. Every record was treated as hot, so its two or so events were deduplicated, cut into blocks, summarised, joined to the summaries and joined back to the sends; one stage alone read 1.6 million rows for 0.8 million events.
Fix: Each batch sets its hot records apart, and only those are walked in blocks. The others carry the send's key through a single window, which with_max_before now offers for series known to be short. The stored tables are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 362 -> 248 s, shuffle 1.37 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 126 MB; at 6 GB of input CPU 1192 -> 577 s, shuffle 8.37 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 372 -> 240 s, shuffle 1.31 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 126 MB.

@@ -18,13 +18,15 @@ def rows_before(keys: Sequence[Column | str], *order: Column | str) -> WindowSpe
 
 
 def with_max_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], block: Column | None
 ) -> DataFrame:
     """Add column ``name``: the greatest ``value`` among all earlier rows with the same keys.
 
     ``block`` must never fall as ``order`` rises. With a struct that starts with the order as ``value``,
-    the result is the previous row.
+    the result is the previous row. Series that are known to be short need no ``block``, and then take one shuffle.
     """
+    if block is None:
+        return rows.withColumn(name, F.max(value).over(rows_before(keys, *order)))
     blocks = [*keys, "_block"]
     # Both uses of `blocked` share one scan and one shuffle only while Catalyst leaves them alike. Hence a
     # block that cannot be null, which attracts no filter, and the whole row in `max_by`, which prunes nothing.

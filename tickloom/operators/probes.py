@@ -79,17 +79,20 @@ def partition_audit(sends: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def _is_read_with(keys: list[str]) -> Column:
+    """Whether an event is a read with no null in ``keys``. Windows, unlike joins, would take null as equal to null."""
+    return reduce(and_, [F.col(key).isNotNull() for key in keys], ~F.col("is_send"))
+
+
 def _with_read_sums(ordinary: DataFrame, hot: DataFrame, value: Column, sums: dict[str, list[str]]) -> DataFrame:
     """Give each send, under every name in ``sums``, the sum of ``value`` over the reads equal to it in those columns.
 
     Ordinary rows are summed by windows, which share one sort if each list of columns is a prefix of the one before.
     Hot reads are summed apart and looked up, smallest table first. Null equals nothing, and no reads sum to null.
     """
-    is_read = ~F.col("is_send")
     for name, keys in sums.items():
-        can_match = reduce(and_, [F.col(key).isNotNull() for key in keys], is_read)
-        ordinary = ordinary.withColumn(name, F.sum(F.when(can_match, value)).over(Window.partitionBy(*keys)))
-    hot_sends, hot_reads = hot.where("is_send"), hot.where(is_read)
+        ordinary = ordinary.withColumn(name, F.sum(F.when(_is_read_with(keys), value)).over(Window.partitionBy(*keys)))
+    hot_sends, hot_reads = hot.where("is_send"), hot.where(~F.col("is_send"))
     for name, keys in reversed(sums.items()):
         hot_sends = lookup(hot_sends, hot_reads.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
     return ordinary.unionByName(hot_sends).unionByName(hot_reads, allowMissingColumns=True)
@@ -135,27 +138,39 @@ def delivery_outcomes(sends: DataFrame, reads: DataFrame) -> DataFrame:
     return counted.where("is_send").select(*SEND_KEY, "outcome", "read_count", "stored_copies").fillna(0)
 
 
-def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
-    """Match each send with the first read of its record within the timeout, both ends included.
-
-    ``events`` are sends and reads in one frame: the record key, the time ``at``, and the send's key, which is
-    null for a read. Walking each record's distinct moments backwards in time finds the next read without
-    pairing every send with every read.
-    """
-    is_send, earliness = F.col("seq_no").isNotNull(), F.col("earliness")
-    moments = events.select(*RECORD_KEY, "at", is_send.alias("is_send")).distinct()
+def _matched_sends(events: DataFrame, timeout_seconds: int, block: Column | None) -> DataFrame:
+    """The sends among ``events``, each with ``first_read_at``: its record's next read, if that came in time."""
     walked = with_max_before(
-        moments.withColumn("earliness", -F.unix_micros("at")),
+        events,
         name="next_read",
-        value=F.when(~F.col("is_send"), earliness),
+        value=F.when(_is_read_with(RECORD_KEY), F.col("earliness")),
         keys=RECORD_KEY,
         order=["earliness", "is_send"],
-        block=F.floor(earliness / MICROS_PER_BLOCK),
+        block=block,
     )
+    # Taking the time back from `earliness` keeps `at` out of the shuffle.
+    sent_at, read_at = F.timestamp_micros(-F.col("earliness")), F.timestamp_micros(-F.col("next_read"))
+    in_time = micros_between(sent_at, read_at) <= timeout_seconds * MICROS_PER_SECOND
+    return walked.where("is_send").withColumns({"sent_at": sent_at, "first_read_at": F.when(in_time, read_at)})
+
+
+def first_reads(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
+    """Match each send with the first read of its record within the timeout, both ends included.
+
+    ``events`` are sends and reads in one frame: the record key, the time ``at``, and the send's key, which is
+    null for a read. Walking each record's events backwards in time finds the next read without pairing every
+    send with every read. A hot record's distinct moments are walked in blocks, and its sends look theirs up.
+    """
+    events = events.withColumns({"earliness": -F.unix_micros("at"), "is_send": F.col("seq_no").isNotNull()})
+    ordinary, hot = split_hot(events, RECORD_KEY)
+    matched = _matched_sends(ordinary, timeout_seconds, block=None).select(*SEND_KEY, "sent_at", "first_read_at")
+
+    moment_key = [*RECORD_KEY, "earliness"]
+    moments = hot.select(*moment_key, "is_send").distinct()
     matches = (
-        walked.where("is_send")
-        .select(*RECORD_KEY, "at", F.timestamp_micros(-F.col("next_read")).alias("first_read_at"))
-        .where(micros_between("at", "first_read_at") <= timeout_seconds * MICROS_PER_SECOND)
+        _matched_sends(moments, timeout_seconds, block=F.floor(F.col("earliness") / MICROS_PER_BLOCK))
+        .where(F.col("first_read_at").isNotNull())
+        .select(*moment_key, "first_read_at")
     )
-    matched = lookup(events.where(is_send), matches, [*RECORD_KEY, "at"])
-    return matched.select(*SEND_KEY, F.col("at").alias("sent_at"), "first_read_at")
+    looked_up = lookup(hot.where("is_send"), matches, moment_key)
+    return matched.unionByName(looked_up.select(*SEND_KEY, F.col("at").alias("sent_at"), "first_read_at"))
