@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_data
+from tickloom.operators import skew
 from tickloom.session import build_session
 
 
@@ -45,3 +46,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["ordinary", "hot"])
+def either_path(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test as it is, and again with every key taken for hot."""
+    if request.param == "hot":
+        monkeypatch.setattr(skew, "HOT_ROWS", 0)
+        monkeypatch.setattr(skew, "HOT_SHARE", 0)

@@ -14,7 +14,7 @@ from tickloom.operators.joins import lookup, possibly_in
 from tickloom.operators.ordered import with_max_before
 from tickloom.operators.probes import first_reads
 from tickloom.operators.returns import returns_on_days
-from tickloom.plans import bar_series, probes, regression, topics, trades
+from tickloom.plans import bar_history, bar_series, probes, regression, topics, trades
 from tickloom.sources import workspace
 from tickloom.sources.datasets import MINUTE_BARS
 
@@ -66,6 +66,10 @@ def test_delivery_outcomes_take_two_shuffles(spark, sample_dir, shuffles):
     assert shuffles(probes.probe_delivery_outcomes(spark, sample_dir)) == 2
 
 
+def test_revisions_shuffle_the_pulls_once_and_then_only_join_versions(spark, sample_dir, shuffles):
+    assert shuffles(bar_history.bar_revision_history(spark, sample_dir)) == 3
+
+
 def probe_events(spark, record_offset: str) -> DataFrame:
     """Sends, each followed a millisecond later by a read."""
     key = "'check' AS topic", "0 AS partition_no", f"{record_offset} AS record_offset"

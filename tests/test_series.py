@@ -45,7 +45,7 @@ def test_newest_bars_are_counted_across_days(spark, count):
     assert list(to_frame(newest_bars(bars, count), "bar_time").bar_time) == [at(1), *times[-count:]]
 
 
-def test_versions_of_a_much_pulled_bar_run_across_blocks(spark, tmp_path):
+def test_versions_of_a_much_pulled_bar_run_across_blocks(spark, tmp_path, either_path):
     random = Random(0)
     closes = [close for _ in range(40) for close in [random.choice([1.0, 2.0, None])] * random.randint(1, 30)]
     land(tmp_path, MINUTE_BARS, [bar("ACME", at(19), close, 1000 * no) for no, close in enumerate(closes)] * 2)

@@ -3,29 +3,23 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SECOND, at, frame
+from tests.building import SECOND, at, bar, frame
 from tests.comparison import assert_same_rows, run_sql
 from tickloom.operators import skew
+from tickloom.operators.bars import revision_history
 from tickloom.operators.probes import delivery_outcomes, first_reads
-from tickloom.plans import probes, probes_sql
-from tickloom.sources.datasets import PROBE_READS, PROBE_SENDS
+from tickloom.plans import bar_history, bar_history_sql, probes, probes_sql
+from tickloom.sources.datasets import MINUTE_BARS, PROBE_READS, PROBE_SENDS
 from tickloom.streaming import streaming_sql
 from tickloom.streaming.probes import stream_match_probe_reads
 
 STATEMENTS = {
+    bar_history.bar_revision_history: bar_history_sql.REVISION_HISTORY,
     probes.probe_delivery_outcomes: probes_sql.DELIVERY_OUTCOMES,
     stream_match_probe_reads: streaming_sql.MATCHED_PROBES,
 }
 
 
-@pytest.fixture(params=["ordinary", "hot"])
-def either_path(request, monkeypatch) -> None:
-    """Run a test as it is, and again with every key taken for hot."""
-    if request.param == "hot":
-        monkeypatch.setattr(skew, "HOT_ROWS", 0)
-        monkeypatch.setattr(skew, "HOT_SHARE", 0)
-
-
 @pytest.mark.parametrize("key", ["0", "NULL"])
 def test_a_key_with_a_fifth_of_the_rows_is_set_apart_whole(spark, key):
     rows = spark.range(100_000).selectExpr("id", f"if(id % 5 = 0, {key}, id) AS key")
@@ -108,3 +102,27 @@ def test_first_reads_of_null_and_repeated_rows(spark, either_path):
     expected = [(seq_no, seq_no or None, sent, read) for seq_no, (_, sent, read) in enumerate(sends)]
     assert sorted(map(tuple, matches.collect())) == sorted(expected * 2)
     assert first_reads(events.limit(0)).collect() == []
+
+
+def test_revision_history_of_null_and_repeated_rows(spark, either_path):
+    closes = [-0.0, 0.0, None, float("nan"), 0.0]
+    bars = [bar("ACME", at(19), close, pull_id) for pull_id, close in enumerate(closes, 1)]
+    bars += [bar("", at(19), 1.0, 1), bar("", at(19), 1.0, 2, volume=None)]
+    bars += [bar("SAME", at(19), None, 1), bar("SAME", at(19), float("nan"), 2), bar("ONCE", at(19), 1.0)]
+    bars += [bar("TIED", at(19), 1.0), bar("TIED", at(19), 2.0)]
+    bars += [(None, *bar("UNNUMBERED", at(19), 1.0)[1:]), bar("UNNUMBERED", at(19), 2.0)]
+    bars += [bar(*key, float(pull_id), pull_id) for key in [(None, at(19)), ("ACME", None)] for pull_id in (1, 2)]
+    pulled = frame(spark, MINUTE_BARS, bars * 2)
+    columns = ["symbol", "version_no", F.col("close_price").cast("string"), "from_pull_id", "until_pull_id", "pulls"]
+    assert sorted(map(tuple, revision_history(pulled).select(columns).collect())) == [
+        ("", 1, "1.0", 1, 2, 1),
+        ("", 2, "1.0", 2, None, 1),
+        ("ACME", 1, "0.0", 1, 3, 2),
+        ("ACME", 2, None, 3, 5, 2),
+        ("ACME", 3, "0.0", 5, None, 1),
+        ("TIED", 2, "1.0", 1, None, 1),
+        ("TIED", 2, "2.0", 1, None, 1),
+        ("UNNUMBERED", 1, "1.0", None, 1, 1),
+        ("UNNUMBERED", 2, "2.0", 1, None, 1),
+    ]
+    assert revision_history(pulled.limit(0)).collect() == []

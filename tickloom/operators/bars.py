bar_revision_history: shuffle the pulled bars once

Symptom: Listing the revisions in 24 MB of bars wrote 214 MB of shuffle data and read 231 MB.
Evidence: All pulls were shuffled twice, 89 MB to find the revised bars and 75 MB to fetch their pulls. The other 50 MB went on the 8% of rows that were left, mostly on cutting each bar's few pulls into blocks. The plan had 23 exchanges.
Fix: Hot bars are set apart and keep the lookup and the blocks. All others are shuffled and sorted once by bar, which serves to find revisions, drop copies and number versions; with_running_count now needs no blocks for such short series. Versions are computed once before they are joined to their successors.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 259 s, shuffle 2.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 306 MB; at 6 GB of input CPU 1776 -> 614 s, shuffle 19.01 -> 4.14 GB, spill 1.06 -> 0.00 GB, read 3.65 -> 1.77 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 885 -> 310 MB; with hot keys, at 1 GB of input CPU 385 -> 288 s, shuffle 2.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.30 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 369 -> 306 MB.

@@ -4,7 +4,7 @@
 bars have one row per symbol and minute, so however busy a symbol is, it has at most 1,440 of them a day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tickloom.functions.clock import DAY, HOUR, QUARTER_HOUR, slot, slot_start,
 from tickloom.functions.numbers import holds, nan_to_null
 from tickloom.operators.joins import lookup
 from tickloom.operators.ordered import with_max_before, with_running_count
+from tickloom.operators.skew import split_hot
 from tickloom.sources.workspace import checkpointed
 
 BAR_KEY = ["symbol", "bar_time"]
@@ -141,27 +142,55 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _pulls_of_revised_bars(pulled: DataFrame) -> DataFrame:
-    """The distinct pulls, each with its ``values``, of the few bars on which not all pulls agree."""
-    pulls = without_nan(pulled)
-    varies = [(F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in VALUES]
-    revised = checkpointed(pulls.groupBy(*BAR_KEY).agg(F.greatest(*varies).alias("revised")).where("revised"))
-    chosen = lookup(pulls, revised, BAR_KEY, "left_semi")
-    return chosen.select(*BAR_KEY, "pull_id", F.struct(*VALUES).alias("values")).distinct()
+def _is_revised(per_bar: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """Aggregate: whether not all pulls of a bar agree. ``per_bar`` can make it one over a window."""
+    differ = [per_bar(F.min(name)) < per_bar(F.max(name)) for name in VALUES]
+    partly_null = [per_bar(F.count(name)).between(1, per_bar(F.count("*")) - 1) for name in VALUES]
+    return F.greatest(*differ, *partly_null)
 
 
-def revision_history(pulled: DataFrame) -> DataFrame:
-    """The successive versions of every bar that was revised, each with the span of pulls in which it held."""
-    pull_id, version_no = F.col("pull_id"), F.col("version_no")
-    block = F.floor(pull_id / PULLS_PER_BLOCK)
-    pulls = _pulls_of_revised_bars(pulled)
-    compared = checkpointed(with_max_before(pulls, "before", F.struct(pull_id, "values"), BAR_KEY, ["pull_id"], block))
+def _pulls_of_revised_bars(pulled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pulls of the few bars on which not all pulls agree: those of ordinary bars, and of hot ones.
+
+    Ordinary bars are shuffled and sorted once, and stay so for their versions. Hot bars stay spread over tasks.
+    A row without a symbol or a time belongs to no bar.
+    """
+    pulls = without_nan(pulled).select(*BAR_KEY, "pull_id", *VALUES).dropna(subset=BAR_KEY)
+    ordinary, hot = split_hot(pulls, BAR_KEY)
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("pull_id", *VALUES)
+    whole_bar = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = (
+        ordinary.withColumn("revised", _is_revised(lambda aggregate: aggregate.over(whole_bar)))
+        .where("revised")
+        .withColumn("is_copy", F.row_number().over(in_order) > F.rank().over(in_order))
+        .where(~F.col("is_copy"))
+        .drop("revised", "is_copy")
+    )
+    revised = checkpointed(hot.groupBy(*BAR_KEY).agg(_is_revised().alias("revised")).where("revised"))
+    return ordinary, lookup(hot, revised, BAR_KEY, "left_semi").distinct()
+
+
+def _versions(pulls: DataFrame, block: Column | None) -> DataFrame:
+    """One numbered row for each run of a bar's distinct ``pulls`` that have the same ``values``."""
+    pull_id = F.col("pull_id")
+    packed = pulls.select(*BAR_KEY, pull_id, F.struct(*VALUES).alias("values"))
+    compared = with_max_before(packed, "before", F.struct(pull_id, "values"), BAR_KEY, ["pull_id"], block)
+    if block is not None:
+        # Counting in blocks reads its input twice.
+        compared = checkpointed(compared)
     changed = ~F.col("values").eqNullSafe(F.col("before.values"))
-    versions = (
+    return (
         with_running_count(compared, "version_no", changed, BAR_KEY, pull_id, block)
         .groupBy(*BAR_KEY, "version_no", "values")
         .agg(F.min(pull_id).alias("from_pull_id"), F.count("*").alias("pulls"))
     )
+
+
+def revision_history(pulled: DataFrame) -> DataFrame:
+    """The successive versions of every bar that was revised, each with the span of pulls in which it held."""
+    version_no, block = F.col("version_no"), F.floor(F.col("pull_id") / PULLS_PER_BLOCK)
+    ordinary, hot = _pulls_of_revised_bars(pulled)
+    versions = checkpointed(_versions(ordinary, block=None).unionByName(_versions(hot, block)))
     ends = versions.select(*BAR_KEY, (version_no - 1).alias("version_no"), F.col("from_pull_id").alias("until_pull_id"))
     return versions.join(ends, [*BAR_KEY, "version_no"], "left").select(
         *BAR_KEY, version_no.cast("int"), "values.*", "from_pull_id", "until_pull_id", "pulls"

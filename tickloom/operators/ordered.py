@@ -41,12 +41,14 @@ def with_max_before(
 
 
 def with_running_count(
-    rows: DataFrame, name: str, condition: Column, keys: Sequence[str], order: Column, block: Column
+    rows: DataFrame, name: str, condition: Column, keys: Sequence[str], order: Column, block: Column | None
 ) -> DataFrame:
     """Add column ``name``: how many rows with the same keys meet ``condition``, up to and including this one.
 
-    ``block`` must never fall as ``order`` rises.
+    ``block`` must never fall as ``order`` rises. Series that are known to be short need none.
     """
+    if block is None:
+        return rows.withColumn(name, F.count_if(condition).over(Window.partitionBy(*keys).orderBy(order)))
     blocks = [*keys, "_block"]
     blocked = rows.withColumn("_block", F.zeroifnull(block))
     counts = blocked.groupBy(*blocks).agg(F.count_if(condition).alias("_count"))
